@@ -1,0 +1,106 @@
+"""Intermediate results that outlive the loss of an executor."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
+
+from wardsight.functions.text import quoted
+from wardsight.session import max_broadcast_bytes
+
+_ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset; it then gets a temporary folder until Python exits.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return configured or context.getCheckpointDir()
+
+
+def _temporary_folder(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="wardsight-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, store them in the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several outputs are made; lost ones are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Checkpointed rows, with what was measured while they were written."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+    measures: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are known to fit in a broadcast or in one task."""
+        return self.n_bytes <= max_broadcast_bytes(self.rows.sparkSession)
+
+
+def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
+    """Checkpoint the rows, and take their size and any further aggregates in the same pass."""
+    observation = Observation()
+    observed = rows.observe(
+        observation,
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS n_bytes"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    stored = checkpoint(observed)
+    found = dict(observation.get)
+    return Snapshot(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
+
+
+def measured(table: DataFrame | Snapshot) -> Snapshot:
+    """A snapshot of the table, unless it is one already."""
+    return table if isinstance(table, Snapshot) else snapshot(table)
+
+
+def _row_bytes(schema: StructType) -> str:
+    """SQL for about the number of bytes that a row takes in memory."""
+    varying = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in schema
+        if not isinstance(field.dataType, (NumericType, BooleanType, DateType))
+    ]
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)}L", *varying])
