@@ -4,14 +4,31 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import statistics
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from wardsight.sources import files
 from wardsight.sources.tables import SCHEMAS, table_path
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def data_dir(name: str) -> str:
     """One of the folders of tables under ``TEST_DATA_DIR``."""
@@ -24,11 +41,80 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(table_path(folder, name))
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
     return connection
 
 
+def fetch(folder: str, relation: str) -> pd.DataFrame:
+    """A table or parenthesized statement over the folder, computed by DuckDB."""
+    with connect(folder) as connection:
+        return connection.sql(f"FROM {relation}").df()
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of literal rows, sent through Arrow so that no Python worker is needed."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Rows under a flat schema that is written as for Spark."""
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    names = [name for name, _ in fields]
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Store a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def stored_lines(folder: Path | str) -> list[str]:
+    """The lines of an output folder, with its files in name order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not otherwise set, for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at_note(ending: str) -> Iterator[None]:
+    """Crash just before a note whose path ends like this would be written."""
+    write_note = files.write_note
+
+    def write_or_stop(spark: SparkSession, path: str, note: dict) -> None:
+        if path.endswith(ending):
+            raise Stopped(path)
+        write_note(spark, path, note)
+
+    with patch.object(files, "write_note", write_or_stop):
+        yield
+
+
+def exact(amounts: Sequence[float]) -> tuple[int, float, float]:
+    """The size, mean and population deviation of the amounts as written, rounded half up."""
+    values = [Decimal(repr(amount)) for amount in amounts]
+    found = statistics.mean(values), statistics.pstdev(values)
+    return len(values), *(float(x.quantize(Decimal("1e-6"), ROUND_HALF_UP)) for x in found)
+
+
 def assert_rows(
     actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
 ) -> None:

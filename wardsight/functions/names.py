@@ -37,7 +37,7 @@ def strip_space(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalize every run of cased letters: ``O'Vel-Tarn``, not ``initcap``'s ``O'vel-tarn``."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"), 0)
     return F.array_join(F.transform(runs, F.initcap), "")
 
 

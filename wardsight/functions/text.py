@@ -40,7 +40,8 @@ def split_csv(line: Column) -> Column:
 def csv_field(fields: Column, index: int) -> Column:
     """One field of ``split_csv``, counted from 0, unquoted and trimmed. Empty if it is missing."""
     field = F.get(fields, index)
-    unquoted = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    # Drop the opening quote, halve doubled quotes, and keep whatever follows the closing quote.
+    unquoted = F.regexp_replace(field, r'(?s)\A"|"(")|"(.*)', "$1$2")
     return trim_field(F.when(field.startswith('"'), unquoted).otherwise(field))
 
 

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.models.linear import Formula
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import cached, checkpoint
+from wardsight.sources.workspace import snapshot
 
-_CATEGORIES = ("medical_condition", "admission_type", "insurer", "region", "gender")
+_CATEGORIES = ("medical_condition", "admission_type", "insurer", "region")
 PRICE_INPUTS = (*_CATEGORIES, "age", "hospital", "admission_date", "discharge_date", "amount")
 
-_NUMBERS = ("log_nights", "log_nights_squared", "known_age")
-_MAX_TRAITS = 500
+# An impossible length of stay or age counts as unknown, and gets a middling value.
+_NIGHTS = "datediff(discharge_date, admission_date)"
+_STAY_FEATURES = {
+    "nights_known": f"if({_NIGHTS} BETWEEN 0 AND 365, 1D, 0D)",
+    "log_nights": f"if({_NIGHTS} BETWEEN 0 AND 365, log1p({_NIGHTS}), 1D)",
+    "root_nights": f"if({_NIGHTS} BETWEEN 0 AND 365, sqrt({_NIGHTS}), 1D)",
+}
+_AGE = "if(age BETWEEN 0 AND 120, double(age), 50D)"
 
 # A hospital's effect is shrunk as if it had this many further bills of exactly the usual price.
 _PRIOR_BILLS = 5
@@ -25,65 +30,52 @@ _PRIOR_BILLS = 5
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The stay model, and a table of ``hospital, hospital_effect``.
+    """A formula for the logarithm of a stay's price, and a table of ``hospital, hospital_effect``.
 
     There is no bound on the number of hospitals, so their effects stay in a DataFrame.
     """
 
-    stays: PipelineModel
+    stays: Formula
     hospitals: DataFrame
 
     @classmethod
-    def fit(cls, bills: DataFrame) -> PriceModel:
-        """Learn from usable bills with a positive amount. There must be at least one."""
-        pipeline = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS),
-                VectorAssembler(inputCols=["flags", *_NUMBERS], outputCol="features"),
-                LinearRegression(labelCol="log_amount", predictionCol="log_usual", regParam=0.001),
-            ]
+    def fit(cls, bills: DataFrame) -> PriceModel | None:
+        """Learn from the usable bills that have a positive amount; None if there are none."""
+        rows = _with_features(bills.where("amount > 0"))
+        # Like stays become one weighted example, so the regression does not grow with the bills.
+        examples = snapshot(
+            rows.groupBy(*_CATEGORIES, *_STAY_FEATURES, F.expr("years >= 55")).agg(
+                F.expr("count(*) AS weight"),
+                F.expr("avg(years) AS years"),
+                F.expr("avg(ln(amount)) AS label"),
+            )
         )
-        columns = ("hospital", "traits", *_NUMBERS, F.expr("ln(amount) AS log_amount"))
-        with cached(_with_features(bills).select(*columns)) as examples:
-            stays = pipeline.fit(examples)
-            effect = f"sum(log_amount - log_usual) / (count(*) + {_PRIOR_BILLS}) AS hospital_effect"
-            named = stays.transform(examples).where("hospital IS NOT NULL")
-            return cls(stays, checkpoint(named.groupBy("hospital").agg(F.expr(effect))))
+        if examples.n_rows == 0:
+            return None
+        learner = LinearRegression(weightCol="weight", regParam=0.001)
+        stays = Formula.fit(learner, examples.rows, [*_STAY_FEATURES, "years"], _CATEGORIES)
+        effect = F.sum(F.ln("amount") - stays.column()) / (F.count("*") + _PRIOR_BILLS)
+        named = rows.where("hospital IS NOT NULL")
+        return cls(stays, named.groupBy("hospital").agg(effect.alias("hospital_effect")))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> PriceModel:
+    def load(cls, spark: SparkSession, folder: str) -> PriceModel:
         """A model that ``save`` stored."""
-        return cls(PipelineModel.load(f"{path}/stays"), spark.read.parquet(f"{path}/hospitals"))
+        stays = Formula.load(spark, f"{folder}/stays.json")
+        return cls(stays, spark.read.parquet(f"{folder}/hospitals"))
 
-    def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.stays.write().overwrite().save(f"{path}/stays")
-        self.hospitals.write.parquet(f"{path}/hospitals", mode="overwrite")
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder. A stored model is never replaced."""
+        self.hospitals.write.parquet(f"{folder}/hospitals")
+        self.stays.save(self.hospitals.sparkSession, f"{folder}/stays.json")
 
     def predict(self, bills: DataFrame) -> DataFrame:
         """Add ``expected_amount``. Missing, absurd and unseen values are no obstacle."""
-        usual = self.stays.transform(_with_features(bills)).select(*bills.columns, "log_usual")
-        expected = F.expr("exp(log_usual + coalesce(hospital_effect, 0D)) AS expected_amount")
-        return attach(usual, self.hospitals, ["hospital"], "left").select(*bills.columns, expected)
+        rows = attach(_with_features(bills), self.hospitals, ["hospital"], "left")
+        expected = F.exp(self.stays.column() + F.expr("coalesce(hospital_effect, 0D)"))
+        return rows.select(*bills.columns, expected.alias("expected_amount"))
 
 
 def _with_features(bills: DataFrame) -> DataFrame:
-    """Add ``traits`` such as ``insurer=public fund``, and the numeric features.
-
-    An impossible age or length of stay counts as unknown, which is a trait of its own.
-    """
-    stay = "datediff(discharge_date, admission_date)"
-    log_nights = f"if({stay} BETWEEN 0 AND 365, log1p({stay}), NULL)"
-    age = "if(age BETWEEN 0 AND 120, double(age), NULL)"
-    traits = [
-        *(f"concat_ws('=', '{name}', lower({name}))" for name in _CATEGORIES),
-        f"if({log_nights} IS NULL, 'nights', 'nights=known')",
-        f"if({age} IS NULL, 'age', 'age=known')",
-    ]
-    return bills.selectExpr(
-        "*",
-        f"array({', '.join(traits)}) AS traits",
-        f"coalesce({log_nights}, 1D) AS log_nights",
-        f"pow(coalesce({log_nights}, 1D), 2) AS log_nights_squared",
-        f"coalesce({age}, 50D) AS known_age",
-    )
+    features = (f"{value} AS {name}" for name, value in _STAY_FEATURES.items())
+    return bills.selectExpr("*", *features, f"{_AGE} AS years")

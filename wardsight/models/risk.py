@@ -1,30 +1,41 @@
-"""The risk that a bill is improper, learned from auditors' verdicts."""
+"""The risk that a bill is improper, as a logistic regression on auditors' verdicts."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.models.linear import Formula
 from wardsight.operators.joins import attach
+from wardsight.sources.workspace import snapshot
+
+# ``markup`` is the log ratio of billed to expected amount. Its hinges let the risk curve bend.
+_FEATURES = {
+    "markup_over_0": "greatest(markup, 0D)",
+    "markup_over_30": "greatest(markup - 0.3D, 0D)",
+    "markup_over_60": "greatest(markup - 0.6D, 0D)",
+    "markup_over_100": "greatest(markup - 1D, 0D)",
+    "round_amount": "double(is_round)",
+    "refund": "double(amount <= 0)",
+    "has_twin": "double(n_twins IS NOT NULL)",
+    "hospital_markup_rate": "coalesce(markup_rate, 0D)",
+    "hospital_round_rate": "coalesce(round_rate, 0D)",
+}
 
-# Log ratios of billed to expected amount at which the risk curve may bend.
-_MARKUP_KNOTS = (0.0, 0.3, 0.6, 1.0)
+# A hospital's rates are shrunk as if it had this many further, ordinary bills.
 _PRIOR_BILLS = 20
 
 
-def risk_features(priced: DataFrame) -> DataFrame:
-    """Add ``features`` to usable bills that have an ``expected_amount``, one row per bill.
+def with_risk_features(priced: DataFrame) -> DataFrame:
+    """Describe usable bills that have an ``expected_amount``, one row per bill.
 
-    They describe the markup over the expected amount, whether the amount is suspiciously round,
+    The features tell the markup over the expected amount, whether the amount is suspiciously round,
     whether the stay has a twin bill, and how often the hospital's bills are marked up or round.
     No verdict enters them.
     """
     stay = ["patient_id", "hospital", "amount"]
-    twins = priced.dropna(subset=stay).groupBy(*stay).count().where("count > 1")
+    stays = priced.dropna(subset=stay).groupBy(*stay).agg(F.expr("count(*) - 1 AS n_twins"))
     rows = priced.selectExpr(
         "*",
         "least(coalesce(ln(amount / expected_amount), 0D), 2D) AS markup",
@@ -38,41 +49,21 @@ def risk_features(priced: DataFrame) -> DataFrame:
             F.expr(f"count_if(is_round) / (count(*) + {_PRIOR_BILLS}) AS round_rate"),
         )
     )
-    features = [
-        *(f"greatest(markup - {knot}D, 0D)" for knot in _MARKUP_KNOTS),
-        "double(is_round)",
-        "double(amount <= 0)",
-        "double(count IS NOT NULL)",
-        "coalesce(markup_rate, 0D)",
-        "coalesce(round_rate, 0D)",
-    ]
-    described = attach(attach(rows, twins, stay, "left"), habits, ["hospital"], "left")
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    return described.select(*priced.columns, vector.alias("features"))
-
-
-@dataclass(frozen=True)
-class RiskModel:
-    """A logistic regression on ``risk_features``."""
-
-    regression: GeneralizedLinearRegressionModel
+    rows = attach(rows, stays.where("n_twins > 0"), stay, "left")
+    rows = attach(rows, habits, ["hospital"], "left")
+    return rows.selectExpr(*priced.columns, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
 
-    @classmethod
-    def fit(cls, judged: DataFrame) -> RiskModel:
-        """Learn from rows of ``features, is_improper``. There must be at least one."""
-        # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
-        learner = GeneralizedLinearRegression(family="binomial", regParam=1e-4, predictionCol="risk")
-        return cls(learner.fit(judged.withColumn("label", F.col("is_improper").cast("double"))))
 
-    @classmethod
-    def load(cls, path: str) -> RiskModel:
-        """A model that ``save`` stored."""
-        return cls(GeneralizedLinearRegressionModel.load(path))
+def fit_risk(judged: DataFrame) -> Formula:
+    """The log odds of ``is_improper`` in described bills. Without any, the odds are even."""
+    examples = snapshot(judged.selectExpr(*_FEATURES, "double(is_improper) AS label"))
+    if examples.n_rows == 0:
+        return Formula(0.0, {}, {})
+    # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-4)
+    return Formula.fit(learner, examples.rows, list(_FEATURES))
 
-    def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.regression.write().overwrite().save(path)
 
-    def predict(self, described: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``risk``, from 0 to 1."""
-        return self.regression.transform(described).drop("features")
+def with_risk(described: DataFrame, log_odds: Formula) -> DataFrame:
+    """Replace the features by ``risk``, from 0 to 1."""
+    return described.withColumn("risk", 1 / (1 + F.exp(-log_odds.column()))).drop(*_FEATURES)

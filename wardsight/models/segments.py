@@ -21,18 +21,22 @@ def peer_segments(scored: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED
     Returns each hospital's ``n_rows, mean_log_amount, anomaly_rate``, its ``segment`` and its
     ``distance`` from the segment's centre, which shows how untypical it is among its peers.
     """
+    # Bounding the mean keeps it exact for equal amounts, whose float noise scaling would magnify.
+    mean_log = "least(greatest(avg(ln(amount)), ln(min(amount))), ln(max(amount)))"
     profiles = (
         scored.where("amount > 0 AND hospital IS NOT NULL")
         .groupBy("hospital")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("least(greatest(avg(ln(amount)), ln(min(amount))), ln(max(amount)))").alias(
-                "mean_log_amount"
-            ),
+            F.expr(f"{mean_log} AS mean_log_amount"),
             F.expr("count_if(is_anomaly) / count(*) AS anomaly_rate"),
         )
     )
-    members, centres = _cluster(_standardized(profiles), segments, seed)
+    points = _standardized(profiles)
+    possible = len(points.select(*_AXES).distinct().take(segments))
+    if possible < 2:
+        return points.selectExpr(*profiles.columns, "0 AS segment", "0D AS distance")
+    members, centres = _cluster(points, possible, seed)
     squares = " + ".join(f"pow({axis} - centre_{axis}, 2)" for axis in _AXES)
     distance = F.expr(f"sqrt({squares}) AS distance")
     return attach(members, centres, ["segment"]).select(*profiles.columns, "segment", distance)
@@ -55,20 +59,13 @@ def _standardized(profiles: DataFrame) -> DataFrame:
 
 def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[DataFrame, Snapshot]:
     """The points with their ``segment``, and the segments' centres."""
-
-    def with_centres(members: DataFrame) -> tuple[DataFrame, Snapshot]:
-        centre = (F.expr(f"avg({axis}) AS centre_{axis}") for axis in _AXES)
-        return members, snapshot(members.groupBy("segment").agg(*centre))
-
-    possible = points.select(*_AXES).distinct().limit(segments).count()
-    if possible < 2:
-        return with_centres(points.withColumn("segment", F.lit(0)))
     points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
     # An unlucky start can leave a segment empty.
     for start in range(_MAX_STARTS):
-        k_means = KMeans(k=possible, seed=seed + start, maxIter=100, tol=0.01)
-        model = k_means.setPredictionCol("segment").fit(points)
-        members, centres = with_centres(model.transform(points))
-        if centres.n_rows == possible:
+        k_means = KMeans(k=segments, seed=seed + start, initSteps=2 + start, maxIter=100, tol=0.01)
+        members = k_means.setPredictionCol("segment").fit(points).transform(points)
+        centre = (F.expr(f"avg({axis}) AS centre_{axis}") for axis in _AXES)
+        centres = snapshot(members.groupBy("segment").agg(*centre))
+        if centres.n_rows == segments:
             break
     return members, centres

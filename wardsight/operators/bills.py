@@ -139,21 +139,15 @@ def double_billings(bills: DataFrame, max_days_apart: int = 3) -> DataFrame:
     ``bills`` has one row per ``bill_id``. Each is compared with its direct predecessor only, so a
     run of n equal bills gives n - 1 rows.
     """
-    order = ("patient_id", "hospital", "amount", "admission_date", "bill_id")
-    stays = bills.select(*order).dropna().where(is_finite("amount")).where("amount > 0")
-    repeated = with_previous(stays, order).where(
-        f"""previous.patient_id = patient_id AND previous.hospital = hospital
-            AND previous.amount = amount
-            AND datediff(admission_date, previous.admission_date) <= {max_days_apart}"""
-    )
-    return repeated.selectExpr(
+    stay, order = ("patient_id", "hospital", "amount"), ("admission_date", "bill_id")
+    stays = bills.select(*stay, *order).dropna().where(is_finite("amount")).where("amount > 0")
+    pairs = with_previous(stays, stay, order).selectExpr(
         "bill_id",
         "previous.bill_id AS earlier_bill_id",
-        "patient_id",
-        "hospital",
-        "amount",
+        *stay,
         "datediff(admission_date, previous.admission_date) AS days_apart",
     )
+    return pairs.where(F.col("days_apart") <= max_days_apart)
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ from wardsight.operators.joins import attach
 from wardsight.operators.ranking import log_cell
 from wardsight.sources.workspace import snapshot
 
-_RESOLUTION = 256
+_RESOLUTION = 128
 _PIECES = 1024
+_NEIGHBOURS = 6
 _OUTCOME = """n_rows bigint, n_kept bigint, n_rounds int, mean double, stddev double,
               unsure array<struct<cell: string, low: double, high: double>>"""
 
@@ -81,15 +82,17 @@ def _clip(histogram: pd.DataFrame, deviations: float) -> dict[str, Any]:
         reach = deviations * stddev
         cut_below = (mean - low >= reach) & (mean - high < reach)
         cut_above = (high - mean >= reach) & (low - mean < reach)
-        unsure |= kept & (cut_below | cut_above)
+        if unsure.any() or (kept & (cut_below | cut_above)).any():
+            # From here on the cut-offs are estimates, so all cells near them are to be split.
+            for place in np.searchsorted(cell_means, [mean - reach, mean + reach]):
+                unsure[max(place - _NEIGHBOURS, 0) : place + _NEIGHBOURS] = True
         removed = kept & (np.abs(cell_means - mean) >= reach)
         if not removed.any():
             break
         kept &= ~removed
         n_removals += 1
 
-    # Cut-offs move a little once cells are split, so the neighbours are split along with them.
-    unsure = (unsure | np.roll(unsure, 1) | np.roll(unsure, -1)) & (low < high)
+    unsure &= low < high
     return {
         "n_rows": n.sum(),
         "n_kept": n[kept].sum(),

@@ -130,16 +130,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return numbered.withColumn(name, F.col(name) + F.col("_before")).drop("_slice", "_before")
 
 
-def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the ``order`` columns of the row before, in that unique overall order."""
-    this = F.struct(*order)
-    sliced = _in_slices(rows, order)
-    ends = sliced.groupBy("_slice").agg(F.max(this).alias("_last"))
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the group's row before, in that unique order.
+
+    A large group spans several slices; its first row in each takes the last row of the one before.
+    """
+    group, this = F.struct(*keys), F.struct(*order)
+    sliced = _in_slices(rows, [*keys, *order])
+    last = F.max(F.struct(group.alias("keys"), this.alias("row"))).alias("_last")
+    ends = sliced.groupBy("_slice").agg(last)
     carried = ends.selectExpr("_slice", "lag(_last) OVER (ORDER BY _slice) AS _carried")
-    within = F.lag(this).over(Window.partitionBy("_slice").orderBy(*order))
+    within = F.lag(this).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    across = F.when(F.col("_carried.keys") == group, F.col("_carried.row"))
     return (
         attach(sliced.withColumn("previous", within), carried, ["_slice"])
-        .withColumn("previous", F.coalesce("previous", "_carried"))
+        .withColumn("previous", F.coalesce("previous", across))
         .drop("_slice", "_carried")
     )
 

@@ -18,6 +18,7 @@ from wardsight.plans.detect import log_counters, running
 from wardsight.plans.phases import Counters, count_labels, store_baseline, store_labels
 from wardsight.sources import files, readers, writers
 from wardsight.sources.weights import default_weights
+from wardsight.sources.workspace import checkpoint
 
 ENRICHMENT_PHASE = "ENRICHMENT"
 
@@ -79,14 +80,16 @@ def detect_in_admissions(
         for name in ("enriched", "rejected", "baseline", "labels", "counts")
     )
     with running(ENRICHMENT_PHASE):
-        found = enrich_file(spark, input_path, enriched, seed, weights=weights, multi_line=multi_line)
+        enrich_file(spark, input_path, enriched, seed, weights=weights, multi_line=multi_line)
     with running(BASELINE_PHASE):
-        checked = check_records(found.records, "hospital_cleaned")
-        report(BASELINE_PHASE, store_baseline(checked.drop("hospital_cleaned"), baseline, rejects))
+        # Read as records and not as lines, so that headers and line breaks in values do no harm.
+        records = readers.read_records(spark, enriched, multiLine=True, lineSep="\n")
+        checked = checkpoint(check_records(records, "hospital_cleaned"))
+        report(BASELINE_PHASE, store_baseline(checked, baseline, rejects))
     with running(LABEL_PHASE):
         statistics = readers.read_written_baseline(spark, baseline)
         scored = label(checked, statistics, threshold=threshold, keep_unmatched=True)
-        report(LABEL_PHASE, store_labels(scored.drop("raw_line"), labels, rejects_path=None))
+        report(LABEL_PHASE, store_labels(scored, labels))
     with running(COUNT_PHASE):
         counted = count_labels(spark, labels, counts)
         report(COUNT_PHASE, counted.counters)

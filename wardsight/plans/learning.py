@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.models.linear import Formula
 from wardsight.models.prices import PRICE_INPUTS, PriceModel
-from wardsight.models.risk import RiskModel, risk_features
+from wardsight.models.risk import fit_risk, with_risk, with_risk_features
 from wardsight.operators.bills import latest_deliveries, usable_bills, verdicts
 from wardsight.sources.workspace import checkpoint
 
@@ -33,21 +34,19 @@ def rate_risks(billings: DataFrame, reviews: DataFrame, cutoff: date, model_path
     bills = checkpoint(usable_bills(latest_deliveries(billings, "patient_id", *PRICE_INPUTS)))
     priced = _priced(bills, cutoff, f"{model_path}/prices")
     needed = ("bill_id", "patient_id", "hospital", "admission_date", "amount", "expected_amount")
-    described = risk_features(checkpoint(priced.select(*needed)))
-    earlier = described.where(F.col("admission_date") < cutoff).select("bill_id", "features")
-    later = described.where(F.col("admission_date") >= cutoff).select("bill_id", "features")
+    described = with_risk_features(checkpoint(priced.select(*needed)))
 
-    judged = checkpoint(earlier.join(verdicts(reviews), "bill_id"))
-    if judged.isEmpty():
-        return later.selectExpr("bill_id", "0.5D AS risk")
-    RiskModel.fit(judged).save(f"{model_path}/risk")
-    return RiskModel.load(f"{model_path}/risk").predict(later)
+    spark, risk_path = billings.sparkSession, f"{model_path}/risk.json"
+    judged = described.where(F.col("admission_date") < cutoff).join(verdicts(reviews), "bill_id")
+    fit_risk(judged).save(spark, risk_path)
+    later = described.where(F.col("admission_date") >= cutoff)
+    return with_risk(later, Formula.load(spark, risk_path)).select("bill_id", "risk")
 
 
 def _priced(bills: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """All bills with the ``expected_amount`` that those admitted before the cutoff teach."""
-    earlier = bills.where((F.col("admission_date") < cutoff) & (F.col("amount") > 0))
-    if earlier.isEmpty():
+    model = PriceModel.fit(bills.where(F.col("admission_date") < cutoff))
+    if model is None:
         return bills.selectExpr("*", "double(NULL) AS expected_amount")
-    PriceModel.fit(earlier).save(model_path)
+    model.save(model_path)
     return PriceModel.load(bills.sparkSession, model_path).predict(bills)

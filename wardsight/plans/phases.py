@@ -54,8 +54,8 @@ def build_baseline(
     rejects_path = rejects_path or rejects_beside(output_path)
 
     def store() -> Counters:
-        checked = check_transactions(readers.read_lines(spark, input_path))
-        return store_baseline(checked, output_path, rejects_path)
+        with cached(check_transactions(readers.read_lines(spark, input_path))) as checked:
+            return store_baseline(checked, output_path, rejects_path)
 
     counters = _run(spark, store, [input_path], [output_path, rejects_path], resume)
     return PhaseResult(readers.read_written_baseline(spark, output_path), counters)
@@ -82,7 +82,9 @@ def label_lines(
     scored = label(checked, baseline, threshold=threshold, keep_unmatched=True)
 
     def store() -> Counters:
-        return store_labels(scored, output_path, rejects_path)
+        with cached(scored):
+            writers.write_rejects(rejected(scored), rejects_path)
+            return store_labels(scored, output_path)
 
     inputs, outputs = [input_path, baseline_path], [output_path, rejects_path]
     counters = _run(spark, store, inputs, outputs, resume, threshold=threshold)
@@ -117,22 +119,14 @@ def labelled(scored: DataFrame) -> DataFrame:
 
 def store_baseline(checked: DataFrame, output_path: str, rejects_path: str) -> Counters:
     """Write the baseline and the rejects of checked transactions."""
-    with cached(checked):
-        counters = _store_rejects(checked, BASELINE_PHASE, rejects_path)
-        writers.write_baseline(compute_baseline(accepted(checked)), output_path)
+    counters = _store_rejects(checked, BASELINE_PHASE, rejects_path)
+    writers.write_baseline(compute_baseline(accepted(checked)), output_path)
     return counters
 
 
-def store_labels(scored: DataFrame, output_path: str, rejects_path: str | None) -> Counters:
-    """Write the labels, and the rejects if wanted, of transactions labelled with ``keep_unmatched``."""
-    if rejects_path is None:
-        return _counting(
-            scored, LABEL_PHASE, lambda rows: writers.write_labels(labelled(rows), output_path)
-        )
-    with cached(scored):
-        counters = _store_rejects(scored, LABEL_PHASE, rejects_path)
-        writers.write_labels(labelled(scored), output_path)
-    return counters
+def store_labels(scored: DataFrame, path: str) -> Counters:
+    """Write the labels of checked transactions that were labelled with ``keep_unmatched``."""
+    return _counting(scored, LABEL_PHASE, lambda rows: writers.write_labels(labelled(rows), path))
 
 
 def _store_rejects(checked: DataFrame, phase: str, path: str) -> Counters:

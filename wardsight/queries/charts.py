@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators.detection import count_anomalies
+from wardsight.operators.parsing import parse_labels
 from wardsight.queries import sql
 from wardsight.queries.detection import ARCHIVE_COUNTS_SQL
 from wardsight.reports import charts
 from wardsight.reports.bootstrap import bootstrap_trend
-from wardsight.sources.readers import read_labels
-from wardsight.sources.tables import read_table, table_path
+from wardsight.sources.tables import read_table
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_labels(spark, table_path(data_dir, "label_lines"))
+    return parse_labels(read_table(spark, data_dir, "label_lines"))
 
 
 def amount_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:

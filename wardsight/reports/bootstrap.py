@@ -17,7 +17,7 @@ from wardsight.operators.moments import mean_of, stddev_of
 from wardsight.operators.ranking import log_cell
 from wardsight.reports.charts import TREND_KEYS, charted_amounts
 
-_PIECES = 2000
+_PIECES = 500
 _BAND = "n_lines bigint, mean_amount double, ci_low double, ci_high double"
 
 
@@ -27,7 +27,7 @@ def bootstrap_trend(
     """``amount_trend`` with the 2.5th and 97.5th percentile of resampled means as its interval.
 
     Resampling a group is the same as drawing how often each of its amounts is taken, so it is done
-    on a histogram and costs no more for a billion lines than for a few thousand. A small group has
+    on a histogram and costs no more for a billion lines than for a thousand. A small group has
     one cell per amount. A large one has narrow cells, whose inner spread enters as normal noise.
     """
     amounts = charted_amounts(labels)
