@@ -15,11 +15,12 @@ from tests.support import arrow_table
 from wardsight.sources.tables import SCHEMAS, table_path
 
 WEIGHTS = [("North", 2, 500), ("Sud-Été", 0, 250), ("A, B", 7, 250), ("Desert", 3, 0)]
+REGISTRY = [("Oak", "North"), ("Cats", "Old"), ("Gone", "North"), ("oats", "Old")]
 
 REGIONS = ["North", "North", "Sud-Été", "Sud-Été", "A, B", "Flat", "Huge|Zone"]
 ODD_REGIONS = ["north", " North", "Unknown", "ALL", 'Say "Ah"', "", None]
 MONTHS = [(2022, 11), (2022, 12), (2023, 1), (2023, 3), (2023, 4), (2023, 12), (2024, 1), (2024, 8)]
-HOSPITALS = ["Main Hospital"] * 4 + ["Oak Clinic", "Elm Clinic", "elm clinic", "Fir", "Yew", "", None]
+HOSPITALS = ["Main Hospital"] * 4 + ["Oak", "Elm Clinic", "elm clinic", "Fir", "Yew", "", None]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 1000.0, -1000.0, 2.5e6]
 
 NAMES = [
@@ -32,6 +33,9 @@ NAMES = [
 ODD_AMOUNT_TEXTS = ["", "abc", "1,000", "NaN", "-Infinity", "1e999", "1d", "0x1p3", "1.5\xa0"]
 GOOD_AMOUNT_TEXTS = ["\t-5 ", "+7", "1e3", "2.5E+2", ".5", "5.", "0"]
 ODD_DATE_TEXTS = ["", "2024-1", "01/15/2024", " 2023-05-01\t", "2023-05", "pending", "Jan 15 2024"]
+ODD_MONTH_TEXTS = ["2023-13", "2023-5", "2023-05-01", "", "2023-05 "]
+ODD_VALUES = ["007", " padded ", 'a "b", c', "back\\", "#", "", None, "two\nlines"]
+FIRST_FIELDS = ["x", '"a,b"', '"a ""b"", c"', "back\\", '5" nail', '"' + '"",' * 900 + '"']
 
 
 def enriched_line(region: str, admitted: str, amount: object, first_field: str = "x") -> str:
@@ -90,7 +94,7 @@ def tables() -> dict[str, list[tuple]]:
         "baseline_lines": list(enumerate(_baseline_lines()))[::-1],
         "label_lines": list(enumerate(_label_lines(draw))),
         "region_weights": WEIGHTS,
-        "hospital_registry": [("Oak", "North"), ("Cats", "Old"), ("Gone", "North"), ("oats", "Old")],
+        "hospital_registry": REGISTRY,
         "billings": billings,
         "billing_corrections": _corrections(draw, bill_ids),
         "audit_reviews": [
@@ -172,7 +176,7 @@ def _lines(draw: random.Random) -> list[str]:
     lines += [enriched_line("North", text, 5) for text in ODD_DATE_TEXTS]
     while len(lines) < 400:
         region, admitted, amount = _stay(draw)
-        first = draw.choice(["x", '"a,b"', '"a ""b"", c"', "back\\", '5" nail', '"' + '"",' * 900 + '"'])
+        first = draw.choice(FIRST_FIELDS)
         region = _field(_sometimes(draw, region, ODD_REGIONS))
         amount = _sometimes(draw, amount, GOOD_AMOUNT_TEXTS)
         lines.append(enriched_line(region, str(admitted), amount, first))
@@ -204,7 +208,7 @@ def _label_lines(draw: random.Random) -> list[str]:
         region, admitted, amount = _stay(draw)
         fields = (
             _field(_sometimes(draw, region, ODD_REGIONS)),
-            _sometimes(draw, f"{admitted:%Y-%m}", ["2023-13", "2023-5", "2023-05-01", "", "2023-05 "]),
+            _sometimes(draw, f"{admitted:%Y-%m}", ODD_MONTH_TEXTS),
             _field(_sometimes(draw, str(amount), ODD_AMOUNT_TEXTS)),
             draw.choice(["0", "2", "-2.000000", "0.5", "-1.999999", "2.000001", "-7", "NaN", "?"]),
             draw.choice(["true", "TRUE", " true\t", "false", "false", "false", "yes", "1", ""]),
@@ -217,7 +221,7 @@ def _admissions(draw: random.Random) -> list[tuple]:
     rows = []
     for hospital in NAMES + draw.choices(NAMES, k=250):
         _, admitted, amount = _stay(draw)
-        row = draw.choices(["007", " padded ", 'a "b", c', "back\\", "#", "", None, "two\nlines"], k=15)
+        row = draw.choices(ODD_VALUES, k=15)
         row[5] = _sometimes(draw, str(admitted), [None, *ODD_DATE_TEXTS])
         row[7] = hospital
         row[9] = _sometimes(draw, str(amount), [None, *ODD_AMOUNT_TEXTS, *GOOD_AMOUNT_TEXTS])

@@ -34,7 +34,7 @@ def test_the_commands_chain_from_raw_file_to_charts(run, raw_files, tmp_path, ca
     assert stored_lines(tmp_path / "baseline") == ["Isle,2024-01,20.000000,20.000000"]
     assert len(stored_lines(tmp_path / "bad")) == 1
     assert stored_lines(tmp_path / "counts") == ["Isle\t1"]
-    ranking = stored_lines(tmp_path / "charts" / "region_ranking")
+    ranking = stored_lines(tmp_path / "charts" / "ranking")
     assert ranking == ["region,anomaly_count,rank_no", "Isle,1,1"]
     assert "Isle gets 1 hospitals" in caplog.text
     assert "ANOMALIES=1" in caplog.text

@@ -94,7 +94,8 @@ def test_odd_values_survive_both_csv_files(spark, tmp_path, awkward_dir, tight_l
 
 
 def test_columns_keep_their_names_and_an_old_region_is_replaced(spark, tmp_path):
-    source = write_lines(tmp_path / "raw.csv", ["Region,Room no.,Hospital", "Old,007, oak ", "Old,,"])
+    lines = ["Region,Room no.,Hospital", "Old,007, oak ", "Old,,"]
+    source = write_lines(tmp_path / "raw.csv", lines)
     enrich_file(spark, source, f"{tmp_path}/out", weights=weights_of(spark, 1))
     header = "Room no.,Hospital,hospital_cleaned,region"
     assert stored_lines(tmp_path / "out") == [header, "007, oak ,Oak,R0", ",,,Unknown"]
@@ -119,7 +120,8 @@ def test_an_unusable_file_is_refused(spark, tmp_path, content, problem):
 
 def test_counts_by_hospital_follow_from_the_drawn_regions(spark, tmp_path, folder):
     weights = read_table(spark, folder, "region_weights")
-    run = detect_in_admissions(spark, table_path(folder, "admissions"), str(tmp_path), weights=weights)
+    source = table_path(folder, "admissions")
+    run = detect_in_admissions(spark, source, str(tmp_path), weights=weights)
 
     def field(name):
         return f"""'"' || replace(coalesce({name}, ''), '"', '""') || '"'"""

@@ -70,7 +70,8 @@ def test_a_sampled_baseline_is_close_to_the_true_one(spark, folder):
     allowed = 1e-6 + 3 * groups.std(ddof=0) / found.n_sampled**0.5
     assert (abs(found.mean_estimate - groups.mean()) <= allowed)[found.n_sampled > 0].mean() >= 0.95
     assert not (found.stddev_estimate > (groups.max() - groups.min()) / 2 + 1e-9).any()
-    assert_rows(reports.sampled_baseline(read_usable(spark, folder).repartition(5)), result.collect())
+    shuffled = read_usable(spark, folder).repartition(5)
+    assert_rows(reports.sampled_baseline(shuffled), result.collect())
 
 
 def test_an_audit_sample_fills_every_stratum(spark, folder):

@@ -90,7 +90,8 @@ def test_risks_rank_held_out_verdicts_better_than_z_scores(spark, tmp_path, samp
     assert area_under_curve(judged.risk, judged.is_improper) >= by_z_score + 0.15
 
     unseen = reviews.join(spark.createDataFrame(risks), "bill_id", "anti")
-    again = learning.rate_risks(read_table(spark, sample_dir, "billings"), unseen, CUTOFF, str(tmp_path))
+    billings = read_table(spark, sample_dir, "billings")
+    again = learning.rate_risks(billings, unseen, CUTOFF, str(tmp_path))
     assert_rows(again, risks.itertuples(index=False), tolerance=1e-7)
 
 
@@ -149,7 +150,8 @@ def assert_is_a_fitted_mixture(fit, x):
 
 
 def test_every_region_with_enough_spread_gets_a_mixture(spark, folder):
-    logs = {key: np.log(x.to_numpy()) for key, x in fetch(folder, POSITIVE).groupby("region").amount}
+    regions = fetch(folder, POSITIVE).groupby("region").amount
+    logs = {region: np.log(amounts.to_numpy()) for region, amounts in regions}
     fits = models.amount_mixture_baseline(spark, folder).collect()
     eligible = [region for region, x in logs.items() if len(x) >= 100 and x.std() > 0.1]
     assert sorted(fit.region for fit in fits) == sorted(eligible)

@@ -211,6 +211,14 @@ def test_an_output_may_not_overlap_the_input(spark, tmp_path, source, output):
     assert (tmp_path / "in" / "a.csv").exists()
 
 
+@pytest.mark.parametrize("output", ["papers", "papers/notes.txt"])
+def test_only_an_earlier_result_is_replaced(spark, tmp_path, paths, output):
+    write_lines(tmp_path / "papers" / "notes.txt", ["keep me"])
+    with pytest.raises(ValueError, match="not an earlier result"):
+        phases.build_baseline(spark, paths[0], f"{tmp_path}/{output}")
+    assert (tmp_path / "papers" / "notes.txt").exists()
+
+
 def test_a_run_refuses_missing_and_clashing_paths(spark, paths):
     with pytest.raises(ValueError, match="needs two inputs"):
         detect(spark, paths[0], paths[1], "", paths[3])
@@ -233,8 +241,11 @@ def test_overrides_are_stored_in_key_order_and_can_be_applied_again(spark, tmp_p
 def test_layout_keys_and_rule_are_parameters(spark):
     lines = frame(spark, [("a,2024-01,1",), ("a,2024-02,3",), ("b,2024-01,5",)], "line string")
     layout = parsing.LineLayout(region=0, date=1, amount=2)
-    rows = parsing.parse_transactions(lines, layout).selectExpr("region AS shop", "amount AS `net fee`")
+    parsed = parsing.parse_transactions(lines, layout)
+    rows = parsed.selectExpr("region AS shop", "amount AS `net fee`")
     baseline = detection.compute_baseline(rows, ["shop"], "net fee")
-    labels = detection.label(rows, baseline, ["shop"], "net fee", threshold=1, flag_zero_spread=False)
+    labels = detection.label(
+        rows, baseline, ["shop"], "net fee", threshold=1, flag_zero_spread=False
+    )
     expected = [("a", -1.0, True), ("a", 1.0, True), ("b", 0.0, False)]
     assert_rows(labels.select("shop", "z_score", "is_anomaly"), expected)

@@ -129,5 +129,9 @@ def test_every_bill_is_published_whole_or_set_aside_with_a_reason(spark, tmp_pat
     both = labels.select(billings.columns).union(rejects.drop("reason"))
     assert_rows(both, billings.collect())
     for row in rejects.collect():
-        missing = "MISSING_ADMISSION_DATE" if row.admission_date is None else None
-        assert row.reason == (missing or "INVALID_BILLING_AMOUNT" if row.region else "MISSING_REGION")
+        if not row.region:
+            assert row.reason == "MISSING_REGION"
+        elif row.admission_date is None:
+            assert row.reason == "MISSING_ADMISSION_DATE"
+        else:
+            assert row.reason == "INVALID_BILLING_AMOUNT"

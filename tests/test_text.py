@@ -47,7 +47,8 @@ def test_trimming_removes_control_characters_but_no_wide_spaces(spark):
 
 def test_only_finite_decimal_numbers_are_amounts(spark):
     good = {"-5": -5, "+7": 7, "1e3": 1000, "2.5E-1": 0.25, ".5": 0.5, "5.": 5, "007": 7}
-    bad = ["", ".", "-", "1e", "1,000", "NaN", "inf", "Infinity", "1e999", "1d", "0x1p3", "1\n", "٣"]
+    bad = ["", ".", "-", "1e", "1,000", "NaN", "inf", "Infinity", "1e999"]
+    bad += ["1d", "0x1p3", "1\n", "٣"]
     assert applied(spark, text.parse_amount, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import Snapshot, snapshot
+from wardsight.sources.workspace import Snapshot, cached, snapshot
 
 CASE = ("medical_condition", "admission_type")
 
@@ -33,12 +33,11 @@ def hospital_price_effects(bills: DataFrame, penalty: float = 10.0) -> DataFrame
         mean=F.expr("coalesce(sum(n * level) / sum(n), 0D)"),
     )
     cells = totals.rows.withColumn("level", F.col("level") - totals.measures["mean"])
+    # Every step sums within hospitals, so the cells are shuffled and sorted for that only once.
+    with cached(cells.repartition("hospital").sortWithinPartitions("hospital")) as arranged:
+        effects = _case_effects(arranged, penalty)
     index = F.expr(f"exp(sum(n * (level - effect)) / (sum(n) + {penalty}D)) AS price_index")
-    return (
-        attach(cells, _case_effects(cells, penalty), CASE)
-        .groupBy("hospital")
-        .agg(F.expr("sum(n) AS n_rows"), index)
-    )
+    return attach(cells, effects, CASE).groupBy("hospital").agg(F.expr("sum(n) AS n_rows"), index)
 
 
 def _case_effects(cells: DataFrame, penalty: float) -> Snapshot:
@@ -79,7 +78,7 @@ def _case_effects(cells: DataFrame, penalty: float) -> Snapshot:
 
 
 def _beyond_hospitals(cells: DataFrame, value: str, penalty: float, *carried: str) -> DataFrame:
-    """Per case, its ``size`` and the ``image``: what hospital effects leave of ``value``, summed."""
+    """Per case, its ``size`` and ``image``: the sum of what hospital effects leave of a value."""
     hospital = "OVER (PARTITION BY hospital)"
     absorbed = F.expr(f"sum(n * {value}) {hospital} / (sum(n) {hospital} + {penalty}D)")
     return (

@@ -25,13 +25,14 @@ ASPECTS = {
 
 
 def outlier_scores(billings: DataFrame) -> DataFrame:
-    """Add ``outlier_score``, its parts such as ``age_surprise``, and the largest as ``main_reason``.
+    """Add ``outlier_score``, its parts such as ``age_surprise``, and the ``main_reason`` for it.
 
     A surprise is the log of how much rarer the bill's value is than the commonest in its context,
     so an entirely typical bill scores 0. Every row is scored: a missing or absurd value is simply a
     rare one.
     """
-    banded = billings.withColumn("nights", F.datediff("discharge_date", "admission_date")).withColumns(
+    stays = billings.withColumn("nights", F.datediff("discharge_date", "admission_date"))
+    banded = stays.withColumns(
         {
             "amount_band": F.when(~F.isnan("amount"), log_cell("amount", 3)),
             "stay_band": log_cell("nights", 2),

@@ -51,7 +51,8 @@ def with_risk_features(priced: DataFrame) -> DataFrame:
     )
     rows = attach(rows, stays.where("n_twins > 0"), stay, "left")
     rows = attach(rows, habits, ["hospital"], "left")
-    return rows.selectExpr(*priced.columns, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+    features = (f"{value} AS {name}" for name, value in _FEATURES.items())
+    return rows.selectExpr(*priced.columns, *features)
 
 
 def fit_risk(judged: DataFrame) -> Formula:

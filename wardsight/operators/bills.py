@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.dates import year_month
 from wardsight.functions.text import finite_or_null, is_finite
 from wardsight.operators.detection import DEFAULT_THRESHOLD, compute_baseline, label
+from wardsight.operators.joins import broadcast_if_small
 from wardsight.operators.ranking import with_previous
 
 REGION_MONTH = ("region", "month")
@@ -121,8 +122,11 @@ def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     changes = winners.withColumn("amount", finite_or_null(F.col("amount"))).select(
         "bill_id", F.struct("change_type", *replaced).alias("new")
     )
-    return (
-        ledger.join(changes, "bill_id", "full")
+    # A full join always shuffles both sides, so keep the bills without a correction out of it.
+    named = broadcast_if_small(changes.select("bill_id"))
+    corrected = (
+        ledger.join(named, "bill_id", "semi")
+        .join(changes, "bill_id", "full")
         .withColumn("applies", F.expr(newer))
         .selectExpr(
             "bill_id",
@@ -131,6 +135,7 @@ def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
             f"{status} AS status",
         )
     )
+    return corrected.union(ledger.join(named, "bill_id", "anti").select(corrected.columns))
 
 
 def double_billings(bills: DataFrame, max_days_apart: int = 3) -> DataFrame:

@@ -102,7 +102,7 @@ def trailing_labels(
 def stay_amount_outliers(
     bills: DataFrame, min_distance_squared: float = 9.21, min_rows: int = 10
 ) -> DataFrame:
-    """Bills whose amount and ``nights`` are far, together, from those of their region and condition.
+    """Bills whose amount and ``nights``, together, are unusual for their region and condition.
 
     ``distance_squared`` is the squared Mahalanobis distance on log scales. The default limit is
     the 99th percentile for normal data. Groups that are small or lie on a line are skipped.

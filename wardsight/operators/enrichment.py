@@ -136,11 +136,17 @@ def enrich(
         regions.select("hospital", "hospital_cleaned", "region"),
         ["hospital"],
         "left",
+        key_sizes=spellings.rows,
     )
     filled = enriched.fillna({"region": UNKNOWN_REGION})
     return Enrichment(filled, assignment, spellings.measures["unnamed"])
 
 
+def attach_population(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the ``population`` of each row's region, null if the weights do not list it."""
+    return attach(rows, weights.select("region", "population"), ["region"], "left")
+
+
 def look_up_regions(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the ``region`` that a registry of ``hospital, region`` gives to ``hospital_cleaned``.
 

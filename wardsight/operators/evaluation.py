@@ -14,14 +14,13 @@ from pyspark.sql.types import StructType
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions.
+    """Add new columns whose expressions are costly.
 
     Catalyst copies a projected expression into every filter that uses it, and would for instance
     split a line once per field tested. It does not copy the output of a generator.
     """
-    values = F.struct(*(column.alias(f"_{name}") for name, column in columns.items()))
-    generated = rows.select("*", F.inline_outer(F.array(values))).drop(*columns)
-    return generated.withColumnsRenamed({f"_{name}": name for name in columns})
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(values)))
 
 
 def solve_per_group(

@@ -15,22 +15,33 @@ from wardsight.sources.workspace import Snapshot, checkpoint, measured
 _SALTED_KEYS = 10_000
 
 
+def broadcast_if_small(table: DataFrame | Snapshot) -> DataFrame:
+    """The table, marked for a broadcast or a merge join by its measured size.
+
+    This is enough where the other side has no hot keys; otherwise use ``attach``.
+    """
+    table = measured(table)
+    return table.rows.hint("broadcast" if table.is_small else "merge")
+
+
 def attach(
-    rows: DataFrame, table: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Snapshot,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row to the entry of ``table`` with the same keys. Null matches null.
 
     The table is computed once and measured. A small one is broadcast, so that the rows are not
     shuffled. A large one is joined by shuffle, with the rows of hot keys spread over many tasks.
+    Finding those takes a pass over the rows, unless ``key_sizes`` gives each key's ``n_rows``.
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The rows keep their column order.
     """
     table = measured(table)
-    entries = table.rows
-    if table.is_small:
-        return _join(rows, F.broadcast(entries), keys, how)
-    if rows.isStreaming:
-        return _join(rows, entries.hint("merge"), keys, how)
-    rows, entries = _salt_hot_keys(rows, entries, keys)
+    if table.is_small or rows.isStreaming:
+        return _join(rows, broadcast_if_small(table), keys, how)
+    rows, entries = _salt_hot_keys(rows, table.rows, keys, key_sizes)
     return _join(rows, entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -41,16 +52,18 @@ def _join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def _salt_hot_keys(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str]
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], key_sizes: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``_salt`` that splits a hot key's rows and repeats its entry."""
     columns = [quoted(key) for key in keys]
     # Equal keys hash alike only if they have the same type on both sides.
     types = [field.dataType for field in rows.select(*columns).schema]
     key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(columns, types)))
+    if key_sizes is None:
+        key_sizes = rows.selectExpr(*columns, "1 AS n_rows")
     hot = checkpoint(
-        rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).cast("int").alias("_pieces"))
+        key_sizes.groupBy(key_hash.alias("_hash"))
+        .agg(F.expr(f"int(ceil(sum(n_rows) / {max_group_rows(rows.sparkSession)})) AS _pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"), "_hash")
         .limit(_SALTED_KEYS)

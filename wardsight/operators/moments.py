@@ -53,12 +53,13 @@ def moments_without(column: str, value: str) -> Column:
     n, distance = f"{column}.n", f"({value} - {column}.origin)"
     deviation = f"({distance} - {column}.nanos / ({n} * 1e9))"
     rest = f"nullif({n} - 1, 0)"
+    variance = f"({column}.variance - pow({deviation}, 2) / {rest}) * {n} / {rest}"
     return F.expr(
         f"""struct(
             {n} - 1 AS n,
             {column}.origin,
             {column}.nanos - rint({distance} * 1e9) AS nanos,
-            greatest({column}.variance - pow({deviation}, 2) / {rest}, 0D) * {n} / {rest} AS variance,
+            greatest({variance}, 0D) AS variance,
             {column}.low,
             {column}.high)"""
     )

@@ -123,8 +123,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     if measured.is_small:
         return measured.rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     sliced = _in_slices(measured.rows, order)
-    sizes = sliced.groupBy("_slice").count()
-    offsets = sizes.selectExpr("_slice", "int(sum(count) OVER (ORDER BY _slice) - count) AS _before")
+    before = "int(sum(count) OVER (ORDER BY _slice) - count) AS _before"
+    offsets = sliced.groupBy("_slice").count().selectExpr("_slice", before)
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
     numbered = attach(sliced.withColumn(name, within), offsets, ["_slice"])
     return numbered.withColumn(name, F.col(name) + F.col("_before")).drop("_slice", "_before")

@@ -15,7 +15,7 @@ from wardsight.operators.enrichment import Enrichment, enrich
 from wardsight.operators.parsing import check_records
 from wardsight.operators.quality import BASELINE_PHASE, COUNT_PHASE, LABEL_PHASE
 from wardsight.plans.detect import log_counters, running
-from wardsight.plans.phases import Counters, count_labels, store_baseline, store_labels
+from wardsight.plans.phases import Counters, store_baseline, store_labels
 from wardsight.sources import files, readers, writers
 from wardsight.sources.weights import default_weights
 from wardsight.sources.workspace import checkpoint
@@ -46,7 +46,7 @@ def enrich_file(
 
     Set ``multi_line`` if values hold line breaks; a single file is then read by a single task.
     """
-    files.refuse_overlap(spark, [input_path], [output_path])
+    files.check_outputs(spark, [input_path], [output_path])
     records = readers.read_records(spark, input_path, ["hospital"], multiLine=multi_line)
     enrichment = enrich(records, default_weights(spark) if weights is None else weights, seed)
     writers.write_records(enrichment.records, output_path)
@@ -74,16 +74,16 @@ def detect_in_admissions(
     Replaces the folders ``enriched``, ``rejected``, ``baseline``, ``labels`` and ``counts`` inside
     ``output_folder``.
     """
-    files.refuse_overlap(spark, [input_path], [output_folder])
-    enriched, rejects, baseline, labels, counts = (
-        f"{output_folder}/{name}"
-        for name in ("enriched", "rejected", "baseline", "labels", "counts")
-    )
+    names = ("enriched", "rejected", "baseline", "labels", "counts")
+    outputs = [f"{output_folder}/{name}" for name in names]
+    files.check_outputs(spark, [input_path], outputs)
+    enriched, rejects, baseline, labels, counts = outputs
+
     with running(ENRICHMENT_PHASE):
         enrich_file(spark, input_path, enriched, seed, weights=weights, multi_line=multi_line)
     with running(BASELINE_PHASE):
         # Read as records and not as lines, so that headers and line breaks in values do no harm.
-        records = readers.read_records(spark, enriched, multiLine=True, lineSep="\n")
+        records = readers.read_records(spark, enriched, **readers.AS_WRITTEN)
         checked = checkpoint(check_records(records, "hospital_cleaned"))
         report(BASELINE_PHASE, store_baseline(checked, baseline, rejects))
     with running(LABEL_PHASE):
@@ -91,12 +91,13 @@ def detect_in_admissions(
         scored = label(checked, statistics, threshold=threshold, keep_unmatched=True)
         report(LABEL_PHASE, store_labels(scored, labels))
     with running(COUNT_PHASE):
-        counted = count_labels(spark, labels, counts)
-        report(COUNT_PHASE, counted.counters)
-
-    hospitals = scored.groupBy("hospital_cleaned", "region").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(reason IS NULL) AS n_valid"),
-        F.expr("count_if(reason IS NULL AND is_anomaly) AS anomaly_count"),
-    )
-    return AdmissionsRun(counted.rows, hospitals)
+        hospitals = checkpoint(
+            scored.groupBy("hospital_cleaned", "region").agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("count_if(reason IS NULL) AS n_valid"),
+                F.expr("count_if(reason IS NULL AND is_anomaly) AS anomaly_count"),
+            )
+        )
+        totals = hospitals.groupBy("region").agg(F.expr("sum(anomaly_count) AS anomaly_count"))
+        writers.write_counts(totals.where("anomaly_count > 0"), counts)
+    return AdmissionsRun(readers.read_counts(spark, counts), hospitals)

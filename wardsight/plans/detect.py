@@ -80,7 +80,7 @@ def detect(
         raise ValueError("a run needs two inputs, a baseline output and a labels output")
     inputs = [path for path in (training_path, scoring_path, supplied_baseline) if path]
     outputs = [path for path in (baseline_output, labels_output, counts_output) if path]
-    files.refuse_overlap(spark, inputs, [*outputs, *map(rejects_beside, outputs)])
+    files.check_outputs(spark, inputs, [*outputs, *map(rejects_beside, outputs)])
 
     with running(BASELINE_PHASE):
         baseline = build_baseline(spark, training_path, baseline_output, resume=resume)

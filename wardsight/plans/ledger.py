@@ -19,7 +19,7 @@ _SCHEMA = """bill_id bigint, hospital string, region string, admission_date date
 
 
 class BillLedger:
-    """Bills in ``<folder>/bills``, and the corrections that were refused in ``<folder>/invalid``."""
+    """Bills in ``<folder>/bills``, and refused corrections in ``<folder>/invalid``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/bills", _SCHEMA, "bucket")

@@ -149,7 +149,7 @@ def _run(
     **settings: float,
 ) -> Counters:
     """Call ``store``, unless ``resume`` is set and an earlier call left the same outputs whole."""
-    files.refuse_overlap(spark, inputs, outputs)
+    files.check_outputs(spark, inputs, outputs)
     if not resume:
         return store()
     origin = {"inputs": files.fingerprint(spark, inputs), "outputs": list(outputs), **settings}

@@ -29,15 +29,13 @@ def publish_charts(
     spark: SparkSession, labels_path: str, output_folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> None:
     """Store the data of the trend, z-score and ranking charts of label files as CSV."""
-    files.refuse_overlap(spark, [labels_path], [output_folder])
+    outputs = [f"{output_folder}/{name}" for name in ("trend", "zscores", "ranking")]
+    files.check_outputs(spark, [labels_path], outputs)
+    trend, zscores, ranking = outputs
     with cached(readers.read_labels(spark, labels_path)) as labels:
-        tables = {
-            "amount_trend": charts.amount_trend(labels),
-            "zscore_series": charts.zscore_series(labels, threshold),
-            "region_ranking": charts.rank_regions(count_anomalies(labels)),
-        }
-        for name, rows in tables.items():
-            writers.write_records(rows, f"{output_folder}/{name}")
+        writers.write_records(charts.amount_trend(labels), trend)
+        writers.write_records(charts.zscore_series(labels, threshold), zscores)
+        writers.write_records(charts.rank_regions(count_anomalies(labels)), ranking)
 
 
 def publish_labels(
@@ -47,7 +45,7 @@ def publish_labels(
 
     Unusable rows go to ``<output_path>_rejected`` with their reason.
     """
-    files.refuse_overlap(spark, [billings_path], [output_path, rejects_beside(output_path)])
+    files.check_outputs(spark, [billings_path], [output_path, rejects_beside(output_path)])
     billings = spark.read.parquet(billings_path)
     scored = score_bills(usable_bills(billings), threshold)
     writers.write_table(unusable_bills(billings), rejects_beside(output_path))
@@ -59,7 +57,7 @@ def publish_dashboard(
     spark: SparkSession, billings_path: str, output_path: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Store bill and anomaly totals for every combination of the dashboard's dimensions."""
-    files.refuse_overlap(spark, [billings_path], [output_path])
+    files.check_outputs(spark, [billings_path], [output_path])
     scored = score_bills(usable_bills(spark.read.parquet(billings_path)), threshold)
     return writers.write_table(dashboard_cube(scored), output_path)
 
@@ -68,7 +66,7 @@ def publish_overridden_baseline(
     spark: SparkSession, input_path: str, overrides_path: str, output_path: str
 ) -> DataFrame:
     """Store the baseline of enriched lines with the figures of a hand-kept file laid over it."""
-    files.refuse_overlap(spark, [input_path, overrides_path], [output_path])
+    files.check_outputs(spark, [input_path, overrides_path], [output_path])
     computed = compute_baseline(parse_transactions(readers.read_lines(spark, input_path)))
     merged = snapshot(override_baseline(computed, readers.read_baseline(spark, overrides_path)))
     writers.write_baseline(merged, output_path)
@@ -77,7 +75,7 @@ def publish_overridden_baseline(
 
 def quarantine(spark: SparkSession, phase: str, input_path: str, output_path: str) -> DataFrame:
     """Store the lines that a phase would reject, without running the phase."""
-    files.refuse_overlap(spark, [input_path], [output_path])
+    files.check_outputs(spark, [input_path], [output_path])
     check = check_labels if phase == COUNT_PHASE else check_transactions
     writers.write_rejects(rejected(check(readers.read_lines(spark, input_path))), output_path)
     return readers.read_rejects(spark, output_path)

@@ -13,12 +13,14 @@ from wardsight.functions.draws import DEFAULT_SEED
 from wardsight.operators.enrichment import assign_new_hospitals
 from wardsight.sources.stored_table import StoredTable
 
+_SCHEMA = "hospital string, region string, intake int"
+
 
 class HospitalRegistry:
-    """A table of ``hospital, region, intake``. Intake 0 is the initial list; each merge adds one."""
+    """A table of ``hospital, region, intake``. Intake 0 is the initial list, 1 the next."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, "hospital string, region string, intake int", "intake")
+        self.table = StoredTable(spark, path, _SCHEMA, "intake")
 
     def initialize(self, entries: DataFrame) -> None:
         """Store the first entries of ``hospital, region``, unless that was done before."""

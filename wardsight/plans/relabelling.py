@@ -1,16 +1,19 @@
 """Published labels that follow late bills and corrections.
 
-One changed bill moves the baseline of its whole region and month, so that month is labelled again.
-The table holds the amounts, and so needs nothing but itself and the change.
+One changed bill moves the baseline of its whole region and month, so that month is labelled again;
+other months are not touched. The table holds the amounts, and so needs only itself and the change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.operators.bills import month_text, usable_bills, winning_corrections
 from wardsight.operators.detection import BASELINE_KEYS, DEFAULT_THRESHOLD, compute_baseline, label
+from wardsight.operators.joins import broadcast_if_small
 from wardsight.sources.stored_table import StoredTable
 from wardsight.sources.workspace import checkpoint
 
@@ -35,24 +38,40 @@ class LabelTable:
         """Store the first labels, unless that was done before."""
         self.table.rewrite("initial", lambda _: self._labelled(self._entries(billings)))
 
-    def revise(self, change: str, billings: DataFrame) -> DataFrame:
+    def append(self, change: str, billings: DataFrame) -> DataFrame:
+        """Add rows whose identities are new, once, and return the months relabelled."""
+        if self.table.needs(change):
+            entering = self._entries(billings)
+            self._relabel(change, _months_of(entering), lambda stored: stored, entering)
+        return self.table.read(self.table.touched_by(change))
+
+    def replace(self, change: str, billings: DataFrame) -> DataFrame:
         """Put rows in place of those with their identity, once, and return the months relabelled.
 
-        An unusable row removes its namesake. Months that no row enters or leaves are not touched.
+        An unusable row just removes its namesake.
         """
         if self.table.needs(change):
-            replaced = billings.select(self.identity)
+            replaced = broadcast_if_small(billings.select(self.identity))
             entering = self._entries(billings)
             leaving = self.table.read().join(replaced, self.identity, "semi")
-            months = entering.select("year_month").union(leaving.select("year_month")).distinct()
+            months = _months_of(entering.union(leaving.select(entering.columns)))
+            self._relabel(
+                change, months, lambda rows: rows.join(replaced, self.identity, "anti"), entering
+            )
+        return self.table.read(self.table.touched_by(change))
 
-            def relabel(stored: DataFrame) -> DataFrame:
-                staying = stored.join(replaced, self.identity, "anti")
-                staying = staying.withColumn("was_anomaly", F.col("is_anomaly"))
-                return self._labelled(staying.select(entering.columns).union(entering))
+    def _relabel(
+        self,
+        change: str,
+        months: list[str],
+        staying: Callable[[DataFrame], DataFrame],
+        entering: DataFrame,
+    ) -> None:
+        def revised(stored: DataFrame) -> DataFrame:
+            kept = staying(stored).withColumn("was_anomaly", F.col("is_anomaly"))
+            return self._labelled(kept.select(entering.columns).union(entering))
 
-            self.table.rewrite(change, relabel, [row.year_month for row in months.collect()])
-        return self.table.read(self.table.touched_by(change))
+        self.table.rewrite(change, revised, months)
 
     def _entries(self, billings: DataFrame) -> DataFrame:
         unlabelled = F.expr("boolean(NULL) AS was_anomaly")
@@ -64,10 +83,14 @@ class LabelTable:
         return label(entries, compute_baseline(entries), threshold=self.threshold)
 
 
+def _months_of(entries: DataFrame) -> list[str]:
+    return [row.year_month for row in entries.select("year_month").distinct().collect()]
+
+
 def restate_months(labels: LabelTable, delivery: str, late_rows: DataFrame) -> DataFrame:
     """Add late rows to published labels, and report the region-months that were restated."""
     return (
-        labels.revise(f"late-{delivery}", late_rows)
+        labels.append(f"late-{delivery}", late_rows)
         .groupBy(*BASELINE_KEYS)
         .agg(
             F.expr("count(was_anomaly) AS rows_before"),
@@ -81,7 +104,7 @@ def restate_months(labels: LabelTable, delivery: str, late_rows: DataFrame) -> D
 
 
 def relabel_corrected(labels: LabelTable, delivery: str, corrections: DataFrame) -> DataFrame:
-    """Apply corrections to labels kept per ``bill_id``, and list the bills that gain or lose a flag.
+    """Correct labels kept per ``bill_id``, and list the bills that gain or lose a flag.
 
     A delivery overrules the ones before it. ``corrected`` tells a bill's own correction from a
     baseline that others moved.
@@ -91,7 +114,7 @@ def relabel_corrected(labels: LabelTable, delivery: str, corrections: DataFrame)
     earlier_flags = labels.table.read().selectExpr("bill_id", "is_anomaly AS was_anomaly")
     before = checkpoint(earlier_flags.join(winners, "bill_id", "semi"))
 
-    revised = labels.revise(f"corrections-{delivery}", winners)
+    revised = labels.replace(f"corrections-{delivery}", winners)
     after = revised.where("was_anomaly IS NULL").select("bill_id", "is_anomaly")
     corrected = before.join(after, "bill_id", "full").withColumn("corrected", F.lit(True))
     others = revised.where("was_anomaly IS NOT NULL").withColumn("corrected", F.lit(False))

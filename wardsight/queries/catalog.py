@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight import queries
-from wardsight.sources.files import refuse_overlap
+from wardsight.sources.files import check_outputs
 from wardsight.sources.tables import SCHEMAS, table_path
 from wardsight.sources.writers import write_table
 
@@ -36,5 +36,5 @@ def find_queries() -> dict[str, Query]:
 
 def store_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> DataFrame:
     """Run a named query on a folder of tables and store its result as Parquet."""
-    refuse_overlap(spark, [table_path(data_dir, table) for table in SCHEMAS], [output_path])
+    check_outputs(spark, [table_path(data_dir, table) for table in SCHEMAS], [output_path])
     return write_table(find_queries()[name](spark, data_dir), output_path)

@@ -169,8 +169,8 @@ months AS (
     FROM bills GROUP BY ALL
 ), prices AS (
     SELECT c.region, c.month_no, sum(c.n * (c.mean - e.mean)) AS moved
-    FROM conditions AS c JOIN conditions AS e ON e.region = c.region
-     AND e.month_no = c.month_no - 1 AND e.medical_condition IS NOT DISTINCT FROM c.medical_condition
+    FROM conditions AS c JOIN conditions AS e ON e.region = c.region AND e.month_no = c.month_no - 1
+     AND e.medical_condition IS NOT DISTINCT FROM c.medical_condition
     GROUP BY ALL
 ), changes AS (
     SELECT m.region, m.year_month, m.mean - e.mean AS change, coalesce(moved, 0) / m.n AS price

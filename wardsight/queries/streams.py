@@ -135,9 +135,8 @@ def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLOSED_MONTHS_SQL = f"""
 WITH on_time AS (
-    SELECT region, year_month,
-           if(received_at < date_trunc('month', admission_date) + INTERVAL 1 MONTH + INTERVAL 30 DAY,
-              amount, NULL) AS amount
+    SELECT region, year_month, date_trunc('month', admission_date) + INTERVAL 1 MONTH AS next_month,
+           if(received_at < next_month + INTERVAL 30 DAY, amount, NULL) AS amount
     FROM {sql.USABLE}
 )
 SELECT region, year_month, count(amount) AS n_on_time, count(*) - count(amount) AS n_late,

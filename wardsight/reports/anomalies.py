@@ -52,7 +52,7 @@ def threshold_sweep(
 
 
 def detector_agreement(bills: DataFrame) -> DataFrame:
-    """Usable bills and their sum per region, by the flags of the z-score, median and fence rules."""
+    """Count and sum usable bills by region and by their z-score, median and fence flags."""
     scored = score_bills(bills).withColumnRenamed("is_anomaly", "by_zscore")
     rows = attach(scored, median_and_mad(bills, also=QUARTILES), REGION_MONTH)
     judged = with_fences(with_robust_z(rows, flag="by_median"))

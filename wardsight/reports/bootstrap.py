@@ -41,6 +41,8 @@ def bootstrap_trend(
     cells = summarize(placed, [*TREND_KEYS, "scale", "piece"]).select(
         *TREND_KEYS,
         "moments.n",
+        "moments.low",
+        "moments.high",
         mean_of("moments").alias("mean"),
         stddev_of("moments").alias("stddev"),
         ticket(seed, *TREND_KEYS).alias("ticket"),
@@ -65,6 +67,6 @@ def _resample(histogram: pd.DataFrame, resamples: int) -> dict[str, Any]:
     return {
         "n_lines": n_lines,
         "mean_amount": mean,
-        "ci_low": mean + min(down, 0.0),
-        "ci_high": mean + max(up, 0.0),
+        "ci_low": np.clip(mean + down, histogram["low"].min(), mean),
+        "ci_high": np.clip(mean + up, mean, histogram["high"].max()),
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.detection import DEFAULT_THRESHOLD, summarize
-from wardsight.operators.joins import attach
+from wardsight.operators.enrichment import attach_population
 from wardsight.operators.moments import mean_of, stddev_of
 from wardsight.operators.ranking import number_rows
 
@@ -51,8 +51,8 @@ def rank_regions(counts: DataFrame) -> DataFrame:
 
 def per_million(counts: DataFrame, weights: DataFrame) -> DataFrame:
     """Add each region's ``population``, if known, and its anomalies ``per_million`` inhabitants."""
-    known = attach(counts, weights.select("region", "population"), ["region"], "left")
-    return known.withColumn("per_million", F.expr("try_divide(anomaly_count * 1e6, population)"))
+    rate = F.expr("try_divide(anomaly_count * 1e6, population)")
+    return attach_population(counts, weights).withColumn("per_million", rate)
 
 
 def contradicted_flags(labels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

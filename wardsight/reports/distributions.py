@@ -45,8 +45,9 @@ def yearly_shift(bills: DataFrame) -> DataFrame:
     Both years' amounts are cut into the same cells. Counts per cell give the gap at every cell's
     end and a bound on the gap inside it. Only cells that could hold a wider gap are sorted.
     """
-    both_roles = """inline(array(struct(admission_year, true AS is_current),
-                                 struct(admission_year + 1 AS admission_year, false AS is_current)))"""
+    both_roles = """inline(array(
+        struct(admission_year, true AS is_current),
+        struct(admission_year + 1 AS admission_year, false AS is_current)))"""
     rows = in_cells(bills.selectExpr("region", "amount", both_roles), REGION_YEAR, "amount")
     cell = [*REGION_YEAR, "below"]
     counts = F.expr("count_if(is_current) AS new"), F.expr("count_if(NOT is_current) AS old")

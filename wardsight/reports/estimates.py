@@ -62,7 +62,7 @@ def approximate_distinct_counts(bills: DataFrame, log_registers: int = 14) -> Da
 
 
 def sampled_baseline(bills: DataFrame, share: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The monthly baseline of a repeatable random ``share`` of the bills, with exact group sizes."""
+    """The monthly baseline of a repeatable random ``share`` of the bills, with exact sizes."""
     return (
         bills.withColumn("drawn", F.when(uniform(seed, "row_id") < share, F.col("amount")))
         .groupBy(*REGION_MONTH)

@@ -55,13 +55,25 @@ def refuse_unfinished(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is the output of a run that did not finish")
 
 
-def refuse_overlap(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
-    """Fail if replacing an output would destroy or alter an input or another output."""
+def check_outputs(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Fail if replacing an output would destroy anything but an earlier result in its place."""
     written = [_qualified(spark, path) for path in outputs]
     read = [match for path in inputs for match in _matches(spark, path)]
     for output, other in chain(product(written, read), combinations(written, 2)):
         if output.startswith(other) or other.startswith(output):
             raise ValueError(f"the output {output} overlaps {other}")
+    for output in written:
+        if _holds_foreign_files(spark, output):
+            raise ValueError(f"the output {output} exists and is not an earlier result")
+
+
+def _holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the path is a file, or a folder with more in it than a Spark write leaves."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return False
+    left_by_spark = system.globStatus(location.suffix("/{part-*,_*,.*.crc}")) or ()
+    return len(system.listStatus(location)) > len(left_by_spark)
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

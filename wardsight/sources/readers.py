@@ -18,6 +18,9 @@ from wardsight.sources.files import exists, refuse_unfinished
 # field is read as null and a quoted empty field as the empty string.
 _STANDARD_CSV = {"escape": '"', "nullValue": "\x00", "mode": "FAILFAST"}
 
+# The writers quote any line break inside a value, and make many files, which are read in parallel.
+AS_WRITTEN = {"multiLine": True, "lineSep": "\n"}
+
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -68,7 +71,7 @@ def read_written_baseline(spark: SparkSession, path: str) -> DataFrame:
     """The output of ``write_baseline``, line for line and with its keys untouched."""
     schema = "region string, year_month string, mean double, stddev double"
     refuse_unfinished(spark, path)
-    return spark.read.options(**_STANDARD_CSV).csv(path, schema, multiLine=True)
+    return spark.read.csv(path, schema, **_STANDARD_CSV, **AS_WRITTEN)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +83,8 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The output of ``write_counts``."""
     schema = "region string, anomaly_count bigint"
     refuse_unfinished(spark, path)
-    return spark.read.options(**_STANDARD_CSV).csv(path, schema, sep="\t").fillna({"region": ""})
+    counts = spark.read.csv(path, schema, sep="\t", **_STANDARD_CSV, **AS_WRITTEN)
+    return counts.fillna({"region": ""})
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:

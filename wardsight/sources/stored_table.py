@@ -12,6 +12,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -65,6 +66,8 @@ class StoredTable:
         self, change: str, revise: Callable[[DataFrame], DataFrame], partitions: Partitions = None
     ) -> None:
         """Replace the rows of the given partitions, or all rows, by ``revise`` of those rows."""
+        if not all(re.fullmatch(r"[\w+-]+", str(value)) for value in partitions or ()):
+            raise ValueError(f"partition values must be plain folder names: {partitions}")
         if not self.needs(change):
             return
         stored = self.read(partitions)

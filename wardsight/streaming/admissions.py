@@ -27,8 +27,8 @@ def enrich_admissions(
 
     def store(batch: DataFrame, name: str) -> None:
         spellings = snapshot(look_up_regions(count_spellings(batch, rules), registry))
-        enriched = attach(batch, spellings, ["hospital"]).drop("n_rows", "is_unmapped")
-        write_part(enriched, f"{folder}/enriched", name)
+        enriched = attach(batch, spellings, ["hospital"], key_sizes=spellings.rows)
+        write_part(enriched.drop("n_rows", "is_unmapped"), f"{folder}/enriched", name)
         unknown = spellings.rows.where("is_unmapped AND hospital IS NOT NULL").selectExpr(
             "hospital_cleaned", "n_rows", "hospital AS example_spelling"
         )

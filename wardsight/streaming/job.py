@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that are safe to repeat.
 
 No job sets a watermark. Rows arrive more than a year late and must still count, and what is kept
-per day, month or region stays small. What is kept per bill lives in a table, not in the state store.
+per day, month or region stays small. What is kept per bill lives in a table instead of in state.
 """
 
 from __future__ import annotations

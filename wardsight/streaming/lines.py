@@ -48,13 +48,13 @@ def label_lines(
     def result() -> DataFrame:
         return read_parts(lines.sparkSession, f"{folder}/labels", _LABELS)
 
-    return StreamJob(scored.select(*checked.columns, "z_score", "is_anomaly"), folder, store, result)
+    return StreamJob(scored.drop("n_baseline", "mean", "stddev"), folder, store, result)
 
 
 def count_anomalies(
     lines: DataFrame, baseline: DataFrame, folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamJob:
-    """Keep each region's numbers of labelled and flagged lines, and the time of its last anomaly."""
+    """Keep each region's counts of labelled and flagged lines, and its last anomaly's time."""
     labels = label(parsing.parse_transactions(lines), baseline, threshold=threshold)
     counts = labels.groupBy("region").agg(
         F.expr("count(*) AS n_scored"),
@@ -109,7 +109,7 @@ def feed_quality(lines: DataFrame, folder: str) -> StreamJob:
         outcomes = batch.selectExpr(
             "date(received_at) AS received_on",
             "1L AS n_lines",
-            *(f"bigint(reason <=> '{why}') AS {column}" for column, why in _REJECT_COUNTERS.items()),
+            *(f"bigint(reason <=> '{why}') AS {key}" for key, why in _REJECT_COUNTERS.items()),
         )
         with cached(batch):
             write_part(parsing.rejected(batch), f"{folder}/quarantine", name)
