@@ -149,6 +149,13 @@ def test_counts_by_hospital_follow_from_the_drawn_regions(spark, tmp_path, folde
     assert len(stored_lines(tmp_path / "rejected")) == sum(row[2] - row[3] for row in expected)
 
 
+def test_an_extra_raw_column_does_not_displace_the_region(spark, tmp_path):
+    lines = ["a,b,c,d,e,date,g,hospital,i,amount,k,l,m,n,o,p", ",,,,,2024-01-05,,oak,,10,,,,,,"]
+    source = write_lines(tmp_path / "raw.csv", lines)
+    run = detect_in_admissions(spark, source, f"{tmp_path}/out", weights=weights_of(spark, 1))
+    assert_rows(run.counts, [("R0", 1)])
+
+
 def test_new_hospitals_fill_quotas_of_their_own(spark, folder):
     rows = queries.extend_hospital_registry(spark, folder).collect()
     known = dict(fetch(folder, "hospital_registry").values)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from typing import Any
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.operators.evaluation import solve_per_group
+from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
 
 _PARAMETERS = ("low_weight", "low_mean", "low_stddev", "high_mean", "high_stddev")
@@ -30,7 +29,7 @@ def amount_mixture(bills: DataFrame, min_rows: int = 100, min_stddev: float = 0.
     )
     schema = ", ".join(f"{name} double" for name in _PARAMETERS)
     fits = solve_per_group(
-        cells, ["region"], _fit, schema, min_rows=min_rows, min_stddev=min_stddev
+        cells, ["region"], "cell", _fit, schema, min_rows=min_rows, min_stddev=min_stddev
     ).dropna()
 
     def log_density(part: str, weight: str) -> str:
@@ -50,10 +49,9 @@ def amount_mixture(bills: DataFrame, min_rows: int = 100, min_stddev: float = 0.
     )
 
 
-def _fit(histogram: pd.DataFrame, min_rows: int, min_stddev: float) -> dict[str, Any]:
+def _fit(histogram: Histogram, min_rows: int, min_stddev: float) -> dict[str, Any]:
     """The best of several runs for one region. Arrays are indexed by run, component and cell."""
-    order = np.argsort(histogram["cell"].to_numpy())
-    n, x, inner = (histogram[name].to_numpy()[order] for name in ("n", "mean", "variance"))
+    n, x, inner = histogram["n"], histogram["mean"], histogram["variance"]
     share = n / n.sum()
     variance = (share * (inner + (x - share @ x) ** 2)).sum()
     if n.sum() < min_rows or np.sqrt(variance) <= min_stddev:

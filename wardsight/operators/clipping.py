@@ -13,13 +13,12 @@ from functools import reduce
 from typing import Any
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.bills import REGION_MONTH
 from wardsight.operators.detection import summarize
-from wardsight.operators.evaluation import solve_per_group
+from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import log_cell
 from wardsight.sources.workspace import snapshot
@@ -48,7 +47,7 @@ def sigma_clipped_baseline(bills: DataFrame, deviations: float = 3.0) -> DataFra
     while True:
         cells = summarize(rows, cell_keys).select(*cell_keys, "moments.*")
         outcomes = snapshot(
-            solve_per_group(cells, REGION_MONTH, _clip, _OUTCOME, deviations=deviations),
+            solve_per_group(cells, REGION_MONTH, "low", _clip, _OUTCOME, deviations=deviations),
             unsure=F.expr("count_if(size(unsure) > 0)"),
         )
         finished.append(outcomes.rows.where("size(unsure) = 0").drop("unsure"))
@@ -60,12 +59,10 @@ def sigma_clipped_baseline(bills: DataFrame, deviations: float = 3.0) -> DataFra
         rows = marked.select(*REGION_MONTH, "amount", finer_cell.alias("cell"))
 
 
-def _clip(histogram: pd.DataFrame, deviations: float) -> dict[str, Any]:
+def _clip(histogram: Histogram, deviations: float) -> dict[str, Any]:
     """Play the removals through on one group's cells, which stay or go as their means do."""
-    order = np.argsort(histogram["low"].to_numpy())
     names, n, origin, nanos, variance, low, high = (
-        histogram[column].to_numpy()[order]
-        for column in ("cell", "n", "origin", "nanos", "variance", "low", "high")
+        histogram[column] for column in ("cell", "n", "origin", "nanos", "variance", "low", "high")
     )
     cell_means = np.clip(origin + nanos / (n * 1e9), low, high)
     kept = np.ones(len(n), dtype=bool)

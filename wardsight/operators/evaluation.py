@@ -6,12 +6,16 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Histogram = dict[str, np.ndarray]
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns whose expressions are costly.
@@ -26,19 +30,28 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def solve_per_group(
     cells: DataFrame,
     keys: Sequence[str],
+    order: str,
     solve: Callable[..., dict[str, Any]],
     schema: str,
     **settings: Any,
 ) -> DataFrame:
     """One row per key: the keys, and the ``schema`` fields that ``solve`` finds in its cells.
 
-    A key's cells go to one task as a pandas frame, so pass a histogram and never the raw rows.
+    ``solve`` gets one array per column, sorted by ``order``, and the ``settings``. A key's cells
+    all go to one task, so pass a histogram and never the raw rows.
     """
     # Sending the routine itself means that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[solve.__module__])
-    fields = [*cells.select(*keys).schema, *StructType.fromDDL(schema)]
-
-    def solve_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([dict(zip(keys, key)) | solve(group, **settings)])
-
-    return cells.groupBy(*keys).applyInPandas(solve_group, StructType(fields))
+    result = StructType([*cells.select(*keys).schema, *StructType.fromDDL(schema)])
+    arrow_result = to_arrow_schema(result)
+    values = [name for name in cells.columns if name not in keys]
+
+    def solve_group(group: pa.Table) -> pa.Table:
+        key = {name: group[name][0].as_py() for name in keys}
+        places = np.argsort(group[order].to_numpy())
+        found = solve({name: group[name].to_numpy()[places] for name in values}, **settings)
+        return pa.Table.from_pylist([key | found], arrow_result)
+
+    # Cells are few bytes but much work, so a fixed number of tasks keeps Spark from merging them.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(tasks, *keys).groupBy(*keys).applyInArrow(solve_group, result)

@@ -69,20 +69,23 @@ def check_transactions(lines: DataFrame, layout: LineLayout = ENRICHED_LAYOUT) -
 def check_records(
     records: DataFrame, *kept: str, layout: LineLayout = ENRICHED_LAYOUT
 ) -> DataFrame:
-    """``check_transactions`` for records already split into columns, of which ``kept`` stay."""
+    """``check_transactions`` for enriched records that are split into columns; ``kept`` ones stay.
+
+    Date and amount are found by their place, and the region by its name.
+    """
     columns = [text.quoted(name) for name in records.columns]
-    if len(columns) <= max(astuple(layout)):
+    if len(columns) <= max(layout.date, layout.amount):
         raise ValueError(f"records of {len(columns)} columns are too short for {layout}")
 
-    def field(place: int) -> Column:
-        return text.trim_field(F.col(columns[place]).cast("string"))
+    def field(name: str) -> Column:
+        return text.trim_field(F.col(name).cast("string"))
 
     rows = records.select(
         *kept,
         F.to_csv(F.struct(*columns), text.STANDARD_CSV_OUTPUT).alias("line"),
-        field(layout.region).alias("region"),
-        field(layout.date).alias("date_text"),
-        field(layout.amount).alias("amount_text"),
+        field("region").alias("region"),
+        field(columns[layout.date]).alias("date_text"),
+        field(columns[layout.amount]).alias("amount_text"),
     )
     return _check_values(rows, malformed="false")
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from typing import Any
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.draws import DEFAULT_SEED, ticket
 from wardsight.operators.detection import summarize
-from wardsight.operators.evaluation import solve_per_group
+from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
 from wardsight.operators.moments import mean_of, stddev_of
 from wardsight.operators.ranking import log_cell
@@ -47,19 +46,18 @@ def bootstrap_trend(
         stddev_of("moments").alias("stddev"),
         ticket(seed, *TREND_KEYS).alias("ticket"),
     )
-    return solve_per_group(cells, TREND_KEYS, _resample, _BAND, resamples=resamples)
+    return solve_per_group(cells, TREND_KEYS, "low", _resample, _BAND, resamples=resamples)
 
 
-def _resample(histogram: pd.DataFrame, resamples: int) -> dict[str, Any]:
+def _resample(histogram: Histogram, resamples: int) -> dict[str, Any]:
     """One group's size, mean and band."""
-    order = np.argsort(histogram["mean"].to_numpy())
-    sizes, means, stddevs = (histogram[name].to_numpy()[order] for name in ("n", "mean", "stddev"))
+    sizes, means, stddevs = histogram["n"], histogram["mean"], histogram["stddev"]
     n_lines = int(sizes.sum())
     mean = float(np.clip(sizes @ means / n_lines, means[0], means[-1]))
     if n_lines == 1:
         return {"n_lines": 1, "mean_amount": mean, "ci_low": None, "ci_high": None}
 
-    generator = np.random.default_rng(int(histogram["ticket"].iloc[0]) % 2**64)
+    generator = np.random.default_rng(int(histogram["ticket"][0]) % 2**64)
     taken = generator.multinomial(n_lines, sizes / n_lines, size=resamples)
     noise = np.sqrt((taken * stddevs**2).sum(axis=1)) * generator.standard_normal(resamples)
     shifts = ((taken * (means - mean)).sum(axis=1) + noise) / n_lines
