@@ -34,7 +34,7 @@ ODD_AMOUNT_TEXTS = ["", "abc", "1,000", "NaN", "-Infinity", "1e999", "1d", "0x1p
 GOOD_AMOUNT_TEXTS = ["\t-5 ", "+7", "1e3", "2.5E+2", ".5", "5.", "0"]
 ODD_DATE_TEXTS = ["", "2024-1", "01/15/2024", " 2023-05-01\t", "2023-05", "pending", "Jan 15 2024"]
 ODD_MONTH_TEXTS = ["2023-13", "2023-5", "2023-05-01", "", "2023-05 "]
-ODD_VALUES = ["007", " padded ", 'a "b", c', "back\\", "#", "", None, "two\nlines"]
+ODD_VALUES = ["007", " padded ", 'a "b", c', "back\\", "#", "", None, "a\r\nb\n", "\x00"]
 FIRST_FIELDS = ["x", '"a,b"', '"a ""b"", c"', "back\\", '5" nail', '"' + '"",' * 900 + '"']
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from tests.awkward import enriched_line
 from tests.support import assert_rows, frame, stored_lines, write_lines
+from wardsight.functions.dates import year_month
 from wardsight.operators import detection, parsing
 from wardsight.plans import phases
 from wardsight.plans.detect import PhaseFailed, detect, inventory
@@ -238,6 +239,14 @@ def test_overrides_are_stored_in_key_order_and_can_be_applied_again(spark, tmp_p
     assert_rows(again.select(columns), merged.select(columns).collect())
 
 
+def test_the_detector_runs_on_any_table(spark, sample_dir):
+    events = spark.read.parquet(f"{sample_dir}/events.parquet")
+    rows = events.select("event_type", year_month("ts").alias("month"), "value")
+    keys = ["event_type", "month"]
+    labels = detection.label(rows, detection.compute_baseline(rows, keys, "value"), keys, "value")
+    assert_rows(detection.count_anomalies(labels, by=[]), [(497,)])
+
+
 def test_layout_keys_and_rule_are_parameters(spark):
     lines = frame(spark, [("a,2024-01,1",), ("a,2024-02,3",), ("b,2024-01,5",)], "line string")
     layout = parsing.LineLayout(region=0, date=1, amount=2)

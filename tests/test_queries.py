@@ -72,6 +72,8 @@ STATEMENTS = {
     regions.regional_level_shifts: regions.LEVEL_SHIFTS_SQL,
     regions.external_factor_correlations: regions.FACTOR_CORRELATIONS_SQL,
     regions.explain_mean_changes: regions.MEAN_CHANGES_SQL,
+    regions.unlisted_region_effects: regions.UNLISTED_REGIONS_SQL,
+    regions.grace_period_sweep: regions.GRACE_PERIOD_SWEEP_SQL,
     maintenance.merge_baseline_increment: maintenance.MERGED_BASELINE_SQL,
     maintenance.upsert_baseline_overrides: maintenance.OVERRIDDEN_BASELINE_SQL,
     maintenance.merge_billing_corrections: maintenance.CORRECTED_BILLS_SQL,

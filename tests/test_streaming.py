@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from unittest.mock import patch
@@ -68,7 +69,7 @@ def stopping_before_the_commit():
             job.store(batch, name)
             raise InterruptedError("stopped by the test")
 
-        return start(StreamJob(job.rows, job.folder, store, job.result), **trigger)
+        return start(replace(job, store=store), **trigger)
 
     return patch.object(StreamJob, "start", start_and_stop)
 

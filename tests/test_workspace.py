@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from wardsight.sources import workspace
+from wardsight import workspace
 
 
 def session_stub(master, setting):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.dates import month_number
 from wardsight.operators.bills import REGION_MONTH, month_text
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 # Months further back count as being this old, and do not shape the trend or the seasons.
 _MEMORY_MONTHS = 36

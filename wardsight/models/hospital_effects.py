@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import Snapshot, cached, snapshot
+from wardsight.session import max_group_rows
+from wardsight.workspace import Snapshot, cached, snapshot
 
 CASE = ("medical_condition", "admission_type")
 
@@ -34,7 +35,8 @@ def hospital_price_effects(bills: DataFrame, penalty: float = 10.0) -> DataFrame
     )
     cells = totals.rows.withColumn("level", F.col("level") - totals.measures["mean"])
     # Every step sums within hospitals, so the cells are shuffled and sorted for that only once.
-    with cached(cells.repartition("hospital").sortWithinPartitions("hospital")) as arranged:
+    tasks = totals.n_rows // max_group_rows(bills.sparkSession) + 1
+    with cached(cells.repartition(tasks, "hospital").sortWithinPartitions("hospital")) as arranged:
         effects = _case_effects(arranged, penalty)
     index = F.expr(f"exp(sum(n * (level - effect)) / (sum(n) + {penalty}D)) AS price_index")
     return attach(cells, effects, CASE).groupBy("hospital").agg(F.expr("sum(n) AS n_rows"), index)

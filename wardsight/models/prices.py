@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardsight.models.linear import Formula
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import snapshot
+from wardsight.workspace import snapshot
 
 _CATEGORIES = ("medical_condition", "admission_type", "insurer", "region")
 PRICE_INPUTS = (*_CATEGORIES, "age", "hospital", "admission_date", "discharge_date", "amount")
@@ -22,7 +22,8 @@ _STAY_FEATURES = {
     "log_nights": f"if({_NIGHTS} BETWEEN 0 AND 365, log1p({_NIGHTS}), 1D)",
     "root_nights": f"if({_NIGHTS} BETWEEN 0 AND 365, sqrt({_NIGHTS}), 1D)",
 }
-_AGE = "if(age BETWEEN 0 AND 120, double(age), 50D)"
+_MIDDLE_AGE = 50
+_AGE = f"double(if(age BETWEEN 0 AND 120, age, {_MIDDLE_AGE}))"
 
 # A hospital's effect is shrunk as if it had this many further bills of exactly the usual price.
 _PRIOR_BILLS = 5
@@ -43,8 +44,9 @@ class PriceModel:
         """Learn from the usable bills that have a positive amount; None if there are none."""
         rows = _with_features(bills.where("amount > 0"))
         # Like stays become one weighted example, so the regression does not grow with the bills.
+        # Keeping younger and older patients apart is enough to learn the slope of age.
         examples = snapshot(
-            rows.groupBy(*_CATEGORIES, *_STAY_FEATURES, F.expr("years >= 55")).agg(
+            rows.groupBy(*_CATEGORIES, *_STAY_FEATURES, F.col("years") > _MIDDLE_AGE).agg(
                 F.expr("count(*) AS weight"),
                 F.expr("avg(years) AS years"),
                 F.expr("avg(ln(amount)) AS label"),

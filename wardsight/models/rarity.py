@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import log_cell
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 # For each aspect, the column that is judged and the columns that form its context.
 ASPECTS = {

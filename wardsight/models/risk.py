@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardsight.models.linear import Formula
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import snapshot
+from wardsight.workspace import snapshot
 
 # ``markup`` is the log ratio of billed to expected amount. Its hinges let the risk curve bend.
 _FEATURES = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.draws import DEFAULT_SEED
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import Snapshot, snapshot
+from wardsight.workspace import Snapshot, snapshot
 
 _AXES = {"size": "ln(n_rows)", "price": "mean_log_amount", "rate": "anomaly_rate"}
 _MAX_STARTS = 10

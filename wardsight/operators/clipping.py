@@ -21,7 +21,7 @@ from wardsight.operators.detection import summarize
 from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import log_cell
-from wardsight.sources.workspace import snapshot
+from wardsight.workspace import snapshot
 
 _RESOLUTION = 128
 _PIECES = 1024

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.draws import ticket
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import Snapshot, snapshot
+from wardsight.workspace import Snapshot, snapshot
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.text import is_finite, quoted
 from wardsight.operators.joins import attach
 from wardsight.operators.moments import mean_of, moments, stddev_of
-from wardsight.sources.workspace import Snapshot, measured
+from wardsight.workspace import Snapshot, measured
 
 DEFAULT_THRESHOLD = 2.0
 BASELINE_KEYS = ("region", "year_month")

@@ -19,7 +19,7 @@ from wardsight.operators.detection import (
 )
 from wardsight.operators.joins import attach
 from wardsight.operators.moments import moments, moments_without, pool
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 CASE_MIX = ("region", "admission_year", "medical_condition", "admission_type")
 

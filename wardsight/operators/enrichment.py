@@ -11,7 +11,7 @@ from wardsight.functions.draws import DEFAULT_SEED, ticket
 from wardsight.functions.names import DEFAULT_RULES, NameRules, clean_name
 from wardsight.operators.evaluation import computed_once
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import checkpoint, snapshot
+from wardsight.workspace import checkpoint, snapshot
 
 UNKNOWN_REGION = "Unknown"
 

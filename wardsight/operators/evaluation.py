@@ -52,6 +52,6 @@ def solve_per_group(
         found = solve({name: group[name].to_numpy()[places] for name in values}, **settings)
         return pa.Table.from_pylist([key | found], arrow_result)
 
-    # Cells are few bytes but much work, so a fixed number of tasks keeps Spark from merging them.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Cells are few bytes but much work, so ask for all cores before Spark merges the tasks.
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
     return cells.repartition(tasks, *keys).groupBy(*keys).applyInArrow(solve_group, result)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.text import quoted
 from wardsight.session import max_group_rows
-from wardsight.sources.workspace import Snapshot, checkpoint, measured
+from wardsight.workspace import Snapshot, checkpoint, measured
 
 # A key outside the busiest 10,000 holds under 0.01% of the rows, and is joined without salt.
 _SALTED_KEYS = 10_000

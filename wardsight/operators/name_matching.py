@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardsight.operators.components import connected_components
 from wardsight.operators.joins import attach
-from wardsight.sources.workspace import Snapshot, snapshot
+from wardsight.workspace import Snapshot, snapshot
 
 _PIECE = 128
 

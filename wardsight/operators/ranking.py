@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.text import quoted
 from wardsight.operators.joins import attach
 from wardsight.session import max_group_rows
-from wardsight.sources.workspace import checkpoint, snapshot
+from wardsight.workspace import checkpoint, snapshot
 
 _CELL_COLUMNS = ("below", "cell_rows", "cell_low", "cell_high", "group_rows")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardsight.operators.bills import REGION_MONTH
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import count_higher, exact_quantiles
-from wardsight.sources.workspace import Snapshot, snapshot
+from wardsight.workspace import Snapshot, snapshot
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 

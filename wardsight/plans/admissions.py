@@ -18,7 +18,7 @@ from wardsight.plans.detect import log_counters, running
 from wardsight.plans.phases import Counters, store_baseline, store_labels
 from wardsight.sources import files, readers, writers
 from wardsight.sources.weights import default_weights
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 ENRICHMENT_PHASE = "ENRICHMENT"
 

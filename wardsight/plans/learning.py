@@ -11,7 +11,7 @@ from wardsight.models.linear import Formula
 from wardsight.models.prices import PRICE_INPUTS, PriceModel
 from wardsight.models.risk import fit_risk, with_risk, with_risk_features
 from wardsight.operators.bills import latest_deliveries, usable_bills, verdicts
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 
 def flag_overpriced(

@@ -22,7 +22,7 @@ from wardsight.operators.detection import (
 from wardsight.operators.parsing import accepted, check_labels, check_transactions, rejected
 from wardsight.operators.quality import BASELINE_PHASE, COUNT_PHASE, LABEL_PHASE, counter_columns
 from wardsight.sources import files, readers, writers
-from wardsight.sources.workspace import cached
+from wardsight.workspace import cached
 
 Counters = dict[str, int]
 

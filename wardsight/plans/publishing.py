@@ -22,7 +22,7 @@ from wardsight.plans.phases import rejects_beside
 from wardsight.reports import charts
 from wardsight.reports.anomalies import dashboard_cube
 from wardsight.sources import files, readers, writers
-from wardsight.sources.workspace import cached, snapshot
+from wardsight.workspace import cached, snapshot
 
 
 def publish_charts(

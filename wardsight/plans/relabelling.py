@@ -15,7 +15,7 @@ from wardsight.operators.bills import month_text, usable_bills, winning_correcti
 from wardsight.operators.detection import BASELINE_KEYS, DEFAULT_THRESHOLD, compute_baseline, label
 from wardsight.operators.joins import broadcast_if_small
 from wardsight.sources.stored_table import StoredTable
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 
 class LabelTable:

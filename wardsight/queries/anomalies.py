@@ -11,7 +11,7 @@ from wardsight.queries.detectors import FENCE_OUTLIERS_SQL, MEDIAN_DEVIATION_LAB
 from wardsight.queries.inputs import read_scored, read_usable
 from wardsight.reports import anomalies, audits, hospitals
 from wardsight.sources.tables import read_table, table_path
-from wardsight.sources.workspace import new_folder
+from wardsight.workspace import new_folder
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

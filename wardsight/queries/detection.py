@@ -8,7 +8,7 @@ from wardsight.plans import phases
 from wardsight.plans.detect import detect
 from wardsight.queries import sql
 from wardsight.sources.tables import table_path
-from wardsight.sources.workspace import new_folder
+from wardsight.workspace import new_folder
 
 _LABEL_COLUMNS = ("line_no", "region", "year_month", "amount", "z_score", "is_anomaly")
 

@@ -10,7 +10,7 @@ from wardsight.plans.publishing import publish_labels
 from wardsight.queries import sql
 from wardsight.queries.inputs import read_usable
 from wardsight.sources.tables import read_table, table_path
-from wardsight.sources.workspace import new_folder
+from wardsight.workspace import new_folder
 
 
 def score_billings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wardsight.plans.admissions import detect_in_admissions, enrich_file
 from wardsight.plans.registry import HospitalRegistry
 from wardsight.queries import sql
 from wardsight.sources.tables import read_table, table_path
-from wardsight.sources.workspace import checkpoint, new_folder, snapshot
+from wardsight.workspace import checkpoint, new_folder, snapshot
 
 
 def enrich_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

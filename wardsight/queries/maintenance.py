@@ -12,7 +12,7 @@ from wardsight.plans.relabelling import LabelTable, relabel_corrected, restate_m
 from wardsight.plans.running_baseline import RunningBaseline
 from wardsight.queries import sql
 from wardsight.sources.tables import read_table, table_path
-from wardsight.sources.workspace import checkpoint, new_folder
+from wardsight.workspace import checkpoint, new_folder
 
 FIRST_PUBLICATION = "2024-07-01 00:00:00"
 

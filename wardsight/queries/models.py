@@ -10,7 +10,7 @@ from wardsight.models import forecast, hospital_effects, mixture, rarity, segmen
 from wardsight.plans import learning
 from wardsight.queries.inputs import read_scored, read_usable
 from wardsight.sources.tables import read_table
-from wardsight.sources.workspace import new_folder
+from wardsight.workspace import new_folder
 
 TRAINING_CUTOFF = date(2024, 1, 1)
 FORECAST_START = date(2024, 7, 1)

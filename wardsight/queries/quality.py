@@ -12,7 +12,7 @@ from wardsight.plans.publishing import quarantine
 from wardsight.queries import sql
 from wardsight.reports.charts import contradicted_flags
 from wardsight.sources.tables import read_table, table_path
-from wardsight.sources.workspace import new_folder
+from wardsight.workspace import new_folder
 
 
 def parse_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:

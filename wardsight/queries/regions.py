@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.queries import sql
 from wardsight.queries.inputs import read_scored, read_usable
-from wardsight.reports import distributions, regions
+from wardsight.reports import distributions, feed, regions
 from wardsight.sources.tables import read_table
 
 
@@ -182,3 +182,35 @@ SELECT region, year_month, round(change::DECIMAL(38, 10), 6)::DOUBLE AS mean_cha
        round((change - price)::DECIMAL(38, 10), 6)::DOUBLE AS mix_effect
 FROM changes
 """
+
+
+def unlisted_region_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List stray spellings of regions, the false alarms they cause, and what was likely meant."""
+    weights = read_table(spark, data_dir, "region_weights")
+    return feed.unlisted_regions(read_scored(spark, data_dir), weights)
+
+
+UNLISTED_REGIONS_SQL = f"""
+SELECT region, (SELECT min(w.region) FROM region_weights AS w
+                WHERE lower({sql.stripped("w.region")}) = lower({sql.stripped("b.region")}))
+           AS likely_region,
+       count(*) AS n_rows, count(*) FILTER (is_anomaly) AS anomaly_count,
+       count(*) FILTER (stddev = 0) AS n_zero_spread
+FROM {sql.SCORED} AS b ANTI JOIN region_weights USING (region) GROUP BY b.region
+"""
+
+
+def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many bills a month's close would miss after each of several waiting times."""
+    return feed.grace_period_sweep(read_usable(spark, data_dir))
+
+
+GRACE_PERIOD_SWEEP_SQL = f"""
+WITH options AS (
+    SELECT *, received_at >= last_day(admission_date) + 1 + grace_days AS late
+    FROM (SELECT *, unnest([0, 7, 14, 30, 60, 90, 180, 365]) AS grace_days FROM {sql.USABLE})
+)
+SELECT region, grace_days, count(*) AS n_rows, count(*) FILTER (late) AS n_late,
+       sum(if(late, amount, 0)) AS late_amount, n_late / n_rows AS late_share
+FROM options GROUP BY region, grace_days
+"""

@@ -30,6 +30,11 @@ def _number(text: str) -> str:
     return f"if(regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value}), {value}, NULL)"
 
 
+def stripped(text: str) -> str:
+    """The text without Unicode white space at its ends."""
+    return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
 def checked(table: str) -> str:
     """Enriched lines with their region, month, amount and the reason for rejecting them."""
     return f"""(
@@ -104,7 +109,7 @@ SPELLINGS = f"""(
                                   WHEN respelt = 'St Pierre Hospital' THEN 'St. Pierre Hospital'
                                   ELSE coalesce(respelt, '') END AS hospital_cleaned
     FROM (
-        SELECT *, regexp_replace(hospital, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS stripped,
+        SELECT *, {stripped("hospital")} AS stripped,
                list_aggregate(list_transform(
                    regexp_extract_all(stripped, '[{_CASED}]+|[^{_CASED}]+'),
                    lambda run: upper(run[1]) || lower(run[2:])), 'string_agg', '') AS titled,

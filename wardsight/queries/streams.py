@@ -8,8 +8,8 @@ from wardsight.operators.detection import compute_baseline
 from wardsight.queries import sql
 from wardsight.queries.quality import load_stored_baseline, parse_transaction_lines
 from wardsight.sources.tables import read_table, stream_table
-from wardsight.sources.workspace import new_folder
 from wardsight.streaming import admissions, bills, lines
+from wardsight.workspace import new_folder
 
 
 def stream_label_incoming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from wardsight.operators.bills import (
 )
 from wardsight.operators.joins import attach
 from wardsight.operators.robust import QUARTILES, median_and_mad, with_fences, with_robust_z
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 DASHBOARD_DIMENSIONS = ("region", "admission_year", "admission_type", "insurer")
 

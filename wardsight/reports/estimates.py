@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.draws import DEFAULT_SEED, uniform
 from wardsight.operators.bills import REGION_MONTH, REGION_YEAR, month_text
 from wardsight.operators.moments import mean_of, moments, stddev_of
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 
 def approximate_quantiles(

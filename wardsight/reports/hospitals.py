@@ -10,7 +10,7 @@ from wardsight.operators.bills import REGION_MONTH
 from wardsight.operators.detection import DEFAULT_THRESHOLD, count_anomalies
 from wardsight.operators.joins import attach
 from wardsight.reports.anomalies import tally
-from wardsight.sources.workspace import checkpoint
+from wardsight.workspace import checkpoint
 
 
 def anomaly_excess(

@@ -15,7 +15,7 @@ from wardsight.operators.bills import REGION_MONTH, REGION_YEAR, month_text
 from wardsight.operators.detection import compute_baseline
 from wardsight.operators.joins import attach
 from wardsight.reports.anomalies import tally
-from wardsight.sources.workspace import checkpoint, snapshot
+from wardsight.workspace import checkpoint, snapshot
 
 
 def outbreak_signals(

@@ -1 +1 @@
-"""Readers, writers, updatable tables and the shared work folder."""
+"""Readers, writers, table schemas and updatable tables."""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from wardsight.operators.parsing import parse_baseline, parse_labels
 from wardsight.sources.files import exists, refuse_unfinished
 
-# Quotes are doubled and backslashes are plain. With a null marker that never occurs, an empty
-# field is read as null and a quoted empty field as the empty string.
-_STANDARD_CSV = {"escape": '"', "nullValue": "\x00", "mode": "FAILFAST"}
+# Quotes are doubled and backslashes are plain. With a null marker made of non-characters, an
+# empty field is read as null and a quoted empty field as the empty string.
+_STANDARD_CSV = {"escape": '"', "nullValue": "\uffffnull\uffff", "mode": "FAILFAST"}
 
 # The writers quote any line break inside a value, and make many files, which are read in parallel.
 AS_WRITTEN = {"multiLine": True, "lineSep": "\n"}

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.sources import files
-from wardsight.sources.workspace import snapshot
+from wardsight.workspace import snapshot
 
 Partitions = Sequence[str | int] | None
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from wardsight.functions.text import STANDARD_CSV_OUTPUT, six_decimals
-from wardsight.sources.workspace import Snapshot, measured
+from wardsight.workspace import Snapshot, measured
 
 
 def _standard_csv(rows: DataFrame) -> DataFrameWriter:

@@ -9,9 +9,9 @@ from wardsight.functions.names import DEFAULT_RULES, NameRules
 from wardsight.operators.enrichment import count_spellings, look_up_regions
 from wardsight.operators.joins import attach
 from wardsight.sources.stored_table import StoredTable
-from wardsight.sources.workspace import snapshot
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
+from wardsight.workspace import snapshot
 
 _WAITING = "hospital_cleaned string, n_rows bigint, example_spelling string"
 

@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,6 +28,7 @@ class StreamJob:
     folder: str
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="10 minutes"``."""
@@ -35,7 +38,14 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store_batch)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        # A query copies the session's settings as it starts, and keeps a state store per partition.
+        settings = self.rows.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""

@@ -17,9 +17,9 @@ from wardsight.operators.detection import (
 )
 from wardsight.sources.readers import read_parts
 from wardsight.sources.stored_table import StoredTable
-from wardsight.sources.workspace import cached, checkpoint
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
+from wardsight.workspace import cached, checkpoint
 
 _LABELS = """line_no bigint, region string, year_month string, amount double, z_score double,
              is_anomaly boolean"""
@@ -29,6 +29,9 @@ _REJECT_COUNTERS = {
     "n_invalid_amount": parsing.INVALID_BILLING_AMOUNT,
 }
 
+# The state has a row per region and day at most, and is fed by partial aggregates.
+_STATE_PARTITIONS = 4
+
 
 def label_lines(
     lines: DataFrame, baseline: DataFrame, folder: str, threshold: float = DEFAULT_THRESHOLD
@@ -132,4 +135,4 @@ def _mirrored(
         # Spark commits its state as the batch is read: once, even if the table has it already.
         table.merge(batch, checkpoint(changed), upserted)
 
-    return StreamJob(aggregate, folder, store, table.read)
+    return StreamJob(aggregate, folder, store, table.read, _STATE_PARTITIONS)
