@@ -36,7 +36,7 @@ def correction(number, bill_id, change_type, amount=None, day=1):
 
 
 @pytest.mark.parametrize("partition", [None, "part"])
-@pytest.mark.parametrize("note", ["first.json", "_CHANGE", "second.json"])
+@pytest.mark.parametrize("note", ["created.json", "_CHANGE", "second.json"])
 def test_a_restarted_change_counts_once(spark, tmp_path, partition, note):
     table = StoredTable(spark, str(tmp_path), TALLIES, partition)
 
@@ -111,11 +111,15 @@ def test_late_rows_restate_only_their_months(spark, tmp_path):
 def test_a_month_that_loses_its_last_bill_loses_its_labels(spark, tmp_path):
     labels = LabelTable(spark, str(tmp_path), "bill_id")
     bills = [bill(1, 10.0), bill(2, 30.0), bill(3, 7.0, admission_date=APRIL)]
+    bills.append(bill(4, 1.0, region="Lone"))
     labels.publish(frame(spark, bills, SCHEMAS["billings"]))
     rows = [correction(1, 2, "delete", 30.0), correction(2, 3, "upsert", 7.0)]
+    rows.append(correction(3, 4, "delete"))
 
-    changed = relabel_corrected(labels, "one", frame(spark, rows, SCHEMAS["billing_corrections"]))
-    assert_rows(changed, [(1, False, True, False)])
+    corrections = frame(spark, rows, SCHEMAS["billing_corrections"])
+    for _ in range(2):
+        changed = relabel_corrected(labels, "one", corrections)
+        assert_rows(changed, [(1, False, True, False), (4, True, None, True)])
     stored = labels.table.read().select("bill_id", "year_month", "is_anomaly")
     assert_rows(stored, [(1, "2023-05", True), (3, "2023-06", True)])
 

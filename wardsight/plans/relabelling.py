@@ -15,6 +15,7 @@ from wardsight.operators.bills import month_text, usable_bills, winning_correcti
 from wardsight.operators.detection import BASELINE_KEYS, DEFAULT_THRESHOLD, compute_baseline, label
 from wardsight.operators.joins import broadcast_if_small
 from wardsight.sources.stored_table import StoredTable
+from wardsight.sources.writers import part_path, write_part
 from wardsight.workspace import checkpoint
 
 
@@ -51,15 +52,21 @@ class LabelTable:
         An unusable row just removes its namesake.
         """
         if self.table.needs(change):
-            replaced = broadcast_if_small(billings.select(self.identity))
+            named = broadcast_if_small(billings.select(self.identity))
+            leaving = self.table.read().join(named, self.identity, "semi")
+            write_part(leaving, f"{self.table.path}/replaced", change)
             entering = self._entries(billings)
-            leaving = self.table.read().join(replaced, self.identity, "semi")
-            months = _months_of(entering.union(leaving.select(entering.columns)))
+            months = _months_of(entering.union(self.replaced_by(change).select(entering.columns)))
             self._relabel(
-                change, months, lambda rows: rows.join(replaced, self.identity, "anti"), entering
+                change, months, lambda rows: rows.join(named, self.identity, "anti"), entering
             )
         return self.table.read(self.table.touched_by(change))
 
+    def replaced_by(self, change: str) -> DataFrame:
+        """The labels that a call of ``replace`` took out."""
+        path = part_path(f"{self.table.path}/replaced", change)
+        return self.table.spark.read.schema(self.table.schema).parquet(path)
+
     def _relabel(
         self,
         change: str,
@@ -111,10 +118,10 @@ def relabel_corrected(labels: LabelTable, delivery: str, corrections: DataFrame)
     """
     removed = F.expr("if(change_type = 'delete', NULL, amount)")
     winners = checkpoint(winning_corrections(corrections).withColumn("amount", removed))
-    earlier_flags = labels.table.read().selectExpr("bill_id", "is_anomaly AS was_anomaly")
-    before = checkpoint(earlier_flags.join(winners, "bill_id", "semi"))
+    change = f"corrections-{delivery}"
+    revised = labels.replace(change, winners)
 
-    revised = labels.replace(f"corrections-{delivery}", winners)
+    before = labels.replaced_by(change).selectExpr("bill_id", "is_anomaly AS was_anomaly")
     after = revised.where("was_anomaly IS NULL").select("bill_id", "is_anomaly")
     corrected = before.join(after, "bill_id", "full").withColumn("corrected", F.lit(True))
     others = revised.where("was_anomaly IS NOT NULL").withColumn("corrected", F.lit(False))

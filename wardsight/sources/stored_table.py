@@ -3,9 +3,10 @@
 Spark's dynamic partition overwrite does the updating. On its own it would apply a retried change
 twice, and lose rows if it stopped halfway, so the new partitions are written aside first::
 
-    <path>/rows       the table, which any Parquet reader can open
-    <path>/staged     the partitions that the latest change produced
-    <path>/applied    one note per finished change
+    <path>/rows            the table, which any Parquet reader can open
+    <path>/created.json    a note of the first change, which has nothing to lose and is not staged
+    <path>/staged          the partitions that the latest change produced
+    <path>/applied         a note of each later change that is finished
 
 A table has one writer at a time.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -54,13 +56,13 @@ class StoredTable:
     def needs(self, change: str) -> bool:
         """Whether the change is still to be made. First finishes one that stopped halfway."""
         staged = files.read_note(self.spark, f"{self.path}/staged/_CHANGE")
-        if staged and not files.exists(self.spark, self._receipt(staged["change"])):
-            self._publish(staged["change"], staged["partitions"])
-        return not files.exists(self.spark, self._receipt(change))
+        if staged and self._receipt(staged["change"]) is None:
+            self._publish(staged)
+        return self._receipt(change) is None
 
     def touched_by(self, change: str) -> Partitions:
         """The partitions that a finished change replaced, or None for the whole table."""
-        return files.read_note(self.spark, self._receipt(change))["partitions"]
+        return self._receipt(change)["partitions"]
 
     def rewrite(
         self, change: str, revise: Callable[[DataFrame], DataFrame], partitions: Partitions = None
@@ -75,14 +77,14 @@ class StoredTable:
         if self.partition:
             # Unlike a repartition, a rebalance shares a crowded partition among many tasks.
             revised = revised.hint("rebalance", self.partition)
+        note = {"change": change, "partitions": partitions}
         if self._is_new():
             self._overwriting(revised).parquet(f"{self.path}/rows")
-            files.write_note(self.spark, self._receipt(change), {"partitions": partitions})
-            return
-        self._overwriting(revised).parquet(f"{self.path}/staged")
-        note = {"change": change, "partitions": partitions}
-        files.write_note(self.spark, f"{self.path}/staged/_CHANGE", note)
-        self._publish(change, partitions)
+            files.write_note(self.spark, f"{self.path}/created.json", note)
+        else:
+            self._overwriting(revised).parquet(f"{self.path}/staged")
+            files.write_note(self.spark, f"{self.path}/staged/_CHANGE", note)
+            self._publish(note)
 
     def merge(
         self, change: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,8 +104,9 @@ class StoredTable:
         """Merge by an aggregation that reduces stored rows and updates to one row per key."""
         self.merge(change, updates, lambda old, new: reduce(old.select(new.columns).union(new)))
 
-    def _publish(self, change: str, partitions: Partitions) -> None:
+    def _publish(self, note: dict[str, Any]) -> None:
         """Copy the staged rows into the table. Doing so twice is harmless."""
+        partitions = note["partitions"]
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/staged")
         mode = "static" if partitions is None else "dynamic"
         self._overwriting(staged, mode).parquet(f"{self.path}/rows")
@@ -113,14 +116,21 @@ class StoredTable:
             if not files.exists(self.spark, f"{self.path}/staged/{folder}"):
                 nothing = staged.drop(self.partition).limit(0)
                 nothing.write.parquet(f"{self.path}/rows/{folder}", mode="overwrite")
-        files.write_note(self.spark, self._receipt(change), {"partitions": partitions})
+        files.write_note(self.spark, self._receipt_path(note["change"]), note)
 
     def _overwriting(self, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         return writer.partitionBy(self.partition) if self.partition else writer
 
     def _is_new(self) -> bool:
-        return not files.exists(self.spark, f"{self.path}/applied")
+        return not files.exists(self.spark, f"{self.path}/created.json")
+
+    def _receipt(self, change: str) -> dict[str, Any] | None:
+        """The note of a change, if it is finished."""
+        first = files.read_note(self.spark, f"{self.path}/created.json")
+        if first and first["change"] == change:
+            return first
+        return files.read_note(self.spark, self._receipt_path(change))
 
-    def _receipt(self, change: str) -> str:
+    def _receipt_path(self, change: str) -> str:
         return f"{self.path}/applied/{quote(change, safe='')}.json"

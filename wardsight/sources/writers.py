@@ -62,6 +62,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def part_path(folder: str, name: str) -> str:
+    """Where ``write_part`` puts the part of that name."""
+    return f"{folder}/part={quote(name, safe='')}"
+
+
 def write_part(rows: DataFrame, folder: str, name: str) -> None:
     """Append rows to a Parquet folder as a named part. Writing it again does not repeat them."""
-    rows.write.parquet(f"{folder}/part={quote(name, safe='')}", mode="overwrite")
+    rows.write.parquet(part_path(folder, name), mode="overwrite")
