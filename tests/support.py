@@ -127,12 +127,13 @@ def assert_rows(
         assert same, f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, folder: str, **options: float) -> None:
-    """Compare the columns and rows of a result with those of a statement over the folder."""
+def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
+    """Compare the columns, types and rows of a result with those of a statement over the folder."""
     with connect(folder) as connection:
-        expected = connection.sql(statement)
-        assert actual.columns == expected.columns, f"{actual.columns} != {expected.columns}"
-        assert_rows(actual, expected.fetchall(), **options)
+        expected = connection.sql(statement).to_arrow_table()
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in actual.dtypes])
+    assert schema == expected.schema, f"{schema}\ninstead of\n{expected.schema}"
+    assert_rows(actual, (row.values() for row in expected.to_pylist()))
 
 
 def _same(a: object, b: object, tolerance: float) -> bool:

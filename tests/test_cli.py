@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests import awkward
 from tests.support import stored_lines, write_lines
 from wardsight import cli
 from wardsight.sources.tables import table_path
@@ -59,6 +60,13 @@ def test_typed_tables_and_named_queries_are_stored_as_parquet(run, spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/quotas").count() == 4
 
 
+def test_a_stream_takes_in_each_file_once(run, spark, tmp_path, awkward_dir):
+    for _ in range(2):
+        assert run(f"stream stream_feed_quality {awkward_dir} @feed") == 0
+    daily = spark.read.parquet(f"{tmp_path}/feed/daily/rows").collect()
+    assert sum(day.n_lines for day in daily) == len(awkward.tables()["incoming_lines"])
+
+
 def test_a_failed_job_and_bad_usage_have_their_own_exit_status(run, capsys):
     assert run("detect @missing @baseline @missing @labels") == 1
     assert "PHASE1 failed" in capsys.readouterr().err

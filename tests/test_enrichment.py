@@ -82,6 +82,12 @@ def test_enrichment_keeps_every_row_and_fills_every_quota(spark, folder):
     assert_rows(queries.enrich_admissions(spark, folder), expected)
 
 
+def test_the_name_may_stand_in_any_column(spark, tight_limits):
+    records = frame(spark, [("oak",)] * 12, "name string").toDF("Site no.")
+    enriched = enrichment.enrich(records, weights_of(spark, 1), name_column="Site no.")
+    assert_rows(enriched.records, [("oak", "Oak", "R0")] * 12)
+
+
 def test_odd_values_survive_both_csv_files(spark, tmp_path, awkward_dir, tight_limits):
     writers.write_records(read_table(spark, awkward_dir, "admissions"), f"{tmp_path}/raw")
     result = enrich_file(spark, f"{tmp_path}/raw", f"{tmp_path}/out", multi_line=True)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -109,23 +112,42 @@ SPLITTING = [
     streams.stream_anomaly_counts,
 ]
 
+# Queries without a statement return no rows for empty tables, except for these.
+ROWS_FROM_NOTHING = {"approx_distinct_counts": 1, "forecast_monthly_baseline": 24}
+
+CASES = [
+    *product(["sample_dir", "awkward_dir"], STATEMENTS),
+    *product(["empty_dir"], find_queries().values()),
+]
+
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, query, folder):
+def check(spark, query, folder):
     result = query(spark, folder)
-    assert_matches_sql(result, STATEMENTS[query], folder)
+    if query in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[query], folder)
+    else:
+        assert len(result.collect()) == ROWS_FROM_NOTHING.get(query.__name__, 0)
 
 
-@pytest.mark.parametrize("query", SPLITTING)
-def test_splitting_groups_changes_nothing(spark, query, awkward_dir, tight_limits):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, checked side by side: one small query keeps only one core busy."""
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "outcomes" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["tables"], case["query"]): pool.submit(
+                check, spark, case["query"], request.getfixturevalue(case["tables"])
+            )
+            for case in selected
+        }
 
 
-@pytest.mark.parametrize("query", list(find_queries().values()))
-def test_query_accepts_empty_tables(spark, query, empty_dir):
-    result = query(spark, empty_dir)
-    if query in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[query], empty_dir)
-    else:
-        fixed_rows = {"approx_distinct_counts": 1, "forecast_monthly_baseline": 24}
-        assert len(result.collect()) == fixed_rows.get(query.__name__, 0)
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_query_gives_the_stated_result(outcomes, tables, query):
+    outcomes[tables, query].result()
+
+
+@pytest.mark.parametrize("query", SPLITTING)
+def test_splitting_groups_changes_nothing(spark, query, awkward_dir, tight_limits):
+    check(spark, query, awkward_dir)

@@ -75,21 +75,21 @@ def stopping_before_the_commit():
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, monkeypatch, query):
+def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, query):
     arriving, statement, side_outputs = STREAMS[query]
     tables = dict(awkward.tables())
     rows = tables.pop(arriving)
     data = awkward.write_tables(tmp_path / "data", tables)
-    monkeypatch.setattr(streams, "new_folder", lambda *_: f"{tmp_path}/job")
+    catch_up = partial(query, spark, data, f"{tmp_path}/job")
 
     awkward.add_file(tmp_path / "data", arriving, rows[1::2])
-    query(spark, data)
+    catch_up()
     awkward.add_file(tmp_path / "data", arriving, rows[0::4])
     with stopping_before_the_commit(), pytest.raises(StreamingQueryException, match="by the test"):
-        query(spark, data)
+        catch_up()
     awkward.add_file(tmp_path / "data", arriving, rows[2::4])
 
-    assert_matches_sql(query(spark, data), statement, data)
+    assert_matches_sql(catch_up(), statement, data)
     for name, relation in side_outputs.items():
         assert spark.read.parquet(f"{tmp_path}/job/{name}").count() == len(fetch(data, relation))
 
@@ -104,11 +104,10 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, monk
 def test_a_stop_between_two_tables_leaves_them_in_step(
     spark, tmp_path, monkeypatch, awkward_dir, query, between
 ):
-    monkeypatch.setattr(streams, "new_folder", lambda *_: str(tmp_path))
     monkeypatch.setattr(streams, "stream_table", partial(stream_table, maxFilesPerTrigger="2"))
     with stopping_at_note(between), pytest.raises(StreamingQueryException, match="Stopped"):
-        query(spark, awkward_dir)
-    assert_matches_sql(query(spark, awkward_dir), STREAMS[query][1], awkward_dir)
+        query(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), STREAMS[query][1], awkward_dir)
 
 
 def test_late_normal_lines_withdraw_an_alert(spark, tmp_path):

@@ -14,7 +14,7 @@ from wardsight.functions.draws import DEFAULT_SEED
 from wardsight.operators.detection import DEFAULT_THRESHOLD
 from wardsight.plans import admissions, phases, publishing
 from wardsight.plans.detect import PhaseFailed, detect, log_counters
-from wardsight.queries.catalog import find_queries, store_query
+from wardsight.queries.catalog import find_queries, find_streams, resume_stream, store_query
 from wardsight.session import get_session
 from wardsight.sources.weights import read_weights
 
@@ -48,17 +48,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wardsight", description="Find unusual hospital bills.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job: Callable, paths: str, options: str = "") -> argparse.ArgumentParser:
+    def command(
+        name: str, job: Callable, paths: str, options: str = "", names: Sequence[str] = ()
+    ) -> None:
         """Offer a job, by the names of its path parameters (optional if bracketed) and options."""
-        summary = job.__doc__.splitlines()[0]
+        summary = job.__doc__.splitlines()[0].replace("``", "")
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(job=job)
+        if names:
+            sub.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
         for path in paths.split():
             sub.add_argument(path.strip("[]"), nargs="?" if path.startswith("[") else None)
         for option in options.split():
             flags, settings = _OPTIONS[option]
             sub.add_argument(*flags, dest=option, **settings)
-        return sub
 
     drawing, phase = "seed weights multi_line", "rejects_path resume"
     command("enrich", admissions.enrich_file, "input_path output_path", drawing)
@@ -83,10 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     command("charts", publishing.publish_charts, "labels_path output_folder", "threshold")
     command("score", publishing.publish_labels, "billings_path output_path", "threshold")
     command("dashboard", publishing.publish_dashboard, "billings_path output_path", "threshold")
-    query = command("query", store_query, "")
-    query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("output_path")
+    command("query", store_query, "data_dir output_path", names=sorted(find_queries()))
+    command("stream", resume_stream, "data_dir folder", names=find_streams())
     return parser
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.draws import DEFAULT_SEED, ticket
 from wardsight.functions.names import DEFAULT_RULES, NameRules, clean_name
+from wardsight.functions.text import quoted
 from wardsight.operators.evaluation import computed_once
 from wardsight.operators.joins import attach
 from wardsight.workspace import checkpoint, snapshot
 
 UNKNOWN_REGION = "Unknown"
 
-_TICKET_BUCKET_BITS = 14
+_TICKET_BUCKET_BITS = 12
 _DRAW_BLOCKS = 1024
 
 
@@ -37,9 +38,11 @@ class Enrichment:
     n_unmapped: int
 
 
-def count_spellings(records: DataFrame, rules: NameRules = DEFAULT_RULES) -> DataFrame:
+def count_spellings(
+    records: DataFrame, rules: NameRules = DEFAULT_RULES, name_column: str = "hospital"
+) -> DataFrame:
     """``hospital, hospital_cleaned, n_rows`` per raw name, so that each is cleaned only once."""
-    name = F.col("hospital").alias("hospital")
+    name = F.col(quoted(name_column)).alias("hospital")
     counted = records.groupBy(name).agg(F.expr("count(*) AS n_rows"))
     cleaned = computed_once(counted, hospital_cleaned=clean_name(F.col("hospital"), rules))
     return cleaned.select("hospital", "hospital_cleaned", "n_rows")
@@ -119,24 +122,26 @@ def enrich(
     weights: DataFrame,
     seed: int = DEFAULT_SEED,
     rules: NameRules = DEFAULT_RULES,
+    name_column: str = "hospital",
 ) -> Enrichment:
-    """Append ``hospital_cleaned`` and ``region`` to records with a ``hospital`` column.
+    """Append ``hospital_cleaned`` and ``region`` to records that name a hospital.
 
     All records of one cleaned name share a region. Records without a name take no quota and get
     the region ``Unknown``. Earlier columns of the two names are replaced.
     """
     spellings = snapshot(
-        count_spellings(records, rules),
+        count_spellings(records, rules, name_column),
         unnamed=F.expr("coalesce(sum(if(hospital IS NULL, n_rows, 0)), 0)"),
     )
     assignment = assign_regions(distinct_hospitals(spellings.rows), weights, seed)
     regions = attach(spellings.rows, assignment.hospitals, ["hospital_cleaned"])
+    as_in_records = {"hospital": name_column}
     enriched = attach(
         records.drop("hospital_cleaned", "region"),
-        regions.select("hospital", "hospital_cleaned", "region"),
-        ["hospital"],
+        regions.select("hospital", "hospital_cleaned", "region").withColumnsRenamed(as_in_records),
+        [name_column],
         "left",
-        key_sizes=spellings.rows,
+        key_sizes=spellings.rows.withColumnsRenamed(as_in_records),
     )
     filled = enriched.fillna({"region": UNKNOWN_REGION})
     return Enrichment(filled, assignment, spellings.measures["unnamed"])

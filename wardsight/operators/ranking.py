@@ -18,10 +18,11 @@ from wardsight.operators.joins import attach
 from wardsight.session import max_group_rows
 from wardsight.workspace import checkpoint, snapshot
 
+_RESOLUTION = 16
 _CELL_COLUMNS = ("below", "cell_rows", "cell_low", "cell_high", "group_rows")
 
 
-def log_cell(value: str, resolution: int = 48) -> Column:
+def log_cell(value: str, resolution: int) -> Column:
     """A number that never falls as the value rises, and steps about every ``1 / resolution`` of it.
 
     All doubles together take at most 1,420 times ``resolution`` numbers.
@@ -38,6 +39,8 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
     """
     limit = max_group_rows(rows.sparkSession)
     crowded = f"cell_rows > {limit} AND cell_low < cell_high"
+    # Cells start on a logarithmic grid. A crowded one is cut evenly between its own extremes,
+    # finely enough that one more pass usually suffices.
     pieces = f"least(greatest(8 * cell_rows DIV {limit}, 256), 65536)"
     piece = f"floor(({quoted(value)} - cell_low) / (cell_high - cell_low) * {pieces})"
     parent = Window.partitionBy(*keys, "_parent")
@@ -48,7 +51,7 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
     }
 
     rows = rows.selectExpr("*", "0L AS _parent", "bigint(NULL) AS group_rows")
-    rows = rows.withColumn("_piece", log_cell(value))
+    rows = rows.withColumn("_piece", log_cell(value, _RESOLUTION))
     while True:
         counted = rows.groupBy(*keys, "_parent", "_piece").agg(
             F.expr("count(*) AS cell_rows"),

@@ -14,7 +14,7 @@ from wardsight.sources.files import check_outputs
 from wardsight.sources.tables import SCHEMAS, table_path
 from wardsight.sources.writers import write_table
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _HELPER_MODULES = ("catalog", "inputs", "sql")
 
@@ -38,3 +38,13 @@ def store_query(spark: SparkSession, name: str, data_dir: str, output_path: str)
     """Run a named query on a folder of tables and store its result as Parquet."""
     check_outputs(spark, [table_path(data_dir, table) for table in SCHEMAS], [output_path])
     return write_table(find_queries()[name](spark, data_dir), output_path)
+
+
+def find_streams() -> list[str]:
+    """The names of the queries that are streaming jobs."""
+    return [name for name in find_queries() if name.startswith("stream_")]
+
+
+def resume_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> DataFrame:
+    """Bring a streaming job's folder up to date with the files that have arrived."""
+    return find_queries()[name](spark, data_dir, folder)

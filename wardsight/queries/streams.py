@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over the files of a table until it has caught up with them."""
+"""The streaming jobs, each run over the files of a table until it has caught up with them.
+
+Given the ``folder`` of an earlier call, a job resumes there and reads only the files added since.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +15,14 @@ from wardsight.streaming import admissions, bills, lines
 from wardsight.workspace import new_folder
 
 
-def stream_label_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_incoming(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Label arriving lines by the history's baseline, and store each label once."""
+    folder = folder or new_folder(spark, "labelling")
     arriving = stream_table(spark, data_dir, "incoming_lines")
     baseline = compute_baseline(parse_transaction_lines(spark, data_dir))
-    return lines.label_lines(arriving, baseline, new_folder(spark, "labelling")).catch_up()
+    return lines.label_lines(arriving, baseline, folder).catch_up()
 
 
 INCOMING_LABELS_SQL = f"""
@@ -25,11 +31,14 @@ FROM {sql.labelled(sql.valid("incoming_lines"), sql.HISTORY_BASELINE)}
 """
 
 
-def stream_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each region's anomaly count current, scoring by the hand-kept baseline."""
+    folder = folder or new_folder(spark, "counting")
     arriving = stream_table(spark, data_dir, "incoming_lines")
     baseline = load_stored_baseline(spark, data_dir)
-    return lines.count_anomalies(arriving, baseline, new_folder(spark, "counting")).catch_up()
+    return lines.count_anomalies(arriving, baseline, folder).catch_up()
 
 
 LIVE_COUNTS_SQL = f"""
@@ -39,10 +48,13 @@ FROM {sql.labelled(sql.valid("incoming_lines"), sql.STORED_BASELINE)} GROUP BY A
 """
 
 
-def stream_running_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_baseline(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the monthly baseline of the arriving lines current."""
+    folder = folder or new_folder(spark, "running-baseline")
     arriving = stream_table(spark, data_dir, "incoming_lines")
-    return lines.running_baseline(arriving, new_folder(spark, "running-baseline")).catch_up()
+    return lines.running_baseline(arriving, folder).catch_up()
 
 
 RUNNING_BASELINE_SQL = f"""
@@ -51,10 +63,11 @@ FROM {sql.baseline(sql.valid("incoming_lines"))}
 """
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Count each day's bad lines by reason, and set them aside."""
+    folder = folder or new_folder(spark, "feed-quality")
     arriving = stream_table(spark, data_dir, "incoming_lines")
-    return lines.feed_quality(arriving, new_folder(spark, "feed-quality")).catch_up()
+    return lines.feed_quality(arriving, folder).catch_up()
 
 
 FEED_QUALITY_SQL = f"""
@@ -67,11 +80,14 @@ FROM {sql.checked("incoming_lines")} GROUP BY ALL
 """
 
 
-def stream_anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_bursts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Alert on any seven days in which a tenth of a region's arriving lines are anomalies."""
+    folder = folder or new_folder(spark, "bursts")
     arriving = stream_table(spark, data_dir, "incoming_lines")
     baseline = load_stored_baseline(spark, data_dir)
-    return lines.anomaly_bursts(arriving, baseline, new_folder(spark, "bursts")).catch_up()
+    return lines.anomaly_bursts(arriving, baseline, folder).catch_up()
 
 
 ANOMALY_BURSTS_SQL = f"""
@@ -83,12 +99,14 @@ GROUP BY ALL HAVING anomaly_count >= 3 AND 10 * anomaly_count >= n_scored
 """
 
 
-def stream_enrich_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_admissions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Give arriving admissions their registered region, and list the hospitals that have none."""
+    folder = folder or new_folder(spark, "enriching")
     arriving = stream_table(spark, data_dir, "admissions")
     registry = read_table(spark, data_dir, "hospital_registry")
-    job = admissions.enrich_admissions(arriving, registry, new_folder(spark, "enriching"))
-    return job.catch_up()
+    return admissions.enrich_admissions(arriving, registry, folder).catch_up()
 
 
 WAITING_HOSPITALS_SQL = f"""
@@ -99,10 +117,11 @@ GROUP BY ALL
 """
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current row for each bill of a feed that sends bills again."""
+    folder = folder or new_folder(spark, "current-bills")
     arriving = stream_table(spark, data_dir, "billings")
-    return bills.drop_resends(arriving, new_folder(spark, "current-bills")).catch_up()
+    return bills.drop_resends(arriving, folder).catch_up()
 
 
 CURRENT_BILLS_SQL = """
@@ -113,10 +132,13 @@ QUALIFY row_number() OVER (bill ORDER BY received_at DESC, row_id DESC) = 1
 """
 
 
-def stream_online_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_labels(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Label arriving bills by what was known of their region and month the day before."""
+    folder = folder or new_folder(spark, "online-labels")
     arriving = stream_table(spark, data_dir, "billings")
-    labels = bills.label_online(arriving, new_folder(spark, "online-labels")).catch_up()
+    labels = bills.label_online(arriving, folder).catch_up()
     return labels.select("row_id", "n_earlier", "z_score", "is_anomaly")
 
 
@@ -127,10 +149,11 @@ SELECT row_id, n AS n_earlier, {sql.LABEL} FROM {sql.with_peers(_RECEIVED_EARLIE
 """
 
 
-def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_month_close(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Freeze each month's baseline thirty days after its end, and set later bills aside."""
+    folder = folder or new_folder(spark, "month-close")
     arriving = stream_table(spark, data_dir, "billings")
-    return bills.close_months(arriving, new_folder(spark, "month-close")).catch_up()
+    return bills.close_months(arriving, folder).catch_up()
 
 
 CLOSED_MONTHS_SQL = f"""
@@ -145,11 +168,14 @@ FROM on_time GROUP BY ALL
 """
 
 
-def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_corrections(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the bills and their monthly baseline right while corrections arrive."""
+    folder = folder or new_folder(spark, "ledger")
     arriving = stream_table(spark, data_dir, "billing_corrections")
     billings = read_table(spark, data_dir, "billings")
-    return bills.merge_corrections(arriving, billings, new_folder(spark, "ledger")).catch_up()
+    return bills.merge_corrections(arriving, billings, folder).catch_up()
 
 
 CORRECTED_BASELINE_SQL = f"""

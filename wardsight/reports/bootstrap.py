@@ -16,6 +16,7 @@ from wardsight.operators.moments import mean_of, stddev_of
 from wardsight.operators.ranking import log_cell
 from wardsight.reports.charts import TREND_KEYS, charted_amounts
 
+_RESOLUTION = 32
 _PIECES = 500
 _BAND = "n_lines bigint, mean_amount double, ci_low double, ci_high double"
 
@@ -35,7 +36,10 @@ def bootstrap_trend(
     )
     piece = f"floor(try_divide(amount - low, high - low) * {_PIECES})"
     placed = attach(amounts, extents, TREND_KEYS).withColumns(
-        {"scale": log_cell("amount"), "piece": F.expr(f"if(n <= {_PIECES}, amount, {piece})")}
+        {
+            "scale": log_cell("amount", _RESOLUTION),
+            "piece": F.expr(f"if(n <= {_PIECES}, amount, {piece})"),
+        }
     )
     cells = summarize(placed, [*TREND_KEYS, "scale", "piece"]).select(
         *TREND_KEYS,

@@ -6,14 +6,17 @@ per day, month or region stays small. What is kept per bill lives in a table ins
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,15 +42,22 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store_batch)
         writer = writer.trigger(**trigger) if trigger else writer
         # A query copies the session's settings as it starts, and keeps a state store per partition.
-        settings = self.rows.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with _shuffling_into(self.rows.sparkSession, self.state_partitions):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for a moment, if one is given."""
+    with _settings_lock:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
