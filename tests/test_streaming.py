@@ -126,6 +126,24 @@ def test_late_normal_lines_withdraw_an_alert(spark, tmp_path):
     assert_rows(job.catch_up(), [])
 
 
+def test_online_labels_of_earlier_days_are_left_alone(spark, tmp_path):
+    def arrive(*deliveries):
+        rows = [awkward.bill(d, x, received_at=datetime(2023, 6, d)) for d, x in deliveries]
+        awkward.add_file(tmp_path, "billings", rows)
+
+    arrive((1, 10.0), (3, 40.0))
+    arriving = stream_table(spark, str(tmp_path), "billings")
+    job = bills.label_online(arriving, f"{tmp_path}/job", min_earlier=2, daily_partitions=True)
+    job.catch_up()
+    first_day = tmp_path / "job" / "labels" / "rows" / "period=2023-06-01"
+    untouched = set(first_day.iterdir())
+
+    arrive((2, 30.0))
+    labels = job.catch_up().select("row_id", "n_earlier", "z_score", "is_anomaly")
+    assert_rows(labels, [(1, 0, None, None), (2, 1, None, None), (3, 2, 2.0, True)])
+    assert set(first_day.iterdir()) == untouched
+
+
 def test_a_running_job_closes_march_at_the_first_moment_of_may(spark, tmp_path):
     march, close = date(2024, 3, 31), datetime(2024, 5, 1)
     last_second = datetime(2024, 4, 30, 23, 59, 59)

@@ -43,6 +43,7 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
     # finely enough that one more pass usually suffices.
     pieces = f"least(greatest(8 * cell_rows DIV {limit}, 256), 65536)"
     piece = f"floor(({quoted(value)} - cell_low) / (cell_high - cell_low) * {pieces})"
+    cell_keys = [*keys, "_parent", "_piece"]
     parent = Window.partitionBy(*keys, "_parent")
     so_far = F.sum("cell_rows").over(parent.orderBy("_piece"))
     position = {
@@ -53,7 +54,7 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
     rows = rows.selectExpr("*", "0L AS _parent", "bigint(NULL) AS group_rows")
     rows = rows.withColumn("_piece", log_cell(value, _RESOLUTION))
     while True:
-        counted = rows.groupBy(*keys, "_parent", "_piece").agg(
+        counted = rows.groupBy(*cell_keys).agg(
             F.expr("count(*) AS cell_rows"),
             F.expr(f"min({quoted(value)}) AS cell_low"),
             F.expr(f"max({quoted(value)}) AS cell_high"),
@@ -62,7 +63,8 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
         cells = snapshot(
             counted.withColumns(position).where(wanted), crowded=F.expr(f"count_if({crowded})")
         )
-        rows = attach(rows.drop(*_CELL_COLUMNS), cells, [*keys, "_parent", "_piece"])
+        sizes = cells.rows.select(*cell_keys, F.expr("cell_rows AS n_rows"))
+        rows = attach(rows.drop(*_CELL_COLUMNS), cells, cell_keys, key_sizes=sizes)
         if not cells.measures["crowded"]:
             return rows.drop("_parent", "_piece")
         rows = rows.withColumns(

@@ -10,7 +10,7 @@ from wardsight.operators.bills import (
     open_ledger,
     winning_corrections,
 )
-from wardsight.sources.stored_table import Partitions, StoredTable, id_bucket
+from wardsight.sources.stored_table import DEFAULT_BUCKETS, Partitions, StoredTable, id_bucket
 from wardsight.sources.writers import write_part
 
 _SCHEMA = """bill_id bigint, hospital string, region string, admission_date date, amount double,
@@ -21,13 +21,14 @@ _SCHEMA = """bill_id bigint, hospital string, region string, admission_date date
 class BillLedger:
     """Bills in ``<folder>/bills``, and refused corrections in ``<folder>/invalid``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.table = StoredTable(spark, f"{folder}/bills", _SCHEMA, "bucket")
         self.invalid_folder = f"{folder}/invalid"
+        self._bucket = id_bucket("bill_id", buckets)
 
     def initialize(self, billings: DataFrame) -> None:
         """Store each bill's last delivery, unless that was done before."""
-        self.table.rewrite("initial", lambda _: _bucketed(open_ledger(billings)))
+        self.table.rewrite("initial", lambda _: self._bucketed(open_ledger(billings)))
 
     def correct(self, delivery: str, corrections: DataFrame) -> Partitions:
         """Merge a named delivery of corrections, once, and tell which buckets it touched."""
@@ -36,8 +37,8 @@ class BillLedger:
             write_part(invalid_corrections(corrections), self.invalid_folder, delivery)
             self.table.merge(
                 change,
-                _bucketed(winning_corrections(corrections)),
-                lambda stored, winners: _bucketed(apply_corrections(stored, winners)),
+                self._bucketed(winning_corrections(corrections)),
+                lambda stored, winners: self._bucketed(apply_corrections(stored, winners)),
             )
         return self.table.touched_by(change)
 
@@ -45,6 +46,5 @@ class BillLedger:
         """The bills that have not been deleted."""
         return self.table.read(buckets).where("status <> 'deleted'")
 
-
-def _bucketed(bills: DataFrame) -> DataFrame:
-    return bills.withColumn("bucket", id_bucket("bill_id"))
+    def _bucketed(self, bills: DataFrame) -> DataFrame:
+        return bills.withColumn("bucket", self._bucket)

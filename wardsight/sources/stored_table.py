@@ -27,13 +27,17 @@ from wardsight.workspace import snapshot
 
 Partitions = Sequence[str | int] | None
 
+DEFAULT_BUCKETS = 256
+
 _ID_BLOCK_BITS = 20
-_ID_BUCKETS = 256
 
 
-def id_bucket(id_column: str) -> Column:
-    """A partition for a numeric id. Nearby ids share one, so recent changes rewrite few."""
-    return F.pmod(F.shiftright(id_column, _ID_BLOCK_BITS), _ID_BUCKETS).cast("int")
+def id_bucket(id_column: str, buckets: int) -> Column:
+    """A partition for a numeric id. Nearby ids share one, so recent changes rewrite few.
+
+    A change rewrites whole buckets, so give a large table more. It must keep that number for life.
+    """
+    return F.pmod(F.shiftright(id_column, _ID_BLOCK_BITS), buckets).cast("int")
 
 
 @dataclass(frozen=True)
@@ -47,11 +51,13 @@ class StoredTable:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows, valid until the next change. There are none before the first change."""
-        reader = self.spark.read.schema(self.schema)
-        if self._is_new():
+        reader, root = self.spark.read.schema(self.schema), f"{self.path}/rows"
+        # Naming the folders spares listing all the files of a large table.
+        named = [root] if partitions is None else [self._folder("rows", p) for p in partitions]
+        present = [folder for folder in named if files.exists(self.spark, folder)]
+        if self._is_new() or not present:
             return reader.parquet().limit(0)
-        rows = reader.parquet(f"{self.path}/rows")
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
+        return reader.option("basePath", root).parquet(*present)
 
     def needs(self, change: str) -> bool:
         """Whether the change is still to be made. First finishes one that stopped halfway."""
@@ -112,16 +118,18 @@ class StoredTable:
         self._overwriting(staged, mode).parquet(f"{self.path}/rows")
         for value in partitions or ():
             # A dynamic overwrite passes over a partition that lost all its rows.
-            folder = f"{self.partition}={value}"
-            if not files.exists(self.spark, f"{self.path}/staged/{folder}"):
+            if not files.exists(self.spark, self._folder("staged", value)):
                 nothing = staged.drop(self.partition).limit(0)
-                nothing.write.parquet(f"{self.path}/rows/{folder}", mode="overwrite")
+                nothing.write.parquet(self._folder("rows", value), mode="overwrite")
         files.write_note(self.spark, self._receipt_path(note["change"]), note)
 
     def _overwriting(self, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         return writer.partitionBy(self.partition) if self.partition else writer
 
+    def _folder(self, area: str, value: str | int) -> str:
+        return f"{self.path}/{area}/{self.partition}={value}"
+
     def _is_new(self) -> bool:
         return not files.exists(self.spark, f"{self.path}/created.json")
 

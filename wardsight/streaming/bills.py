@@ -19,7 +19,7 @@ from wardsight.operators.detection import (
 from wardsight.operators.joins import attach
 from wardsight.operators.moments import MOMENTS_TYPE, moments, pool, pool_earlier
 from wardsight.plans.ledger import BillLedger
-from wardsight.sources.stored_table import Partitions, StoredTable, id_bucket
+from wardsight.sources.stored_table import DEFAULT_BUCKETS, Partitions, StoredTable, id_bucket
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
 
@@ -29,12 +29,12 @@ _CLOSED_MONTHS = f"""region string, year_month string, n_on_time bigint, n_late
                      mean double, stddev double, moments {MOMENTS_TYPE}"""
 _DAILY_MOMENTS = f"region string, month date, received_on date, moments {MOMENTS_TYPE}"
 _ONLINE_LABELS = """row_id bigint, region string, month date, received_on date, amount double,
-                    n_earlier bigint, z_score double, is_anomaly boolean, received_month string"""
+                    n_earlier bigint, z_score double, is_anomaly boolean, period string"""
 _LEDGER_BASELINE = f"""region string, year_month string, n_bills bigint, mean double, stddev double,
                        parts array<struct<bucket: int, moments: {MOMENTS_TYPE}>>"""
 
 
-def drop_resends(billings: DataFrame, folder: str) -> StreamJob:
+def drop_resends(billings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     """Keep one row per bill, for its last delivery. Rows without an id go to ``unidentified``."""
     table = StoredTable(billings.sparkSession, f"{folder}/bills", _CURRENT_BILLS, "bucket")
 
@@ -47,7 +47,7 @@ def drop_resends(billings: DataFrame, folder: str) -> StreamJob:
             finite_or_null(F.col("amount")).alias("amount"),
             F.expr("1L AS n_deliveries"),
             F.expr("received_at AS first_received_at"),
-            id_bucket("bill_id").alias("bucket"),
+            id_bucket("bill_id", buckets).alias("bucket"),
         )
         table.fold(name, deliveries, _last_delivery)
 
@@ -93,28 +93,35 @@ def close_months(billings: DataFrame, folder: str, grace_days: int = 30) -> Stre
 
 
 def label_online(
-    billings: DataFrame, folder: str, min_earlier: int = 5, threshold: float = DEFAULT_THRESHOLD
+    billings: DataFrame,
+    folder: str,
+    *,
+    min_earlier: int = 5,
+    threshold: float = DEFAULT_THRESHOLD,
+    daily_partitions: bool = False,
 ) -> StreamJob:
     """Label each bill by what its region and month had received up to the day before.
 
     Moments are kept per region, month and day of receipt. A row that is read after rows of later
     days changes their baseline, so the labels from its day on are made again. For a feed that is
-    read in order, that is the latest partition only.
+    read in order, that is the latest partition only: a month of receipts or, as suits a large feed,
+    with ``daily_partitions`` a day. A folder must keep the choice that it began with.
     """
     spark = billings.sparkSession
     days = StoredTable(spark, f"{folder}/days", _DAILY_MOMENTS)
-    labels = StoredTable(spark, f"{folder}/labels", _ONLINE_LABELS, "received_month")
+    labels = StoredTable(spark, f"{folder}/labels", _ONLINE_LABELS, "period")
     day_keys = [*REGION_MONTH, "received_on"]
-    received_month = year_month("received_on").alias("received_month")
+    span = F.col("received_on").cast("string") if daily_partitions else year_month("received_on")
+    period = span.alias("period")
 
     def store(batch: DataFrame, name: str) -> None:
         dated = usable_bills(batch).withColumn("received_on", F.expr("date(received_at)"))
-        arrivals = dated.select("row_id", *day_keys, "amount", received_month)
+        arrivals = dated.select("row_id", *day_keys, "amount", period)
         days.fold(name, summarize(arrivals, day_keys), lambda parts: pool(parts, day_keys))
 
         first_days = arrivals.groupBy(*REGION_MONTH).agg(F.expr("min(received_on) AS first_day"))
         affected = attach(days.read(), first_days, REGION_MONTH).where("received_on >= first_day")
-        months = [row[0] for row in affected.select(received_month).distinct().collect()]
+        periods = [row.period for row in affected.select(period).distinct().collect()]
         baseline = as_baseline(pool_earlier(days.read(), REGION_MONTH, "received_on"), min_earlier)
 
         def relabel(stored: DataFrame) -> DataFrame:
@@ -122,33 +129,35 @@ def label_online(
             scored = label(rows, baseline, day_keys, threshold=threshold)
             return scored.withColumnRenamed("n_baseline", "n_earlier")
 
-        labels.rewrite(name, relabel, months)
+        labels.rewrite(name, relabel, periods)
 
     return StreamJob(billings, folder, store, labels.read)
 
 
-def merge_corrections(corrections: DataFrame, billings: DataFrame, folder: str) -> StreamJob:
+def merge_corrections(
+    corrections: DataFrame, billings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Keep a ``BillLedger`` that starts from ``billings``, and the baseline of its bills.
 
     Subtracting a replaced amount from a variance is inexact. Instead each baseline row keeps its
     moments per bucket of the ledger, and those of the rewritten buckets are measured again.
     """
     spark = corrections.sparkSession
-    ledger = BillLedger(spark, folder)
+    ledger = BillLedger(spark, folder, buckets)
     baseline = StoredTable(spark, f"{folder}/baseline", _LEDGER_BASELINE)
 
-    def refreshed(stored: DataFrame, buckets: Partitions) -> DataFrame:
-        measured = summarize(usable_bills(ledger.current(buckets)), [*REGION_MONTH, "bucket"])
+    def refreshed(stored: DataFrame, touched: Partitions) -> DataFrame:
+        measured = summarize(usable_bills(ledger.current(touched)), [*REGION_MONTH, "bucket"])
         parts = measured.select("region", month_text(), "bucket", "moments")
-        if buckets is not None:
+        if touched is not None:
             known = stored.select(*BASELINE_KEYS, F.inline("parts"))
-            parts = parts.union(known.where(~F.col("bucket").isin(*buckets)))
+            parts = parts.union(known.where(~F.col("bucket").isin(*touched)))
         kept = F.expr("collect_list(struct(bucket, moments)) AS parts")
         return with_statistics(pool(parts, BASELINE_KEYS, kept), "n_bills")
 
     def store(batch: DataFrame, name: str) -> None:
-        buckets = ledger.correct(name, batch)
-        baseline.rewrite(name, lambda stored: refreshed(stored, buckets))
+        touched = ledger.correct(name, batch)
+        baseline.rewrite(name, lambda stored: refreshed(stored, touched))
 
     ledger.initialize(billings)
     baseline.rewrite("initial", lambda stored: refreshed(stored, None))
