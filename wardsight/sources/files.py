@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
+from fnmatch import fnmatchcase
 from itertools import chain, combinations, product
 from typing import Any
 
@@ -51,6 +53,9 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def refuse_unfinished(spark: SparkSession, path: str) -> None:
     """Fail if the path is the output folder of a write that began and never committed."""
+    system, location = _locate(spark, path)
+    if not system.isDirectory(location):
+        return
     if exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS"):
         raise ValueError(f"{path} is the output of a run that did not finish")
 
@@ -58,9 +63,9 @@ def refuse_unfinished(spark: SparkSession, path: str) -> None:
 def check_outputs(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
     """Fail if replacing an output would destroy anything but an earlier result in its place."""
     written = [_qualified(spark, path) for path in outputs]
-    read = [match for path in inputs for match in _matches(spark, path)]
+    read = [_qualified(spark, path) for path in inputs]
     for output, other in chain(product(written, read), combinations(written, 2)):
-        if output.startswith(other) or other.startswith(output):
+        if _overlap(output, other):
             raise ValueError(f"the output {output} overlaps {other}")
     for output in written:
         if _holds_foreign_files(spark, output):
@@ -80,16 +85,14 @@ def _qualified(spark: SparkSession, path: str) -> str:
     if not path:
         raise ValueError("a required path is missing")
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString().rstrip("/") + "/"
+    return system.makeQualified(location).toString().rstrip("/")
 
 
-def _matches(spark: SparkSession, path: str) -> list[str]:
-    """The path itself and, if it is a glob pattern, everything that it matches."""
-    found = [_qualified(spark, path)]
-    if any(character in path for character in "*?[{"):
-        system, pattern = _locate(spark, path)
-        found += [f"{status.getPath().toString()}/" for status in system.globStatus(pattern) or ()]
-    return found
+def _overlap(path: str, pattern: str) -> bool:
+    """Whether the path is, holds or lies inside something that a path or glob pattern names."""
+    # Alternatives in braces are taken to match anything.
+    parts = re.sub(r"\{.*", "*", pattern).split("/")
+    return all(a == b or fnmatchcase(a, b) for a, b in zip(path.split("/"), parts))
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
