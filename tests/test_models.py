@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import bill
+from tests.awkward import bill, write_tables
 from tests.support import assert_rows, fetch, frame
 from wardsight.models import forecast, mixture, rarity, segments
 from wardsight.operators.bills import score_bills, usable_bills, verdicts
@@ -32,7 +32,7 @@ def area_under_curve(scores, truth):
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (~truth).sum())
 
 
-def test_hospital_effects_equal_the_dense_ridge_solution(spark, folder):
+def assert_effects_equal_the_dense_ridge_solution(spark, folder):
     bills = fetch(folder, POSITIVE).dropna(subset="hospital")
     cases = bills.groupby(["medical_condition", "admission_type"], dropna=False).ngroup()
     hospitals = pd.get_dummies(bills.hospital)
@@ -44,6 +44,19 @@ def test_hospital_effects_equal_the_dense_ridge_solution(spark, folder):
     assert_rows(models.hospital_price_effects(spark, folder), expected, tolerance=1e-7)
 
 
+def test_hospital_effects(spark, folder):
+    assert_effects_equal_the_dense_ridge_solution(spark, folder)
+
+
+def test_hospital_effects_when_specialists_share_few_cases(spark, tmp_path):
+    stays = [(h, h) for h in range(8) for _ in range(2**h * 10)] + [(h, h + 1) for h in range(7)]
+    rows = [
+        bill(i, (1.0 + hospital) * 3**case, hospital=f"H{hospital}", admission_type=f"T{case}")
+        for i, (hospital, case) in enumerate(stays)
+    ]
+    assert_effects_equal_the_dense_ridge_solution(spark, write_tables(tmp_path, {"billings": rows}))
+
+
 def test_expected_amounts_halve_the_error_of_the_median(spark, sample_dir):
     bills = fetch(sample_dir, POSITIVE)
     later = bills.admission_date >= pd.Timestamp(CUTOFF)

@@ -46,8 +46,8 @@ def test_a_chain_of_edits_is_one_cluster_named_by_its_most_used_member(spark):
 
 
 def test_long_chains_and_large_stars_are_resolved(spark):
-    chain = [(node, node + 1) for node in range(300)]
-    star = [(2000, leaf) for leaf in range(1000, 1400)]
-    found = connected_components(frame(spark, [*chain, *star], "node int, other int")).toPandas()
+    chain = spark.range(20_000).selectExpr("id AS node", "id + 1 AS other")
+    star = spark.range(30_000, 31_000).selectExpr("31000L AS node", "id AS other")
+    found = connected_components(chain.union(star)).toPandas()
     members = sorted(sorted(nodes) for _, nodes in found.groupby("component").node)
-    assert members == [list(range(301)), [*range(1000, 1400), 2000]]
+    assert members == [list(range(20_001)), list(range(30_000, 31_001))]

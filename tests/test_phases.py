@@ -244,7 +244,11 @@ def test_the_detector_runs_on_any_table(spark, sample_dir):
     rows = events.select("event_type", year_month("ts").alias("month"), "value")
     keys = ["event_type", "month"]
     labels = detection.label(rows, detection.compute_baseline(rows, keys, "value"), keys, "value")
-    assert_rows(detection.count_anomalies(labels, by=[]), [(497,)])
+
+    table = rows.toPandas()
+    groups = table.groupby(keys).value
+    z_scores = (table.value - groups.transform("mean")) / groups.transform("std", ddof=0)
+    assert_rows(detection.count_anomalies(labels, by=[]), [((z_scores.abs() >= 2).sum(),)])
 
 
 def test_layout_keys_and_rule_are_parameters(spark):

@@ -39,26 +39,24 @@ def outlier_scores(billings: DataFrame) -> DataFrame:
             "age_band": F.expr("floor(age / 10)"),
         }
     )
-    cases = {
-        aspect: f"xxhash64({_distinctly(*context, judged)})"
+    # Hashing gives all aspects the same two key columns, so one pass counts them all.
+    keys = {
+        aspect: (f"{_hashed(*context)} AS context", f"{_hashed(judged)} AS value")
         for aspect, (judged, context) in ASPECTS.items()
     }
-    observations = ", ".join(
-        f"struct('{aspect}' AS aspect, xxhash64({_distinctly(*context)}) AS context, "
-        f"{cases[aspect]} AS case_id)"
-        for aspect, (_, context) in ASPECTS.items()
-    )
-    observed = banded.selectExpr(f"inline(array({observations}))")
-    counts = checkpoint(observed.groupBy("aspect", "context", "case_id").count())
+    observations = (f"struct('{name}' AS aspect, {', '.join(keys[name])})" for name in ASPECTS)
+    observed = banded.selectExpr(f"inline(array({', '.join(observations)}))")
+    counts = checkpoint(observed.groupBy("aspect", "context", "value").count())
     modes = counts.groupBy("aspect", "context").agg(F.expr("max(count) AS commonest"))
-    surprises = attach(counts, modes, ["aspect", "context"])
+    surprises = checkpoint(attach(counts, modes, ["aspect", "context"]))
 
     scored = banded
-    for aspect, case_id in cases.items():
+    for aspect in ASPECTS:
         table = surprises.where(F.col("aspect") == aspect).selectExpr(
-            "case_id", f"ln(commonest / count) AS {aspect}_surprise"
+            "context", "value", f"ln(commonest / count) AS {aspect}_surprise"
         )
-        scored = attach(scored.withColumn("case_id", F.expr(case_id)), table, ["case_id"])
+        keyed = scored.selectExpr("*", *keys[aspect])
+        scored = attach(keyed, table, ["context", "value"]).drop("context", "value")
 
     parts = [f"{aspect}_surprise" for aspect in ASPECTS]
     reasons = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in ASPECTS)
@@ -70,6 +68,6 @@ def outlier_scores(billings: DataFrame) -> DataFrame:
     )
 
 
-def _distinctly(*columns: str) -> str:
-    """Hash arguments that tell which column is null; the hash function itself skips nulls."""
-    return ", ".join(f"{name} IS NULL, {name}" for name in columns)
+def _hashed(*columns: str) -> str:
+    """SQL for a hash that also tells which column is null; the function itself skips nulls."""
+    return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"

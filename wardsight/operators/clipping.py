@@ -21,7 +21,7 @@ from wardsight.operators.detection import summarize
 from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import log_cell
-from wardsight.workspace import snapshot
+from wardsight.workspace import snapshot, write_aside
 
 _RESOLUTION = 128
 _PIECES = 1024
@@ -48,6 +48,7 @@ def sigma_clipped_baseline(bills: DataFrame, deviations: float = 3.0) -> DataFra
         cells = summarize(rows, cell_keys).select(*cell_keys, "moments.*")
         outcomes = snapshot(
             solve_per_group(cells, REGION_MONTH, "low", _clip, _OUTCOME, deviations=deviations),
+            write_aside,
             unsure=F.expr("count_if(size(unsure) > 0)"),
         )
         finished.append(outcomes.rows.where("size(unsure) = 0").drop("unsure"))

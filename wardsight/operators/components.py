@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.draws import ticket
 from wardsight.operators.joins import attach
-from wardsight.workspace import Snapshot, snapshot
+from wardsight.workspace import Snapshot, snapshot, write_aside
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,4 +51,4 @@ def _contract(links: DataFrame, targets: Snapshot) -> Snapshot:
     """The distinct links that are left between merged nodes."""
     half = attach(links, targets, ["node"]).selectExpr("other AS node", "target AS other")
     whole = attach(half, targets, ["node"]).selectExpr("other AS node", "target AS other")
-    return snapshot(whole.where("node <> other").distinct())
+    return snapshot(whole.where("node <> other").distinct(), write_aside)

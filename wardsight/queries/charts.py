@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators.detection import count_anomalies
-from wardsight.operators.parsing import parse_labels
 from wardsight.queries import sql
 from wardsight.queries.detection import ARCHIVE_COUNTS_SQL
 from wardsight.reports import charts
 from wardsight.reports.bootstrap import bootstrap_trend
-from wardsight.sources.tables import read_table
+from wardsight.sources.readers import read_labels
+from wardsight.sources.tables import read_table, table_path
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_labels(read_table(spark, data_dir, "label_lines"))
+    return read_labels(spark, table_path(data_dir, "label_lines"))
 
 
 def amount_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,9 @@ def bootstrap_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every label as a point of a scatter chart of z-scores over time."""
-    return charts.zscore_series(_archive(spark, data_dir))
+    points = ("line_no", "region", "month_start", "z_score", "is_anomaly")
+    series = charts.zscore_series(_archive(spark, data_dir))
+    return series.select(*points, "upper_threshold", "lower_threshold")
 
 
 ZSCORE_SERIES_SQL = f"""

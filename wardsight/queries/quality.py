@@ -11,6 +11,7 @@ from wardsight.operators import detection, parsing, quality
 from wardsight.plans.publishing import quarantine
 from wardsight.queries import sql
 from wardsight.reports.charts import contradicted_flags
+from wardsight.sources.readers import read_baseline
 from wardsight.sources.tables import read_table, table_path
 from wardsight.workspace import new_folder
 
@@ -26,7 +27,7 @@ TRANSACTIONS_SQL = f"SELECT line_no, region, year_month, amount FROM {sql.valid(
 
 def load_stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hand-kept baseline, taking the last revision of each region and month."""
-    return parsing.parse_baseline(read_table(spark, data_dir, "baseline_lines"))
+    return read_baseline(spark, table_path(data_dir, "baseline_lines"))
 
 
 STORED_BASELINE_SQL = f"SELECT * FROM {sql.STORED_BASELINE}"

@@ -54,9 +54,12 @@ class StreamJob:
 @contextmanager
 def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the session's number of shuffle partitions for a moment, if one is given."""
+    if partitions is None:
+        yield
+        return
     with _settings_lock:
         usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
         try:
             yield
         finally:

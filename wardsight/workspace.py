@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -53,6 +53,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_aside(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table, for loops that join a result to itself.
+
+    A checkpoint inherits its plan's estimated size. Joins multiply these estimates, until after a
+    dozen steps the numbers have millions of digits and planning stalls.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are made; lost ones are recomputed."""
@@ -77,7 +88,9 @@ class Snapshot:
         return self.n_bytes <= max_broadcast_bytes(self.rows.sparkSession)
 
 
-def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
+def snapshot(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: Column
+) -> Snapshot:
     """Checkpoint the rows, and take their size and any further aggregates in the same pass."""
     observation = Observation()
     observed = rows.observe(
@@ -86,7 +99,7 @@ def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
         F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS n_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    stored = checkpoint(observed)
+    stored = store(observed)
     found = dict(observation.get)
     return Snapshot(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
