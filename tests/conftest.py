@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Any plan with a Cartesian product now fails.
             "spark.sql.crossJoin.enabled": "false",
             # Far from UTC and with summer time, so that any reliance on the zone shows.

@@ -119,7 +119,7 @@ def _huber_step(bills: DataFrame, state: Snapshot) -> DataFrame:
         "at_most": "if(pull < 0, centre, at_most)",
     }
     middle = "at_least / 2 + at_most / 2"
-    arrived = "abs(step) <= greatest(slack, 1e-10 * spread)"
+    arrived = "abs(step) <= greatest(slack, 1e-10 * spread) OR centre + step = centre"
     inside = "at_least < centre + step AND centre + step < at_most"
     moved = {
         "centre": f"if({arrived} OR {inside}, centre + step, {middle})",
