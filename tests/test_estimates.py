@@ -91,7 +91,7 @@ def test_an_audit_sample_fills_every_stratum(spark, folder):
     assert np.mean(places) == pytest.approx(0.5, abs=0.05)
 
     shuffled = read_scored(spark, folder).repartition(5)
-    assert_rows(audit_sample(shuffled), result.collect())
+    assert_rows(audit_sample(shuffled, margin=0.5), result.collect())
     assert set(audit_sample(shuffled, seed=1).collect()) != set(result.collect())
 
 

@@ -16,7 +16,7 @@ from wardsight.operators import detection, parsing
 from wardsight.plans import phases
 from wardsight.plans.detect import PhaseFailed, detect, inventory
 from wardsight.plans.publishing import publish_overridden_baseline
-from wardsight.sources import readers
+from wardsight.sources import readers, writers
 
 AMOUNTS = {
     ("Coast", "2024-01"): [1, 2, 4],
@@ -138,6 +138,18 @@ def test_counting_ignores_other_flags_and_rejects_only_short_lines(spark, tmp_pa
     assert_rows(rejects, [(None, "A,m,1,true", "MALFORMED_LINE")])
 
 
+def test_odd_keys_survive_the_baseline_and_count_files(spark, tmp_path):
+    keys = ["#x", "a\x00b", "a\tb", "a\r\nb", "a\rb", '"', '\\"', "\\", "x ", "null", "😀", "\u2028"]
+    schema = "region string, year_month string, mean double, stddev double, anomaly_count bigint"
+    rows = frame(spark, [(key, key, -1e20, float("inf"), 2**40) for key in keys], schema)
+    writers.write_baseline(rows, f"{tmp_path}/baseline")
+    writers.write_counts(rows, f"{tmp_path}/counts")
+
+    baseline = readers.read_written_baseline(spark, f"{tmp_path}/baseline")
+    assert_rows(baseline, rows.drop("anomaly_count").collect())
+    assert_rows(readers.read_counts(spark, f"{tmp_path}/counts"), [(key, 2**40) for key in keys])
+
+
 def test_later_baseline_lines_and_files_revise_earlier_ones(spark, tmp_path):
     write_lines(tmp_path / "kept" / "1.csv", ["A,m,1,1", "B,m,1,1", "B,m,2,2"])
     write_lines(tmp_path / "kept" / "2.csv", [*(f"A,m,{n},3" for n in range(500)), "B,m,9"])

@@ -10,6 +10,7 @@ from wardsight.operators.joins import attach
 from wardsight.workspace import Snapshot, snapshot
 
 _PIECE = 128
+_NAMES_PER_TASK = 100_000
 
 
 def similar_names(hospitals: DataFrame) -> DataFrame:
@@ -52,10 +53,13 @@ def _names(hospitals: DataFrame) -> Snapshot:
 
 
 def _pairs(names: Snapshot) -> DataFrame:
-    patterns = _wildcard_patterns(names.rows)
+    # A name gives dozens of patterns, so the names are spread more thinly than their size suggests.
+    cores = names.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, names.n_rows // _NAMES_PER_TASK)
+    patterns = _wildcard_patterns(names.rows.repartition(tasks, "id"))
     # Spark's size estimate ignores how the patterns multiply the names, so rule out a broadcast.
-    partners = patterns.withColumnRenamed("id", "partner").hint("merge")
-    matches = patterns.join(partners, "pattern").where("id < partner").drop("pattern").distinct()
+    shared = patterns.alias("a").join(patterns.alias("b").hint("merge"), "pattern")
+    matches = shared.where("a.id < b.id").selectExpr("a.id", "b.id AS partner").distinct()
     one = attach(matches, names, ["id"]).selectExpr("partner AS id", "struct(name, n_rows) AS one")
     both = attach(one, names, ["id"]).selectExpr(
         "least(one, struct(name, n_rows)) AS a", "greatest(one, struct(name, n_rows)) AS b"

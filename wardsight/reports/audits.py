@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.functions.draws import DEFAULT_SEED, ticket
+from wardsight.functions.draws import DEFAULT_SEED, uniform
 from wardsight.operators.bills import REGION_MONTH, latest_deliveries, usable_bills, verdicts
 from wardsight.operators.detection import compute_baseline, label
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import first_per_group
+from wardsight.workspace import snapshot
 
 CANDIDATE_THRESHOLDS = tuple(quarters / 4 for quarters in range(1, 17))
 
@@ -22,19 +23,31 @@ def top_anomalies(scored: DataFrame, per_region: int = 20) -> DataFrame:
     return first_per_group(scored.where("is_anomaly"), ["region"], order, per_region, "rank_no")
 
 
-def audit_sample(scored: DataFrame, per_stratum: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
+def audit_sample(
+    scored: DataFrame, per_stratum: int = 25, seed: int = DEFAULT_SEED, margin: float = 8.0
+) -> DataFrame:
     """A repeatable random sample of each region's flagged bills, and one of its other bills.
 
-    ``weight`` is the number of bills that a drawn one stands for.
+    The sample is the bills with the lowest random numbers, and ``weight`` is how many bills each
+    stands for. Only about ``margin`` times as many bills as are needed get sorted. In the very
+    unlikely case that this leaves a stratum short, the margin grows, so the result is the same.
     """
     strata = ["region", "is_anomaly"]
-    sizes = scored.groupBy(*strata).agg(F.expr("count(*) AS stratum_rows"))
-    order = [ticket(seed, "row_id"), "row_id"]
-    drawn = first_per_group(scored, strata, order, per_stratum, "draw_no")
-    weight = f"stratum_rows / least(stratum_rows, {per_stratum}) AS weight"
-    return attach(drawn, sizes, strata).selectExpr(
-        *strata, "draw_no", "row_id", "stratum_rows", weight
+    due = f"least(stratum_rows, {per_stratum})"
+    sizes = snapshot(
+        scored.groupBy(*strata).agg(F.expr("count(*) AS stratum_rows")),
+        due=F.expr(f"coalesce(sum({due}), 0)"),
     )
+    rows = attach(scored.select(*strata, "row_id"), sizes, strata)
+    number = uniform(seed, "row_id")
+    while True:
+        candidates = rows.where(number * F.col("stratum_rows") < margin * per_stratum)
+        order = [number, "row_id"]
+        drawn = snapshot(first_per_group(candidates, strata, order, per_stratum, "draw_no"))
+        if drawn.n_rows == sizes.measures["due"]:
+            weight = f"stratum_rows / {due} AS weight"
+            return drawn.rows.selectExpr(*strata, "draw_no", "row_id", "stratum_rows", weight)
+        margin *= 4
 
 
 def tune_threshold(
@@ -45,8 +58,9 @@ def tune_threshold(
     ``is_best`` marks the highest ``f1``, and among equals the threshold that flags least.
     """
     baseline = compute_baseline(usable_bills(billings), REGION_MONTH)
-    bills = usable_bills(latest_deliveries(billings, "region", "admission_date", "amount"))
-    judged = label(bills.join(verdicts(reviews), "bill_id"), baseline, REGION_MONTH)
+    reviewed = attach(billings, verdicts(reviews), ["bill_id"])
+    bills = latest_deliveries(reviewed, "region", "admission_date", "amount", "is_improper")
+    judged = label(usable_bills(bills), baseline, REGION_MONTH)
 
     def outcome(threshold: float) -> str:
         flagged = f"(stddev = 0 OR abs(z_score) >= {threshold}D)"
