@@ -74,6 +74,7 @@ def test_a_full_run_writes_the_expected_text(spark, tmp_path, paths, either_limi
     run = detect(spark, *paths, report=reported.__setitem__)
 
     assert_outputs_are_whole(tmp_path)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
     assert_rows(run.counts.rows, [("Fjäll", 1), ("Oasis", 2), ("South", 2)])
     nonzero = {phase: {k: n for k, n in found.items() if n} for phase, found in reported.items()}
     assert nonzero == {

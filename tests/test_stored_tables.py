@@ -62,6 +62,12 @@ def test_rows_lost_while_publishing_are_restored_before_the_next_change(spark, t
     assert_rows(table.read(), [("a", 111, 0)])
 
 
+def test_a_partition_value_cannot_name_another_folder(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), TALLIES, "key")
+    with pytest.raises(ValueError, match="plain folder names"):
+        table.rewrite("change", lambda rows: rows, ["x/../.."])
+
+
 def test_a_delivery_enters_the_baseline_once(spark, tmp_path):
     def lines(*amounts):
         return frame(spark, [(enriched_line("R", "2024-01", x),) for x in amounts], "line string")

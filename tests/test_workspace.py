@@ -50,3 +50,11 @@ def test_cached_rows_are_released_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), workspace.cached(rows):
         raise ZeroDivisionError
     assert not rows.storageLevel.useMemory
+
+
+def test_rows_that_a_caller_cached_stay_cached(spark):
+    with workspace.cached(spark.range(4)) as rows:
+        with workspace.cached(spark.range(4)):
+            pass
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.operators.detection import DEFAULT_THRESHOLD
+from wardsight.operators.parsing import check_transactions
 from wardsight.operators.quality import BASELINE_PHASE, COUNT_PHASE, LABEL_PHASE
 from wardsight.plans.phases import (
     Counters,
@@ -21,6 +22,7 @@ from wardsight.plans.phases import (
     rejects_beside,
 )
 from wardsight.sources import files, readers
+from wardsight.workspace import cached
 
 _log = logging.getLogger(__name__)
 
@@ -82,21 +84,26 @@ def detect(
     outputs = [path for path in (baseline_output, labels_output, counts_output) if path]
     files.check_outputs(spark, inputs, [*outputs, *map(rejects_beside, outputs)])
 
-    with running(BASELINE_PHASE):
-        baseline = build_baseline(spark, training_path, baseline_output, resume=resume)
-    report(BASELINE_PHASE, baseline.counters)
-
-    with running(LABEL_PHASE):
-        reader = readers.read_baseline if supplied_baseline else readers.read_written_baseline
-        labels = label_lines(
-            spark,
-            scoring_path,
-            labels_output,
-            supplied_baseline or baseline_output,
-            threshold=threshold,
-            resume=resume,
-            read_baseline=reader,
-        )
+    with ExitStack() as shared:
+        with running(BASELINE_PHASE):
+            if training_path == scoring_path:
+                # Both phases start with this plan, so Spark serves them from one parse.
+                lines = readers.read_lines(spark, training_path)
+                shared.enter_context(cached(check_transactions(lines)))
+            baseline = build_baseline(spark, training_path, baseline_output, resume=resume)
+        report(BASELINE_PHASE, baseline.counters)
+
+        with running(LABEL_PHASE):
+            reader = readers.read_baseline if supplied_baseline else readers.read_written_baseline
+            labels = label_lines(
+                spark,
+                scoring_path,
+                labels_output,
+                supplied_baseline or baseline_output,
+                threshold=threshold,
+                resume=resume,
+                read_baseline=reader,
+            )
     report(LABEL_PHASE, labels.counters)
     if not counts_output:
         return DetectionRun(baseline, labels, None)

@@ -82,8 +82,8 @@ def label_lines(
     scored = label(checked, baseline, threshold=threshold, keep_unmatched=True)
 
     def store() -> Counters:
-        with cached(scored):
-            writers.write_rejects(rejected(scored), rejects_path)
+        with cached(checked):
+            writers.write_rejects(rejected(checked), rejects_path)
             return store_labels(scored, output_path)
 
     inputs, outputs = [input_path, baseline_path], [output_path, rejects_path]

@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed sizes and counters arrive through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
+    # Keep a sketch per region and month in memory, instead of sorting the rows after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

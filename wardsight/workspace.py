@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
@@ -66,7 +67,13 @@ def write_aside(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several outputs are made; lost ones are recomputed."""
+    """Keep rows on the executors while several outputs are made; lost ones are recomputed.
+
+    Rows that a caller has cached already stay cached.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:
