@@ -18,7 +18,6 @@ from wardsight.operators.joins import attach
 from wardsight.session import max_group_rows
 from wardsight.workspace import checkpoint, snapshot
 
-_RESOLUTION = 16
 _CELL_COLUMNS = ("below", "cell_rows", "cell_low", "cell_high", "group_rows")
 
 
@@ -30,7 +29,9 @@ def log_cell(value: str, resolution: int) -> Column:
     return F.expr(f"floor(signum({quoted(value)}) * log1p(abs({quoted(value)})) * {resolution})")
 
 
-def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "true") -> DataFrame:
+def in_cells(
+    rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "true", resolution: int = 16
+) -> DataFrame:
     """Add to each row the cell that its finite ``value`` has within its group.
 
     ``below`` counts the group's rows in lower cells and so identifies the cell. ``cell_rows``,
@@ -39,8 +40,8 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
     """
     limit = max_group_rows(rows.sparkSession)
     crowded = f"cell_rows > {limit} AND cell_low < cell_high"
-    # Cells start on a logarithmic grid. A crowded one is cut evenly between its own extremes,
-    # finely enough that one more pass usually suffices.
+    # Cells start on a logarithmic grid of the given resolution. A crowded one is cut evenly between
+    # its own extremes, finely enough that one more pass usually suffices.
     pieces = f"least(greatest(8 * cell_rows DIV {limit}, 256), 65536)"
     piece = f"floor(({quoted(value)} - cell_low) / (cell_high - cell_low) * {pieces})"
     cell_keys = [*keys, "_parent", "_piece"]
@@ -52,7 +53,7 @@ def in_cells(rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "tr
     }
 
     rows = rows.selectExpr("*", "0L AS _parent", "bigint(NULL) AS group_rows")
-    rows = rows.withColumn("_piece", log_cell(value, _RESOLUTION))
+    rows = rows.withColumn("_piece", log_cell(value, resolution))
     while True:
         counted = rows.groupBy(*cell_keys).agg(
             F.expr("count(*) AS cell_rows"),

@@ -48,7 +48,9 @@ def yearly_shift(bills: DataFrame) -> DataFrame:
     both_roles = """inline(array(
         struct(admission_year, true AS is_current),
         struct(admission_year + 1 AS admission_year, false AS is_current)))"""
-    rows = in_cells(bills.selectExpr("region", "amount", both_roles), REGION_YEAR, "amount")
+    # The finer the cells, the tighter the bound, and gaps between years are only a few percent.
+    compared = bills.selectExpr("region", "amount", both_roles)
+    rows = in_cells(compared, REGION_YEAR, "amount", resolution=128)
     cell = [*REGION_YEAR, "below"]
     counts = F.expr("count_if(is_current) AS new"), F.expr("count_if(NOT is_current) AS old")
     years = "PARTITION BY region, admission_year"
