@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardsight.llm.pruned_graph import NO_EDGE, Graph, build_graph, lift
+from wardsight.llm.pruned_graph import NO_EDGE, Graph, build_graph
 from wardsight.llm.texts import as_lists
 from wardsight.operators.ranking import first_per_group
 from wardsight.workspace import Snapshot, snapshot, write_aside
@@ -67,8 +67,7 @@ def search(
 
     def beam_search(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
         entries = np.flatnonzero(nodes["is_entry"].to_numpy())
-        graph = Graph(lift(vectors), _matrix(nodes["edges"]), entries)
-        return graph.nearest(asked, max(beam_width, k + 1))
+        return Graph(_matrix(nodes["edges"]), entries).nearest(vectors, asked, max(beam_width, k + 1))
 
     return _best_of_shards(index, queries, k, block_rows, beam_search)
 
@@ -142,19 +141,18 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def _index_shard(degree: int, width: int, alpha: float, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
-    distinct, members = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
-    nodes = np.random.default_rng(0).permutation(len(distinct))
-    vectors, members = distinct[np.argsort(nodes)], nodes[members.ravel()]
+    vectors, members = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+    nodes = np.arange(len(vectors))
     graph = build_graph(vectors, degree, width, alpha)
     ids = rows["vec_id"].to_numpy()[np.argsort(members, kind="stable")]
     return pa.table(
         {
             **{key: pa.repeat(rows[key][0], len(nodes)) for key in ("dimension", "shard")},
-            "node": np.arange(len(nodes)),
+            "node": nodes,
             "vec_ids": as_lists(ids, np.bincount(members)),
             "vector": _rows_as_lists(vectors),
             "edges": _rows_as_lists(graph.edges),
-            "is_entry": np.isin(np.arange(len(nodes)), graph.entries),
+            "is_entry": np.isin(nodes, graph.entries),
         }
     )
 

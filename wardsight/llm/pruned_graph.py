@@ -5,8 +5,10 @@ it passes as neighbours. Of these, the nearest is kept and hides those that lie
 than to the point, and so on, which leaves edges in many directions and of many lengths. Every new
 edge also proposes its reverse. Searches and prunings run for a whole batch at once.
 
-Inner products become distances by lifting the vectors onto a sphere of one more dimension: there,
-the point with the largest inner product is also the nearest.
+Searches maximize the inner product, while pruning needs a distance. The graph is therefore built on
+the vectors mirrored in the unit sphere (Zhou et al., "Möbius Transformation for Fast Inner Product
+Search on Graph", 2019). Long vectors, which win most inner products, then lie in the middle, and
+most paths lead through them. For vectors of equal length the mirror changes nothing.
 """
 
 from __future__ import annotations
@@ -22,31 +24,33 @@ NO_EDGE = -1
 _N_ENTRIES = 64
 _GROWTH = 1.2
 _BATCH = 256
-# A beam entry packs a distance, a node and, in its lowest bit, whether the node has been expanded.
+# Vectors shorter than this, against the longest, are placed as if they had this length.
+_SHORTEST = 1e-6
+# A beam entry packs a rank, a node and, in its lowest bit, whether the node has been expanded.
 _VACANT = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Lifted ``points``, a row of ``edges`` for each, and the ``entries`` where searches begin."""
+    """A row of ``edges`` for each node, and the ``entries`` at which searches begin."""
 
-    points: np.ndarray
     edges: np.ndarray
     entries: np.ndarray
 
-    def nearest(self, queries: np.ndarray, width: int) -> np.ndarray:
+    def nearest(self, vectors: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
         """For each query, the nodes in a beam of that width, padded with ``NO_EDGE``."""
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
-        lifted = np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
-        return np.concatenate([self._search(part, width)[0] for part in _batches(lifted)])
-
-    def _search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The final beams, and all nodes that were expanded on the way."""
+        points = (vectors / np.abs(vectors).max()).astype(np.float32)
+        scaled = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        return np.concatenate([self.search(points, part, width)[0] for part in _batches(scaled)])
+
+    def search(
+        self, points: np.ndarray, queries: np.ndarray, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The beams of largest inner products, and all nodes that were expanded on the way."""
         rows = np.arange(len(queries))
-        seen = np.zeros((len(queries), len(self.points) + 1), bool)
+        seen = np.zeros((len(queries), len(points) + 1), bool)
         seen[:, self.entries] = seen[:, NO_EDGE] = True
-        starts = _pack(queries @ self.points[self.entries].T, self.entries)
+        starts = _pack(queries @ points[self.entries].T, self.entries)
         beams = np.sort(np.hstack([starts, np.full((len(rows), width), _VACANT)]))[:, :width]
         trail = []
         while True:
@@ -63,36 +67,45 @@ class Graph:
             fresh = ~seen[active[:, None], reached]
             owners, nodes = np.repeat(active, fresh.sum(axis=1)), reached[fresh]
             seen[owners, nodes] = True
-            products = np.einsum("ij,ij->i", self.points.take(nodes, 0), queries.take(owners, 0))
+            products = np.einsum("ij,ij->i", points.take(nodes, 0), queries.take(owners, 0))
             offers = np.full(reached.shape, _VACANT)
             offers[fresh] = _pack(products, nodes)
             beams[active] = np.sort(np.hstack([beams[active], offers]))[:, :width]
 
 
-def lift(vectors: np.ndarray) -> np.ndarray:
-    """Scale the vectors into the unit ball, and add the coordinate that makes their length one."""
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    height = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-    return np.column_stack([scaled, height]).astype(np.float32)
-
-
 def build_graph(vectors: np.ndarray, degree: int, width: int, alpha: float) -> Graph:
-    """Index distinct vectors, which should come in random order. Every one can be reached."""
-    points = lift(vectors)
-    edges = np.full((len(points), degree), NO_EDGE, np.int32)
+    """Index distinct vectors, the longest first and otherwise at random. All can be reached."""
+    points, lengths = _mirrored(vectors)
+    order = np.lexsort((np.random.default_rng(0).random(len(points)), np.log(lengths).round(2)))
+    # With these last coordinates, the largest inner product belongs to the nearest point.
+    sought, seeking = (
+        np.column_stack([points, last]).astype(np.float32)
+        for last in (-(lengths**2) / 2, np.ones(len(points)))
+    )
     size = min(_N_ENTRIES, len(points))
-    graph = Graph(points, edges, np.arange(size))
+    edges = np.full((len(points), degree), NO_EDGE, np.int32)
+    graph = Graph(edges, order[:size])
     while size < len(points):
-        joining = np.arange(size, size := min(int(size * _GROWTH), len(points)))
+        joining = order[size : int(size * _GROWTH)]
+        size += len(joining)
         for nodes in _batches(joining):
-            proposed = graph._search(points[nodes], width)[1]
+            proposed = graph.search(sought, seeking[nodes], width)[1]
             edges[nodes] = robust_prune(points, nodes, proposed, degree, alpha)
         targets, sources = _reversed_edges(edges, joining)
         for nodes, proposed in zip(_batches(targets), _batches(sources)):
             proposed = np.hstack([edges[nodes], proposed])
             edges[nodes] = robust_prune(points, nodes, proposed, degree, alpha)
-    return Graph(points, edges, _with_unreached(graph))
+    return Graph(edges, _with_unreached(graph))
+
+
+def _mirrored(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors with their lengths inverted, and these new lengths, of which the least is one."""
+    scales = np.abs(vectors).max(axis=1)
+    scaled = vectors / scales[:, None]
+    norms = np.linalg.norm(scaled, axis=1)
+    relative = norms * (scales / scales.max())
+    lengths = 1 / np.maximum(relative / relative.max(), _SHORTEST)
+    return (scaled * (lengths / norms)[:, None]).astype(np.float32), lengths
 
 
 def robust_prune(
@@ -104,13 +117,12 @@ def robust_prune(
     edges that survive a factor of one are placed first, so that a dense cluster cannot take up all
     the edges of its members and trap a search.
     """
-    products = (points[proposed] @ points[nodes][:, :, None])[:, :, 0]
-    order = np.argsort(np.where(proposed == NO_EDGE, np.inf, -products), kind="stable")
-    order = order[:, : (proposed != NO_EDGE).sum(axis=1).max()]
-    proposed, products = (np.take_along_axis(each, order, 1) for each in (proposed, products))
-    # On the unit sphere, one minus the inner product is half the squared distance.
-    located = points[proposed]
-    apart, away = 1 - located @ located.mT.copy(), 1 - products
+    offsets = points[proposed] - points[nodes][:, None]
+    away = np.where(proposed == NO_EDGE, np.inf, np.einsum("ijk,ijk->ij", offsets, offsets))
+    order = np.argsort(away, kind="stable")[:, : (proposed != NO_EDGE).sum(axis=1).max()]
+    rows = np.arange(len(nodes))[:, None]
+    proposed, away, offsets = proposed[rows, order], away[rows, order], offsets[rows, order]
+    apart = away[:, :, None] + away[:, None, :] - offsets @ (2 * offsets.mT)
 
     kept = np.zeros(proposed.shape, bool)
     room = np.full(len(nodes), degree)
@@ -142,7 +154,7 @@ def _reversed_edges(edges: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, n
 
 def _with_unreached(graph: Graph) -> np.ndarray:
     """The entries, and the nodes to which no path from them leads."""
-    reached = np.zeros(len(graph.points) + 1, bool)
+    reached = np.zeros(len(graph.edges) + 1, bool)
     reached[NO_EDGE] = True
     front = graph.entries
     while len(front):
@@ -153,9 +165,9 @@ def _with_unreached(graph: Graph) -> np.ndarray:
 
 
 def _pack(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Beam entries. The bits of a positive float are ordered as its values are."""
-    distances = (2 - products).view(np.int32).astype(np.int64)
-    return distances << 32 | nodes.astype(np.int64) << 1
+    """Beam entries. With those of negative floats flipped, bits are ordered as their values are."""
+    bits = (-products).view(np.int32).astype(np.int64)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)) << 32 | nodes.astype(np.int64) << 1
 
 
 def _nodes(beams: np.ndarray) -> np.ndarray:
