@@ -14,10 +14,10 @@ from unittest.mock import patch
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.sources import files
-from wardsight.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -32,17 +32,17 @@ _ARROW_TYPES = {
 
 def data_dir(name: str) -> str:
     """One of the folders of tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table that the folder holds."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(folder, name))
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
+    for path in Path(folder).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
     return connection
 
 
@@ -78,6 +78,11 @@ def stored_lines(folder: Path | str) -> list[str]:
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def rows_stored(folder: Path) -> int:
+    """The number of rows in all Parquet files under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings that the session does not otherwise set, for a while."""

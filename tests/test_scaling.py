@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, frame
-from wardsight.operators import ranking
+from wardsight.operators import joins, ranking
 from wardsight.operators.joins import attach
 from wardsight.queries import anomalies, inputs, quality
 from wardsight.session import MAX_BROADCAST_BYTES
@@ -67,6 +67,19 @@ def test_copies_of_one_row_are_joined_in_several_tasks(spark, tight_limits):
     assert max(sizes) <= 600
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, tight_limits):
+    rows = spark.range(0, 12_000 * 16, 1, 4).selectExpr("id % 12000 AS key")
+    _, entries = joins._salt_hot_keys(rows, spark.range(12_000).toDF("key"), ["key"], None)
+    assert entries.count() == 2 * 12_000
+
+
+def test_a_hot_key_is_found_without_grouping_all_rows(spark):
+    rows = spark.range(0, 3_000_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    _, entries = joins._salt_hot_keys(rows, spark.range(-1, 2).toDF("key"), ["key"], None)
+    pieces = dict(entries.groupBy("key").count().collect())
+    assert pieces[-1] in (4, 5) and pieces[0] == pieces[1] == 1
+
+
 def test_cells_are_small_or_hold_a_single_value(values, tight_limits):
     placed = ranking.in_cells(values, ["key"], "x").collect()
     assert len(placed) == sum(map(len, VALUES.values()))

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wardsight import workspace
@@ -58,3 +59,10 @@ def test_rows_that_a_caller_cached_stay_cached(spark):
             pass
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
+
+
+def test_values_that_never_arrive_are_computed_again(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_OBSERVATION_SECONDS", 0.01)
+    rows, total, observation = spark.range(5), F.sum("id").alias("total"), Observation()
+    rows.observe(observation, total)
+    assert workspace.observed_values(observation, rows, [total]) == {"total": 10}

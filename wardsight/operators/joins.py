@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.text import quoted
 from wardsight.session import max_group_rows
-from wardsight.workspace import Snapshot, checkpoint, measured
+from wardsight.workspace import Snapshot, measured
 
-# A key outside the busiest 10,000 holds under 0.01% of the rows, and is joined without salt.
-_SALTED_KEYS = 10_000
+# Key sizes only decide how rows are spread, so they are estimated, from a sample in which a key
+# that is just hot turns up about this often.
+_SIGHTINGS = 256
 
 
 def broadcast_if_small(table: DataFrame | Snapshot) -> DataFrame:
@@ -35,12 +36,14 @@ def attach(
 
     The table is computed once and measured. A small one is broadcast, so that the rows are not
     shuffled. A large one is joined by shuffle, with the rows of hot keys spread over many tasks.
-    Finding those takes a pass over the rows, unless ``key_sizes`` gives each key's ``n_rows``.
+    Finding those takes a scan of the rows, unless ``key_sizes`` gives each key's ``n_rows``.
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The rows keep their column order.
     """
     table = measured(table)
-    if table.is_small or rows.isStreaming:
+    if table.is_small:
         return _join(rows, broadcast_if_small(table), keys, how)
+    if rows.isStreaming:
+        raise ValueError("a table too large to broadcast must be attached inside each batch")
     rows, entries = _salt_hot_keys(rows, table.rows, keys, key_sizes)
     return _join(rows, entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -59,22 +62,22 @@ def _salt_hot_keys(
     # Equal keys hash alike only if they have the same type on both sides.
     types = [field.dataType for field in rows.select(*columns).schema]
     key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(columns, types)))
+    limit = max_group_rows(rows.sparkSession)
     if key_sizes is None:
-        key_sizes = rows.selectExpr(*columns, "1 AS n_rows")
-    hot = checkpoint(
+        share = min(_SIGHTINGS / limit, 1.0)
+        key_sizes = rows.selectExpr(*columns, f"{1 / share}D AS n_rows").sample(share, seed=0)
+    hot = broadcast_if_small(
         key_sizes.groupBy(key_hash.alias("_hash"))
-        .agg(F.expr(f"int(ceil(sum(n_rows) / {max_group_rows(rows.sparkSession)})) AS _pieces"))
+        .agg(F.expr(f"int(ceil(sum(n_rows) / {limit})) AS _pieces"))
         .where("_pieces > 1")
-        .orderBy(F.desc("_pieces"), "_hash")
-        .limit(_SALTED_KEYS)
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
+        marked = side.join(hot, key_hash == F.col("_hash"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces", "_source")
 
     # The partition number also separates identical rows, and is the same when a task is retried.
     return (
-        salted(rows, "spark_partition_id() % coalesce(_pieces, 1)"),
+        salted(rows.withColumn("_source", F.spark_partition_id()), "_source % nvl(_pieces, 1)"),
         salted(entries, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
     )

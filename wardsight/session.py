@@ -13,7 +13,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Observed sizes and counters arrive through this queue, which drops events when it is full.
+    # Observed sizes and counters that this queue drops, when it is full, cost a further pass.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # Keep a sketch per region and month in memory, instead of sorting the rows after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
@@ -28,6 +28,16 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session with the same settings but for ``conf``, so that other jobs are not affected."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **conf}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is copied to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))

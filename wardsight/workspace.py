@@ -5,8 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -21,6 +22,7 @@ from wardsight.session import max_broadcast_bytes
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+_OBSERVATION_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,18 +101,33 @@ def snapshot(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: Column
 ) -> Snapshot:
     """Checkpoint the rows, and take their size and any further aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(
-        observation,
+    aggregates = [
         F.expr("count(*) AS n_rows"),
         F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS n_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
-    )
-    stored = store(observed)
-    found = dict(observation.get)
+    ]
+    observation = Observation()
+    stored = store(rows.observe(observation, *aggregates))
+    found = observed_values(observation, stored, aggregates)
     return Snapshot(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 
+def observed_values(
+    observation: Observation, rows: DataFrame, aggregates: Sequence[Column]
+) -> dict[str, Any]:
+    """What a finished action observed.
+
+    The values arrive as an event, which a busy Spark may drop; they are then taken from ``rows``.
+    """
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    arrival = observation._jo.future()
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return rows.agg(*aggregates).first().asDict()
+        time.sleep(0.002)
+    return dict(observation.get)
+
+
 def measured(table: DataFrame | Snapshot) -> Snapshot:
     """A snapshot of the table, unless it is one already."""
     return table if isinstance(table, Snapshot) else snapshot(table)
