@@ -111,6 +111,8 @@ def test_the_bootstrap_band_agrees_with_plain_resampling(spark):
     groups = {
         "small and skewed": draw.lognormal(8, 1.5, 12),
         "large and skewed": draw.lognormal(8, 1.5, 2000),
+        **{f"{size} lines": draw.lognormal(8, 1.5, size) for size in (10, 500, 501, 50_000)},
+        "a giant among near equals": np.append(1000 + draw.lognormal(0, 1, 9), 1e7),
         "one giant": np.append(draw.lognormal(8, 1, 900), 1e9),
         "two tariffs": np.array([300.0] * 9 + [301.0]),
         "nearly equal": 2.5e8 + draw.integers(0, 3, 700),
@@ -121,7 +123,7 @@ def test_the_bootstrap_band_agrees_with_plain_resampling(spark):
     bands = bootstrap_trend(labels).collect()
     for row in bands:
         amounts = groups[row.region]
-        means = draw.choice(amounts, (6000, len(amounts))).mean(axis=1)
+        means = [draw.choice(amounts, len(amounts)).mean() for _ in range(6000)]
         limits = np.percentile(means, [0.5, 7, 93, 99.5]) + np.array([-1e-6, 1e-6] * 2)
         assert limits[0] <= row.ci_low <= limits[1], row
         assert limits[2] <= row.ci_high <= limits[3], row

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import numpy as np
@@ -10,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import bill, write_tables
-from tests.support import assert_rows, fetch, frame
-from wardsight.models import forecast, mixture, rarity, segments
+from tests.support import assert_rows, data_dir, fetch, frame
+from wardsight.models import forecast, linear, mixture, rarity, segments
 from wardsight.operators.bills import score_bills, usable_bills, verdicts
 from wardsight.plans import learning
 from wardsight.queries import models, sql
 from wardsight.sources.tables import SCHEMAS, read_table
+from wardsight.workspace import snapshot
 
 POSITIVE = f"(FROM {sql.SCORED} WHERE amount > 0)"
 CUTOFF = models.TRAINING_CUTOFF
@@ -68,6 +70,40 @@ def test_expected_amounts_halve_the_error_of_the_median(spark, sample_dir):
     assert found.is_overpriced.equals(found.amount >= 2 * found.expected_amount)
 
 
+def test_thousands_of_conditions_each_get_their_price(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    prices, conditions = draw.lognormal(8, 1, 2000), draw.integers(0, 2000, 16_000)
+    improper = draw.random(16_000) < 0.05
+    amounts = prices[conditions] * draw.lognormal(0, 0.1, 16_000) * np.where(improper, 3, 1)
+    later = {"admission_date": LATER, "discharge_date": date(2024, 2, 3)}
+    rows = [
+        bill(i, amount, medical_condition=f"C{condition}", **(later if i % 4 == 0 else {}))
+        for i, (amount, condition) in enumerate(zip(amounts.tolist(), conditions))
+    ]
+    reviews = [(i, LATER, verdict) for i, verdict in enumerate(improper.tolist())]
+    folder = write_tables(tmp_path, {"billings": rows, "audit_reviews": reviews})
+
+    found = models.expected_amount_model(spark, folder).toPandas()
+    error = np.log(found.amount / found.expected_amount).abs().mean()
+    assert error <= 0.3 * np.log(found.amount / np.median(amounts)).abs().mean()
+    assert found.is_overpriced[~improper[found.row_id]].mean() < 0.01
+    risks = models.improper_bill_classifier(spark, folder).toPandas()
+    assert area_under_curve(risks.risk, pd.Series(improper[risks.bill_id])) > 0.97
+
+
+def test_confounded_effects_and_slopes_are_told_apart(spark):
+    draw = np.random.default_rng(3)
+    table = pd.DataFrame({"a": draw.integers(0, 30, 600), "weight": draw.integers(1, 9, 600)})
+    table["b"], table["x"] = table.a // 8 + draw.integers(0, 2, 600), draw.normal(table.a, 9)
+    table["label"] = np.sin(table.a) + table.b + table.x / 10
+    table = table.astype({"a": str, "b": str})
+    examples = spark.createDataFrame(table).checkpoint()
+    formula, effects = linear.fit_effects(examples, ["x"], ["a", "b"])
+    fitted = linear.with_effects(examples, snapshot(effects), ["a", "b"])
+    miss = F.abs(F.col("label") - formula.column() - F.col("total_effect"))
+    assert fitted.agg(F.max(miss)).first()[0] < 0.02
+
+
 def test_later_amounts_do_not_leak_into_expectations(spark, tmp_path, awkward_dir):
     billings = read_table(spark, awkward_dir, "billings")
     factor = F.when(F.col("admission_date") >= CUTOFF, 9).otherwise(1)
@@ -146,6 +182,22 @@ def test_few_kinds_of_hospital_get_a_segment_each(spark, amounts):
     assert found.distance.max() < 1e-9
 
 
+def test_empty_segments_start_again_from_the_farthest_point(spark):
+    rows = [(x + noise, 0.0, 0.0) for x in (0.0, 10.0, 20.0, 30.0) for noise in (-1.0, 1.0)]
+    points = frame(spark, rows, "size double, price double, rate double")
+    hopeless = [[15.0, 0.0, 0.0], [99.0, 9.0, 9.0], [99.0, 9.0, 9.0], [-99.0, 0.0, 0.0]]
+    members = segments.settle_segments(points, hopeless, 4).toPandas()
+    assert list(members.segment.value_counts()) == [2, 2, 2, 2]
+    assert set(members.distance) == {1.0}
+
+
+def test_a_mixture_that_cannot_beat_one_normal_fails(spark):
+    equal_cell = [("R", math.exp(0.001 + 0.008 * (i % 2))) for i in range(200)]
+    bills = frame(spark, equal_cell, "region string, amount double")
+    with pytest.raises(Exception, match="better than one normal"):
+        mixture.amount_mixture(bills, min_stddev=0.001).collect()
+
+
 def assert_is_a_fitted_mixture(fit, x):
     def density(weight, mean, stddev):
         return weight * np.exp(-(((x - mean) / stddev) ** 2) / 2) / (stddev * np.sqrt(2 * np.pi))
@@ -213,6 +265,16 @@ def test_forecasts_use_old_bills_but_no_later_ones(spark):
     assert_rows(found, [("Old", "2024-07", 1, 100.0, 0.0), ("New", "2024-07", 0, None, None)])
 
 
+def test_months_of_long_ago_shape_the_seasons(spark):
+    months = [date(2019, month, 1) for month in range(1, 13)] + [date(2024, 6, 1)]
+    rows = [bill(0, 200.0 if day.month == 8 else 100.0, admission_date=day) for day in months]
+    many = billings_of(spark, rows).withColumn("copy", F.expr("explode(sequence(1, 30000))"))
+    regions = frame(spark, [("North",)], "region string")
+    found = forecast.forecast_baseline(usable_bills(many), regions, date(2024, 7, 1), months=2)
+    july, august = (row.mean_forecast for row in sorted(found.collect()))
+    assert 1.7 < august / july < 2
+
+
 def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
     planted = {
         "amount": bill(1, 1e7),
@@ -220,11 +282,32 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
         "age": bill(3, 1000.0, age=999),
         "condition": bill(4, 1000.0, medical_condition=None),
         "insurer": bill(5, 1000.0, insurer="Unheard Of"),
-        "hospital": bill(6, 1000.0, region="Elsewhere"),
+        "region": bill(6, 1000.0, region="Elsewhere"),
+        "hospital": bill(7, 1000.0, hospital="Never Seen"),
+        "admission_type": bill(8, 1000.0, admission_type="Odd"),
+        "amount_kind": bill(9, -1000.0),
     }
     ordinary = [bill(i, 800.0 + i, age=20 + i % 50) for i in range(10, 400)]
     scores = rarity.outlier_scores(billings_of(spark, [*planted.values(), *ordinary])).toPandas()
-    assert list(scores.nlargest(6, "outlier_score").sort_values("row_id").main_reason) == [*planted]
+    assert list(scores.nlargest(9, "outlier_score").sort_values("row_id").main_reason) == [*planted]
+
+
+def test_a_huge_bill_cannot_hide_in_a_context_of_its_own(spark):
+    rows = [bill(1, 1e9, admission_type="Lone"), *(bill(i, 800.0 + i) for i in range(10, 400))]
+    scores = rarity.outlier_scores(billings_of(spark, rows)).toPandas()
+    first = scores.loc[scores.outlier_score.idxmax()]
+    assert (first.row_id, first.main_reason) == (1, "amount")
+
+
+def test_hundredfold_amounts_reach_the_top_percent(spark):
+    billings = read_table(spark, data_dir("sf0.1"), "billings")
+    planted = F.expr("row_id % 700 = 0 AND amount BETWEEN 1 AND 1e9")
+    inflated = billings.withColumns(
+        {"planted": planted, "amount": F.col("amount") * F.when(planted, 100).otherwise(1)}
+    )
+    scores = rarity.outlier_scores(inflated).select("planted", "outlier_score").toPandas()
+    top = scores.nlargest(len(scores) // 100, "outlier_score")
+    assert top.planted.sum() >= 0.9 * scores.planted.sum() > 150
 
 
 def test_every_row_gets_a_finite_outlier_score(spark, folder):

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from wardsight.functions.dates import month_number
 from wardsight.operators.bills import REGION_MONTH, month_text
 from wardsight.operators.joins import attach
-from wardsight.workspace import checkpoint
+from wardsight.workspace import Snapshot, snapshot
 
-# Months further back count as being this old, and do not shape the trend or the seasons.
-_MEMORY_MONTHS = 36
-_HALF_LIFE_MONTHS = 6
+# Every month counts, but its weight halves each time that it is this much older.
+_LEVEL_HALF_LIFE = 6
+_INDEX_HALF_LIFE = 24
+# Growth is steady over the recent years and flattens before, so no date can overflow the index.
+_TIME = "36 * asinh(ahead / 36)"
 
 # Ridge penalties, as numbers of imagined bills that show no monthly growth and no seasons.
 _TREND_PRIOR = 100_000
@@ -32,7 +34,7 @@ def forecast_baseline(
     which favours recent months, and its median monthly deviation, which one huge bill cannot move.
     """
     start = start.replace(day=1)
-    history = checkpoint(
+    history = snapshot(
         bills.where(F.col("admission_date") < start)
         .groupBy(*REGION_MONTH)
         .agg(
@@ -42,16 +44,18 @@ def forecast_baseline(
             F.expr("count(ln(amount)) AS n_logs"),
             F.expr("sum(ln(amount)) AS logs"),
         )
-        .withColumn("ahead", month_number("month") - (12 * start.year + start.month))
+        .withColumn("ahead", month_number("month") - (12 * start.year + start.month)),
+        latest=F.expr("max(if(n_logs > 0, ahead, NULL))"),
     )
     index = _price_index(history)
-    weight = f"n * pow(2, greatest(ahead, -{_MEMORY_MONTHS}) / {_HALF_LIFE_MONTHS})"
+    age = "max(ahead) OVER (PARTITION BY region) - ahead"
     levels = (
-        history.withColumn("index", index)
+        history.rows.withColumn("index", index)
+        .withColumn("weight", F.expr(f"n * pow(0.5, ({age}) / {_LEVEL_HALF_LIFE})"))
         .groupBy("region")
         .agg(
             F.expr("sum(n) AS n_history"),
-            F.expr(f"sum({weight} * mean / index) / sum({weight}) AS level"),
+            F.expr("sum(weight * mean / index) / sum(weight) AS level"),
             F.expr("median(stddev / index) AS spread"),
         )
     )
@@ -66,23 +70,28 @@ def forecast_baseline(
     )
 
 
-def _price_index(history: DataFrame) -> Column:
+def _price_index(history: Snapshot) -> Column:
     """The common price level of a row's ``month``, which lies ``ahead`` months after the start.
 
-    It is a ridge regression of the mean log amount on time and calendar month, over at most
-    ``_MEMORY_MONTHS`` monthly totals.
+    It is a ridge regression of the log amount on time and calendar month. Its normal equations are
+    summed over all months, and arrive as one row per calendar month.
     """
+    latest = history.measures["latest"]
+    if latest is None:
+        return F.lit(1.0)
+    decay = f"pow(0.5, ({latest} - ahead) / {_INDEX_HALF_LIFE})"
+    terms = "n_logs", "n_logs * time", "n_logs * time * time", "logs", "logs * time"
     totals = (
-        history.where(f"ahead >= -{_MEMORY_MONTHS} AND n_logs > 0")
-        .groupBy("ahead", F.month("month"))
-        .agg(F.sum("n_logs"), F.sum("logs"))
-        .collect()
+        history.rows.where("n_logs > 0")
+        .withColumn("time", F.expr(_TIME))
+        .groupBy(F.month("month"))
+        .agg(*(F.expr(f"sum({decay} * {term})") for term in terms))
     )
-    if not totals:
-        return F.lit(1.0)
-    ahead, calendar_month, n, logs = np.array(sorted(totals), dtype=float).T
-    design = np.column_stack([np.ones(len(n)), ahead, calendar_month[:, None] == np.arange(1, 13)])
-    penalty = np.diag([0, _TREND_PRIOR, *[_SEASON_PRIOR] * 12])
-    _, growth, *seasons = np.linalg.solve((design.T * n) @ design + penalty, design.T @ logs)
-    season = F.element_at(F.lit([float(effect) for effect in seasons]), F.month("month"))
-    return F.exp(F.greatest("ahead", F.lit(-_MEMORY_MONTHS)) * float(growth) + season)
+    matrix, target = np.diag([0.0, _TREND_PRIOR, *[_SEASON_PRIOR] * 12]), np.zeros(14)
+    for calendar_month, n, times, squares, logs, timed_logs in sorted(totals.collect()):
+        unknowns = [0, 1, 1 + calendar_month]
+        products = [n, times, n], [times, squares, times], [n, times, n]
+        matrix[np.ix_(unknowns, unknowns)] += products
+        target[unknowns] += logs, timed_logs, logs
+    _, growth, *seasons = np.linalg.solve(matrix, target).tolist()
+    return F.exp(F.expr(_TIME) * growth + F.element_at(F.lit(seasons), F.month("month")))

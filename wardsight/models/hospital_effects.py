@@ -8,11 +8,10 @@ conjugate gradients. Both sets of effects stay in DataFrames; only dot products
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.models.solver import STATE, conjugate_gradients
 from wardsight.operators.joins import attach
 from wardsight.session import max_group_rows
 from wardsight.workspace import Snapshot, cached, snapshot
@@ -43,40 +42,11 @@ def hospital_price_effects(bills: DataFrame, penalty: float = 10.0) -> DataFrame
 
 
 def _case_effects(cells: DataFrame, penalty: float) -> Snapshot:
-    """Each case's ``effect``, by conjugate gradients preconditioned with the cases' sizes."""
-    state = snapshot(
-        _beyond_hospitals(cells, "level", penalty).selectExpr(
-            *CASE, "0D AS effect", "image AS residual", "image / size AS direction"
-        )
-    )
-    while True:
-        mapped = _beyond_hospitals(
-            attach(cells, state, CASE), "direction", penalty, "effect", "residual", "direction"
-        )
-        step = snapshot(
-            mapped,
-            bills=F.expr("sum(size)"),
-            error=F.expr("sum(residual * residual / size)"),
-            cross=F.expr("sum(residual * image / size)"),
-            square=F.expr("sum(image * image / size)"),
-            curvature=F.expr("sum(direction * image)"),
-        )
-        sums = step.measures
-        if not sums["error"] or not sums["curvature"] > 0:
-            return state
-        length = sums["error"] / sums["curvature"]
-        # Expanding the square gives the next error without another pass.
-        error = sums["error"] - 2 * length * sums["cross"] + length**2 * sums["square"]
-        residual = f"(residual - {length}D * image)"
-        moved = step.rows.selectExpr(
-            *CASE,
-            f"effect + {length}D * direction AS effect",
-            f"{residual} AS residual",
-            f"{residual} / size + {error / sums['error']}D * direction AS direction",
-        )
-        state = replace(step, rows=moved)
-        if error < sums["bills"] * _TOLERANCE**2:
-            return state
+    def multiply(state: Snapshot) -> DataFrame:
+        return _beyond_hospitals(attach(cells, state, CASE), "direction", penalty, *STATE)
+
+    target = _beyond_hospitals(cells, "level", penalty)
+    return conjugate_gradients(target, multiply, CASE, _TOLERANCE)
 
 
 def _beyond_hospitals(cells: DataFrame, value: str, penalty: float, *carried: str) -> DataFrame:

@@ -1,51 +1,43 @@
-"""Linear models that MLlib fits and a plain column expression applies.
+"""Linear models that a column expression and a few lookups apply.
 
 Scoring with an MLlib pipeline builds several vectors per row and is some twenty times slower. A
-formula also stores as a small JSON file in which an auditor can read every weight.
+formula also stores as a small JSON file in which an auditor can read every weight. The effects of
+category values, of which there may be millions, are a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.models.solver import STATE, conjugate_gradients
+from wardsight.operators.joins import attach
 from wardsight.sources import files
+from wardsight.workspace import Snapshot
 
-# Only this many category values, the most frequent, get a weight. Others count as average.
-_MAX_LEVELS = 200
+# An effect is shrunk as if its value had this much further weight of exactly average examples.
+_RIDGE = 0.1
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Formula:
-    """An intercept, a slope per numeric column, and a weight per value of each category column."""
+    """An intercept and a slope per numeric column."""
 
     intercept: float
     slopes: dict[str, float]
-    levels: dict[str, dict[str, float]]
 
     @classmethod
-    def fit(
-        cls,
-        learner: Estimator,
-        examples: DataFrame,
-        numbers: Sequence[str],
-        categories: Sequence[str] = (),
-    ) -> Formula:
+    def fit(cls, learner: Estimator, examples: DataFrame, numbers: Sequence[str]) -> Formula:
         """Fit a linear MLlib learner. The examples are read several times; checkpoint them."""
-        known = _frequent_levels(examples, categories) if categories else []
-        flags = [F.col(name).eqNullSafe(value).cast("double") for name, value in known]
-        features = array_to_vector(F.array(*numbers, *flags))
-        model = learner.fit(examples.withColumn("features", features))
-        weights = model.coefficients.toArray().tolist()
-        levels: dict[str, dict[str, float]] = {}
-        for (name, value), weight in zip(known, weights[len(numbers) :]):
-            levels.setdefault(name, {})[value] = weight
-        return cls(model.intercept, dict(zip(numbers, weights)), levels)
+        model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*numbers))))
+        return cls(model.intercept, dict(zip(numbers, model.coefficients.toArray().tolist())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Formula:
@@ -62,14 +54,82 @@ class Formula:
     def column(self) -> Column:
         """The formula's value for a row."""
         terms = (f"{slope}D * {name}" for name, slope in self.slopes.items())
-        total = F.expr(" + ".join([f"{self.intercept}D", *terms]))
-        for name, weights in self.levels.items():
-            table = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            total += F.coalesce(table[F.col(name)], F.lit(0.0))
-        return total
+        return F.expr(" + ".join([f"{self.intercept}D", *terms]))
 
 
-def _frequent_levels(examples: DataFrame, categories: Sequence[str]) -> list[tuple[str, str]]:
-    values = examples.unpivot([], list(categories), "name", "value").dropna()
-    counted = values.groupBy("name", "value").count().orderBy(F.desc("count"), "name", "value")
-    return [(row.name, row.value) for row in counted.take(_MAX_LEVELS)]
+def with_effects(
+    rows: DataFrame, effects: Snapshot, categories: Sequence[str], column: str = "effect"
+) -> DataFrame:
+    """Add ``total_effect``: the sum of ``column`` over the row's ``category, level`` pairs.
+
+    Null is a level like any other, and a level that the table lacks has no effect.
+    """
+    entries = effects.rows.select("category", "level", F.col(column).alias("_effect"))
+    rows = rows.withColumn("total_effect", F.lit(0.0))
+    for name in categories:
+        own = replace(effects, rows=entries.where(F.col("category") == name).drop("category"))
+        found = attach(rows.withColumn("level", F.col(name)), own, ["level"], "left")
+        total = F.expr("total_effect + coalesce(_effect, 0D)")
+        rows = found.withColumn("total_effect", total).drop("level", "_effect")
+    return rows
+
+
+def fit_effects(
+    examples: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+) -> tuple[Formula, DataFrame]:
+    """Least squares of ``label``, by ``weight``, on numbers and on every level of the categories.
+
+    Returns the formula for the numbers and the table of ``category, level, effect``. The examples
+    are read once per step; checkpoint them.
+    """
+    mean, centres, rotation = _decorrelation(examples, numbers)
+    # Each axis of the numbers is solved for like a category with a single level.
+    axes = {
+        f"axis_{place}": Formula(-centres @ column, dict(zip(numbers, column))).column()
+        for place, column in enumerate(rotation.T)
+    }
+    rows = examples.withColumns(axes)
+    terms = [
+        *(f"struct('{name}' AS category, {name} AS level, 1D AS x)" for name in categories),
+        *(f"struct('{name}' AS category, '' AS level, {name} AS x)" for name in axes),
+    ]
+
+    def sums(valued: DataFrame, value: Column) -> DataFrame:
+        listed = F.inline(F.expr(f"array({', '.join(terms)})"))
+        parts = valued.withColumn("value", value).select("weight", "value", listed)
+        return parts.groupBy("category", "level").agg(
+            F.expr(f"sum(weight * x * x) + {_RIDGE}D AS size"),
+            F.expr("sum(weight * x * value) AS image"),
+        )
+
+    def multiply(state: Snapshot) -> DataFrame:
+        directed = with_effects(rows, state, categories, "direction")
+        value = Formula(0.0, of_axes(state, "direction")).column() + F.col("total_effect")
+        mapped = attach(sums(directed, value), state, ["category", "level"])
+        penalized = F.expr(f"image + {_RIDGE}D * direction AS image")
+        return mapped.select("category", "level", *STATE, "size", penalized)
+
+    def of_axes(state: Snapshot, column: str) -> dict[str, float]:
+        found = state.rows.where(F.col("category").isin(*axes)).select("category", column)
+        return dict(sorted(found.collect()))
+
+    target = sums(rows, F.col("label") - mean)
+    solution = conjugate_gradients(target, multiply, ["category", "level"], _TOLERANCE)
+    along = of_axes(solution, "effect")
+    slopes = rotation @ [along[name] for name in axes]
+    formula = Formula(float(mean - centres @ slopes), dict(zip(numbers, slopes.tolist())))
+    levels = solution.rows.where(F.col("category").isin(*categories))
+    return formula, levels.select("category", "level", "effect")
+
+
+def _decorrelation(
+    examples: DataFrame, numbers: Sequence[str]
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean label, the numbers' means, and columns that mix them into uncorrelated axes."""
+    products = [f"{a} * {b}" for a in numbers for b in numbers]
+    means = (f"sum(weight * {value}) / sum(weight)" for value in ["label", *numbers, *products])
+    mean, *found = examples.selectExpr(*means).first()
+    centres, squares = np.split(np.array(found), [len(numbers)])
+    variances, axes = np.linalg.eigh(squares.reshape(len(numbers), -1) - np.outer(centres, centres))
+    varying = variances > 1e-9
+    return mean, centres, axes[:, varying] / np.sqrt(variances[varying])

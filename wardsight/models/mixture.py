@@ -13,15 +13,18 @@ from wardsight.operators.joins import attach
 
 _PARAMETERS = ("low_weight", "low_mean", "low_stddev", "high_mean", "high_stddev")
 _CELLS_PER_UNIT = 100
-_MAX_STEPS = 2000
+# A fit is done when no run gains much any more, and the best one has all but stopped moving.
 _MIN_GAIN = 1e-7
+_MAX_MOVE = 1e-3
+_ROUNDING = 1e-13
 
 
 def amount_mixture(bills: DataFrame, min_rows: int = 100, min_stddev: float = 0.1) -> DataFrame:
     """Fit every region that has enough positive amounts, and enough spread, to have two regimes.
 
     Expectation maximization runs on a fine histogram of each region, so it takes one pass over the
-    bills however many steps it needs. A second pass gives the exact mean ``log_likelihood``.
+    bills however many steps it needs. A second pass gives the exact mean ``log_likelihood``. A
+    region that has no settled fit better than a single normal distribution fails the job.
     """
     points = bills.where("amount > 0").selectExpr("region", "ln(amount) AS x")
     cells = points.groupBy("region", F.expr(f"floor(x * {_CELLS_PER_UNIT}) AS cell")).agg(
@@ -63,7 +66,7 @@ def _fit(histogram: Histogram, min_rows: int, min_stddev: float) -> dict[str, An
     first = np.where([rank < 0.1, rank < 0.5, rank < 0.95, abs(rank - 0.5) < 0.3], 0.999, 0.001)
     membership = np.stack([first, 1 - first], axis=1)
     likelihood = np.full(len(first), -np.inf)
-    for _ in range(_MAX_STEPS):
+    while True:
         mass = np.maximum(membership, 1e-12) * share
         weights = mass.sum(axis=2, keepdims=True)
         means = (mass * x).sum(axis=2, keepdims=True) / weights
@@ -73,10 +76,16 @@ def _fit(histogram: Histogram, min_rows: int, min_stddev: float) -> dict[str, An
         either = np.logaddexp(parts[:, 0], parts[:, 1])
         membership = np.exp(parts - either[:, None])
         before, likelihood = likelihood, (either * share).sum(axis=1)
-        if (likelihood - before).max() < _MIN_GAIN and likelihood.max() > single_normal:
-            break
+        best, gain = likelihood.argmax(), (likelihood - before).max()
+        if gain < _MIN_GAIN and likelihood[best] > single_normal + _ROUNDING:
+            next_weights = membership[best] @ share
+            next_means = membership[best] @ (share * x) / next_weights
+            moves = next_weights - weights[best, :, 0], next_means - means[best, :, 0]
+            if np.abs(moves).max() < _MAX_MOVE:
+                break
+        if not gain > _ROUNDING:
+            raise ArithmeticError("no settled mixture fits these amounts better than one normal")
 
-    best = likelihood.argmax()
     weights, means, stddevs = (values[best, :, 0] for values in (weights, means, stddevs))
     low, high = means.argsort()
     found = weights[low] / weights.sum(), means[low], stddevs[low], means[high], stddevs[high]

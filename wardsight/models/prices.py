@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.models.linear import Formula
-from wardsight.operators.joins import attach
+from wardsight.models.linear import Formula, fit_effects, with_effects
 from wardsight.workspace import snapshot
 
 _CATEGORIES = ("medical_condition", "admission_type", "insurer", "region")
@@ -31,13 +29,13 @@ _PRIOR_BILLS = 5
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A formula for the logarithm of a stay's price, and a table of ``hospital, hospital_effect``.
+    """A formula for the logarithm of a stay's price, and a table of ``category, level, effect``.
 
-    There is no bound on the number of hospitals, so their effects stay in a DataFrame.
+    There is no bound on the number of conditions, insurers or hospitals, and each has its effect.
     """
 
     stays: Formula
-    hospitals: DataFrame
+    effects: DataFrame
 
     @classmethod
     def fit(cls, bills: DataFrame) -> PriceModel | None:
@@ -54,27 +52,29 @@ class PriceModel:
         )
         if examples.n_rows == 0:
             return None
-        learner = LinearRegression(weightCol="weight", regParam=0.001)
-        stays = Formula.fit(learner, examples.rows, [*_STAY_FEATURES, "years"], _CATEGORIES)
-        effect = F.sum(F.ln("amount") - stays.column()) / (F.count("*") + _PRIOR_BILLS)
-        named = rows.where("hospital IS NOT NULL")
-        return cls(stays, named.groupBy("hospital").agg(effect.alias("hospital_effect")))
+        stays, effects = fit_effects(examples.rows, [*_STAY_FEATURES, "years"], _CATEGORIES)
+        named = with_effects(rows.where("hospital IS NOT NULL"), snapshot(effects), _CATEGORIES)
+        unexplained = F.ln("amount") - stays.column() - F.col("total_effect")
+        effect = (F.sum(unexplained) / (F.count("*") + _PRIOR_BILLS)).alias("effect")
+        hospitals = named.groupBy("hospital").agg(effect)
+        return cls(stays, effects.union(hospitals.select(F.lit("hospital"), "hospital", "effect")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
         """A model that ``save`` stored."""
         stays = Formula.load(spark, f"{folder}/stays.json")
-        return cls(stays, spark.read.parquet(f"{folder}/hospitals"))
+        return cls(stays, spark.read.parquet(f"{folder}/effects"))
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder. A stored model is never replaced."""
-        self.hospitals.write.parquet(f"{folder}/hospitals")
-        self.stays.save(self.hospitals.sparkSession, f"{folder}/stays.json")
+        self.effects.write.parquet(f"{folder}/effects")
+        self.stays.save(self.effects.sparkSession, f"{folder}/stays.json")
 
     def predict(self, bills: DataFrame) -> DataFrame:
         """Add ``expected_amount``. Missing, absurd and unseen values are no obstacle."""
-        rows = attach(_with_features(bills), self.hospitals, ["hospital"], "left")
-        expected = F.exp(self.stays.column() + F.expr("coalesce(hospital_effect, 0D)"))
+        categories = [*_CATEGORIES, "hospital"]
+        rows = with_effects(_with_features(bills), snapshot(self.effects), categories)
+        expected = F.exp(self.stays.column() + F.col("total_effect"))
         return rows.select(*bills.columns, expected.alias("expected_amount"))
 
 

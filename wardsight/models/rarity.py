@@ -1,7 +1,9 @@
 """How unusual a bill is as a whole, without any labels.
 
 This is a histogram-based outlier score (Goldstein and Dengel, 2012) with conditional histograms:
-each aspect of a bill is judged among the bills that share its context.
+each aspect of a bill is judged among the *other* bills that share its context. Where those are few,
+the wider context fills in, so a bill cannot pass as typical by being the only one of its kind. The
+size of the amount is judged by its distance from what similar stays cost, without any upper limit.
 """
 
 from __future__ import annotations
@@ -11,55 +13,55 @@ from pyspark.sql import functions as F
 
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import log_cell
-from wardsight.workspace import checkpoint
+from wardsight.workspace import Snapshot, checkpoint, snapshot
 
 # For each aspect, the column that is judged and the columns that form its context.
 ASPECTS = {
-    "amount": ("amount_band", ("medical_condition", "admission_type", "stay_band")),
+    "amount_kind": ("amount_kind", ()),
     "stay": ("stay_band", ("medical_condition", "admission_type")),
     "age": ("age_band", ("medical_condition",)),
+    "gender": ("gender", ()),
     "condition": ("medical_condition", ("gender",)),
+    "admission_type": ("admission_type", ("medical_condition",)),
     "insurer": ("insurer", ("region",)),
-    "hospital": ("region", ("hospital",)),
+    "hospital": ("hospital", ()),
+    "region": ("region", ("hospital",)),
 }
+# An amount is expected from all bills, and then from those that share ever more of these.
+_PRICE_CONTEXT = ("medical_condition", "admission_type", "stay_band")
+
+# A wider context counts like this many bills of a narrower one.
+_PRIOR_BILLS = 5
+_LEAST_SPREAD = 0.1
+
+_KIND = """CASE WHEN NOT abs(amount) < double('Infinity') THEN 'not finite'
+                ELSE string(int(sign(amount))) END"""
 
 
 def outlier_scores(billings: DataFrame) -> DataFrame:
     """Add ``outlier_score``, its parts such as ``age_surprise``, and the ``main_reason`` for it.
 
-    A surprise is the log of how much rarer the bill's value is than the commonest in its context,
-    so an entirely typical bill scores 0. Every row is scored: a missing or absurd value is simply a
-    rare one.
+    A surprise is the log of how much less likely the bill's value is than a typical one, so an
+    entirely typical bill scores 0. Every row is scored: a missing or absurd value is a rare one.
     """
     stays = billings.withColumn("nights", F.datediff("discharge_date", "admission_date"))
     banded = stays.withColumns(
         {
-            "amount_band": F.when(~F.isnan("amount"), log_cell("amount", 3)),
+            "amount_kind": F.expr(_KIND),
+            "magnitude": F.expr("if(abs(amount) < double('Infinity'), ln(abs(amount)), NULL)"),
             "stay_band": log_cell("nights", 2),
             "age_band": F.expr("floor(age / 10)"),
         }
     )
-    # Hashing gives all aspects the same two key columns, so one pass counts them all.
-    keys = {
-        aspect: (f"{_hashed(*context)} AS context", f"{_hashed(judged)} AS value")
-        for aspect, (judged, context) in ASPECTS.items()
-    }
-    observations = (f"struct('{name}' AS aspect, {', '.join(keys[name])})" for name in ASPECTS)
-    observed = banded.selectExpr(f"inline(array({', '.join(observations)}))")
-    counts = checkpoint(observed.groupBy("aspect", "context", "value").count())
-    modes = counts.groupBy("aspect", "context").agg(F.expr("max(count) AS commonest"))
-    surprises = checkpoint(attach(counts, modes, ["aspect", "context"]))
-
-    scored = banded
-    for aspect in ASPECTS:
-        table = surprises.where(F.col("aspect") == aspect).selectExpr(
-            "context", "value", f"ln(commonest / count) AS {aspect}_surprise"
-        )
-        keyed = scored.selectExpr("*", *keys[aspect])
-        scored = attach(keyed, table, ["context", "value"]).drop("context", "value")
-
-    parts = [f"{aspect}_surprise" for aspect in ASPECTS]
-    reasons = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in ASPECTS)
+    scored, surprises = _with_amount_surprise(banded), _surprises(banded)
+    for aspect, (judged, context) in ASPECTS.items():
+        keyed = scored.withColumn("cell", F.expr(_hashed(aspect, judged, *context)))
+        found = attach(keyed, surprises, ["cell"], "left").drop("cell").fillna({"surprise": 0.0})
+        scored = found.withColumnRenamed("surprise", f"{aspect}_surprise")
+
+    names = ["amount", *ASPECTS]
+    parts = [f"{name}_surprise" for name in names]
+    reasons = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in names)
     return scored.selectExpr(
         *billings.columns,
         f"{' + '.join(parts)} AS outlier_score",
@@ -68,6 +70,61 @@ def outlier_scores(billings: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(*columns: str) -> str:
+def _surprises(banded: DataFrame) -> Snapshot:
+    """The positive ``surprise`` of each ``cell``: an aspect's value in a context."""
+    observations = (
+        f"""struct('{aspect}' AS aspect, {_hashed(aspect, *context)} AS context,
+                   {_hashed(aspect, judged)} AS value,
+                   {_hashed(aspect, judged, *context)} AS cell)"""
+        for aspect, (judged, context) in ASPECTS.items()
+    )
+    observed = banded.selectExpr(f"inline(array({', '.join(observations)}))")
+    cells = checkpoint(observed.groupBy(observed.columns).agg(F.expr("count(*) AS n")))
+
+    def with_sums(rows: DataFrame, key: str, total: str) -> DataFrame:
+        return attach(rows, cells.groupBy(key).agg(F.sum("n").alias(total)), [key])
+
+    sized = with_sums(with_sums(cells, "aspect", "n_bills"), "value", "n_value")
+    chance = f"(n - 1 + {_PRIOR_BILLS} * n_value / n_bills) / (n_context - 1 + {_PRIOR_BILLS})"
+    likely = checkpoint(with_sums(sized, "context", "n_context").withColumn("p", F.expr(chance)))
+    usual = likely.groupBy("aspect").agg(F.expr("sum(n * ln(p)) / sum(n) AS usual"))
+    found = attach(likely, usual, ["aspect"]).selectExpr("cell", "usual - ln(p) AS surprise")
+    return snapshot(found.where("surprise > 0"))
+
+
+def _with_amount_surprise(banded: DataFrame) -> DataFrame:
+    """Half the squared distance of the log amount from its expectation, in usual deviations."""
+    depths = range(1, len(_PRICE_CONTEXT) + 1)
+    keys = [_hashed(f"depth {depth}", *_PRICE_CONTEXT[:depth]) for depth in depths]
+    contexts = snapshot(
+        banded.where("magnitude IS NOT NULL")
+        .selectExpr("magnitude", f"posexplode(array({', '.join(keys)})) AS (place, context)")
+        .groupBy("place", "context")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(magnitude) AS total"),
+            F.expr("var_pop(magnitude) AS variance"),
+        ),
+        sums=F.struct(
+            *(
+                F.expr(f"nvl(sum(if(place = {len(keys) - 1}, {term}, 0)), 0)")
+                for term in ("n", "total", "n * variance", "n - 1")
+            )
+        ),
+    )
+    n, total, squares, freedom = contexts.measures["sums"]
+    variance = max(squares / freedom if freedom else 1.0, _LEAST_SPREAD**2)
+
+    others = (total - F.col("magnitude")) / (n - 1) if n > 1 else F.col("magnitude")
+    refined = f"(total - magnitude + {_PRIOR_BILLS} * expected) / (n - 1 + {_PRIOR_BILLS})"
+    rows = banded.withColumn("expected", others)
+    for key in keys:
+        found = attach(rows.withColumn("context", F.expr(key)), contexts, ["context"], "left")
+        rows = found.select(*banded.columns, F.expr(refined).alias("expected"))
+    surprise = F.expr(f"coalesce(pow(magnitude - expected, 2) / {2 * variance}D, 0D)")
+    return rows.withColumn("amount_surprise", surprise)
+
+
+def _hashed(name: str, *columns: str) -> str:
     """SQL for a hash that also tells which column is null; the function itself skips nulls."""
-    return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"
+    return f"xxhash64('{name}'{''.join(f', {column} IS NULL, {column}' for column in columns)})"

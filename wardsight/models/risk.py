@@ -59,7 +59,7 @@ def fit_risk(judged: DataFrame) -> Formula:
     """The log odds of ``is_improper`` in described bills. Without any, the odds are even."""
     examples = snapshot(judged.selectExpr(*_FEATURES, "double(is_improper) AS label"))
     if examples.n_rows == 0:
-        return Formula(0.0, {}, {})
+        return Formula(0.0, {})
     # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
     learner = GeneralizedLinearRegression(family="binomial", regParam=1e-4)
     return Formula.fit(learner, examples.rows, list(_FEATURES))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.draws import DEFAULT_SEED
-from wardsight.operators.joins import attach
-from wardsight.workspace import Snapshot, snapshot
+from wardsight.workspace import snapshot
 
 _AXES = {"size": "ln(n_rows)", "price": "mean_log_amount", "rate": "anomaly_rate"}
-_MAX_STARTS = 10
+_MAX_SHIFT = 0.01
 
 
 def peer_segments(scored: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,10 +37,10 @@ def peer_segments(scored: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED
     possible = len(points.select(*_AXES).distinct().take(segments))
     if possible < 2:
         return points.selectExpr(*profiles.columns, "0 AS segment", "0D AS distance")
-    members, centres = _cluster(points, possible, seed)
-    squares = " + ".join(f"pow({axis} - centre_{axis}, 2)" for axis in _AXES)
-    distance = F.expr(f"sqrt({squares}) AS distance")
-    return attach(members, centres, ["segment"]).select(*profiles.columns, "segment", distance)
+    features = points.withColumn("features", array_to_vector(F.array(*_AXES)))
+    started = KMeans(k=possible, seed=seed, tol=_MAX_SHIFT).fit(features).clusterCenters()
+    members = settle_segments(points, [centre.tolist() for centre in started], possible)
+    return members.select(*profiles.columns, "segment", "distance")
 
 
 def _standardized(profiles: DataFrame) -> DataFrame:
@@ -57,15 +58,31 @@ def _standardized(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[DataFrame, Snapshot]:
-    """The points with their ``segment``, and the segments' centres."""
-    points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    # An unlucky start can leave a segment empty.
-    for start in range(_MAX_STARTS):
-        k_means = KMeans(k=segments, seed=seed + start, initSteps=2 + start, maxIter=100, tol=0.01)
-        members = k_means.setPredictionCol("segment").fit(points).transform(points)
-        centre = (F.expr(f"avg({axis}) AS centre_{axis}") for axis in _AXES)
-        centres = snapshot(members.groupBy("segment").agg(*centre))
-        if centres.n_rows == segments:
-            break
-    return members, centres
+def settle_segments(points: DataFrame, centres: list[list[float]], segments: int) -> DataFrame:
+    """Add ``segment`` and ``distance`` by Lloyd's steps from a start, until no centre moves.
+
+    An empty segment starts again from the point that is farthest from its centre. Every step
+    lowers the sum of squares, so the steps end, and with all segments filled.
+    """
+    while True:
+        choices = (F.struct(_distance(c), F.lit(n).alias("segment")) for n, c in enumerate(centres))
+        members = points.select("*", F.inline(F.array(F.array_min(F.array(*choices)))))
+        found = sorted(
+            members.groupBy("segment")
+            .agg(F.array(*map(F.avg, _AXES)), F.max(F.array("distance", *_AXES)))
+            .collect()
+        )
+        means = [mean for _, mean, _ in found]
+        if len(means) < segments:
+            distance, *farthest = max(outermost for _, _, outermost in found)
+            if not distance:
+                raise ValueError(f"there are fewer than {segments} distinct points")
+            means.append(farthest)
+        elif max(map(math.dist, centres, means)) <= _MAX_SHIFT:
+            return members.withColumn("distance", F.array(*map(_distance, means))[F.col("segment")])
+        centres = means
+
+
+def _distance(centre: list[float]) -> Column:
+    squares = " + ".join(f"pow({axis} - ({value}D), 2)" for axis, value in zip(_AXES, centre))
+    return F.expr(f"sqrt({squares}) AS distance")

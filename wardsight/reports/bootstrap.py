@@ -27,19 +27,16 @@ def bootstrap_trend(
     """``amount_trend`` with the 2.5th and 97.5th percentile of resampled means as its interval.
 
     Resampling a group is the same as drawing how often each of its amounts is taken, so it is done
-    on a histogram and costs no more for a billion lines than for a thousand. A small group has
-    one cell per amount. A large one has narrow cells, whose inner spread enters as normal noise.
+    on a histogram and costs no more for a billion lines than for a thousand. Groups of every
+    size get the same narrow cells, and each cell stands as two amounts with its mean and spread.
     """
     amounts = charted_amounts(labels)
     extents = amounts.groupBy(*TREND_KEYS).agg(
-        F.expr("count(*) AS n"), F.expr("min(amount) AS low"), F.expr("max(amount) AS high")
+        F.expr("min(amount) AS low"), F.expr("max(amount) AS high")
     )
     piece = f"floor(try_divide(amount - low, high - low) * {_PIECES})"
     placed = attach(amounts, extents, TREND_KEYS).withColumns(
-        {
-            "scale": log_cell("amount", _RESOLUTION),
-            "piece": F.expr(f"if(n <= {_PIECES}, amount, {piece})"),
-        }
+        {"scale": log_cell("amount", _RESOLUTION), "piece": F.expr(piece)}
     )
     cells = summarize(placed, [*TREND_KEYS, "scale", "piece"]).select(
         *TREND_KEYS,
@@ -62,9 +59,13 @@ def _resample(histogram: Histogram, resamples: int) -> dict[str, Any]:
         return {"n_lines": 1, "mean_amount": mean, "ci_low": None, "ci_high": None}
 
     generator = np.random.default_rng(int(histogram["ticket"][0]) % 2**64)
-    taken = generator.multinomial(n_lines, sizes / n_lines, size=resamples)
-    noise = np.sqrt((taken * stddevs**2).sum(axis=1)) * generator.standard_normal(resamples)
-    shifts = ((taken * (means - mean)).sum(axis=1) + noise) / n_lines
+    # One of a cell's two amounts is its least, so a cell with up to two values is kept exactly.
+    gaps = means - histogram["low"]
+    odds = np.divide(stddevs, gaps, out=np.zeros(len(gaps)), where=gaps > 0) ** 2
+    # Rounding hides the noise that the order of lines leaves in a deviation from the generator.
+    upper = sizes / n_lines * (1 / (1 + odds)).astype(np.float32)
+    taken = generator.multinomial(n_lines, np.append(sizes / n_lines - upper, upper), resamples)
+    shifts = taken @ (np.append(histogram["low"], means + gaps * odds) - mean) / n_lines
     down, up = np.percentile(shifts, [2.5, 97.5])
     return {
         "n_lines": n_lines,
