@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import bill
 from tests.support import assert_rows, exact, frame
-from wardsight.operators.bills import usable_bills
+from wardsight.operators.bills import score_bills, usable_bills
 from wardsight.operators.detection import as_baseline, compute_baseline, summarize
 from wardsight.operators.detectors import leave_one_out_labels
 from wardsight.operators.moments import pool, pool_earlier
@@ -71,3 +73,16 @@ def test_leaving_out_a_dominant_bill_leaves_no_noise(spark):
     labels = leave_one_out_labels(usable_bills(frame(spark, rows, SCHEMAS["billings"])))
     expected = [(4 * g + i, *exact(groups[g][:i] + groups[g][i + 1 :])) for g, i in cases]
     assert_rows(labels.select("row_id", "n_baseline", "mean", "stddev"), expected)
+
+
+@pytest.mark.parametrize("giant", [1e99, 1e200, -1e290])
+def test_a_giant_amount_is_flagged_and_does_not_overflow(spark, giant):
+    rows = [bill(i, 100.0 + i, age=i % 3) for i in range(9)] + [bill(9, giant, age=0)]
+    bills = usable_bills(frame(spark, rows, SCHEMAS["billings"]))
+    expected = [*((i, -1 / 3, False) for i in range(9)), (9, 3.0, True)]
+    scored = score_bills(bills).withColumn("z_score", F.col("z_score") * math.copysign(1, giant))
+    assert_rows(scored.select("row_id", "z_score", "is_anomaly"), expected)
+    pooled = as_baseline(pool(summarize(bills, ["region", "age"]), ["region"]))
+    assert_rows(pooled, [("North", 10, giant / 10, 0.3 * abs(giant))])
+    flagged = leave_one_out_labels(bills).where("is_anomaly").select("row_id")
+    assert_rows(flagged, [(9,)])

@@ -8,6 +8,7 @@ another pass, and only their groups are played again.
 
 from __future__ import annotations
 
+import math
 from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 from typing import Any
@@ -20,6 +21,7 @@ from wardsight.operators.bills import REGION_MONTH
 from wardsight.operators.detection import summarize
 from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
+from wardsight.operators.moments import stddev_of
 from wardsight.operators.ranking import log_cell
 from wardsight.workspace import snapshot, write_aside
 
@@ -45,7 +47,8 @@ def sigma_clipped_baseline(bills: DataFrame, deviations: float = 3.0) -> DataFra
     rows = bills.select(*REGION_MONTH, "amount", first_cell)
     finished = []
     while True:
-        cells = summarize(rows, cell_keys).select(*cell_keys, "moments.*")
+        spread = stddev_of("moments").alias("spread")
+        cells = summarize(rows, cell_keys).select(*cell_keys, "moments.*", spread)
         outcomes = snapshot(
             solve_per_group(cells, REGION_MONTH, "low", _clip, _OUTCOME, deviations=deviations),
             write_aside,
@@ -62,8 +65,8 @@ def sigma_clipped_baseline(bills: DataFrame, deviations: float = 3.0) -> DataFra
 
 def _clip(histogram: Histogram, deviations: float) -> dict[str, Any]:
     """Play the removals through on one group's cells, which stay or go as their means do."""
-    names, n, origin, nanos, variance, low, high = (
-        histogram[column] for column in ("cell", "n", "origin", "nanos", "variance", "low", "high")
+    names, n, origin, nanos, spread, low, high = (
+        histogram[column] for column in ("cell", "n", "origin", "nanos", "spread", "low", "high")
     )
     cell_means = np.clip(origin + nanos / (n * 1e9), low, high)
     kept = np.ones(len(n), dtype=bool)
@@ -74,7 +77,7 @@ def _clip(histogram: Histogram, deviations: float) -> dict[str, Any]:
         if least == greatest:
             mean, stddev = _six_decimals(least), 0.0
         else:
-            mean, stddev = _pooled_statistics(n[kept], origin[kept], nanos[kept], variance[kept])
+            mean, stddev = _pooled_statistics(n[kept], origin[kept], nanos[kept], spread[kept])
         if stddev == 0:
             break
         reach = deviations * stddev
@@ -102,15 +105,15 @@ def _clip(histogram: Histogram, deviations: float) -> dict[str, Any]:
 
 
 def _pooled_statistics(
-    n: np.ndarray, origin: np.ndarray, nanos: np.ndarray, variance: np.ndarray
+    n: np.ndarray, origin: np.ndarray, nanos: np.ndarray, spread: np.ndarray
 ) -> tuple[float, float]:
     """The rounded mean and population deviation of all amounts in the given cells."""
     total = n.sum()
     shared = np.rint((origin * n + nanos / 1e9).sum() / total)
     nanos = nanos + n * (origin - shared) * 1e9
     offset = nanos.sum() / (total * 1e9)
-    squares = n * (variance + (nanos / (n * 1e9) - offset) ** 2)
-    return _six_decimals(shared + offset), _six_decimals(np.sqrt(squares.sum() / total))
+    parts = np.sqrt(n / total) * np.hypot(spread, nanos / (n * 1e9) - offset)
+    return _six_decimals(shared + offset), _six_decimals(math.hypot(*parts.tolist()))
 
 
 def _six_decimals(value: float) -> float:

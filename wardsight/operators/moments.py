@@ -5,7 +5,7 @@ A ``moments`` struct has these fields:
 ``n``             the number of amounts
 ``origin``        a whole number near their mean
 ``nanos``         the sum of their distances from the origin, in billionths
-``variance``      their population variance
+``variance``      their population variance, in squared ``HUGE_UNIT`` if any amount is ``HUGE``
 ``low, high``     the least and the greatest
 
 A plain floating-point sum depends on the order of its terms, and means of money often fall exactly
@@ -27,9 +27,17 @@ MOMENTS_TYPE = (
     "struct<n: bigint, origin: double, nanos: double, variance: double, low: double, high: double>"
 )
 
+# The squares of amounts from here on could overflow, so such amounts are scaled down first.
+HUGE = 1e100
+HUGE_UNIT = 2.0**600
+
 _BLOCK = 2**20
 
 
+def _unit(low: str, high: str) -> str:
+    return f"if(greatest(-{low}, {high}) >= {HUGE}D, {HUGE_UNIT}D, 1D)"
+
+
 def moments(value: str) -> Column:
     """The aggregate that summarizes a SQL expression of type double. Nulls are skipped."""
     block = f"rint(({value}) / {_BLOCK})"
@@ -42,7 +50,10 @@ def moments(value: str) -> Column:
             count({value}) AS n,
             {origin_block} * {_BLOCK} AS origin,
             ({units}) * 1e9 + sum(rint(({rest} - rint({rest})) * 1e9)) AS nanos,
-            if({one_block}, var_pop({rest}), var_pop({value})) AS variance,
+            CASE WHEN {_unit(f"min({value})", f"max({value})")} > 1
+                 THEN var_pop(({value}) / {HUGE_UNIT}D)
+                 WHEN {one_block} THEN var_pop({rest})
+                 ELSE var_pop({value}) END AS variance,
             min({value}) AS low,
             max({value}) AS high)"""
     )
@@ -51,7 +62,8 @@ def moments(value: str) -> Column:
 def moments_without(column: str, value: str) -> Column:
     """A moments struct less one of its own amounts. ``low`` and ``high`` stay as outer bounds."""
     n, distance = f"{column}.n", f"({value} - {column}.origin)"
-    deviation = f"({distance} - {column}.nanos / ({n} * 1e9))"
+    unit = _unit(f"{column}.low", f"{column}.high")
+    deviation = f"({distance} - {column}.nanos / ({n} * 1e9)) / {unit}"
     rest = f"nullif({n} - 1, 0)"
     variance = f"({column}.variance - pow({deviation}, 2) / {rest}) * {n} / {rest}"
     return F.expr(
@@ -73,7 +85,8 @@ def mean_of(column: str) -> Column:
 
 def stddev_of(column: str) -> Column:
     """The unrounded population standard deviation; exactly 0 for equal amounts."""
-    return F.expr(f"if({column}.low = {column}.high, 0D, sqrt({column}.variance))")
+    low, high = f"{column}.low", f"{column}.high"
+    return F.expr(f"if({low} = {high}, 0D, sqrt({column}.variance) * {_unit(low, high)})")
 
 
 def pool(parts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
@@ -106,15 +119,21 @@ def _pooled(over: str = "") -> Column:
     """Moments about the shared ``_origin``: the variance within parts plus that between them."""
     nanos = "(moments.nanos + moments.n * (moments.origin - _origin) * 1e9)"
     n = f"sum(moments.n) {over}"
-    within = f"sum(moments.n * moments.variance) {over}"
-    squares = f"sum(pow({nanos} / 1e9, 2) / moments.n) {over}"
-    between = f"greatest({squares} - pow(sum({nanos}) {over} / 1e9, 2) / {n}, 0D)"
+    low, high = f"min(moments.low) {over}", f"max(moments.high) {over}"
+
+    def variance(unit: float) -> str:
+        scale = f"pow({_unit('moments.low', 'moments.high')} / {unit}D, 2)"
+        within = f"sum(moments.n * moments.variance * {scale}) {over}"
+        squares = f"sum(pow({nanos} / {1e9 * unit}D, 2) / moments.n) {over}"
+        between = f"greatest({squares} - pow(sum({nanos}) {over} / {1e9 * unit}D, 2) / {n}, 0D)"
+        return f"({within} + {between}) / {n}"
+
     return F.expr(
         f"""struct(
             coalesce({n}, 0) AS n,
             first(_origin) {over} AS origin,
             sum({nanos}) {over} AS nanos,
-            ({within} + {between}) / {n} AS variance,
-            min(moments.low) {over} AS low,
-            max(moments.high) {over} AS high)"""
+            if({_unit(low, high)} > 1, {variance(HUGE_UNIT)}, {variance(1.0)}) AS variance,
+            {low} AS low,
+            {high} AS high)"""
     )
