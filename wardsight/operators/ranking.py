@@ -30,13 +30,19 @@ def log_cell(value: str, resolution: int) -> Column:
 
 
 def in_cells(
-    rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "true", resolution: int = 16
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    wanted: str = "true",
+    resolution: int = 16,
+    copies: str = "1",
 ) -> DataFrame:
     """Add to each row the cell that its finite ``value`` has within its group.
 
     ``below`` counts the group's rows in lower cells and so identifies the cell. ``cell_rows``,
     ``cell_low``, ``cell_high`` and ``group_rows`` describe it. ``wanted`` is a SQL condition on
-    these; the rows of other cells are left out, and such cells are not cut any further.
+    these; the rows of other cells are left out, and such cells are not cut any further. A row
+    stands for as many equal rows as the SQL expression ``copies`` says.
     """
     limit = max_group_rows(rows.sparkSession)
     crowded = f"cell_rows > {limit} AND cell_low < cell_high"
@@ -56,7 +62,7 @@ def in_cells(
     rows = rows.withColumn("_piece", log_cell(value, resolution))
     while True:
         counted = rows.groupBy(*cell_keys).agg(
-            F.expr("count(*) AS cell_rows"),
+            F.expr(f"sum({copies}) AS cell_rows"),
             F.expr(f"min({quoted(value)}) AS cell_low"),
             F.expr(f"max({quoted(value)}) AS cell_high"),
             F.expr("max(group_rows) AS group_rows"),
@@ -74,23 +80,29 @@ def in_cells(
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    resolution: int = 16,
+    copies: str = "1",
 ) -> DataFrame:
     """Per group, ``n_rows`` and one column per named level.
 
     The quantile at level p is the value at position p * (n - 1), interpolated linearly. Only the
-    cells that hold such a position are looked into.
+    cells that hold such a position are looked into; see ``in_cells`` for the further arguments.
     """
     positions = {name: f"({level}D * (group_rows - 1))" for name, level in levels.items()}
     wanted = " OR ".join(
         f"(below <= ceil({position}) AND floor({position}) < below + cell_rows)"
         for position in positions.values()
     )
-    candidates = in_cells(rows.select(*keys, value), keys, value, wanted)
+    rows = rows.select(*keys, value, F.expr(copies).alias("_copies"))
+    candidates = in_cells(rows, keys, value, wanted, resolution, "_copies")
     so_far = F.sum("count").over(Window.partitionBy(*keys, "below").orderBy(value))
     values = (
         candidates.groupBy(*keys, "group_rows", "below", value)
-        .count()
+        .agg(F.sum("_copies").alias("count"))
         .repartition(*keys)
         .withColumn("first_rank", F.col("below") + so_far - F.col("count"))
     )

@@ -1,22 +1,31 @@
 """Detectors and baselines built on ranks, which extreme amounts cannot distort.
 
-All take the result of ``usable_bills``.
+All take the result of ``usable_bills``. Medians, median deviations and Huber centres come from two
+passes over the bills. The first counts them in narrow cells of amounts, which brackets every one of
+these statistics. The second fetches the amounts of just the cells in which a bracket lies. Any
+other cell is wholly on one side of all that matters, so its mean can stand for its amounts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.bills import REGION_MONTH
+from wardsight.operators.evaluation import Histogram, solve_per_group
 from wardsight.operators.joins import attach
-from wardsight.operators.ranking import count_higher, exact_quantiles
-from wardsight.workspace import Snapshot, snapshot
+from wardsight.operators.ranking import count_higher, exact_quantiles, log_cell
+from wardsight.workspace import Snapshot, checkpoint, snapshot
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
+_MAD_TO_STDDEV = 1.4826
+_RESOLUTION = 256
+
 
 def median_and_mad(bills: DataFrame, also: Mapping[str, float] | None = None) -> DataFrame:
     """Per region and month: ``n_rows``, ``median_amount`` and the median absolute deviation.
@@ -24,13 +33,82 @@ def median_and_mad(bills: DataFrame, also: Mapping[str, float] | None = None) ->
     ``also`` names further quantiles of the amounts, which then cost no extra pass.
     """
     levels = {"median_amount": 0.5, **(also or {})}
-    centres = snapshot(exact_quantiles(bills, REGION_MONTH, "amount", levels))
+    return _median_and_mad(_condensed(bills, list(levels.values())), levels)
+
+
+def _median_and_mad(amounts: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+    centres = snapshot(exact_quantiles(amounts, REGION_MONTH, "amount", levels, copies="n"))
     distance = F.expr("abs(amount - median_amount)")
-    distances = attach(bills, centres, REGION_MONTH).withColumn("distance", distance)
-    spreads = exact_quantiles(distances, REGION_MONTH, "distance", {"mad": 0.5})
+    distances = attach(amounts, centres, REGION_MONTH).withColumn("distance", distance)
+    spreads = exact_quantiles(distances, REGION_MONTH, "distance", {"mad": 0.5}, copies="n")
     return attach(spreads.drop("n_rows"), centres, REGION_MONTH)
 
 
+def _condensed(bills: DataFrame, levels: Sequence[float], reach: float = 0.0) -> DataFrame:
+    """Rows of ``amount, n`` per region and month that have the same statistics as the bills.
+
+    These are the quantiles at ``levels``, the median deviation and, with a ``reach`` in median
+    deviations, Huber's centre.
+    """
+    keys = [*REGION_MONTH, "cell"]
+    placed = bills.select(*REGION_MONTH, "amount", log_cell("amount", _RESOLUTION).alias("cell"))
+    cells = checkpoint(
+        placed.groupBy(*keys).agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(amount) AS low"),
+            F.expr("max(amount) AS high"),
+            F.expr("least(greatest(avg(amount), min(amount)), max(amount)) AS mean"),
+        )
+    )
+    found = solve_per_group(
+        cells, REGION_MONTH, "cell", _decisive, "cells array<bigint>", levels=levels, reach=reach
+    )
+    decisive = snapshot(found.select(*REGION_MONTH, F.explode("cells").alias("cell")))
+    opened = attach(placed, decisive, keys, "semi", cells).groupBy(*REGION_MONTH, "amount")
+    closed = attach(cells, decisive, keys, "anti").select(*REGION_MONTH, "mean", "n_rows")
+    return checkpoint(opened.agg(F.expr("count(*) AS n")).union(closed))
+
+
+def _decisive(histogram: Histogram, levels: Sequence[float], reach: float) -> dict[str, Any]:
+    """The cells of one group whose single amounts may decide a statistic."""
+    n, low, high = histogram["n_rows"], histogram["low"], histogram["high"]
+
+    def bracket(least: np.ndarray, most: np.ndarray, level: float) -> tuple[float, ...]:
+        """Bounds on a quantile of values that are known only by their bounds in each cell."""
+        position = level * (n.sum() - 1)
+        ends = (least, np.floor(position)), (most, np.ceil(position))
+        return tuple(
+            np.sort(values)[np.searchsorted(n[np.argsort(values)].cumsum(), rank, "right")]
+            for values, rank in ends
+        )
+
+    def meets(least: np.ndarray, most: np.ndarray, start: float, end: float) -> np.ndarray:
+        return (least <= end) & (most >= start)
+
+    first, last = bracket(low, high, 0.5)
+    nearest = np.maximum(np.maximum(low - last, first - high), 0)
+    farthest = np.maximum(high - first, last - low)
+    deviations = bracket(nearest, farthest, 0.5)
+    needed = meets(nearest, farthest, *deviations)
+    for level in levels:
+        needed |= meets(low, high, *bracket(low, high, level))
+    if reach:
+        short, long = (reach * deviation for deviation in deviations)
+
+        def balance(amounts: np.ndarray, down: float, up: float) -> list[float]:
+            ends = [first - long, last + long]
+            for _ in range(20):
+                middle = ends[0] / 2 + ends[1] / 2
+                ends[int(n @ np.clip(amounts - middle, -down, up) <= 0)] = middle
+            return ends
+
+        # The centre is lowest if every pull is as far down as it can be, and highest if as far up.
+        lowest, highest = balance(low, long, short)[0], balance(high, short, long)[1]
+        needed |= meets(low, high, lowest - long, highest - short)
+        needed |= meets(low, high, lowest + short, highest + long)
+    return {"cells": histogram["cell"][needed]}
+
+
 def with_robust_z(rows: DataFrame, threshold: float = 3.5, flag: str = "is_anomaly") -> DataFrame:
     """Add Iglewicz and Hoaglin's ``robust_z`` and a flag to rows with ``median_amount, mad``."""
     robust_z = F.expr("if(mad = 0, 0D, 0.6745D * (amount - median_amount) / mad)")
@@ -73,11 +151,12 @@ def huber_baseline(bills: DataFrame, tuning: float = 1.345) -> DataFrame:
     """Huber's ``centre`` per region and month: a mean in which no bill pulls beyond a limit.
 
     The limit is ``tuning`` times ``spread``, the median absolute deviation scaled to match a
-    standard deviation. All groups are solved together, in one pass over the bills per step.
+    standard deviation. All groups are solved together, and the steps do not read the bills again.
     """
+    amounts = _condensed(bills, [0.5], tuning * _MAD_TO_STDDEV)
     estimates = (
-        median_and_mad(bills)
-        .withColumn("spread", F.expr("1.4826D * mad"))
+        _median_and_mad(amounts, {"median_amount": 0.5})
+        .withColumn("spread", _MAD_TO_STDDEV * F.col("mad"))
         .withColumn("reach", F.col("spread") * tuning)
         .selectExpr(
             *REGION_MONTH,
@@ -91,11 +170,11 @@ def huber_baseline(bills: DataFrame, tuning: float = 1.345) -> DataFrame:
         )
     )
     while (state := snapshot(estimates, moving=F.expr("count_if(NOT settled)"))).measures["moving"]:
-        estimates = state.rows.where("settled").unionByName(_huber_step(bills, state))
+        estimates = state.rows.where("settled").unionByName(_huber_step(amounts, state))
     return state.rows.select(*REGION_MONTH, "n_rows", "centre", "spread")
 
 
-def _huber_step(bills: DataFrame, state: Snapshot) -> DataFrame:
+def _huber_step(amounts: DataFrame, state: Snapshot) -> DataFrame:
     """One Newton step for every unsettled group, or a bisection where it would leave its bracket.
 
     The total pull is linear in the centre until some amount crosses the limit, so a step that is
@@ -103,13 +182,13 @@ def _huber_step(bills: DataFrame, state: Snapshot) -> DataFrame:
     """
     columns = state.rows.columns
     pulls = (
-        attach(bills.select(*REGION_MONTH, "amount"), state, REGION_MONTH)
+        attach(amounts, state, REGION_MONTH)
         .where("NOT settled")
         .groupBy(*REGION_MONTH)
         .agg(
             *(F.expr(f"first({name}) AS {name}") for name in columns if name not in REGION_MONTH),
-            F.expr("sum(greatest(-reach, least(reach, amount - centre))) AS pull"),
-            F.expr("count_if(abs(amount - centre) <= reach) AS slope"),
+            F.expr("sum(n * greatest(-reach, least(reach, amount - centre))) AS pull"),
+            F.expr("sum(if(abs(amount - centre) <= reach, n, 0)) AS slope"),
             F.expr("min(abs(abs(amount - centre) - reach)) AS slack"),
         )
     )
