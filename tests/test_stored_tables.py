@@ -8,58 +8,102 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import bill, enriched_line
-from tests.support import Stopped, assert_rows, frame, stopping_at_note
+from tests.support import Stopped, assert_rows, frame, rows_stored, stopping_at_note
+from wardsight.operators.bills import score_bills, usable_bills
 from wardsight.plans.ledger import BillLedger
 from wardsight.plans.publishing import publish_labels
 from wardsight.plans.relabelling import LabelTable, relabel_corrected, restate_months
 from wardsight.plans.running_baseline import RunningBaseline
-from wardsight.sources.stored_table import StoredTable
+from wardsight.sources.stored_table import KeyedTable, StoredTable
 from wardsight.sources.tables import SCHEMAS, read_table, table_path
 
 TALLIES = "key string, n bigint, part int"
 APRIL, JUNE = date(2023, 4, 1), date(2023, 6, 1)
 
 
-def add(table, change, rows):
-    def summed(parts):
-        return parts.groupBy("key", "part").agg(F.sum("n").alias("n"))
+def summed(parts):
+    return parts.groupBy("key", "part").agg(F.sum("n").alias("n"))
+
 
-    table.fold(change, frame(table.spark, rows, TALLIES), summed)
+def add(table, change, rows):
+    updates = frame(table.spark, rows, TALLIES)
+    if isinstance(table, KeyedTable):
+        table.add(change, updates)
+    else:
+        touched = table.partition and sorted({part for _, _, part in rows})
+        table.rewrite(change, lambda stored: summed(stored.union(updates)), touched)
 
 
-def files_of(folder):
-    return {path.name for path in folder.glob("*.parquet")}
+@pytest.fixture(params=["whole", "partitioned", "keyed"])
+def table(spark, tmp_path, request):
+    if request.param == "keyed":
+        return KeyedTable(spark, str(tmp_path), TALLIES, ["key", "part"], summed)
+    return StoredTable(spark, str(tmp_path), TALLIES, None if request.param == "whole" else "part")
 
 
 def correction(number, bill_id, change_type, amount=None, day=1):
     return number, bill_id, change_type, "H", "North", JUNE, amount, datetime(2024, 1, day)
 
 
-@pytest.mark.parametrize("partition", [None, "part"])
-@pytest.mark.parametrize("note", ["created.json", "_CHANGE", "second.json"])
-def test_a_restarted_change_counts_once(spark, tmp_path, partition, note):
-    table = StoredTable(spark, str(tmp_path), TALLIES, partition)
+DELIVERIES = {
+    "newer": [
+        correction(1, 1, "delete", day=9),
+        correction(2, 2, "upsert", 20.0, day=9),
+        correction(3, 3, "delete", day=9),
+    ],
+    "older": [correction(10 + i, i, "upsert", 5.0) for i in (1, 2, 3, 4)],
+    "broken": [correction(20, None, "delete"), correction(21, 2, "hold", day=30)],
+}
 
+
+@pytest.mark.parametrize("note", ["versions/1.json", "applied/first.json", "versions/2.json"])
+def test_a_restarted_change_counts_once(table, note):
     def run():
         add(table, "first", [("a", 1, 0), ("b", 1, 1)])
-        add(table, "second", [("a", 10, 0), ("c", 10, 2)])
+        add(table, "second/with odd name", [("a", 10, 0), ("c", 10, 2)])
 
     with stopping_at_note(note), pytest.raises(Stopped):
         run()
     run()
     run()
-    assert_rows(spark.read.parquet(f"{tmp_path}/rows"), [("a", 11, 0), ("b", 1, 1), ("c", 10, 2)])
+    assert_rows(table.read(), [("a", 11, 0), ("b", 1, 1), ("c", 10, 2)])
+
+
+def test_a_reader_never_sees_half_a_change(table):
+    first = [("a", 1, 0), ("b", 1, 1)]
+    add(table, "first", first)
+    opened_early = table.read()
+    with stopping_at_note("versions/2.json"), pytest.raises(Stopped):
+        add(table, "second", [("a", 10, 0), ("b", 10, 1)])
+    assert_rows(table.read(), first)
 
+    add(table, "third", [("a", 100, 0)])
+    assert_rows(table.read(), [("a", 101, 0), ("b", 1, 1)])
+    add(table, "second", [("a", 10, 0), ("b", 10, 1)])
+    assert_rows(table.read(), [("a", 111, 0), ("b", 11, 1)])
+    assert_rows(opened_early, first)
+    assert_rows(table.before("third").read(), first)
 
-def test_rows_lost_while_publishing_are_restored_before_the_next_change(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), TALLIES, "part")
-    add(table, "first", [("a", 1, 0)])
-    with stopping_at_note("second.json"), pytest.raises(Stopped):
-        add(table, "second", [("a", 10, 0)])
-    frame(spark, [], "key string").write.parquet(f"{tmp_path}/rows/part=0", mode="overwrite")
 
-    add(table, "third/with odd name", [("a", 100, 0)])
-    assert_rows(table.read(), [("a", 111, 0)])
+def test_many_changes_leave_few_layers_and_are_rewritten_rarely(spark, tmp_path, either_limits):
+    table = KeyedTable(spark, str(tmp_path), TALLIES, ["key", "part"], summed)
+    for change in range(12):
+        add(table, str(change), [("every", 1, 0), *((str(change), 1, part) for part in range(9))])
+    assert table.read().count() == 1 + 12 * 9
+    assert_rows(table.look_up(frame(spark, [("every",)], "key string")), [("every", 12, 0)])
+    assert 12 - len(table.superseded()) <= 7
+    assert rows_stored(tmp_path) <= 3 * 12 * 10
+
+
+def test_scattered_corrections_write_only_themselves(spark, tmp_path):
+    ledger = BillLedger(spark, str(tmp_path))
+    one = frame(spark, [bill(0, 1.0)], SCHEMAS["billings"])
+    ledger.initialize(one.withColumn("bill_id", F.expr("explode(sequence(0L, 199999))")))
+    rows = [correction(i, i * 1999, "upsert" if i % 2 else "delete", 3.0) for i in range(100)]
+    ledger.correct("few", frame(spark, rows, SCHEMAS["billing_corrections"]))
+    assert rows_stored(tmp_path) == 200_000 + 100
+    totals = ledger.current().groupBy("status").agg(F.sum("amount"))
+    assert_rows(totals, [("unchanged", 199_900.0), ("updated", 150.0)])
 
 
 def test_a_partition_value_cannot_name_another_folder(spark, tmp_path):
@@ -82,17 +126,8 @@ def test_a_delivery_enters_the_baseline_once(spark, tmp_path):
 def test_an_older_correction_cannot_undo_a_newer_one(spark, tmp_path):
     ledger = BillLedger(spark, str(tmp_path))
     ledger.initialize(frame(spark, [bill(1, 1.0), bill(2, 2.0)], SCHEMAS["billings"]))
-    deliveries = {
-        "newer": [
-            correction(1, 1, "delete", day=9),
-            correction(2, 2, "upsert", 20.0, day=9),
-            correction(3, 3, "delete", day=9),
-        ],
-        "older": [correction(10 + i, i, "upsert", 5.0) for i in (1, 2, 3, 4)],
-        "broken": [correction(20, None, "delete"), correction(21, 2, "hold", day=30)],
-    }
-    for name in [*deliveries, "broken"]:
-        ledger.correct(name, frame(spark, deliveries[name], SCHEMAS["billing_corrections"]))
+    for name in [*DELIVERIES, "broken"]:
+        ledger.correct(name, frame(spark, DELIVERIES[name], SCHEMAS["billing_corrections"]))
 
     current = ledger.current().select("bill_id", "amount", "status")
     assert_rows(current, [(2, 20.0, "updated"), (4, 5.0, "inserted")])
@@ -100,18 +135,37 @@ def test_an_older_correction_cannot_undo_a_newer_one(spark, tmp_path):
     assert_rows(refused, [(20, "MISSING_BILL_ID"), (21, "UNKNOWN_CHANGE_TYPE")])
 
 
+@pytest.mark.parametrize("order", [("newer", "older"), ("older", "newer")])
+def test_labels_follow_the_ledger_in_any_order_of_deliveries(spark, tmp_path, order):
+    bills = [bill(i, 10.0 * i, admission_date=JUNE) for i in (1, 2, 5, 6)]
+    billings = frame(spark, bills, SCHEMAS["billings"])
+    ledger = BillLedger(spark, f"{tmp_path}/ledger")
+    labels = LabelTable(spark, f"{tmp_path}/labels", "bill_id")
+    ledger.initialize(billings)
+    labels.publish(billings)
+    for name in order:
+        corrections = frame(spark, DELIVERIES[name], SCHEMAS["billing_corrections"])
+        ledger.correct(name, corrections)
+        relabel_corrected(labels, name, corrections)
+
+    columns = "bill_id", "amount", "z_score", "is_anomaly"
+    recomputed = score_bills(usable_bills(ledger.current())).select(*columns).collect()
+    assert sorted(row[:2] for row in recomputed) == [(2, 20.0), (4, 5.0), (5, 50.0), (6, 60.0)]
+    assert_rows(labels.table.read().select(*columns), recomputed)
+
+
 def test_late_rows_restate_only_their_months(spark, tmp_path):
     labels = LabelTable(spark, str(tmp_path), "row_id")
     early = [bill(1, 10.0), bill(2, 10.0, admission_date=APRIL)]
     labels.publish(frame(spark, early, SCHEMAS["billings"]))
-    april_files = files_of(tmp_path / "rows" / "year_month=2023-04")
+    april_files = labels.table.read(["2023-04"]).inputFiles()
 
     late = frame(spark, [bill(3, 30.0), bill(4, 5.0, admission_date=JUNE)], SCHEMAS["billings"])
     for _ in range(2):
         assert_rows(restate_months(labels, "late", late), [("North", "2023-05", 1, 2, 1, 0, 1)])
     stored = labels.table.read().select("row_id", "z_score", "is_anomaly")
     assert_rows(stored, [(1, -1.0, False), (2, 0.0, True), (3, 1.0, False), (4, 0.0, True)])
-    assert april_files == files_of(tmp_path / "rows" / "year_month=2023-04") != set()
+    assert april_files == labels.table.read(["2023-04"]).inputFiles() != []
 
 
 def test_a_month_that_loses_its_last_bill_loses_its_labels(spark, tmp_path):

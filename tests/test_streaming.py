@@ -11,9 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, fetch, frame, stopping_at_note
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    fetch,
+    frame,
+    rows_stored,
+    stopping_at_note,
+)
 from wardsight.queries import sql, streams
-from wardsight.sources.tables import stream_table
+from wardsight.sources.tables import BATCH_FILES, stream_table
 from wardsight.streaming import bills, lines
 from wardsight.streaming.job import StreamJob
 
@@ -97,17 +104,39 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, quer
 @pytest.mark.parametrize(
     ("query", "between"),
     [
-        (streams.stream_online_labels, "labels/staged/_CHANGE"),
-        (streams.stream_merge_corrections, "baseline/staged/_CHANGE"),
+        (streams.stream_online_labels, "labels/versions/2.json"),
+        (streams.stream_merge_corrections, "sums/versions/2.json"),
+        (streams.stream_merge_corrections, "baseline/versions/3.json"),
+        (streams.stream_anomaly_bursts, "alerts/versions/2.json"),
     ],
 )
 def test_a_stop_between_two_tables_leaves_them_in_step(
-    spark, tmp_path, monkeypatch, awkward_dir, query, between
+    spark, tmp_path, awkward_dir, query, between
 ):
-    monkeypatch.setattr(streams, "stream_table", partial(stream_table, maxFilesPerTrigger="2"))
+    catch_up = partial(query, spark, awkward_dir, str(tmp_path), batch_files=2)
     with stopping_at_note(between), pytest.raises(StreamingQueryException, match="Stopped"):
-        query(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), STREAMS[query][1], awkward_dir)
+        catch_up()
+    assert_matches_sql(catch_up(), STREAMS[query][1], awkward_dir)
+
+
+def test_a_backlog_runs_as_several_batches_and_leaves_the_session_alone(spark, tmp_path):
+    backlog = {"incoming_lines": awkward.tables()["incoming_lines"]}
+    data = awkward.write_tables(tmp_path / "data", backlog, files=2 * BATCH_FILES + 1)
+    with patch.object(spark.conf, "set", side_effect=AssertionError):
+        baseline = streams.stream_running_baseline(spark, data, f"{tmp_path}/job")
+    assert_matches_sql(baseline, streams.RUNNING_BASELINE_SQL, data)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]"))) == 4
+
+
+def test_taking_a_huge_amount_out_of_a_baseline_leaves_no_noise(spark, tmp_path):
+    amounts = [1e200, 1e15, 100.01, 100.01, 100.01]
+    deletes = [(i, i, "delete", None, None, None, None, datetime(2024, 1, 1)) for i in (0, 1)]
+    billings = list(map(awkward.bill, range(5), amounts))
+    tables = {"billings": billings, "billing_corrections": deletes}
+    data = awkward.write_tables(tmp_path, tables, files=2)
+    baseline = streams.stream_merge_corrections(spark, data, batch_files=1)
+    assert baseline.collect() == [("North", "2023-05", 3, 100.01, 0.0)]
 
 
 def test_late_normal_lines_withdraw_an_alert(spark, tmp_path):
@@ -133,15 +162,24 @@ def test_online_labels_of_earlier_days_are_left_alone(spark, tmp_path):
 
     arrive((1, 10.0), (3, 40.0))
     arriving = stream_table(spark, str(tmp_path), "billings")
-    job = bills.label_online(arriving, f"{tmp_path}/job", min_earlier=2, daily_partitions=True)
+    job = bills.label_online(arriving, f"{tmp_path}/job", min_earlier=2)
     job.catch_up()
-    first_day = tmp_path / "job" / "labels" / "rows" / "period=2023-06-01"
-    untouched = set(first_day.iterdir())
 
     arrive((2, 30.0))
     labels = job.catch_up().select("row_id", "n_earlier", "z_score", "is_anomaly")
     assert_rows(labels, [(1, 0, None, None), (2, 1, None, None), (3, 2, 2.0, True)])
-    assert set(first_day.iterdir()) == untouched
+    assert rows_stored(tmp_path / "job" / "labels") == 2 + 2
+
+
+@pytest.mark.parametrize("query", [streams.stream_online_labels, streams.stream_drop_resends])
+def test_one_more_bill_writes_one_more_row_to_each_table(spark, tmp_path, query):
+    data = awkward.write_tables(tmp_path / "data", {"billings": awkward.tables()["billings"]})
+    query(spark, data, f"{tmp_path}/job")
+    before = {table: rows_stored(table) for table in tmp_path.glob("job/*/data")}
+    latest = awkward.bill(10**6, 5.0, received_at=datetime(2030, 1, 1))
+    awkward.add_file(tmp_path / "data", "billings", [latest])
+    assert_matches_sql(query(spark, data, f"{tmp_path}/job"), STREAMS[query][1], data)
+    assert {rows_stored(table) - rows for table, rows in before.items()} == {1}
 
 
 def test_a_running_job_closes_march_at_the_first_moment_of_may(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Typed bills: which are usable, which delivery is current, and how corrections apply.
+"""Typed bills: which are usable, which delivery is current, and which corrections are valid.
 
 Operators on bills group by ``month``, the first day of the admission month. A date is cheaper to
 derive and to hash than text, so ``year_month`` is formatted only for output.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.dates import year_month
-from wardsight.functions.text import finite_or_null, is_finite
+from wardsight.functions.text import is_finite
 from wardsight.operators.detection import DEFAULT_THRESHOLD, compute_baseline, label
 from wardsight.operators.joins import broadcast_if_small
 from wardsight.operators.ranking import with_previous
@@ -86,67 +86,24 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
     return _failing(corrections, _CORRECTION_REQUIREMENTS)
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Each bill's last valid correction, by ``issued_at`` and then ``correction_id``."""
-    return latest_per_bill(valid_corrections(corrections), "issued_at", "correction_id")
-
-
-def open_ledger(billings: DataFrame) -> DataFrame:
-    """One row per bill as last delivered, in the form that ``apply_corrections`` maintains."""
-    return latest_deliveries(billings, *BILL_VALUES).select(
-        "bill_id",
-        "hospital",
-        "region",
-        "admission_date",
-        finite_or_null(F.col("amount")).alias("amount"),
-        F.expr("true AS was_delivered"),
-        F.expr("'unchanged' AS status"),
-        F.expr("cast(NULL AS timestamp_ntz) AS issued_at"),
-        F.expr("bigint(NULL) AS correction_id"),
-    )
-
-
-def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge ``winning_corrections`` into a ledger.
-
-    A row remembers the correction that last set it, and a deleted bill stays behind with the
-    status ``deleted``. Corrections can therefore arrive twice, or in any order.
-    """
-    newer = """new IS NOT NULL AND (issued_at IS NULL OR
-               struct(new.issued_at, new.correction_id) > struct(issued_at, correction_id))"""
-    status = """CASE WHEN NOT applies THEN status
-                     WHEN new.change_type = 'delete' THEN 'deleted'
-                     WHEN was_delivered THEN 'updated'
-                     ELSE 'inserted' END"""
-    replaced = (*BILL_VALUES, "issued_at", "correction_id")
-    changes = winners.withColumn("amount", finite_or_null(F.col("amount"))).select(
-        "bill_id", F.struct("change_type", *replaced).alias("new")
-    )
-    # A full join always shuffles both sides, so keep the bills without a correction out of it.
-    named = broadcast_if_small(changes.select("bill_id"))
-    corrected = (
-        ledger.join(named, "bill_id", "semi")
-        .join(changes, "bill_id", "full")
-        .withColumn("applies", F.expr(newer))
-        .selectExpr(
-            "bill_id",
-            *(f"if(applies, new.{name}, {name}) AS {name}" for name in replaced),
-            "coalesce(was_delivered, false) AS was_delivered",
-            f"{status} AS status",
-        )
-    )
-    return corrected.union(ledger.join(named, "bill_id", "anti").select(corrected.columns))
-
-
-def double_billings(bills: DataFrame, max_days_apart: int = 3) -> DataFrame:
+def double_billings(billings: DataFrame, max_days_apart: int = 3) -> DataFrame:
     """Bills that repeat the patient, hospital and amount of a bill admitted shortly before.
 
-    ``bills`` has one row per ``bill_id``. Each is compared with its direct predecessor only, so a
-    run of n equal bills gives n - 1 rows.
+    A bill is its last delivery. Each is compared with its direct predecessor only, so a run of n
+    equal bills gives n - 1 rows. Only a hash and an id per delivery are shuffled to find the few
+    bills that share a stay; just those are resolved and put in order.
     """
     stay, order = ("patient_id", "hospital", "amount"), ("admission_date", "bill_id")
-    stays = bills.select(*stay, *order).dropna().where(is_finite("amount")).where("amount > 0")
-    pairs = with_previous(stays, stay, order).selectExpr(
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        return rows.select(*stay, *order).dropna().where(is_finite("amount")).where("amount > 0")
+
+    hashed = comparable(billings).select(F.xxhash64(*stay).alias("stay"), "bill_id")
+    several = F.expr("min(bill_id) < max(bill_id) AS several")
+    shared = broadcast_if_small(hashed.groupBy("stay").agg(several).where("several"))
+    involved = broadcast_if_small(hashed.join(shared, "stay", "semi").select("bill_id"))
+    bills = latest_deliveries(billings.join(involved, "bill_id", "semi"), *stay, "admission_date")
+    pairs = with_previous(comparable(bills), stay, order).selectExpr(
         "bill_id",
         "previous.bill_id AS earlier_bill_id",
         *stay,

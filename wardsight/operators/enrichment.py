@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,17 +12,18 @@ from wardsight.functions.names import DEFAULT_RULES, NameRules, clean_name
 from wardsight.functions.text import quoted
 from wardsight.operators.evaluation import computed_once
 from wardsight.operators.joins import attach
-from wardsight.workspace import checkpoint, snapshot
+from wardsight.workspace import Snapshot, checkpoint, measured, snapshot
 
 UNKNOWN_REGION = "Unknown"
 
 _TICKET_BUCKET_BITS = 12
 _DRAW_BLOCKS = 1024
+_BAD_WEIGHTS = "populations must not be negative, and at least one must be positive"
 
 
 @dataclass(frozen=True)
 class Assignment:
-    """``hospitals`` as ``hospital_cleaned, draw_no, region``, and the ``quotas`` that they fill."""
+    """``hospitals`` with their ``draw_no`` and ``region``, and the ``quotas`` that they fill."""
 
     hospitals: DataFrame
     quotas: DataFrame
@@ -62,27 +63,34 @@ def apportion(weights: DataFrame, total: int) -> DataFrame:
     Remainders are compared as whole numbers, and equal ones go to the lower ``ord``. Fails on a
     negative population or a total population of 0. The windows span only the list of regions.
     """
-    problem = "populations must not be negative, and at least one must be positive"
+    return _nonempty(_quotas(weights, total)).rows
+
+
+def _nonempty(quotas: DataFrame) -> Snapshot:
+    taken = snapshot(quotas)
+    if taken.n_rows == 0:
+        raise ValueError(_BAD_WEIGHTS)
+    return taken
+
+
+def _quotas(weights: DataFrame, total: int) -> DataFrame:
     everyone = f"""CASE WHEN min(coalesce(population, -1)) OVER () >= 0
                          AND max(population) OVER () > 0
                         THEN sum(cast(population AS decimal(19, 0))) OVER ()
-                        ELSE raise_error('{problem}') END"""
+                        ELSE raise_error('{_BAD_WEIGHTS}') END"""
     places_left = f"{total} - sum(share DIV everyone) OVER ()"
     turn = "row_number() OVER (ORDER BY share % everyone DESC, ord)"
-    quotas = snapshot(
+    return (
         weights.withColumn("everyone", F.expr(everyone))
         .withColumn("share", F.expr(f"cast(population AS decimal(19, 0)) * {total}"))
         .withColumn("quota", F.expr(f"share DIV everyone + if({turn} <= {places_left}, 1, 0)"))
         .withColumn("range_end", F.expr("sum(quota) OVER (ORDER BY ord ROWS UNBOUNDED PRECEDING)"))
         .selectExpr("region", "ord", "quota", "range_end - quota AS range_start", "range_end")
     )
-    if quotas.n_rows == 0:
-        raise ValueError(problem)
-    return quotas.rows
 
 
 def shuffle_rank(rows: DataFrame, identity: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, int]:
-    """Number distinct rows from 0 in a seeded random order, as ``draw_no``, and count them.
+    """Number the distinct identities from 0 in a seeded random order, as ``draw_no``; count them.
 
     The leading bits of a row's ticket give evenly filled buckets. Rows are numbered within their
     bucket, and only the buckets' sizes are added up in one place.
@@ -90,31 +98,32 @@ def shuffle_rank(rows: DataFrame, identity: str, seed: int = DEFAULT_SEED) -> tu
     drawn = rows.withColumn("_ticket", ticket(seed, identity)).withColumn(
         "_bucket", F.shiftright("_ticket", 64 - _TICKET_BUCKET_BITS)
     )
-    sizes = drawn.groupBy("_bucket").agg(F.expr("count(*) AS _size"))
+    sizes = drawn.groupBy("_bucket").agg(F.count_distinct(identity).alias("_size"))
     buckets = snapshot(
         sizes.withColumn("_before", F.expr("sum(_size) OVER (ORDER BY _bucket) - _size")),
         total=F.expr("coalesce(sum(_size), 0)"),
     )
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_ticket", identity))
+    place = F.dense_rank().over(Window.partitionBy("_bucket").orderBy("_ticket", identity))
     numbered = attach(drawn.withColumn("_place", place), buckets, ["_bucket"])
     draw_no = F.expr("_before + _place - 1 AS draw_no")
     return numbered.select(*rows.columns, draw_no), buckets.measures["total"]
 
 
 def assign_regions(names: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED) -> Assignment:
-    """Shuffle distinct ``hospital_cleaned`` names and deal them to the regions in exact quotas."""
-    drawn, total = shuffle_rank(names.select("hospital_cleaned"), "hospital_cleaned", seed)
-    quotas = apportion(weights, total)
+    """Shuffle the ``hospital_cleaned`` names and deal them to the regions in exact quotas.
+
+    A name may have several rows, as for its spellings. The rows keep their other columns.
+    """
+    drawn, total = shuffle_rank(names, "hospital_cleaned", seed)
     # Cutting the places into blocks turns the search for a range into a join on equal keys.
     width = total // _DRAW_BLOCKS + 1
-    blocks = F.expr(f"explode(sequence(range_start DIV {width}, (range_end - 1) DIV {width}))")
-    candidates = attach(
-        drawn.withColumn("block", F.expr(f"draw_no DIV {width}")),
-        quotas.where("quota > 0").withColumn("block", blocks),
-        ["block"],
-    )
+    spanned = f"sequence(range_start DIV {width}, greatest(range_end - 1, range_start) DIV {width})"
+    blocks = _nonempty(_quotas(weights, total).withColumn("block", F.expr(f"explode({spanned})")))
+    placed = drawn.withColumn("block", F.expr(f"draw_no DIV {width}"))
+    candidates = attach(placed, blocks, ["block"])
     dealt = candidates.where("range_start <= draw_no AND draw_no < range_end")
-    return Assignment(dealt.select("hospital_cleaned", "draw_no", "region"), quotas, total)
+    quotas = blocks.rows.where(f"block = range_start DIV {width}").drop("block")
+    return Assignment(dealt.select(*names.columns, "draw_no", "region"), quotas, total)
 
 
 def enrich(
@@ -133,8 +142,8 @@ def enrich(
         count_spellings(records, rules, name_column),
         unnamed=F.expr("coalesce(sum(if(hospital IS NULL, n_rows, 0)), 0)"),
     )
-    assignment = assign_regions(distinct_hospitals(spellings.rows), weights, seed)
-    regions = attach(spellings.rows, assignment.hospitals, ["hospital_cleaned"])
+    assignment = assign_regions(spellings.rows.where("hospital IS NOT NULL"), weights, seed)
+    regions = assignment.hospitals
     as_in_records = {"hospital": name_column}
     enriched = attach(
         records.drop("hospital_cleaned", "region"),
@@ -152,13 +161,15 @@ def attach_population(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return attach(rows, weights.select("region", "population"), ["region"], "left")
 
 
-def look_up_regions(rows: DataFrame, registry: DataFrame) -> DataFrame:
+def look_up_regions(rows: DataFrame, registry: DataFrame | Snapshot) -> DataFrame:
     """Add the ``region`` that a registry of ``hospital, region`` gives to ``hospital_cleaned``.
 
     A name without an entry gets the region ``Unknown``, and ``is_unmapped`` is then true.
     """
-    entries = registry.selectExpr("hospital AS hospital_cleaned", "region")
-    found = attach(rows.drop("region"), entries, ["hospital_cleaned"], "left")
+    registry = measured(registry)
+    entries = registry.rows.selectExpr("hospital AS hospital_cleaned", "region")
+    renamed = replace(registry, rows=entries)
+    found = attach(rows.drop("region"), renamed, ["hospital_cleaned"], "left")
     return found.withColumn("is_unmapped", F.isnull("region")).fillna({"region": UNKNOWN_REGION})
 
 

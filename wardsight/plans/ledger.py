@@ -3,48 +3,87 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardsight.operators.bills import (
-    apply_corrections,
-    invalid_corrections,
-    open_ledger,
-    winning_corrections,
-)
-from wardsight.sources.stored_table import DEFAULT_BUCKETS, Partitions, StoredTable, id_bucket
+from wardsight.functions.text import finite_or_null
+from wardsight.operators.bills import BILL_VALUES, invalid_corrections, valid_corrections
+from wardsight.sources.stored_table import KeyedTable
 from wardsight.sources.writers import write_part
 
 _SCHEMA = """bill_id bigint, hospital string, region string, admission_date date, amount double,
-             status string, was_delivered boolean, issued_at timestamp_ntz, correction_id bigint,
-             bucket int"""
+             is_deleted boolean, is_corrected boolean, dated timestamp_ntz, number bigint,
+             was_delivered boolean"""
+# Any correction outranks any delivery; among its own kind, the later date and then number wins.
+_RANK = ("is_corrected", "dated", "number")
 
 
 class BillLedger:
-    """Bills in ``<folder>/bills``, and refused corrections in ``<folder>/invalid``."""
+    """Bills in ``<folder>/bills``, and refused corrections in ``<folder>/invalid``.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self.table = StoredTable(spark, f"{folder}/bills", _SCHEMA, "bucket")
+    A row remembers the correction that last set it, and a deleted bill stays behind as such.
+    Corrections can therefore arrive twice, or in any order.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, f"{folder}/bills", _SCHEMA, ["bill_id"], _latest_versions)
         self.invalid_folder = f"{folder}/invalid"
-        self._bucket = id_bucket("bill_id", buckets)
 
     def initialize(self, billings: DataFrame) -> None:
         """Store each bill's last delivery, unless that was done before."""
-        self.table.rewrite("initial", lambda _: self._bucketed(open_ledger(billings)))
+        deliveries = _versions(
+            billings.where("bill_id IS NOT NULL"),
+            is_deleted="false",
+            is_corrected="false",
+            dated="received_at",
+            number="row_id",
+        )
+        self.table.add("initial", deliveries)
 
-    def correct(self, delivery: str, corrections: DataFrame) -> Partitions:
-        """Merge a named delivery of corrections, once, and tell which buckets it touched."""
-        change = f"corrections-{delivery}"
-        if self.table.needs(change):
+    def correct(self, delivery: str, corrections: DataFrame) -> None:
+        """Append a named delivery of corrections, once. The stored bills are not read."""
+        if self.table.needs(_change(delivery)):
             write_part(invalid_corrections(corrections), self.invalid_folder, delivery)
-            self.table.merge(
-                change,
-                self._bucketed(winning_corrections(corrections)),
-                lambda stored, winners: self._bucketed(apply_corrections(stored, winners)),
+            versions = _versions(
+                valid_corrections(corrections),
+                is_deleted="change_type = 'delete'",
+                is_corrected="true",
+                dated="issued_at",
+                number="correction_id",
             )
-        return self.table.touched_by(change)
+            self.table.add(_change(delivery), versions)
+
+    def current(self) -> DataFrame:
+        """The bills that have not been deleted, with their ``status``."""
+        status = "if(is_corrected, if(was_delivered, 'updated', 'inserted'), 'unchanged')"
+        bills = self.table.read().where("NOT is_deleted")
+        return bills.selectExpr("bill_id", *BILL_VALUES, f"{status} AS status")
+
+    def found_by(self, delivery: str, corrections: DataFrame) -> DataFrame:
+        """The bills that a finished delivery names, as they were before it."""
+        return _named_bills(self.table.before(_change(delivery)), corrections)
+
+    def left_by(self, delivery: str, corrections: DataFrame) -> DataFrame:
+        """The bills that a finished delivery names, as they were after it."""
+        return _named_bills(self.table.after(_change(delivery)), corrections)
+
+
+def _named_bills(table: KeyedTable, corrections: DataFrame) -> DataFrame:
+    found = table.look_up(valid_corrections(corrections).select("bill_id"))
+    return found.where("NOT is_deleted").select("bill_id", *BILL_VALUES)
+
+
+def _change(delivery: str) -> str:
+    return f"corrections-{delivery}"
+
+
+def _versions(rows: DataFrame, **details: str) -> DataFrame:
+    described = rows.withColumns({name: F.expr(value) for name, value in details.items()})
+    return described.withColumns(
+        {"amount": finite_or_null(F.col("amount")), "was_delivered": ~F.col("is_corrected")}
+    )
 
-    def current(self, buckets: Partitions = None) -> DataFrame:
-        """The bills that have not been deleted."""
-        return self.table.read(buckets).where("status <> 'deleted'")
 
-    def _bucketed(self, bills: DataFrame) -> DataFrame:
-        return bills.withColumn("bucket", self._bucket)
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*_RANK, "is_deleted", *BILL_VALUES)).alias("latest")
+    merged = versions.groupBy("bill_id").agg(latest, F.expr("any(was_delivered) AS was_delivered"))
+    return merged.select("bill_id", "was_delivered", "latest.*")

@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.operators.bills import month_text, usable_bills, winning_corrections
+from wardsight.operators.bills import month_text, usable_bills, valid_corrections
 from wardsight.operators.detection import BASELINE_KEYS, DEFAULT_THRESHOLD, compute_baseline, label
 from wardsight.operators.joins import broadcast_if_small
+from wardsight.plans.ledger import BillLedger
 from wardsight.sources.stored_table import StoredTable
 from wardsight.sources.writers import part_path, write_part
 from wardsight.workspace import checkpoint
@@ -44,7 +45,7 @@ class LabelTable:
         if self.table.needs(change):
             entering = self._entries(billings)
             self._relabel(change, _months_of(entering), lambda stored: stored, entering)
-        return self.table.read(self.table.touched_by(change))
+        return self.table.after(change).read(self.table.touched_by(change))
 
     def replace(self, change: str, billings: DataFrame) -> DataFrame:
         """Put rows in place of those with their identity, once, and return the months relabelled.
@@ -60,7 +61,7 @@ class LabelTable:
             self._relabel(
                 change, months, lambda rows: rows.join(named, self.identity, "anti"), entering
             )
-        return self.table.read(self.table.touched_by(change))
+        return self.table.after(change).read(self.table.touched_by(change))
 
     def replaced_by(self, change: str) -> DataFrame:
         """The labels that a call of ``replace`` took out."""
@@ -113,11 +114,14 @@ def restate_months(labels: LabelTable, delivery: str, late_rows: DataFrame) -> D
 def relabel_corrected(labels: LabelTable, delivery: str, corrections: DataFrame) -> DataFrame:
     """Correct labels kept per ``bill_id``, and list the bills that gain or lose a flag.
 
-    A delivery overrules the ones before it. ``corrected`` tells a bill's own correction from a
-    baseline that others moved.
+    A ledger beside the labels keeps each bill's latest correction, so deliveries may come in any
+    order. ``corrected`` tells a bill that the delivery names from one whose baseline others moved.
     """
-    removed = F.expr("if(change_type = 'delete', NULL, amount)")
-    winners = checkpoint(winning_corrections(corrections).withColumn("amount", removed))
+    ledger = BillLedger(labels.table.spark, f"{labels.table.path}/corrections")
+    ledger.correct(delivery, corrections)
+    named = valid_corrections(corrections).select("bill_id").distinct()
+    # A deleted bill is left with nulls, which makes it unusable.
+    winners = checkpoint(named.join(ledger.left_by(delivery, corrections), "bill_id", "left"))
     change = f"corrections-{delivery}"
     revised = labels.replace(change, winners)
 

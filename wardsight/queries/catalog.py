@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight import queries
 from wardsight.sources.files import check_outputs
-from wardsight.sources.tables import SCHEMAS, table_path
+from wardsight.sources.tables import BATCH_FILES, SCHEMAS, table_path
 from wardsight.sources.writers import write_table
 
 Query = Callable[..., DataFrame]
@@ -45,6 +45,16 @@ def find_streams() -> list[str]:
     return [name for name in find_queries() if name.startswith("stream_")]
 
 
-def resume_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> DataFrame:
-    """Bring a streaming job's folder up to date with the files that have arrived."""
-    return find_queries()[name](spark, data_dir, folder)
+def resume_stream(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    folder: str,
+    output_path: str | None = None,
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
+    """Bring a streaming job's folder up to date, and optionally export its result as Parquet."""
+    if output_path:
+        check_outputs(spark, [data_dir, folder], [output_path])
+    result = find_queries()[name](spark, data_dir, folder, batch_files)
+    return write_table(result, output_path) if output_path else result

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators import clipping, detectors, robust
-from wardsight.operators.bills import double_billings, latest_deliveries, month_text
+from wardsight.operators.bills import double_billings, month_text
 from wardsight.plans.publishing import publish_labels
 from wardsight.queries import sql
 from wardsight.queries.inputs import read_usable
@@ -167,9 +167,7 @@ FROM centred WHERE n >= 10 AND xx * yy - xy * xy >= 1e-9 AND distance_squared >=
 
 def double_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List bills that repeat another bill's patient, hospital and amount within three days."""
-    billings = read_table(spark, data_dir, "billings")
-    bills = latest_deliveries(billings, "patient_id", "hospital", "amount", "admission_date")
-    return double_billings(bills)
+    return double_billings(read_table(spark, data_dir, "billings"))
 
 
 DOUBLE_BILLINGS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.operators.bills import BILL_VALUES, latest_deliveries
+from wardsight.operators.bills import latest_deliveries
 from wardsight.plans.ledger import BillLedger
 from wardsight.plans.publishing import publish_overridden_baseline
 from wardsight.plans.relabelling import LabelTable, relabel_corrected, restate_months
@@ -60,7 +60,7 @@ def merge_billing_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = BillLedger(spark, new_folder(spark, "ledger"))
     ledger.initialize(read_table(spark, data_dir, "billings"))
     ledger.correct("corrections", read_table(spark, data_dir, "billing_corrections"))
-    return ledger.current().select("bill_id", *BILL_VALUES, "status")
+    return ledger.current()
 
 
 CORRECTED_BILLS_SQL = f"""

@@ -1,6 +1,7 @@
 """The streaming jobs, each run over the files of a table until it has caught up with them.
 
 Given the ``folder`` of an earlier call, a job resumes there and reads only the files added since.
+It takes them in batches of ``batch_files``.
 """
 
 from __future__ import annotations
@@ -10,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from wardsight.operators.detection import compute_baseline
 from wardsight.queries import sql
 from wardsight.queries.quality import load_stored_baseline, parse_transaction_lines
-from wardsight.sources.tables import read_table, stream_table
+from wardsight.session import side_session
+from wardsight.sources.tables import BATCH_FILES, read_table, stream_table
 from wardsight.streaming import admissions, bills, lines
 from wardsight.workspace import new_folder
 
 
 def stream_label_incoming(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Label arriving lines by the history's baseline, and store each label once."""
     folder = folder or new_folder(spark, "labelling")
-    arriving = stream_table(spark, data_dir, "incoming_lines")
+    arriving = stream_table(spark, data_dir, "incoming_lines", batch_files)
     baseline = compute_baseline(parse_transaction_lines(spark, data_dir))
     return lines.label_lines(arriving, baseline, folder).catch_up()
 
@@ -32,11 +34,11 @@ FROM {sql.labelled(sql.valid("incoming_lines"), sql.HISTORY_BASELINE)}
 
 
 def stream_anomaly_counts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep each region's anomaly count current, scoring by the hand-kept baseline."""
     folder = folder or new_folder(spark, "counting")
-    arriving = stream_table(spark, data_dir, "incoming_lines")
+    arriving = stream_table(spark, data_dir, "incoming_lines", batch_files)
     baseline = load_stored_baseline(spark, data_dir)
     return lines.count_anomalies(arriving, baseline, folder).catch_up()
 
@@ -49,11 +51,17 @@ FROM {sql.labelled(sql.valid("incoming_lines"), sql.STORED_BASELINE)} GROUP BY A
 
 
 def stream_running_baseline(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    batch_files: int = BATCH_FILES,
+    state_partitions: int = 4,
 ) -> DataFrame:
     """Keep the monthly baseline of the arriving lines current."""
     folder = folder or new_folder(spark, "running-baseline")
-    arriving = stream_table(spark, data_dir, "incoming_lines")
+    # The state has a row per region and month, and is fed by partial aggregates.
+    session = side_session(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    arriving = stream_table(session, data_dir, "incoming_lines", batch_files)
     return lines.running_baseline(arriving, folder).catch_up()
 
 
@@ -63,10 +71,12 @@ FROM {sql.baseline(sql.valid("incoming_lines"))}
 """
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Count each day's bad lines by reason, and set them aside."""
     folder = folder or new_folder(spark, "feed-quality")
-    arriving = stream_table(spark, data_dir, "incoming_lines")
+    arriving = stream_table(spark, data_dir, "incoming_lines", batch_files)
     return lines.feed_quality(arriving, folder).catch_up()
 
 
@@ -81,11 +91,11 @@ FROM {sql.checked("incoming_lines")} GROUP BY ALL
 
 
 def stream_anomaly_bursts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Alert on any seven days in which a tenth of a region's arriving lines are anomalies."""
     folder = folder or new_folder(spark, "bursts")
-    arriving = stream_table(spark, data_dir, "incoming_lines")
+    arriving = stream_table(spark, data_dir, "incoming_lines", batch_files)
     baseline = load_stored_baseline(spark, data_dir)
     return lines.anomaly_bursts(arriving, baseline, folder).catch_up()
 
@@ -100,11 +110,11 @@ GROUP BY ALL HAVING anomaly_count >= 3 AND 10 * anomaly_count >= n_scored
 
 
 def stream_enrich_admissions(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Give arriving admissions their registered region, and list the hospitals that have none."""
     folder = folder or new_folder(spark, "enriching")
-    arriving = stream_table(spark, data_dir, "admissions")
+    arriving = stream_table(spark, data_dir, "admissions", batch_files)
     registry = read_table(spark, data_dir, "hospital_registry")
     return admissions.enrich_admissions(arriving, registry, folder).catch_up()
 
@@ -117,10 +127,12 @@ GROUP BY ALL
 """
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Keep one current row for each bill of a feed that sends bills again."""
     folder = folder or new_folder(spark, "current-bills")
-    arriving = stream_table(spark, data_dir, "billings")
+    arriving = stream_table(spark, data_dir, "billings", batch_files)
     return bills.drop_resends(arriving, folder).catch_up()
 
 
@@ -133,11 +145,11 @@ QUALIFY row_number() OVER (bill ORDER BY received_at DESC, row_id DESC) = 1
 
 
 def stream_online_labels(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Label arriving bills by what was known of their region and month the day before."""
     folder = folder or new_folder(spark, "online-labels")
-    arriving = stream_table(spark, data_dir, "billings")
+    arriving = stream_table(spark, data_dir, "billings", batch_files)
     labels = bills.label_online(arriving, folder).catch_up()
     return labels.select("row_id", "n_earlier", "z_score", "is_anomaly")
 
@@ -149,10 +161,12 @@ SELECT row_id, n AS n_earlier, {sql.LABEL} FROM {sql.with_peers(_RECEIVED_EARLIE
 """
 
 
-def stream_month_close(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_month_close(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Freeze each month's baseline thirty days after its end, and set later bills aside."""
     folder = folder or new_folder(spark, "month-close")
-    arriving = stream_table(spark, data_dir, "billings")
+    arriving = stream_table(spark, data_dir, "billings", batch_files)
     return bills.close_months(arriving, folder).catch_up()
 
 
@@ -169,11 +183,11 @@ FROM on_time GROUP BY ALL
 
 
 def stream_merge_corrections(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep the bills and their monthly baseline right while corrections arrive."""
     folder = folder or new_folder(spark, "ledger")
-    arriving = stream_table(spark, data_dir, "billing_corrections")
+    arriving = stream_table(spark, data_dir, "billing_corrections", batch_files)
     billings = read_table(spark, data_dir, "billings")
     return bills.merge_corrections(arriving, billings, folder).catch_up()
 

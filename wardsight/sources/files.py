@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a glob pattern matches."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Create a JSON file that appears either whole or not at all."""
     system, location = _locate(spark, path)
@@ -52,12 +58,14 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 def refuse_unfinished(spark: SparkSession, path: str) -> None:
-    """Fail if the path is the output folder of a write that began and never committed."""
+    """Fail if a path or glob pattern names, or lies in, the folder of a write that never ended."""
     system, location = _locate(spark, path)
-    if not system.isDirectory(location):
-        return
-    if exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS"):
-        raise ValueError(f"{path} is the output of a run that did not finish")
+    named = system.makeQualified(location).toString()
+    for folders in (named, named.rpartition("/")[0]):
+        for begun in system.globStatus(_locate(spark, f"{folders}/_temporary")[1]) or ():
+            folder = begun.getPath().getParent()
+            if not system.exists(folder.suffix("/_SUCCESS")):
+                raise ValueError(f"{folder.toString()} is the output of a run that did not finish")
 
 
 def check_outputs(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:

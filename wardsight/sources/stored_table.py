@@ -1,74 +1,133 @@
-"""A plain Parquet table that takes each named change exactly once.
+"""Parquet tables that take each named change exactly once, and never show half of one.
 
-Spark's dynamic partition overwrite does the updating. On its own it would apply a retried change
-twice, and lose rows if it stopped halfway, so the new partitions are written aside first::
+A change writes its rows once, into a new folder, and then a small manifest that lists all the
+folders of the new version. Until that manifest exists, readers see the version before::
 
-    <path>/rows            the table, which any Parquet reader can open
-    <path>/created.json    a note of the first change, which has nothing to lose and is not staged
-    <path>/staged          the partitions that the latest change produced
-    <path>/applied         a note of each later change that is finished
+    <path>/data/<version>     the rows that a change wrote; they are never altered
+    <path>/versions           one manifest per change
+    <path>/applied            the version of each earlier change, by its name
 
-A table has one writer at a time.
+A table has one writer at a time. Nothing is deleted; ``superseded`` lists what may be.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import KW_ONLY, dataclass, replace
+from typing import Any, TypeVar
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.operators.joins import broadcast_if_small
 from wardsight.sources import files
 from wardsight.workspace import snapshot
 
 Partitions = Sequence[str | int] | None
+Manifest = dict[str, Any]
+Table = TypeVar("Table", bound="_Versioned")
 
-DEFAULT_BUCKETS = 256
+_PART = "part_value"
+# Up to this many sought values are handed to the Parquet reader one by one; more, as their range.
+_LISTED_VALUES = 1000
 
-_ID_BLOCK_BITS = 20
 
+@dataclass(frozen=True)
+class _Versioned:
+    """The manifests of a table at ``path``. With a ``version`` it is a view of that version."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    _: KW_ONLY
+    version: int | None = None
 
-def id_bucket(id_column: str, buckets: int) -> Column:
-    """A partition for a numeric id. Nearby ids share one, so recent changes rewrite few.
+    def needs(self, change: str) -> bool:
+        """Whether the change is still to be made."""
+        return self._version_of(change) is None
+
+    def after(self: Table, change: str) -> Table:
+        """The table as a finished change left it."""
+        return replace(self, version=self._version_of(change))
+
+    def before(self: Table, change: str) -> Table:
+        """The table as a finished change found it."""
+        return replace(self, version=self._version_of(change) - 1)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the latest version nor the one before it reads."""
+        latest = self._latest_version()
+        recent = (self._manifest(version) for version in (max(latest - 1, 0), latest))
+        read = {folder["version"] for manifest in recent for folder in manifest["folders"]}
+        return [f"{self.path}/data/{number}" for number in range(1, latest) if number not in read]
+
+    def _scan(self, folders: Sequence[dict]) -> DataFrame:
+        paths = (
+            f"{self.path}/data/{folder['version']}"
+            + (f"/{_PART}={folder['partition']}" if "partition" in folder else "")
+            for folder in folders
+        )
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if folders else rows.limit(0)
+
+    def _manifest(self, version: int | None = None) -> Manifest:
+        if version is None:
+            version = self._latest_version() if self.version is None else self.version
+        empty = {"version": 0, "change": None, "folders": []}
+        return files.read_note(self.spark, self._manifest_path(version)) if version else empty
+
+    def _commit(self, base: Manifest, change: str, folders: list[dict], **details: Any) -> None:
+        # The latest change is known from its manifest, and gets a receipt before it is outdated.
+        if base["version"] and not files.exists(self.spark, self._receipt_path(base["change"])):
+            receipt = {"version": base["version"]}
+            files.write_note(self.spark, self._receipt_path(base["change"]), receipt)
+        version = base["version"] + 1
+        manifest = {"version": version, "change": change, "folders": folders, **details}
+        files.write_note(self.spark, self._manifest_path(version), manifest)
+
+    def _version_of(self, change: str) -> int | None:
+        latest = self._manifest(self._latest_version())
+        if latest["change"] == change:
+            return latest["version"]
+        return (files.read_note(self.spark, self._receipt_path(change)) or {}).get("version")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+
+        def missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version}.json"
 
-    A change rewrites whole buckets, so give a large table more. It must keep that number for life.
-    """
-    return F.pmod(F.shiftright(id_column, _ID_BLOCK_BITS), buckets).cast("int")
+    def _receipt_path(self, change: str) -> str:
+        return f"{self.path}/applied/{quote(change, safe='')}.json"
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A table at ``path``. Its ``partition`` column holds numbers or plain words, never null."""
+class StoredTable(_Versioned):
+    """A table whose changes replace it, or some of its partitions.
+
+    Its ``partition`` column holds numbers or plain words, never null.
+    """
 
-    spark: SparkSession
-    path: str
-    schema: str
     partition: str | None = None
 
     def read(self, partitions: Partitions = None) -> DataFrame:
-        """The current rows, valid until the next change. There are none before the first change."""
-        reader, root = self.spark.read.schema(self.schema), f"{self.path}/rows"
-        # Naming the folders spares listing all the files of a large table.
-        named = [root] if partitions is None else [self._folder("rows", p) for p in partitions]
-        present = [folder for folder in named if files.exists(self.spark, folder)]
-        if self._is_new() or not present:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", root).parquet(*present)
-
-    def needs(self, change: str) -> bool:
-        """Whether the change is still to be made. First finishes one that stopped halfway."""
-        staged = files.read_note(self.spark, f"{self.path}/staged/_CHANGE")
-        if staged and self._receipt(staged["change"]) is None:
-            self._publish(staged)
-        return self._receipt(change) is None
+        """The current rows, which later changes do not affect. A new table has none."""
+        return self._scan([f for f in self._manifest()["folders"] if _is_among(f, partitions)])
 
     def touched_by(self, change: str) -> Partitions:
         """The partitions that a finished change replaced, or None for the whole table."""
-        return self._receipt(change)["partitions"]
+        return self.after(change)._manifest()["partitions"]
 
     def rewrite(
         self, change: str, revise: Callable[[DataFrame], DataFrame], partitions: Partitions = None
@@ -78,31 +137,28 @@ class StoredTable:
             raise ValueError(f"partition values must be plain folder names: {partitions}")
         if not self.needs(change):
             return
-        stored = self.read(partitions)
+        base, stored = self._manifest(self._latest_version()), self.read(partitions)
         revised = revise(stored).to(stored.schema)
+        version = base["version"] + 1
+        target = f"{self.path}/data/{version}"
         if self.partition:
             # Unlike a repartition, a rebalance shares a crowded partition among many tasks.
-            revised = revised.hint("rebalance", self.partition)
-        note = {"change": change, "partitions": partitions}
-        if self._is_new():
-            self._overwriting(revised).parquet(f"{self.path}/rows")
-            files.write_note(self.spark, f"{self.path}/created.json", note)
+            parted = revised.withColumn(_PART, F.col(self.partition)).hint("rebalance", _PART)
+            writer = parted.write.option("partitionOverwriteMode", "static")
+            writer.parquet(target, mode="overwrite", partitionBy=_PART)
+            names = files.names_matching(self.spark, f"{target}/{_PART}=*")
+            written = [{"version": version, "partition": name.partition("=")[2]} for name in names]
         else:
-            self._overwriting(revised).parquet(f"{self.path}/staged")
-            files.write_note(self.spark, f"{self.path}/staged/_CHANGE", note)
-            self._publish(note)
+            revised.write.parquet(target, mode="overwrite")
+            written = [{"version": version}]
+        kept = [folder for folder in base["folders"] if not _is_among(folder, partitions)]
+        self._commit(base, change, kept + written, partitions=partitions)
 
     def merge(
         self, change: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions in which updates fall as ``combine(stored rows, updates)``."""
-        if not self.needs(change):
-            return
-        partitions = None
-        if self.partition and not self._is_new():
-            taken = snapshot(updates, partitions=F.collect_set(self.partition))
-            updates, partitions = taken.rows, list(taken.measures["partitions"])
-        self.rewrite(change, lambda stored: combine(stored, updates), partitions)
+        """Replace a small table by ``combine(stored rows, updates)``."""
+        self.rewrite(change, lambda stored: combine(stored, updates))
 
     def fold(
         self, change: str, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]
@@ -110,35 +166,72 @@ class StoredTable:
         """Merge by an aggregation that reduces stored rows and updates to one row per key."""
         self.merge(change, updates, lambda old, new: reduce(old.select(new.columns).union(new)))
 
-    def _publish(self, note: dict[str, Any]) -> None:
-        """Copy the staged rows into the table. Doing so twice is harmless."""
-        partitions = note["partitions"]
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/staged")
-        mode = "static" if partitions is None else "dynamic"
-        self._overwriting(staged, mode).parquet(f"{self.path}/rows")
-        for value in partitions or ():
-            # A dynamic overwrite passes over a partition that lost all its rows.
-            if not files.exists(self.spark, self._folder("staged", value)):
-                nothing = staged.drop(self.partition).limit(0)
-                nothing.write.parquet(self._folder("rows", value), mode="overwrite")
-        files.write_note(self.spark, self._receipt_path(note["change"]), note)
-
-    def _overwriting(self, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        return writer.partitionBy(self.partition) if self.partition else writer
-
-    def _folder(self, area: str, value: str | int) -> str:
-        return f"{self.path}/{area}/{self.partition}={value}"
-
-    def _is_new(self) -> bool:
-        return not files.exists(self.spark, f"{self.path}/created.json")
-
-    def _receipt(self, change: str) -> dict[str, Any] | None:
-        """The note of a change, if it is finished."""
-        first = files.read_note(self.spark, f"{self.path}/created.json")
-        if first and first["change"] == change:
+
+def _is_among(folder: dict, partitions: Partitions) -> bool:
+    return partitions is None or folder["partition"] in map(str, partitions)
+
+
+@dataclass(frozen=True)
+class KeyedTable(_Versioned):
+    """A table of any size in which a change costs what it changes.
+
+    ``reduce`` combines the rows of each value of the ``keys``, which are never null, into one. It
+    must give the same whether it is applied once or in stages. A change is then just appended, as
+    a layer, and the layers are combined on reading. The newest layers are merged while the one
+    below them is less than twice as large, so there are at most log2(n) of them, and a row is
+    written again about that often in its life.
+    """
+
+    keys: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def add(self, change: str, updates: DataFrame) -> None:
+        """Take in rows of the table's schema, unless a change of that name was made before."""
+        if not self.needs(change):
+            return
+        base = self._manifest(self._latest_version())
+        layers, merged = list(base["folders"]), []
+        while len(layers) > 1 and layers[-2]["rows"] < 2 * _rows_in([layers[-1], *merged]):
+            merged.append(layers.pop())
+        if merged:
+            merged.append(layers.pop())
+        older = self._scan(merged)
+        rows = self.reduce(older.union(updates.to(older.schema))).to(older.schema)
+        layer = {"version": base["version"] + 1}
+        ordered = rows.sortWithinPartitions(*self.keys)
+        ordered.write.parquet(f"{self.path}/data/{layer['version']}", mode="overwrite")
+        layer["rows"] = self._scan([layer]).count()
+        self._commit(base, change, [*layers, layer] if layer["rows"] else layers)
+
+    def read(self) -> DataFrame:
+        """One current row per key. Rows of the first layer that never changed are not shuffled."""
+        layers = self._manifest()["folders"]
+        first, later = self._scan(layers[:1]), self._scan(layers[1:])
+        if len(layers) < 2:
             return first
-        return files.read_note(self.spark, self._receipt_path(change))
+        changed = snapshot(later.select(*self.keys))
+        if not changed.is_small:
+            return self.reduce(first.union(later)).to(first.schema)
+        touched, untouched = (
+            first.join(F.broadcast(changed.rows), list(self.keys), how) for how in ("semi", "anti")
+        )
+        return self.reduce(later.unionByName(touched)).to(first.schema).unionByName(untouched)
+
+    def look_up(self, sought: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``sought``, which has the first key or more keys.
+
+        Files are sorted by the first key, so the reader skips the pages that cannot match.
+        """
+        first = self.keys[0]
+        wanted = snapshot(sought.distinct(), low=F.min(first), high=F.max(first))
+        if wanted.n_rows <= _LISTED_VALUES:
+            near = F.col(first).isin([row[first] for row in wanted.rows.collect()])
+        else:
+            near = F.col(first).between(wanted.measures["low"], wanted.measures["high"])
+        stored = self._scan(self._manifest()["folders"])
+        found = stored.where(near).join(broadcast_if_small(wanted), sought.columns, "semi")
+        return self.reduce(found).to(stored.schema)
 
-    def _receipt_path(self, change: str) -> str:
-        return f"{self.path}/applied/{quote(change, safe='')}.json"
+
+def _rows_in(layers: Sequence[dict]) -> int:
+    return sum(layer["rows"] for layer in layers)

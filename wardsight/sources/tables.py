@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_FILES = 16
+
 _LINES = "line_no bigint, line string"
 
 SCHEMAS = {
@@ -41,8 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The files of a table as a stream. ``options`` such as ``maxFilesPerTrigger`` size batches."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """The files of a table as a stream. A backlog is taken ``batch_files`` files at a time."""
     # A file stream accepts a folder or a pattern; as a pattern, the path may be a single file too.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_files)
+    return reader.parquet(pattern)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.names import DEFAULT_RULES, NameRules
 from wardsight.operators.enrichment import count_spellings, look_up_regions
 from wardsight.operators.joins import attach
-from wardsight.sources.stored_table import StoredTable
+from wardsight.sources.stored_table import KeyedTable
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
 from wardsight.workspace import snapshot
@@ -23,16 +23,18 @@ def enrich_admissions(
 
     The job's result is the waiting list: the names that the registry does not know yet.
     """
-    waiting = StoredTable(admissions.sparkSession, f"{folder}/waiting", _WAITING)
+    spark = admissions.sparkSession
+    waiting = KeyedTable(spark, f"{folder}/waiting", _WAITING, ["hospital_cleaned"], _per_name)
+    entries = snapshot(registry.select("hospital", "region"))
 
     def store(batch: DataFrame, name: str) -> None:
-        spellings = snapshot(look_up_regions(count_spellings(batch, rules), registry))
+        spellings = snapshot(look_up_regions(count_spellings(batch, rules), entries))
         enriched = attach(batch, spellings, ["hospital"], key_sizes=spellings.rows)
         write_part(enriched.drop("n_rows", "is_unmapped"), f"{folder}/enriched", name)
         unknown = spellings.rows.where("is_unmapped AND hospital IS NOT NULL").selectExpr(
             "hospital_cleaned", "n_rows", "hospital AS example_spelling"
         )
-        waiting.fold(name, unknown, _per_name)
+        waiting.add(name, unknown)
 
     return StreamJob(admissions, folder, store, waiting.read)
 

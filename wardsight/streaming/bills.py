@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.functions.dates import year_month
 from wardsight.functions.text import finite_or_null
 from wardsight.operators.bills import REGION_MONTH, month_text, usable_bills
 from wardsight.operators.detection import (
@@ -16,27 +17,30 @@ from wardsight.operators.detection import (
     summarize,
     with_statistics,
 )
+from wardsight.operators.exact_sums import SUMS_SCHEMA, add_up, exact_terms, statistics_of
 from wardsight.operators.joins import attach
 from wardsight.operators.moments import MOMENTS_TYPE, moments, pool, pool_earlier
 from wardsight.plans.ledger import BillLedger
-from wardsight.sources.stored_table import DEFAULT_BUCKETS, Partitions, StoredTable, id_bucket
+from wardsight.sources.stored_table import KeyedTable, StoredTable
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
+from wardsight.workspace import checkpoint, snapshot
 
 _CURRENT_BILLS = """bill_id bigint, row_id bigint, amount double, n_deliveries bigint,
-                    first_received_at timestamp_ntz, received_at timestamp_ntz, bucket int"""
+                    first_received_at timestamp_ntz, received_at timestamp_ntz"""
 _CLOSED_MONTHS = f"""region string, year_month string, n_on_time bigint, n_late bigint,
                      mean double, stddev double, moments {MOMENTS_TYPE}"""
 _DAILY_MOMENTS = f"region string, month date, received_on date, moments {MOMENTS_TYPE}"
 _ONLINE_LABELS = """row_id bigint, region string, month date, received_on date, amount double,
-                    n_earlier bigint, z_score double, is_anomaly boolean, period string"""
-_LEDGER_BASELINE = f"""region string, year_month string, n_bills bigint, mean double, stddev double,
-                       parts array<struct<bucket: int, moments: {MOMENTS_TYPE}>>"""
+                    n_earlier bigint, z_score double, is_anomaly boolean"""
+_LEDGER_SUMS = f"region string, year_month string, {SUMS_SCHEMA}"
+_LEDGER_BASELINE = "region string, year_month string, n_bills bigint, mean double, stddev double"
 
 
-def drop_resends(billings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def drop_resends(billings: DataFrame, folder: str) -> StreamJob:
     """Keep one row per bill, for its last delivery. Rows without an id go to ``unidentified``."""
-    table = StoredTable(billings.sparkSession, f"{folder}/bills", _CURRENT_BILLS, "bucket")
+    spark = billings.sparkSession
+    table = KeyedTable(spark, f"{folder}/bills", _CURRENT_BILLS, ["bill_id"], _last_delivery)
 
     def store(batch: DataFrame, name: str) -> None:
         write_part(batch.where("bill_id IS NULL"), f"{folder}/unidentified", name)
@@ -47,16 +51,15 @@ def drop_resends(billings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKET
             finite_or_null(F.col("amount")).alias("amount"),
             F.expr("1L AS n_deliveries"),
             F.expr("received_at AS first_received_at"),
-            id_bucket("bill_id", buckets).alias("bucket"),
         )
-        table.fold(name, deliveries, _last_delivery)
+        table.add(name, deliveries)
 
-    return StreamJob(billings, folder, store, lambda: table.read().drop("received_at", "bucket"))
+    return StreamJob(billings, folder, store, lambda: table.read().drop("received_at"))
 
 
 def _last_delivery(deliveries: DataFrame) -> DataFrame:
     return (
-        deliveries.groupBy("bill_id", "bucket")
+        deliveries.groupBy("bill_id")
         .agg(
             F.expr("max(struct(received_at, row_id, amount)) AS last"),
             F.expr("sum(n_deliveries) AS n_deliveries"),
@@ -93,72 +96,76 @@ def close_months(billings: DataFrame, folder: str, grace_days: int = 30) -> Stre
 
 
 def label_online(
-    billings: DataFrame,
-    folder: str,
-    *,
-    min_earlier: int = 5,
-    threshold: float = DEFAULT_THRESHOLD,
-    daily_partitions: bool = False,
+    billings: DataFrame, folder: str, *, min_earlier: int = 5, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamJob:
     """Label each bill by what its region and month had received up to the day before.
 
-    Moments are kept per region, month and day of receipt. A row that is read after rows of later
-    days changes their baseline, so the labels from its day on are made again. For a feed that is
-    read in order, that is the latest partition only: a month of receipts or, as suits a large feed,
-    with ``daily_partitions`` a day. A folder must keep the choice that it began with.
+    Moments are kept per month, region and day of receipt. A feed that is read in order only
+    appends. A row that is read after rows of later days changes their baseline, so the labels of
+    those days, in its own region and month, are made and appended again.
     """
     spark = billings.sparkSession
-    days = StoredTable(spark, f"{folder}/days", _DAILY_MOMENTS)
-    labels = StoredTable(spark, f"{folder}/labels", _ONLINE_LABELS, "period")
-    day_keys = [*REGION_MONTH, "received_on"]
-    span = F.col("received_on").cast("string") if daily_partitions else year_month("received_on")
-    period = span.alias("period")
+    day_keys = ["month", "region", "received_on"]
+    per_day = partial(pool, keys=day_keys)
+    days = KeyedTable(spark, f"{folder}/days", _DAILY_MOMENTS, day_keys, per_day)
+    labels = KeyedTable(
+        spark, f"{folder}/labels", _ONLINE_LABELS, ["received_on", "row_id"], _latest_labels
+    )
 
     def store(batch: DataFrame, name: str) -> None:
         dated = usable_bills(batch).withColumn("received_on", F.expr("date(received_at)"))
-        arrivals = dated.select("row_id", *day_keys, "amount", period)
-        days.fold(name, summarize(arrivals, day_keys), lambda parts: pool(parts, day_keys))
-
-        first_days = arrivals.groupBy(*REGION_MONTH).agg(F.expr("min(received_on) AS first_day"))
-        affected = attach(days.read(), first_days, REGION_MONTH).where("received_on >= first_day")
-        periods = [row.period for row in affected.select(period).distinct().collect()]
-        baseline = as_baseline(pool_earlier(days.read(), REGION_MONTH, "received_on"), min_earlier)
+        rows = dated.select("row_id", *day_keys, "amount")
+        arrived = checkpoint(summarize(rows, day_keys))
+        days.add(name, arrived)
+
+        known = checkpoint(days.look_up(arrived.select(*REGION_MONTH)))
+        first_days = arrived.groupBy(*REGION_MONTH).agg(F.expr("min(received_on) AS first_day"))
+        fresh = arrived.select(*day_keys, F.expr("moments.n AS n_fresh"))
+        compared = attach(attach(known, first_days, REGION_MONTH), fresh, day_keys, "left")
+        outdated = snapshot(
+            compared.where("received_on > first_day AND moments.n > coalesce(n_fresh, 0)")
+        )
+        if outdated.n_rows:
+            rows = rows.union(labels.look_up(outdated.rows.select(day_keys)).select(rows.columns))
+        baseline = as_baseline(pool_earlier(known, REGION_MONTH, "received_on"), min_earlier)
+        scored = label(rows, baseline, day_keys, threshold=threshold)
+        labels.add(name, scored.withColumnRenamed("n_baseline", "n_earlier"))
 
-        def relabel(stored: DataFrame) -> DataFrame:
-            rows = stored.select(arrivals.columns).union(arrivals)
-            scored = label(rows, baseline, day_keys, threshold=threshold)
-            return scored.withColumnRenamed("n_baseline", "n_earlier")
+    return StreamJob(billings, folder, store, labels.read)
 
-        labels.rewrite(name, relabel, periods)
 
-    return StreamJob(billings, folder, store, labels.read)
+def _latest_labels(labels: DataFrame) -> DataFrame:
+    """A baseline only grows, so a row's latest label is the one with the most rows behind it."""
+    details = F.struct("n_earlier", *REGION_MONTH, "amount", "z_score", "is_anomaly")
+    latest = labels.groupBy("received_on", "row_id").agg(F.max(details).alias("latest"))
+    return latest.select("received_on", "row_id", "latest.*")
 
 
-def merge_corrections(
-    corrections: DataFrame, billings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamJob:
+def merge_corrections(corrections: DataFrame, billings: DataFrame, folder: str) -> StreamJob:
     """Keep a ``BillLedger`` that starts from ``billings``, and the baseline of its bills.
 
-    Subtracting a replaced amount from a variance is inexact. Instead each baseline row keeps its
-    moments per bucket of the ledger, and those of the rewritten buckets are measured again.
+    A batch looks up only the bills that it names. Their old amounts are taken out of exact sums,
+    and their new ones put in.
     """
     spark = corrections.sparkSession
-    ledger = BillLedger(spark, folder, buckets)
+    ledger = BillLedger(spark, folder)
+    sums = StoredTable(spark, f"{folder}/sums", _LEDGER_SUMS)
     baseline = StoredTable(spark, f"{folder}/baseline", _LEDGER_BASELINE)
 
-    def refreshed(stored: DataFrame, touched: Partitions) -> DataFrame:
-        measured = summarize(usable_bills(ledger.current(touched)), [*REGION_MONTH, "bucket"])
-        parts = measured.select("region", month_text(), "bucket", "moments")
-        if touched is not None:
-            known = stored.select(*BASELINE_KEYS, F.inline("parts"))
-            parts = parts.union(known.where(~F.col("bucket").isin(*touched)))
-        kept = F.expr("collect_list(struct(bucket, moments)) AS parts")
-        return with_statistics(pool(parts, BASELINE_KEYS, kept), "n_bills")
+    def terms(bills: DataFrame, sign: int = 1) -> DataFrame:
+        amounts = usable_bills(bills).select("region", month_text(), "amount")
+        return exact_terms(amounts, BASELINE_KEYS, sign)
 
-    def store(batch: DataFrame, name: str) -> None:
-        touched = ledger.correct(name, batch)
-        baseline.rewrite(name, lambda stored: refreshed(stored, touched))
+    def update(name: str, changes: DataFrame) -> None:
+        sums.fold(name, changes, partial(add_up, keys=BASELINE_KEYS))
+        baseline.rewrite(name, lambda _: statistics_of(sums.read(), BASELINE_KEYS, "n_bills"))
 
-    ledger.initialize(billings)
-    baseline.rewrite("initial", lambda stored: refreshed(stored, None))
-    return StreamJob(corrections, folder, store, lambda: baseline.read().drop("parts"))
+    def store(batch: DataFrame, name: str) -> None:
+        ledger.correct(name, batch)
+        before, after = ledger.found_by(name, batch), ledger.left_by(name, batch)
+        update(name, terms(after).union(terms(before, sign=-1)))
+
+    if baseline.needs("initial"):
+        ledger.initialize(billings)
+        update("initial", terms(ledger.current()))
+    return StreamJob(corrections, folder, store, baseline.read)

@@ -2,22 +2,18 @@
 
 No job sets a watermark. Rows arrive more than a year late and must still count, and what is kept
 per day, month or region stays small. What is kept per bill lives in a table instead of in state.
+Lookups are joined inside each batch, where a large one can be met with salted keys.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_settings_lock = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,7 +27,6 @@ class StreamJob:
     folder: str
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
-    state_partitions: int | None = None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="10 minutes"``."""
@@ -41,26 +36,9 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store_batch)
         writer = writer.trigger(**trigger) if trigger else writer
-        # A query copies the session's settings as it starts, and keeps a state store per partition.
-        with _shuffling_into(self.rows.sparkSession, self.state_partitions):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's number of shuffle partitions for a moment, if one is given."""
-    if partitions is None:
-        yield
-        return
-    with _settings_lock:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators import parsing
@@ -16,34 +14,34 @@ from wardsight.operators.detection import (
     with_statistics,
 )
 from wardsight.sources.readers import read_parts
-from wardsight.sources.stored_table import StoredTable
+from wardsight.sources.stored_table import KeyedTable, StoredTable
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
-from wardsight.workspace import cached, checkpoint
+from wardsight.workspace import cached, checkpoint, snapshot
 
 _LABELS = """line_no bigint, region string, year_month string, amount double, z_score double,
              is_anomaly boolean"""
+_COUNTS = "region string, n_scored bigint, anomaly_count bigint, last_anomaly_at timestamp_ntz"
+_WINDOWS = "region string, window_start date, n_scored bigint, anomaly_count bigint"
 _REJECT_COUNTERS = {
     "n_malformed": parsing.MALFORMED_LINE,
     "n_invalid_fields": parsing.INVALID_FIELDS,
     "n_invalid_amount": parsing.INVALID_BILLING_AMOUNT,
 }
 
-# The state has a row per region and day at most, and is fed by partial aggregates.
-_STATE_PARTITIONS = 4
-
 
 def label_lines(
     lines: DataFrame, baseline: DataFrame, folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamJob:
     """Append each line to one of the folders ``labels``, ``rejected`` and ``without_baseline``."""
-    checked = parsing.check_transactions(lines)
-    scored = label(checked, baseline, threshold=threshold, keep_unmatched=True)
+    figures = snapshot(baseline)
 
     def store(batch: DataFrame, name: str) -> None:
-        valid = parsing.accepted(batch)
-        unmatched = valid.where("is_anomaly IS NULL").drop("z_score", "is_anomaly")
         with cached(batch):
+            accepted = parsing.accepted(batch)
+            scored = label(accepted, figures, threshold=threshold, keep_unmatched=True)
+            valid = scored.drop("n_baseline", "mean", "stddev")
+            unmatched = valid.where("is_anomaly IS NULL").drop("z_score", "is_anomaly")
             write_part(valid.where("is_anomaly IS NOT NULL"), f"{folder}/labels", name)
             write_part(unmatched, f"{folder}/without_baseline", name)
             write_part(parsing.rejected(batch), f"{folder}/rejected", name)
@@ -51,26 +49,45 @@ def label_lines(
     def result() -> DataFrame:
         return read_parts(lines.sparkSession, f"{folder}/labels", _LABELS)
 
-    return StreamJob(scored.drop("n_baseline", "mean", "stddev"), folder, store, result)
+    return StreamJob(parsing.check_transactions(lines), folder, store, result)
 
 
 def count_anomalies(
     lines: DataFrame, baseline: DataFrame, folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamJob:
     """Keep each region's counts of labelled and flagged lines, and its last anomaly's time."""
-    labels = label(parsing.parse_transactions(lines), baseline, threshold=threshold)
-    counts = labels.groupBy("region").agg(
-        F.expr("count(*) AS n_scored"),
-        F.expr("count_if(is_anomaly) AS anomaly_count"),
-        F.expr("max(if(is_anomaly, received_at, NULL)) AS last_anomaly_at"),
-    )
-    return _mirrored(counts, ["region"], folder, "counts")
+    table = StoredTable(lines.sparkSession, f"{folder}/counts", _COUNTS)
+    figures = snapshot(baseline)
+
+    def per_region(parts: DataFrame) -> DataFrame:
+        last = F.expr("max(last_anomaly_at) AS last_anomaly_at")
+        return parts.groupBy("region").agg(*_summed_counts(), last)
+
+    def store(batch: DataFrame, name: str) -> None:
+        labels = _with_counts(label(batch, figures, threshold=threshold))
+        last = F.expr("if(is_anomaly, received_at, NULL) AS last_anomaly_at")
+        table.fold(name, labels.select("region", "n_scored", "anomaly_count", last), per_region)
+
+    return StreamJob(parsing.parse_transactions(lines), folder, store, table.read)
 
 
 def running_baseline(lines: DataFrame, folder: str) -> StreamJob:
-    """Keep the baseline of all lines so far, per region and month."""
-    baseline = with_statistics(summarize(parsing.parse_transactions(lines)), "n_lines")
-    return _mirrored(baseline.drop("moments"), BASELINE_KEYS, folder, "baseline")
+    """Keep the baseline of all lines so far, per region and month.
+
+    The moments are Spark's streaming state, in one store per shuffle partition of the session.
+    """
+    summaries = summarize(parsing.parse_transactions(lines))
+    baseline = with_statistics(summaries, "n_lines").drop("moments")
+    table = StoredTable(lines.sparkSession, f"{folder}/baseline", baseline.schema.toDDL())
+
+    def upserted(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, list(BASELINE_KEYS), "anti").unionByName(changed)
+
+    def store(changed: DataFrame, name: str) -> None:
+        # Spark commits its state as the batch is read: once, even if the table has it already.
+        table.merge(name, checkpoint(changed), upserted)
+
+    return StreamJob(baseline, folder, store, table.read)
 
 
 def anomaly_bursts(
@@ -87,14 +104,24 @@ def anomaly_bursts(
 
     An alert is withdrawn if late, normal lines bring the rate back under ``min_rate``.
     """
-    labels = label(parsing.parse_transactions(lines), baseline, threshold=threshold)
-    windows = (
-        labels.groupBy("region", F.window("received_at", f"{days} days", "1 day"))
-        .agg(F.expr("count(*) AS n_scored"), F.expr("count_if(is_anomaly) AS anomaly_count"))
-        .selectExpr("region", "date(window.start) AS window_start", "n_scored", "anomaly_count")
-    )
+    spark, keys = lines.sparkSession, ["window_start", "region"]
+    figures = snapshot(baseline)
     alarming = f"anomaly_count >= {min_anomalies} AND anomaly_count / n_scored >= {min_rate}D"
-    return _mirrored(windows, ["region", "window_start"], folder, "alerts", keep=alarming)
+
+    def per_window(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*_summed_counts())
+
+    windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, keys, per_window)
+    alerts = StoredTable(spark, f"{folder}/alerts", _WINDOWS)
+
+    def store(batch: DataFrame, name: str) -> None:
+        labels = _with_counts(label(batch, figures, threshold=threshold))
+        daily = labels.groupBy("region", F.window("received_at", "1 day")).agg(*_summed_counts())
+        spans = daily.withColumn("span", F.window("window.start", f"{days} days", "1 day"))
+        windows.add(name, spans.withColumn("window_start", F.expr("date(span.start)")))
+        alerts.rewrite(name, lambda _: windows.read().where(alarming))
+
+    return StreamJob(parsing.parse_transactions(lines), folder, store, alerts.read)
 
 
 def feed_quality(lines: DataFrame, folder: str) -> StreamJob:
@@ -122,17 +149,9 @@ def feed_quality(lines: DataFrame, folder: str) -> StreamJob:
     return StreamJob(checked, folder, store, table.read)
 
 
-def _mirrored(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, name: str, keep: str = "true"
-) -> StreamJob:
-    """Keep a table equal to the rows of a streaming aggregate that meet the condition ``keep``."""
-    table = StoredTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema.toDDL())
+def _with_counts(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr("*", "1L AS n_scored", "bigint(is_anomaly) AS anomaly_count")
 
-    def upserted(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, list(keys), "anti").unionByName(changed.where(keep))
-
-    def store(changed: DataFrame, batch: str) -> None:
-        # Spark commits its state as the batch is read: once, even if the table has it already.
-        table.merge(batch, checkpoint(changed), upserted)
 
-    return StreamJob(aggregate, folder, store, table.read, _STATE_PARTITIONS)
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_scored", "anomaly_count")]
