@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.queries import sql
 from wardsight.queries.inputs import read_scored, read_usable
-from wardsight.reports import distributions, feed, regions
+from wardsight.reports import distributions, feed, permutation, regions
 from wardsight.sources.tables import read_table
 
 
@@ -184,6 +184,12 @@ FROM changes
 """
 
 
+def regional_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how often randomly dealt hospitals would match each region's mean and anomaly rate."""
+    weights = read_table(spark, data_dir, "region_weights")
+    return permutation.regional_differences(read_scored(spark, data_dir), weights)
+
+
 def unlisted_region_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List stray spellings of regions, the false alarms they cause, and what was likely meant."""
     weights = read_table(spark, data_dir, "region_weights")
