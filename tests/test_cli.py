@@ -62,8 +62,8 @@ def test_typed_tables_and_named_queries_are_stored_as_parquet(run, spark, tmp_pa
 
 def test_a_stream_takes_in_each_file_once(run, spark, tmp_path, awkward_dir):
     for _ in range(2):
-        assert run(f"stream stream_feed_quality {awkward_dir} @feed") == 0
-    daily = spark.read.parquet(f"{tmp_path}/feed/daily/rows").collect()
+        assert run(f"stream stream_feed_quality {awkward_dir} @feed @daily --batch-files 2") == 0
+    daily = spark.read.parquet(f"{tmp_path}/daily").collect()
     assert sum(day.n_lines for day in daily) == len(awkward.tables()["incoming_lines"])
 
 

@@ -12,10 +12,11 @@ from pyspark.errors import PySparkException
 
 from wardsight.functions.draws import DEFAULT_SEED
 from wardsight.operators.detection import DEFAULT_THRESHOLD
-from wardsight.plans import admissions, phases, publishing
+from wardsight.plans import admissions, phases, publishing, recovery
 from wardsight.plans.detect import PhaseFailed, detect, log_counters
 from wardsight.queries.catalog import find_queries, find_streams, resume_stream, store_query
 from wardsight.session import get_session
+from wardsight.sources.tables import BATCH_FILES
 from wardsight.sources.weights import read_weights
 
 # Options by the name of the job parameter that they set.
@@ -32,11 +33,23 @@ _OPTIONS = {
         ("--multi-line",),
         {"action": "store_true", "help": "allow line breaks inside quoted values"},
     ),
+    "short_rows": (
+        ("--short-rows",),
+        {"choices": admissions.SHORT_ROWS, "default": "fail", "help": "for rows that lack fields"},
+    ),
+    "with_population": (
+        ("--population",),
+        {"action": "store_true", "help": "append the population of each row's region"},
+    ),
     "threshold": (
         ("--threshold",),
         {"type": float, "default": DEFAULT_THRESHOLD, "help": "least |z| to flag (%(default)s)"},
     ),
     "rejects_path": (("--rejects",), {"help": "folder for bad lines (default: OUTPUT_rejected)"}),
+    "batch_files": (
+        ("--batch-files",),
+        {"type": int, "default": BATCH_FILES, "help": "files per batch (default %(default)s)"},
+    ),
     "resume": (
         ("--resume",),
         {"action": "store_true", "help": "skip phases whose output is complete and up to date"},
@@ -64,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(*flags, dest=option, **settings)
 
     drawing, phase = "seed weights multi_line", "rejects_path resume"
-    command("enrich", admissions.enrich_file, "input_path output_path", drawing)
+    enriching = f"{drawing} short_rows with_population"
+    command("enrich", admissions.enrich_file, "input_path output_path", enriching)
     command("baseline", phases.build_baseline, "input_path output_path", phase)
     command(
         "label", phases.label_lines, "input_path output_path baseline_path", f"threshold {phase}"
@@ -83,11 +97,12 @@ def _parser() -> argparse.ArgumentParser:
         "input_path output_folder",
         f"threshold {drawing}",
     )
+    command("recover", recovery.recover_lines, "input_path baseline_path output_path", "threshold")
     command("charts", publishing.publish_charts, "labels_path output_folder", "threshold")
     command("score", publishing.publish_labels, "billings_path output_path", "threshold")
     command("dashboard", publishing.publish_dashboard, "billings_path output_path", "threshold")
     command("query", store_query, "data_dir output_path", names=sorted(find_queries()))
-    command("stream", resume_stream, "data_dir folder", names=find_streams())
+    command("stream", resume_stream, "data_dir folder [output_path]", "batch_files", find_streams())
     return parser
 
 

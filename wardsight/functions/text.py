@@ -37,12 +37,22 @@ def split_csv(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def csv_field(fields: Column, index: int) -> Column:
-    """One field of ``split_csv``, counted from 0, unquoted and trimmed. Empty if it is missing."""
-    field = F.get(fields, index)
+def unquote(field: Column) -> Column:
+    """The value of a field of ``split_csv``."""
     # Drop the opening quote, halve doubled quotes, and keep whatever follows the closing quote.
     unquoted = F.regexp_replace(field, r'(?s)\A"|"(")|"(.*)', "$1$2")
-    return trim_field(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def quote_if_needed(value: Column) -> Column:
+    """A value as a CSV field."""
+    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'[",\r\n]'), enclosed).otherwise(value)
+
+
+def csv_field(fields: Column, index: int) -> Column:
+    """One field of ``split_csv``, counted from 0, unquoted and trimmed. Empty if it is missing."""
+    return trim_field(unquote(F.get(fields, index)))
 
 
 def is_finite(number: Column | str) -> Column:

@@ -7,6 +7,8 @@ through. A *checked* frame has a row for every input line and two extra columns:
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ from wardsight.operators.evaluation import computed_once
 MALFORMED_LINE = "MALFORMED_LINE"
 INVALID_FIELDS = "INVALID_FIELDS"
 INVALID_BILLING_AMOUNT = "INVALID_BILLING_AMOUNT"
+TOO_FEW_FIELDS = "TOO_FEW_FIELDS"
+TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,12 @@ def _with_fields(lines: DataFrame, **places: int) -> DataFrame:
     return computed_once(split, n_fields=F.size(fields), **picked).drop("fields")
 
 
-def _with_reason(rows: DataFrame, reason: str) -> DataFrame:
+def _with_reason(rows: DataFrame, reason: str, raw_line: Column) -> DataFrame:
     judged = rows.withColumn("reason", F.expr(reason))
-    return judged.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, line)")).drop("line")
+    return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), raw_line)).drop("line")
 
 
-def _check_values(rows: DataFrame, malformed: str) -> DataFrame:
+def _check_values(rows: DataFrame, malformed: str, raw_line: Column) -> DataFrame:
     """Type and test ``region``, ``date_text`` and ``amount_text``; the first failure counts."""
     typed = computed_once(
         rows.withColumn("year_month", year_month("date_text")),
@@ -55,15 +59,21 @@ def _check_values(rows: DataFrame, malformed: str) -> DataFrame:
     reason = f"""CASE WHEN {malformed} THEN '{MALFORMED_LINE}'
                       WHEN region = '' OR length(date_text) < 7 THEN '{INVALID_FIELDS}'
                       WHEN amount IS NULL THEN '{INVALID_BILLING_AMOUNT}' END"""
-    return _with_reason(typed, reason).drop("date_text", "amount_text")
+    return _with_reason(typed, reason, raw_line).drop("date_text", "amount_text")
 
 
-def check_transactions(lines: DataFrame, layout: LineLayout = ENRICHED_LAYOUT) -> DataFrame:
-    """Enriched lines as checked ``region, year_month, amount``. A header fails like any line."""
+def check_transactions(
+    lines: DataFrame, layout: LineLayout = ENRICHED_LAYOUT, **also: int
+) -> DataFrame:
+    """Enriched lines as checked ``region, year_month, amount``. A header fails like any line.
+
+    ``also`` names further fields by their places.
+    """
     rows = _with_fields(
-        lines, region=layout.region, date_text=layout.date, amount_text=layout.amount
+        lines, region=layout.region, date_text=layout.date, amount_text=layout.amount, **also
     )
-    return _check_values(rows, f"n_fields <= {max(astuple(layout))}").drop("n_fields")
+    too_short = f"n_fields <= {max(astuple(layout))}"
+    return _check_values(rows, too_short, F.col("line")).drop("n_fields")
 
 
 def check_records(
@@ -82,12 +92,40 @@ def check_records(
 
     rows = records.select(
         *kept,
-        F.to_csv(F.struct(*columns), text.STANDARD_CSV_OUTPUT).alias("line"),
+        F.struct(*columns).alias("line"),
         field("region").alias("region"),
         field(columns[layout.date]).alias("date_text"),
         field(columns[layout.amount]).alias("amount_text"),
     )
-    return _check_values(rows, malformed="false")
+    return _check_values(rows, "false", F.to_csv("line", text.STANDARD_CSV_OUTPUT))
+
+
+def check_ragged(lines: DataFrame, columns: Sequence[str], pad: bool = True) -> DataFrame:
+    """Lines of a damaged export as checked records of the given columns, with ``n_fields``.
+
+    Empty fields are null and nothing is trimmed. A line with too many fields is rejected, and so is
+    one with too few unless it is to be padded. ``is_skipped`` marks empty lines and headers.
+    """
+    fields = F.col("fields")
+    values = {
+        name: F.nullif(text.unquote(F.get(fields, place)), F.lit(""))
+        for place, name in enumerate(columns)
+    }
+
+    def folded(value: Column) -> Column:
+        return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+
+    is_header = folded(values[columns[0]]).eqNullSafe(folded(F.lit(columns[0])))
+    rows = computed_once(lines, fields=text.split_csv(F.col("line"))).select(
+        *lines.columns,
+        F.size(fields).alias("n_fields"),
+        ((F.col("line") == "") | is_header).alias("is_skipped"),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    reason = f"""CASE WHEN is_skipped THEN NULL
+                      WHEN n_fields > {len(columns)} THEN '{TOO_MANY_FIELDS}'
+                      WHEN n_fields < {len(columns)} AND NOT {pad} THEN '{TOO_FEW_FIELDS}' END"""
+    return _with_reason(rows, reason, F.col("line"))
 
 
 def check_labels(lines: DataFrame) -> DataFrame:
@@ -95,7 +133,7 @@ def check_labels(lines: DataFrame) -> DataFrame:
     rows = _with_fields(lines, region=0, flag=4)
     rows = rows.withColumn("is_anomaly", text.parse_flag(F.col("flag")))
     reason = f"if(n_fields < 5, '{MALFORMED_LINE}', NULL)"
-    return _with_reason(rows, reason).drop("n_fields", "flag")
+    return _with_reason(rows, reason, F.col("line")).drop("n_fields", "flag")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.functions.draws import DEFAULT_SEED
 from wardsight.operators.detection import DEFAULT_THRESHOLD, label
-from wardsight.operators.enrichment import Enrichment, enrich
-from wardsight.operators.parsing import check_records
+from wardsight.operators.enrichment import Enrichment, attach_population, enrich
+from wardsight.operators.parsing import accepted, check_ragged, check_records, rejected
 from wardsight.operators.quality import BASELINE_PHASE, COUNT_PHASE, LABEL_PHASE
 from wardsight.plans.detect import log_counters, running
-from wardsight.plans.phases import Counters, store_baseline, store_labels
+from wardsight.plans.phases import Counters, rejects_beside, store_baseline, store_labels
 from wardsight.sources import files, readers, writers
 from wardsight.sources.weights import default_weights
-from wardsight.workspace import checkpoint
+from wardsight.workspace import checkpoint, snapshot
 
 ENRICHMENT_PHASE = "ENRICHMENT"
+SHORT_ROWS = ("fail", "pad", "reject")
 
 _log = logging.getLogger(__name__)
 
@@ -41,15 +42,39 @@ def enrich_file(
     *,
     weights: DataFrame | None = None,
     multi_line: bool = False,
+    short_rows: str = "fail",
+    columns: Sequence[str] | None = None,
+    with_population: bool = False,
+    report: Callable[[str, Counters], None] = log_counters,
 ) -> Enrichment:
     """Write the input's columns, then each row's cleaned hospital name and region, as CSV.
 
     Set ``multi_line`` if values hold line breaks; a single file is then read by a single task.
+    ``with_population`` appends the region's population as well. The whole input is read before an
+    earlier output is touched.
+
+    By default a row that does not fit the header fails the job. With ``short_rows`` of ``pad`` or
+    ``reject`` the input is read line by line: short rows are filled with nulls or set aside in
+    ``<output_path>_rejected``, where overlong ones always go, and headers and empty lines are
+    skipped. ``columns`` then names the fields of an export that may lack its header.
     """
+    if short_rows not in SHORT_ROWS or (multi_line and short_rows != "fail"):
+        raise ValueError(f"short_rows must be one of {SHORT_ROWS}, and 'fail' with multi_line")
     files.check_outputs(spark, [input_path], [output_path])
-    records = readers.read_records(spark, input_path, ["hospital"], multiLine=multi_line)
-    enrichment = enrich(records, default_weights(spark) if weights is None else weights, seed)
-    writers.write_records(enrichment.records, output_path)
+    weights = default_weights(spark) if weights is None else weights
+    if short_rows == "fail":
+        records = readers.read_records(spark, input_path, ["hospital"], multiLine=multi_line)
+        columns = records.columns
+    else:
+        columns = columns or readers.read_records(spark, input_path, ["hospital"]).columns
+        records = _sift_lines(spark, input_path, output_path, columns, short_rows == "pad", report)
+
+    enrichment = enrich(records, weights, seed)
+    if with_population:
+        populated = attach_population(enrichment.records.drop("population"), weights)
+        enrichment = replace(enrichment, records=populated)
+    about_lines = [name for name in records.columns if name not in columns]
+    writers.write_records(enrichment.records.drop(*about_lines), output_path)
 
     _log.info("%d distinct hospitals", enrichment.assignment.n_hospitals)
     for region in sorted(enrichment.assignment.quotas.collect(), key=lambda row: row.ord):
@@ -58,6 +83,29 @@ def enrich_file(
     return enrichment
 
 
+def _sift_lines(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    columns: Sequence[str],
+    pad: bool,
+    report: Callable[[str, Counters], None],
+) -> DataFrame:
+    """Split a damaged export once, store and count what is set aside, and return the records."""
+    files.check_outputs(spark, [input_path], [rejects_beside(output_path)])
+    taken = "reason IS NULL AND NOT is_skipped"
+    checked = snapshot(
+        check_ragged(readers.read_lines(spark, input_path), columns, pad),
+        COMPLETE=F.expr(f"count_if({taken} AND n_fields = {len(columns)})"),
+        PADDED=F.expr(f"count_if({taken} AND n_fields < {len(columns)})"),
+        SKIPPED=F.expr("count_if(is_skipped)"),
+        SET_ASIDE=F.expr("count(reason)"),
+    )
+    writers.write_rejects(rejected(checked.rows), rejects_beside(output_path))
+    report(ENRICHMENT_PHASE, checked.measures)
+    return accepted(checked.rows).where("NOT is_skipped").drop("is_skipped")
+
+
 def detect_in_admissions(
     spark: SparkSession,
     input_path: str,
@@ -80,10 +128,10 @@ def detect_in_admissions(
     enriched, rejects, baseline, labels, counts = outputs
 
     with running(ENRICHMENT_PHASE):
-        enrich_file(spark, input_path, enriched, seed, weights=weights, multi_line=multi_line)
+        records = enrich_file(
+            spark, input_path, enriched, seed, weights=weights, multi_line=multi_line
+        ).records
     with running(BASELINE_PHASE):
-        # Read as records and not as lines, so that headers and line breaks in values do no harm.
-        records = readers.read_records(spark, enriched, **readers.AS_WRITTEN)
         checked = checkpoint(check_records(records, "hospital_cleaned"))
         report(BASELINE_PHASE, store_baseline(checked, baseline, rejects))
     with running(LABEL_PHASE):

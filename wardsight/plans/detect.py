@@ -109,7 +109,10 @@ def detect(
         return DetectionRun(baseline, labels, None)
 
     with running(COUNT_PHASE):
-        counts = count_labels(spark, labels_output, counts_output, resume=resume)
+        reader = readers.check_written_labels
+        counts = count_labels(
+            spark, labels_output, counts_output, resume=resume, check_labels=reader
+        )
     report(COUNT_PHASE, counts.counters)
     return DetectionRun(baseline, labels, counts)
 
@@ -119,7 +122,7 @@ def inventory(
 ) -> DataFrame:
     """Read a run's outputs back: ``baseline_rows, label_rows, anomaly_count`` per region."""
     baseline = readers.read_written_baseline(spark, baseline_output)
-    labels = readers.read_labels(spark, labels_output)
+    labels = readers.check_written_labels(spark, labels_output)
     counts = readers.read_counts(spark, counts_output)
     stored = (
         baseline.selectExpr("region", "1 AS baseline_rows", "0 AS label_rows", "0 AS anomaly_count")

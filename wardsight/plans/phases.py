@@ -19,10 +19,10 @@ from wardsight.operators.detection import (
     count_anomalies,
     label,
 )
-from wardsight.operators.parsing import accepted, check_labels, check_transactions, rejected
+from wardsight.operators.parsing import accepted, check_transactions, rejected
 from wardsight.operators.quality import BASELINE_PHASE, COUNT_PHASE, LABEL_PHASE, counter_columns
 from wardsight.sources import files, readers, writers
-from wardsight.workspace import cached
+from wardsight.workspace import cached, checkpoint, observed_values
 
 Counters = dict[str, int]
 
@@ -98,15 +98,18 @@ def count_labels(
     *,
     rejects_path: str | None = None,
     resume: bool = False,
+    check_labels: Callable[[SparkSession, str], DataFrame] = readers.check_label_files,
 ) -> PhaseResult:
     """Store the number of flagged label lines per region."""
     rejects_path = rejects_path or rejects_beside(output_path)
 
     def store() -> Counters:
-        with cached(check_labels(readers.read_lines(spark, input_path))) as checked:
-            counters = _store_rejects(checked, COUNT_PHASE, rejects_path)
-            writers.write_counts(count_anomalies(accepted(checked)), output_path)
-        return counters
+        return _counting(check_labels(spark, input_path), COUNT_PHASE, write)
+
+    def write(checked: DataFrame) -> None:
+        notable = checkpoint(checked.where("is_anomaly OR reason IS NOT NULL"))
+        writers.write_rejects(rejected(notable), rejects_path)
+        writers.write_counts(count_anomalies(accepted(notable)), output_path)
 
     counters = _run(spark, store, [input_path], [output_path, rejects_path], resume)
     return PhaseResult(readers.read_counts(spark, output_path), counters)
@@ -137,7 +140,7 @@ def _counting(checked: DataFrame, phase: str, write: Callable[[DataFrame], None]
     """Take the counters during a write without a shuffle, in which a retried task counts once."""
     observation = Observation()
     write(checked.observe(observation, *counter_columns(phase)))
-    return observation.get
+    return observed_values(observation, checked, counter_columns(phase))
 
 
 def _run(

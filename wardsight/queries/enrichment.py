@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardsight.operators import enrichment, name_matching
 from wardsight.plans.admissions import detect_in_admissions, enrich_file
 from wardsight.plans.registry import HospitalRegistry
 from wardsight.queries import sql
-from wardsight.sources.tables import read_table, table_path
+from wardsight.sources.tables import SCHEMAS, read_table, table_path
 from wardsight.workspace import checkpoint, new_folder, snapshot
 
 
@@ -20,6 +21,21 @@ def enrich_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_file(spark, admissions, output, weights=weights).records
 
 
+def enrich_ragged_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the history's lines afresh, however many fields each has, and add populations."""
+    enriched = enrich_file(
+        spark,
+        table_path(data_dir, "history_lines"),
+        new_folder(spark, "enriched"),
+        weights=read_table(spark, data_dir, "region_weights"),
+        short_rows="pad",
+        columns=[*StructType.fromDDL(SCHEMAS["admissions"]).names, "hospital_cleaned", "region"],
+        with_population=True,
+    )
+    fields = "admission_date", "hospital", "billing_amount", "hospital_cleaned", "region"
+    return enriched.records.select("line_no", "n_fields", *fields, "population")
+
+
 def admissions_to_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the admissions and run all three phases on them; show the anomalies by hospital."""
     weights = read_table(spark, data_dir, "region_weights")
@@ -75,7 +91,8 @@ FROM quotas
 def assign_hospitals_to_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a region for every hospital, repeatably, so that all quotas are met exactly."""
     weights = read_table(spark, data_dir, "region_weights")
-    return enrichment.assign_regions(checkpoint(_hospitals(spark, data_dir)), weights).hospitals
+    names = checkpoint(_hospitals(spark, data_dir).select("hospital_cleaned"))
+    return enrichment.assign_regions(names, weights).hospitals
 
 
 def registry_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

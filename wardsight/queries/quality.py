@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.operators import detection, parsing, quality
+from wardsight.plans.phases import build_baseline
 from wardsight.plans.publishing import quarantine
+from wardsight.plans.recovery import recover_lines
 from wardsight.queries import sql
 from wardsight.reports.charts import contradicted_flags
 from wardsight.sources.readers import read_baseline
@@ -66,6 +68,15 @@ SELECT 'PHASE3', line_no, line, 'MALFORMED_LINE' FROM {sql.SHORT_LABEL_LINES}
 """
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the history's rejected lines where a region or amount can be told; label them."""
+    history, folder = table_path(data_dir, "history_lines"), new_folder(spark, "recovery")
+    build_baseline(spark, history, f"{folder}/baseline")
+    lines = recover_lines(spark, history, f"{folder}/baseline", f"{folder}/repaired")
+    outcome = "is_repaired", "region", "year_month", "amount", "is_anomaly"
+    return lines.select("line_no", "reason", *outcome)
+
+
 def phase_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each phase would do with its lines, without storing anything."""
     history = parsing.check_transactions(read_table(spark, data_dir, "history_lines"))

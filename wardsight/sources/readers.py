@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.operators.parsing import parse_baseline, parse_labels
+from wardsight.operators.parsing import check_labels, parse_baseline, parse_labels
 from wardsight.sources.files import exists, refuse_unfinished
 
 # Quotes are doubled and backslashes are plain. With a null marker made of non-characters, an
@@ -32,15 +32,15 @@ def read_records(
     """CSV with a header, with all columns as text.
 
     Fails if the input is missing, is empty or lacks a required column, in any letter case. A row
-    that does not fit the header fails the job that reads it. ``csv_options`` such as ``multiLine``
-    and ``inferSchema`` go to Spark's reader.
+    that does not fit the header fails the first job that reads it, whichever columns that needs.
+    ``csv_options`` such as ``multiLine`` and ``inferSchema`` go to Spark's reader.
     """
     refuse_unfinished(spark, path)
     if _is_table(path):
         records = spark.read.parquet(path)
     else:
-        reader = spark.read.options(header=True, enforceSchema=False, **_STANDARD_CSV)
-        records = reader.options(**csv_options).csv(path)
+        reader = spark.read.options(header=True, enforceSchema=False, columnPruning=False)
+        records = reader.options(**(_STANDARD_CSV | csv_options)).csv(path)
     present = {name.lower() for name in records.columns}
     if not present:
         raise ValueError(f"{path} is empty")
@@ -79,6 +79,20 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     return parse_labels(read_lines(spark, path))
 
 
+def check_label_files(spark: SparkSession, path: str) -> DataFrame:
+    """Label lines from anywhere, as checked ``region, is_anomaly``."""
+    return check_labels(read_lines(spark, path))
+
+
+def check_written_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The output of ``write_labels`` in the same form, record for record whatever its keys hold."""
+    schema = "region string, year_month string, amount string, z_score string, is_anomaly boolean"
+    refuse_unfinished(spark, path)
+    labels = spark.read.csv(path, schema, **_STANDARD_CSV, **AS_WRITTEN)
+    unrejected = "string(NULL) AS reason", "string(NULL) AS raw_line"
+    return labels.selectExpr("region", "is_anomaly", *unrejected)
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The output of ``write_counts``."""
     schema = "region string, anomaly_count bigint"

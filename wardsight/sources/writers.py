@@ -51,6 +51,11 @@ def write_counts(counts: DataFrame | Snapshot, path: str) -> None:
     _standard_csv(rows).csv(path, sep="\t", emptyValue="")
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """The only column of the rows, as text lines."""
+    lines.write.mode("overwrite").text(path)
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """One JSON object per rejected line, which keeps the line's quotes and padding exactly."""
     rejects.write.json(path, mode="overwrite")
