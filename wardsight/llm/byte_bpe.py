@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.llm.findings import fields_of
 from wardsight.llm.texts import as_binary, as_lists, offsets_of, per_slice, per_text, raw_bytes
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
@@ -105,7 +106,8 @@ def encode(
     )
     long = gathered.select("doc_id", stitched.alias("token_ids"), "copies")
     repeated = long.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    return short.unionByName(repeated.drop("copies"))
+    encoded = short.unionByName(repeated.drop("copies"))
+    return encoded.select("doc_id", fields_of(F.struct("token_ids")))
 
 
 def decode(token_ids: Column | str, vocabulary: ByteVocabulary) -> Column:
