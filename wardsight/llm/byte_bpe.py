@@ -13,9 +13,7 @@ A text that fits in one chunk has no seam, and is encoded where it is read.
 from __future__ import annotations
 
 import base64
-import heapq
 import re
-import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -27,29 +25,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.findings import fields_of
+from wardsight.llm.pair_merges import Merger
 from wardsight.llm.texts import as_binary, as_lists, offsets_of, per_slice, per_text, raw_bytes
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Letters and numbers added after Unicode 16. They are split as unassigned characters, as tiktoken
-# 0.14 splits them, although the regex module knows them.
-_RECENT_CHARACTERS = re.compile(
-    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    "꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
-    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
-    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
-    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
-    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
-    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
-    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
-    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
-    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
-)
-_NEVER_ASSIGNED = "￿"
+# Code points of the letters and numbers added after Unicode 16. The regex module knows them, but
+# tiktoken 0.14 splits them as unassigned characters, and so they are split here.
+_RECENT_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_RECENT_CLASS = re.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), _RECENT_RANGES)
+# One wide range is much faster to scan for than the list, which then only has to confirm.
+_RECENT_CHARACTERS = re.compile(f"[{_RECENT_CLASS[0]}-{_RECENT_CLASS[-1]}](?<=[{_RECENT_CLASS}])")
+_NEVER_ASSIGNED = chr(0xFFFF)
 # A chunk's end can cut a contraction in two, as in "'r", so its last two pieces are not trusted.
 _UNSURE_PIECES = 2
-_CACHED_PIECES = 2**19
 
 
 @dataclass(frozen=True)
@@ -138,20 +134,13 @@ def _overlapping_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> Dat
     )
 
 
-class _Encoder(dict):
-    """Maps a piece to its packed ids, and remembers the pieces that its task has met."""
+class _Encoder:
+    """The steps that tasks run. Each distinct piece of a slice of texts is merged only once."""
 
     def __init__(self, vocabulary: ByteVocabulary):
-        self.ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
+        self.merger = Merger(vocabulary.tokens)
         self.pattern = regex.compile(vocabulary.pattern)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        ids = _merge(piece.encode(), self.ranks)
-        packed = self[piece] = struct.pack(f"{len(ids)}i", *ids)
-        return packed
-
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         return self._encode(map(self._pieces, texts.to_pylist()))
 
@@ -180,30 +169,8 @@ class _Encoder(dict):
         return [text[a:b] for a, b in pairwise(true)]
 
     def _encode(self, split_texts: Iterable[list[str]]) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, pieces)) for pieces in split_texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return as_lists(ids, [len(each) // ids.itemsize for each in packed])
-
-
-def _merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join the neighbours that make the token of lowest rank, until none make a token.
-
-    A part is known by its first byte. The heap keeps a piece of any length to n log n steps.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = ((rank_of(piece[start : start + 2]), start, start + 2) for start in range(size - 1))
-    heap = sorted(pair for pair in pairs if pair[0] is not None)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heapq.heappush(heap, (rank, previous[start], end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(heap, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+        split = [pa.array(pieces, pa.string()) for pieces in split_texts]
+        pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
+        ids = self.merger.merge(pieces.dictionary).take(pieces.indices)
+        ends = ids.offsets.to_numpy()[offsets_of(list(map(len, split)))]
+        return as_lists(ids.flatten(), np.diff(ends))
