@@ -11,8 +11,8 @@ model of the other. An n-gram's half follows from the longest word just before i
 a passage fall alike, whichever documents hold them.
 
 A fitted model is a table of hashes and logarithms, which tasks search as two sorted arrays. If it
-is too large to broadcast, texts are gathered in blocks, and each block is sent just the entries
-that it asks for.
+is too large to broadcast, the texts' symbols are stored in blocks, and each block is sent just the
+entries that it asks for.
 """
 
 from __future__ import annotations
@@ -29,7 +29,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wardsight.llm.texts import per_slice, raw_bytes, slices, sliding, split_tokens, spread
+from wardsight.llm.texts import (
+    as_binary,
+    offsets_of,
+    per_slice,
+    raw_bytes,
+    slices,
+    sliding,
+    split_tokens,
+    spread,
+)
 from wardsight.operators.joins import attach
 from wardsight.session import max_broadcast_bytes
 from wardsight.workspace import Snapshot, snapshot, write_aside
@@ -48,14 +57,15 @@ _HALF = np.iinfo(np.int64).min
 _HALF_REACH = 16
 
 _ENTRY_BYTES = 12
-_BLOCK_BYTES = 2**25
+_BLOCK_ROW_BITS = 16
+_SPELLED_SLICE_BYTES = 2**19
 # For counts of one, two and more, where too few n-grams give no valid estimate.
 _FALLBACK_DISCOUNTS = "array(0.5D, 1.0D, 1.5D)"
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Turns texts into n-grams, each packed in an integer with its last symbol lowest."""
+    """Spells texts in symbols, and packs n-grams of these in integers, the last symbol lowest."""
 
     words: tuple[bytes, ...]
     order: int
@@ -74,31 +84,41 @@ class Alphabet:
     def bits(self) -> int:
         return (_FIRST_WORD + len(self.words)).bit_length()
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token or end of text, that text's number, and its half."""
+    @property
+    def _code(self) -> np.dtype:
+        """The type that holds a symbol and, in its lowest bit, a half."""
+        return np.min_scalar_type(2 ** (self.bits + 1) - 1)
+
+    def spell(self, texts: pa.Array) -> pa.BinaryArray:
+        """For each text the symbols of its tokens and of its end, with their halves."""
         tokens, n_tokens = split_tokens(texts, with_marks=True)
         data, offsets = raw_bytes(tokens)
-        lengths = np.minimum(np.diff(offsets), _CLASS_LENGTHS) - 1
-        classes = _FIRST_CLASS + _CLASS_KINDS[data[offsets[:-1]]] * _CLASS_LENGTHS + lengths
+        lengths, ends = np.diff(offsets), np.cumsum(n_tokens)
+        kinds = _CLASS_KINDS[data[offsets[:-1]]]
+        classes = _FIRST_CLASS + kinds * _CLASS_LENGTHS + np.minimum(lengths, _CLASS_LENGTHS) - 1
         known = pc.index_in(tokens, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
-        symbols = np.where(known < 0, classes, _FIRST_WORD + known)
-        ends = np.cumsum(n_tokens)
-        symbols = np.insert(symbols, ends, _END)
-        owners, places = spread(n_tokens + 1)
-        grams = symbols.copy()
+        codes = 2 * np.insert(np.where(known < 0, classes, _FIRST_WORD + known), ends, _END)
+        if self.in_halves:
+            # A word is known by its length and the parity of its bytes. Earlier texts rank lower.
+            marks = np.insert(2 * lengths + np.bitwise_xor.reduceat(data, offsets[:-1]) % 2, ends, 0)
+            ranks = np.repeat(np.arange(len(texts)) << 32, n_tokens + 1) | marks
+            codes |= sliding(np.maximum, np.pad(ranks, (_HALF_REACH - 1, 0)), _HALF_REACH) & 1
+        return as_binary(codes.astype(self._code), offsets_of(n_tokens + 1) * self._code.itemsize)
+
+    def ngrams(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-gram that ends at each symbol, the number of its text, and its half."""
+        data, offsets = raw_bytes(spelled)
+        codes = data.view(self._code).astype(np.int64)
+        owners, places = spread(np.diff(offsets) // self._code.itemsize)
+        grams = symbols = codes >> 1
         for back in range(1, self.order):
-            grams |= np.where(places < back, _BEGIN, np.roll(symbols, back)) << back * self.bits
-        if not self.in_halves:
-            return grams, owners, np.zeros_like(grams)
-        # A word is known by its length and the parity of its bytes. Earlier texts rank lower.
-        parities = np.bitwise_xor.reduceat(data, offsets[:-1]) % 2
-        marks = np.insert(np.diff(offsets) * 2 + parities, ends, 0)
-        ranks = np.pad(owners << 32 | marks, (_HALF_REACH - 1, 0))
-        return grams, owners, sliding(np.maximum, ranks, _HALF_REACH) % 2 * _HALF
-
-    def questions(self, texts: pa.Array, model: pa.Array) -> tuple[np.ndarray, ...]:
+            earlier = np.where(places < back, _BEGIN, np.roll(symbols, back))
+            grams = grams | earlier << back * self.bits
+        return grams, owners, (codes & 1) * _HALF
+
+    def questions(self, spelled: pa.Array, model: pa.Array) -> tuple[np.ndarray, ...]:
         """Like ``ngrams``, with the hash of the model that scores each in place of its half."""
-        grams, owners, halves = self.ngrams(texts)
+        grams, owners, halves = self.ngrams(spelled)
         return grams, owners, model.to_numpy()[owners] ^ halves ^ (_HALF * self.in_halves)
 
 
@@ -160,43 +180,43 @@ def with_entropy(texts: DataFrame, models: LanguageModels) -> DataFrame:
     if models.entries.n_rows * _ENTRY_BYTES > max_broadcast_bytes(spark):
         return _with_entropy_by_block(texts, models)
     arrays = spark.sparkContext.broadcast(_sorted_arrays(models.entries.rows.toArrow()))
-    entropy = per_slice(lambda *columns: _entropies(*columns, alphabet, *arrays.value), "double")
-    return texts.withColumn("entropy", entropy("text", "model")).drop("text")
+
+    def entropy(text: pa.Array, model: pa.Array) -> np.ndarray:
+        return _entropies(alphabet.spell(text), model, alphabet, *arrays.value)
+
+    return texts.withColumn("entropy", per_slice(entropy, "double")("text", "model")).drop("text")
 
 
 def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    alphabet = models.alphabet
-    carried = texts.drop("text").schema
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64(*texts.columns), F.lit(n_bytes // _BLOCK_BYTES + 1))
-    # Repeated rows are scored once, so that they cannot crowd a block.
-    distinct = texts.groupBy(*texts.columns).agg(F.count("*").alias("copies"))
-    blocks = distinct.withColumn("block", block).groupBy("block")
+    """A block is a stretch of one input partition, and is fixed by storing it."""
+    alphabet, carried = models.alphabet, texts.drop("text").schema
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_ROW_BITS)
+    spelled = texts.withColumn("text", per_slice(alphabet.spell, "binary")("text"))
+    blocks = write_aside(spelled.withColumn("block", block)).groupBy("block")
 
     def ask(rows: pa.Table) -> pa.Table:
-        wanted = np.empty(0, np.int64)
-        for text, model in _sliced(rows):
-            grams, _, scorers = alphabet.questions(text, model)
-            for length in range(1, alphabet.order + 1):
-                keys = _hashes(grams, scorers, length, alphabet)
-                wanted = pc.unique(pa.chunked_array([wanted, *keys]))
+        def keys_of(spelled: pa.Array, model: pa.Array) -> pa.Array:
+            grams, _, scorers = alphabet.questions(spelled, model)
+            lengths = range(1, alphabet.order + 1)
+            return pc.unique(np.ravel([_hashes(grams, scorers, n, alphabet) for n in lengths]))
+
+        wanted = pc.unique(pa.chunked_array([keys_of(*part) for part in _sliced(rows)]))
         return pa.table({"block": pa.repeat(rows["block"][0], len(wanted)), "hash": wanted})
 
     def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
         arrays = _sorted_arrays(entries)
-        found = [_entropies(text, model, alphabet, *arrays) for text, model in _sliced(rows)]
-        entropy = pa.chunked_array(found, pa.float64())
-        return rows.select([*carried.names, "copies"]).append_column("entropy", entropy)
+        found = [_entropies(*part, alphabet, *arrays) for part in _sliced(rows)]
+        return rows.select(carried.names).append_column("entropy", pa.chunked_array(found))
 
-    answers = blocks.applyInArrow(ask, "block bigint, hash bigint").join(models.entries.rows, "hash")
-    result = StructType([*carried, distinct.schema["copies"], StructField("entropy", DoubleType())])
-    scored = blocks.cogroup(write_aside(answers).groupBy("block")).applyInArrow(score, result)
-    return scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    asked = blocks.applyInArrow(ask, "block bigint, hash bigint")
+    answers = asked.join(models.entries.rows.hint("shuffle_hash"), "hash").groupBy("block")
+    result = StructType([*carried, StructField("entropy", DoubleType())])
+    return blocks.cogroup(answers).applyInArrow(score, result)
 
 
 def _sliced(rows: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
     for batch in rows.to_batches():
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _SPELLED_SLICE_BYTES):
             yield batch["text"][part], batch["model"][part]
 
 
@@ -257,7 +277,8 @@ def _count_ngrams(
     batches: Iterator[pa.RecordBatch], alphabet: Alphabet
 ) -> Iterator[pa.RecordBatch]:
     for model, parts in _texts_by_model(batches):
-        marked = [grams | halves for grams, _, halves in map(alphabet.ngrams, parts)]
+        found = (alphabet.ngrams(alphabet.spell(part)) for part in parts)
+        marked = [grams | halves for grams, _, halves in found]
         keys, counts = np.unique(np.concatenate(marked), return_counts=True)
         models = model.as_py() ^ (keys & _HALF)
         yield pa.record_batch({"model": models, "gram": keys & ~_HALF, "n": counts})
@@ -279,7 +300,7 @@ def _hashes(
 
 
 def _entropies(
-    texts: pa.Array, model: pa.Array, alphabet: Alphabet, hashes: np.ndarray, logs: np.ndarray
+    spelled: pa.Array, model: pa.Array, alphabet: Alphabet, hashes: np.ndarray, logs: np.ndarray
 ) -> np.ndarray:
     """Look up each n-gram, and back off to ever shorter ones for those that are missing."""
 
@@ -288,9 +309,9 @@ def _entropies(
         found = hashes[places] == keys
         return found, np.where(found, logs[places], 0)
 
-    grams, owners, scorers = alphabet.questions(texts, model)
-    add_up = partial(np.bincount, minlength=len(texts))
-    n_predicted, totals = add_up(owners), np.zeros(len(texts))
+    grams, owners, scorers = alphabet.questions(spelled, model)
+    add_up = partial(np.bincount, minlength=len(spelled))
+    n_predicted, totals = add_up(owners), np.zeros(len(spelled))
     for length in range(alphabet.order, 0, -1):
         own, context = _hashes(grams, scorers, length, alphabet)
         found, log_p = look_up(own)
