@@ -2,13 +2,13 @@
 
 The estimate follows Chen and Goodman (1998). Many models are fitted at once: every text names the
 one that it belongs to by a 64-bit hash. The most frequent words and punctuation marks are symbols
-of their own, and every other word stands for its class: its length and kind of first character.
+of their own, and every other word stands for its class: its kind of first byte, and its ending.
 That bounds all groups in the estimate by the size of the alphabet.
 
 A model flatters the text that it was counted on, and all the more if that text has many copies. To
 judge a corpus by itself, its n-grams can be counted in two halves, and each half be scored by the
-model of the other. An n-gram's half follows from the longest word just before it, so all copies of
-a passage fall alike, whichever documents hold them.
+model of the other. An n-gram's half follows from the hash of one word shortly before it, so all
+copies of a passage fall alike, whichever documents hold them, and few edits change that.
 
 A fitted model is a table of hashes and logarithms, which tasks search as two sorted arrays. If it
 is too large to broadcast, the texts' symbols are stored in blocks, and each block is sent just the
@@ -45,16 +45,18 @@ from wardsight.workspace import Snapshot, snapshot, write_aside
 
 # No symbol is 0, so that packed n-grams of different lengths differ.
 _BEGIN, _END, _FIRST_CLASS = 1, 2, 3
-_CLASS_LENGTHS = 16
+_CLASS_ENDINGS = 509
 _CLASS_KINDS = np.zeros(256, np.int64)
 _CLASS_KINDS[list(string.ascii_uppercase.encode())] = 1
 _CLASS_KINDS[list(string.digits.encode())] = 2
 _CLASS_KINDS[list(string.punctuation.encode())] = 3
-_FIRST_WORD = _FIRST_CLASS + 4 * _CLASS_LENGTHS
+_FIRST_WORD = _FIRST_CLASS + 4 * _CLASS_ENDINGS
 
 # The models of the two halves differ in this bit of their hashes, which no n-gram reaches.
 _HALF = np.iinfo(np.int64).min
 _HALF_REACH = 16
+_LONG_WORD = 5
+_BYTE_HASHES = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
 
 _ENTRY_BYTES = 12
 _BLOCK_ROW_BITS = 16
@@ -94,15 +96,13 @@ class Alphabet:
         tokens, n_tokens = split_tokens(texts, with_marks=True)
         data, offsets = raw_bytes(tokens)
         lengths, ends = np.diff(offsets), np.cumsum(n_tokens)
+        endings = data[offsets[1:] - 1] * np.int64(257) + data[offsets[1:] - np.minimum(lengths, 2)]
         kinds = _CLASS_KINDS[data[offsets[:-1]]]
-        classes = _FIRST_CLASS + kinds * _CLASS_LENGTHS + np.minimum(lengths, _CLASS_LENGTHS) - 1
+        classes = _FIRST_CLASS + kinds * _CLASS_ENDINGS + endings % _CLASS_ENDINGS
         known = pc.index_in(tokens, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
         codes = 2 * np.insert(np.where(known < 0, classes, _FIRST_WORD + known), ends, _END)
         if self.in_halves:
-            # A word is known by its length and the parity of its bytes. Earlier texts rank lower.
-            marks = np.insert(2 * lengths + np.bitwise_xor.reduceat(data, offsets[:-1]) % 2, ends, 0)
-            ranks = np.repeat(np.arange(len(texts)) << 32, n_tokens + 1) | marks
-            codes |= sliding(np.maximum, np.pad(ranks, (_HALF_REACH - 1, 0)), _HALF_REACH) & 1
+            codes |= _halves(data, offsets, n_tokens)
         return as_binary(codes.astype(self._code), offsets_of(n_tokens + 1) * self._code.itemsize)
 
     def ngrams(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,6 +122,16 @@ class Alphabet:
         return grams, owners, model.to_numpy()[owners] ^ halves ^ (_HALF * self.in_halves)
 
 
+def _halves(data: np.ndarray, offsets: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    """For each token and end of text, a bit of the largest hash among the long words up to it."""
+    sums = np.add.reduceat(_BYTE_HASHES[data], offsets[:-1], dtype=np.uint32)
+    marks = np.minimum(np.diff(offsets), _LONG_WORD).astype(np.int64) << 24 | sums >> 8
+    # Earlier texts rank lower, so they never decide.
+    owners = np.repeat(np.arange(len(n_tokens)), n_tokens + 1)
+    ranks = owners << 32 | np.insert(marks, np.cumsum(n_tokens), 0)
+    return sliding(np.maximum, np.pad(ranks, (_HALF_REACH - 1, 0)), _HALF_REACH) & 1
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """``entries`` has rows of ``hash, log``: probabilities of n-grams and back-offs of contexts."""

@@ -43,7 +43,7 @@ class Rules:
     upper_power: float = 2.0
     min_documents: int = 10
     order: int = 3
-    vocabulary_size: int = 256
+    vocabulary_size: int = 128
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
