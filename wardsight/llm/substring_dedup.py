@@ -7,16 +7,19 @@ document with a smaller id. Grouping all windows would shuffle several times the
    *anchor*: the smallest hash among the window's phrases of a third of its length. Equal windows
    have equal anchors, so no repeat is lost. Neighbouring windows mostly share theirs, so a whole
    run of windows costs one update and one lookup.
-2. Only the windows estimated to be repeated are grouped, by a 128-bit digest of all their words.
-   Each task settles the repeats that it sees by itself, so of a passage that is in a third of all
-   documents just one copy per slice of input is shuffled.
+2. Only the windows estimated to be repeated are grouped, by 128-bit digests of all their words.
+   Whole runs are grouped first, which settles copies and the middle of long passages. Single
+   windows are compared only where different runs share an anchor.
+
+Both groupings start within the tasks, so of a passage that is in a third of all documents just one
+copy per slice of input is shuffled to the same place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SETTLED_BYTES = 2**22
 # Windows are listed in pages: bit b of page p stands for the one that starts at word 64 p + b.
 _PAGE = 64
+_RUNS = "array<struct<anchor: bigint, start: int, size: int, digest: binary>>"
 _CANDIDATES = "doc_id bigint, text_hash bigint, high bigint, low bigint, page int, bits bigint"
 _CUT = """n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>,
           remainder binary"""
@@ -75,7 +79,15 @@ def _cut_documents(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(*identity(), utf8().alias("text"))
-    repeats = _repeated_windows(texts, _suspect_runs(texts, window), window)
+    copied, doubtful = _group_runs(_suspect_runs(texts, window))
+    repeats = (
+        _as_pages(copied)
+        .union(_repeated_windows(texts, doubtful, window))
+        .groupBy(*IDENTITY, "page")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(*IDENTITY)
+        .agg(F.expr("collect_list(struct(page, bits)) AS pages"))
+    )
     cut = per_text(partial(_cut, window=window), _CUT)(utf8("doc.text"), "pages")
     return (
         with_findings(docs, repeats, "left")
@@ -85,53 +97,95 @@ def _cut_documents(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the ``runs`` of windows that the sketch estimates to be repeated."""
-    find_runs = per_slice(
-        partial(_anchor_runs, window=window), "array<struct<anchor: bigint, start: int, size: int>>"
-    )
+    """The runs of windows that the sketch estimates to be repeated."""
+    find_runs = per_slice(partial(_anchor_runs, window=window), _RUNS)
     stored = snapshot(
         texts.select(*IDENTITY, find_runs("text").alias("runs")),
         write_aside,
         n_runs=F.expr("coalesce(sum(size(runs)), 0)"),
     )
     sketch = build_sketch(stored.rows, "runs.anchor", stored.measures["n_runs"])
-    suspects = sketch.maybe_repeated(stored.rows.select(*IDENTITY, F.inline("runs")), "anchor")
-    return suspects.groupBy(*IDENTITY).agg(F.expr("collect_set(struct(start, size)) AS runs"))
+    return sketch.maybe_repeated(stored.rows.select(*IDENTITY, F.inline("runs")), "anchor")
+
+
+def _group_runs(suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that a smaller id holds whole, and the first holders of runs that overlap others.
+
+    Equal windows have equal anchors, so an anchor whose runs are all equal needs no closer look.
+    """
+    suspects = write_aside(suspects)
+    variants = write_aside(
+        suspects.groupBy("anchor", "digest").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
+        )
+    )
+    anchors = variants.groupBy("anchor").agg(F.expr("count(*) > 1 AS varies")).where("varies")
+    marked = attach(variants, anchors, ["anchor"], "left").where("n_rows > 1 OR varies")
+    shared = snapshot(marked.drop("anchor"), write_aside)
+    found = attach(suspects, shared, ["digest"], key_sizes=shared.rows)
+    judged = write_aside(
+        found.where("first_id < doc_id OR varies").select(
+            *IDENTITY, "start", "size", F.expr("first_id < doc_id AS is_copy")
+        )
+    )
+    return judged.where("is_copy"), judged.where("NOT is_copy")
+
+
+def _as_pages(runs: DataFrame) -> DataFrame:
+    pages = f"explode(sequence(int(start DIV {_PAGE}), int((start + size - 1) DIV {_PAGE})))"
+    before = f"greatest(start - page * {_PAGE}, 0)"
+    after = f"greatest((page + 1) * {_PAGE} - start - size, 0)"
+    bits = f"shiftleft(-1L, {before}) & shiftrightunsigned(-1L, {after}) AS bits"
+    return runs.withColumn("page", F.expr(pages)).selectExpr(*IDENTITY, "page", bits)
 
 
-def _repeated_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """Per document, the ``pages`` of its windows that a document with a smaller id holds too."""
-    candidates = attach(texts, suspects, IDENTITY).mapInArrow(
+def _repeated_windows(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """Pages of the runs' windows that a document with a smaller id holds too."""
+    per_document = runs.groupBy(*IDENTITY).agg(F.expr("collect_set(struct(start, size)) AS runs"))
+    candidates = attach(texts, per_document, IDENTITY).mapInArrow(
         partial(_list_candidates, window=window), _CANDIDATES
     )
     # Settled windows have no digest; they are spread by document.
     equal = Window.partitionBy(F.coalesce("high", F.xxhash64(*IDENTITY)), "low")
-    return (
-        candidates.withColumn("first_id", F.min("doc_id").over(equal))
-        .where("low IS NULL OR first_id < doc_id")
-        .groupBy(*IDENTITY, "page")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(*IDENTITY)
-        .agg(F.expr("collect_list(struct(page, bits)) AS pages"))
-    )
+    firsts = candidates.withColumn("first_id", F.min("doc_id").over(equal))
+    return firsts.where("low IS NULL OR first_id < doc_id").select(*IDENTITY, "page", "bits")
+
+
+class _Words:
+    """The words of some texts in a row."""
+
+    def __init__(self, texts: Iterable[bytes]):
+        split = [text.split() for text in texts]
+        self.counts = np.array([len(words) for words in split])
+        self.firsts = offsets_of(self.counts)
+        self.all = list(chain.from_iterable(split))
+
+    def digests(self, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
+        """A digest of each range of words."""
+        spaced = b" ".join(self.all)
+        offsets = offsets_of(np.fromiter(map(len, self.all), np.int64) + 1)
+        bounds = zip(offsets[starts].tolist(), (offsets[stops] - 1).tolist())
+        return [xxh3_128_digest(spaced[begin:end]) for begin, end in bounds]
 
 
 def _anchor_runs(texts: pa.Array, window: int) -> pa.ListArray:
     """For each text, its windows as runs that share an anchor."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, t.split()), np.uint64) for t in texts.to_pylist()]
-    n_words = np.array([len(words) for words in hashed])
-    owners, starts = spread(np.maximum(n_words - window + 1, 0))
-    padded = np.concatenate([*hashed, np.zeros(window, np.uint64)])
-    anchors = _anchors(padded, window)[offsets_of(n_words)[owners] + starts]
-    firsts = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
-    # A minimum tends to be small, so its bits are mixed before the sketch picks counters by them.
-    mixed = (anchors[firsts] ^ anchors[firsts] >> 32) * _MIXER
-    sizes = np.diff(firsts, append=len(anchors))
-    runs = pa.StructArray.from_arrays(
-        [mixed.view(np.int64), starts[firsts].astype(np.int32), sizes.astype(np.int32)],
-        ["anchor", "start", "size"],
-    )
-    return as_lists(runs, np.bincount(owners[firsts], minlength=len(texts)))
+    words = _Words(texts.to_pylist())
+    owners, starts = spread(np.maximum(words.counts - window + 1, 0))
+    places = words.firsts[owners] + starts
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.all), np.uint64)
+    anchors = _anchors(np.pad(hashes, (0, window)), window)[places]
+    opens = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
+    sizes = np.diff(opens, append=len(anchors))
+    runs = {
+        # A minimum tends to be small, so its bits are mixed before the sketch picks counters.
+        "anchor": ((anchors[opens] ^ anchors[opens] >> 32) * _MIXER).view(np.int64),
+        "start": starts[opens].astype(np.int32),
+        "size": sizes.astype(np.int32),
+        "digest": words.digests(places[opens], places[opens] + sizes + window - 1),
+    }
+    n_runs = np.bincount(owners[opens], minlength=len(texts))
+    return as_lists(pa.record_batch(runs).to_struct_array(), n_runs)
 
 
 def _anchors(words: np.ndarray, window: int) -> np.ndarray:
@@ -148,22 +202,15 @@ def _list_candidates(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
     for batch in batches:
         for rows in slices(batch["text"], _SETTLED_BYTES):
             docs = {(doc["doc_id"], doc["text_hash"]): doc for doc in batch[rows].to_pylist()}
-            found = [_digests(doc["text"], doc["runs"], window) for doc in docs.values()]
-            owners = np.repeat(list(docs), [len(starts) for starts, _ in found], axis=0)
-            starts, digests = map(np.concatenate, zip(*found))
-            yield from _settle(owners, starts, digests).to_batches()
-
-
-def _digests(text: bytes, runs: list[dict], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of every window in the runs, and the two halves of its digest."""
-    words = text.split()
-    spaced = b" ".join(words)
-    offsets = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
-    run, within = spread(np.array([each["size"] for each in runs]))
-    starts = np.array([each["start"] for each in runs])[run] + within
-    bounds = zip(offsets[starts].tolist(), (offsets[starts + window] - 1).tolist())
-    digests = b"".join([xxh3_128_digest(spaced[begin:end]) for begin, end in bounds])
-    return starts, np.frombuffer(digests, np.int64).reshape(-1, 2)
+            words = _Words(doc["text"] for doc in docs.values())
+            runs = [(n, *run.values()) for n, doc in enumerate(docs.values()) for run in doc["runs"]]
+            owners, starts, sizes = np.array(runs).T
+            run, within = spread(sizes)
+            owners, starts = owners[run], starts[run] + within
+            places = words.firsts[owners] + starts
+            digests = np.frombuffer(b"".join(words.digests(places, places + window)), np.int64)
+            settled = _settle(np.array(list(docs))[owners], starts, digests.reshape(-1, 2))
+            yield from settled.to_batches()
 
 
 def _settle(owners: np.ndarray, starts: np.ndarray, digests: np.ndarray) -> pa.Table:
