@@ -44,7 +44,18 @@ def attach(
         return _join(rows, broadcast_if_small(table), keys, how)
     if rows.isStreaming:
         raise ValueError("a table too large to broadcast must be attached inside each batch")
-    rows, entries = _salt_hot_keys(rows, table.rows, keys, key_sizes)
+    return attach_by_shuffle(rows, table.rows, keys, how, key_sizes)
+
+
+def attach_by_shuffle(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_sizes: DataFrame | None = None,
+) -> DataFrame:
+    """The salted route of ``attach``, for a table that is about as large as the rows."""
+    rows, entries = _salt_hot_keys(rows, table, keys, key_sizes)
     return _join(rows, entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
