@@ -315,7 +315,9 @@ def _entropies(
     """Look up each n-gram, and back off to ever shorter ones for those that are missing."""
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = np.searchsorted(hashes, keys)
+        # Searching in ascending order keeps the arrays in the processor's cache.
+        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+        places[order] = np.searchsorted(hashes, keys[order])
         found = hashes[places] == keys
         return found, np.where(found, logs[places], 0)
 
