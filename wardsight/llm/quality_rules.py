@@ -23,6 +23,8 @@ from wardsight.workspace import write_aside
 
 SURFACE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Entropies lie close together, so their median is sought in fine cells.
+_CELL_RESOLUTION = 512
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a character in UTF-8.
 _NOT_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -79,7 +81,8 @@ def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
     scored = with_entropy(texts.withColumn("counts", counts("text")), models)
     scored = write_aside(scored.select(*IDENTITY, "lang", "entropy", fields_of(F.col("counts"))))
-    medians = exact_quantiles(scored.where("n_words > 0"), ["lang"], "entropy", {"median": 0.5})
+    worded = scored.where("n_words > 0")
+    medians = exact_quantiles(worded, ["lang"], "entropy", {"median": 0.5}, _CELL_RESOLUTION)
     bands = medians.where(F.col("n_rows") >= rules.min_documents).select(
         "lang",
         (F.col("median") * rules.lower_power).alias("low"),
