@@ -26,6 +26,7 @@ from wardsight.operators.ranking import in_cells, number_rows
 from wardsight.workspace import checkpoint, snapshot, write_aside
 
 _LEAST_QUALITY = 1e-6
+_CELL_RESOLUTION = 256
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 
 
@@ -139,7 +140,8 @@ def _boundaries(drawn: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("epochs", F.expr("floor(target / greatest(source_size, 1))"))
         .withColumn("rest", F.expr("greatest(target - epochs * source_size, 0)"))
     )
-    in_cell = in_cells(drawn.where("size > 0").select("source", "key", "size"), ["source"], "key")
+    nonempty = drawn.where("size > 0").select("source", "key", "size")
+    in_cell = in_cells(nonempty, ["source"], "key", resolution=_CELL_RESOLUTION)
     cells = in_cell.groupBy("source", "below").agg(F.sum("size").alias("size"))
     cells = attach(cells, targets.select("source", "rest"), ["source"])
     last_cells = _where_budget_ends(cells, "below").select("source", "below", "rest")
