@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 
 from wardsight.llm.findings import fields_of
 from wardsight.llm.pair_merges import Merger
-from wardsight.llm.texts import as_binary, as_lists, offsets_of, per_slice, per_text, raw_bytes
+from wardsight.llm.texts import (
+    as_binary,
+    as_lists,
+    offsets_of,
+    per_slice,
+    per_text,
+    raw_bytes,
+    valid_text,
+)
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,12 +84,13 @@ def encode(
     """``doc_id, token_ids`` for every row, repeated ones and those without an id included.
 
     Null and empty texts have no ids. There are no special tokens: their names are ordinary text.
-    Among pairs of equal rank the leftmost merges first.
+    Among pairs of equal rank the leftmost merges first. Invalid UTF-8 is replaced as in
+    ``make_valid_utf8``. No rows give no rows, and other columns are ignored.
     """
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunks need at least one character, and as many as their overlap")
     encoder = _Encoder(vocabulary)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", valid_text().alias("text"))
     fits = F.octet_length("text") <= chunk_chars
     encode_whole = per_slice(encoder.encode_texts, "array<int>")
     short = texts.where(fits).select("doc_id", encode_whole("text").alias("token_ids"))

@@ -176,7 +176,8 @@ def fit_models(texts: DataFrame, alphabet: Alphabet) -> LanguageModels:
         lower = write_aside(level) if length < alphabet.order else level
         own = "struct(model ^ (gram * 2) AS hash, float(ln(p)) AS log)"
         context = "struct(model ^ (context * 2 + 1) AS hash, float(ln(back_off)) AS log)"
-        entries.append(lower.selectExpr(f"inline(if(opens, array({own}, {context}), array({own})))"))
+        listed = f"if(opens, array({own}, {context}), array({own}))"
+        entries.append(lower.selectExpr(f"inline({listed})"))
     return LanguageModels(alphabet, snapshot(reduce(DataFrame.unionByName, entries), write_aside))
 
 
@@ -244,7 +245,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
 def _interpolated(
     counts: DataFrame, lower: DataFrame | None, length: int, alphabet: Alphabet
 ) -> DataFrame:
-    """Each n-gram's probability ``p``, and the ``back_off`` of the context that one of them opens."""
+    """Each n-gram's probability ``p``, and the ``back_off`` of the context that one ``opens``."""
     if lower is None:
         counts = counts.withColumn("lower", F.lit(1 / alphabet.n_outcomes))
     else:
@@ -280,7 +281,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for model, parts in _texts_by_model(batches):
         split = [split_tokens(part, with_marks=True)[0] for part in parts]
         tokens, counts = pc.value_counts(pa.chunked_array(split)).flatten()
-        yield pa.record_batch({"model": pa.repeat(model, len(tokens)), "token": tokens, "n": counts})
+        models = pa.repeat(model, len(tokens))
+        yield pa.record_batch({"model": models, "token": tokens, "n": counts})
 
 
 def _count_ngrams(

@@ -60,7 +60,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Documents are taken whole, however long, so a source misses its target by at most half of one.
     Rows with the same id and text draw the same key, and count as one document in this. Null is a
     source like any other. Texts without words have size 0 and no copies. The draw depends on the
-    seed, the id and the text only, so every run agrees.
+    seed, the id and the text only, so every run agrees. No rows give no rows, and other columns are
+    ignored.
     """
     drawn = write_aside(_drawn(docs, recipe, F.col("doc_id")))
     planned = _with_copies(drawn, _boundaries(drawn, recipe))
@@ -68,7 +69,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The documents, each repeated as often as ``plan_mix`` says."""
+    """The documents with all their columns, each repeated as often as ``plan_mix`` says."""
     drawn = _drawn(docs, recipe, F.struct("*"))
     narrow = write_aside(_drawn(docs, recipe, F.col("doc_id")))
     taken = _with_copies(drawn, _boundaries(narrow, recipe)).where("copies > 0")

@@ -67,7 +67,8 @@ def search(
 
     def beam_search(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
         entries = np.flatnonzero(nodes["is_entry"].to_numpy())
-        return Graph(_matrix(nodes["edges"]), entries).nearest(vectors, asked, max(beam_width, k + 1))
+        graph = Graph(_matrix(nodes["edges"]), entries)
+        return graph.nearest(vectors, asked, max(beam_width, k + 1))
 
     return _best_of_shards(index, queries, k, block_rows, beam_search)
 

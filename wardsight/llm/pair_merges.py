@@ -1,4 +1,4 @@
-"""Merging the bytes of pieces into tokens: always the neighbours whose token has the lowest rank."""
+"""Merging the bytes of pieces into tokens: first the neighbours whose token has the lowest rank."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ class Merger:
         self.tokens = pa.array(tokens, pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         cuts = ((token[:cut], token[cut:]) for token in tokens for cut in range(1, len(token)))
-        joins = [(ranks[a] << 32 | ranks[b], ranks[a + b]) for a, b in cuts if a in ranks and b in ranks]
+        parts = [(a, b) for a, b in cuts if a in ranks and b in ranks]
+        joins = [(ranks[a] << 32 | ranks[b], ranks[a + b]) for a, b in parts]
         self.pairs, self.joined = np.array([*sorted(joins), (2**63 - 1, _NO_TOKEN)]).T.copy()
         self.byte_pairs = self._join(self.byte_ids[:, None], self.byte_ids)
 
@@ -34,7 +35,8 @@ class Merger:
         # Each id is noted within the bytes of its piece, in order; the other bytes stay at -1.
         noted = np.full(len(data), -1, np.int32)
         noted[offsets[:-1]] = pc.index_in(pieces, self.tokens).fill_null(-1)
-        starts, lengths = (each[noted[offsets[:-1]] < 0] for each in (offsets[:-1], np.diff(offsets)))
+        unknown = noted[offsets[:-1]] < 0
+        starts, lengths = offsets[:-1][unknown], np.diff(offsets)[unknown]
 
         long = lengths > _SHORT_PIECE
         for start, stop in zip(starts[long], (starts + lengths)[long]):

@@ -140,7 +140,7 @@ def robust_prune(
 
 
 def _reversed_edges(edges: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The targets of the nodes' edges, and for each a full row of the nodes that rank it highest."""
+    """The targets of the nodes' edges, each with a full row of the nodes that rank it highest."""
     ranks, rows = np.nonzero(edges[nodes].T != NO_EDGE)
     targets = edges[nodes[rows], ranks]
     distinct, counts = np.unique(targets, return_counts=True)

@@ -69,7 +69,8 @@ class ByteNetwork:
     def score(self, text: Column | str = "text") -> Column:
         """The probability of the label 1, from every byte of a text however long.
 
-        A null or empty text is scored as one chunk of padding. Equal texts score alike.
+        A null or empty text is scored as one chunk of padding. Equal texts score alike, and no
+        other column or row has any influence.
         """
         return per_slice(self.probabilities, "double")(utf8(text))
 
@@ -112,7 +113,7 @@ class ByteNetwork:
         }
 
     def _respond(self, chunk_bytes: np.ndarray) -> np.ndarray:
-        """The filters' responses by position, chunk and filter, from bytes by position and chunk."""
+        """The responses by position, chunk and filter, from bytes by position and chunk."""
         patches = sliding_window_view(chunk_bytes, _WIDTH, axis=0)
         embedded = self.weights["embedding"].take(patches, axis=0)
         responses = embedded.reshape(-1, _WIDTH * _EMBEDDING) @ self.weights["filters"]

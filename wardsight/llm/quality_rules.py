@@ -54,7 +54,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words inside three-word windows that occur twice. Long texts are counted whole. Null and empty
     texts have no words and fail. A null ``lang`` is a language of its own. A perplexity equal to
-    an end of the band is inside it. Repeated rows are all counted and returned.
+    an end of the band is inside it. Repeated rows are all counted and returned, no rows give no
+    rows, and other columns are ignored.
     """
     return _judged(docs, rules).select(
         "doc_id",
@@ -68,13 +69,14 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def filter_by_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents that ``judge_quality`` keeps."""
+    """The documents that ``judge_quality`` keeps, with all their columns."""
     rejected = _judged(docs, rules).where("NOT kept").select(*IDENTITY, "lang").distinct()
     return with_findings(docs, rejected, "anti", ["lang"]).select("doc.*")
 
 
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
-    texts = docs.select(*identity(), "lang", F.xxhash64("lang").alias("model"), utf8().alias("text"))
+    model = F.xxhash64("lang").alias("model")
+    texts = docs.select(*identity(), "lang", model, utf8().alias("text"))
     alphabet = Alphabet(frequent_words(texts, rules.vocabulary_size), rules.order, in_halves=True)
     models = fit_models(texts, alphabet)
 

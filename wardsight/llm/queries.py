@@ -36,7 +36,8 @@ WITH texts AS MATERIALIZED (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 words AS (
-    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts),
 windows AS (
     SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
@@ -141,8 +142,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every document's unigram token count under the pieces and scores of the 32,000-piece model."""
-    vocabulary = UnigramVocabulary.from_sentencepiece(_vocabulary_file(folder, "piece_bpe_32k.model"))
+    """Every document's unigram token count, by the pieces and scores of the 32,000-piece model."""
+    path = _vocabulary_file(folder, "piece_bpe_32k.model")
+    vocabulary = UnigramVocabulary.from_sentencepiece(path)
     return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
 
 
@@ -167,7 +169,12 @@ def _fold(n_folds: int) -> Column:
 
 
 def _classify(
-    spark: SparkSession, data_dir: str, label: str, fit: Callable, held_out: Column, threshold: float
+    spark: SparkSession,
+    data_dir: str,
+    label: str,
+    fit: Callable,
+    held_out: Column,
+    threshold: float,
 ) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)

@@ -41,7 +41,8 @@ def near_duplicate_groups(
     A group holds all rows that a chain of links connects, and is named after its smallest id (null
     if it has none). The letters A to Z count as lower case. A text with fewer words than a shingle
     is one shingle, and a long one counts whole. Null and empty texts have the fingerprint 0. A bit
-    that is set in exactly half of the shingles' hashes is 0. Repeated rows are all returned.
+    that is set in exactly half of the shingles' hashes is 0. Repeated rows are all returned,
+    no rows give no rows, and other columns are ignored.
     """
     groups = _grouped(docs, shingle_words, max_distance)
     return groups.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id", "group_rows")
@@ -50,7 +51,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id."""
+    """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id.
+
+    The row keeps all its columns. Of repeated rows, too, only one stays.
+    """
     members = _grouped(docs, shingle_words, max_distance).where("group_rows > 1")
     verdicts = members.groupBy(*IDENTITY).agg(
         F.expr("any(doc_id <=> leader.doc_id AND text_hash = leader.text_hash) AS leads"),
@@ -82,18 +86,18 @@ def link_fingerprints(
     few = members.where(F.col("n_rows") <= max_bucket)
     pairs = few.join(few.selectExpr("key", "node AS other"), "key").where("node < other")
     crowded = members.where(F.col("n_rows") > max_bucket).select("node").distinct()
-    proposed = pairs.select("node", "other").unionByName(_hub_links(crowded, max_distance))
+    proposed = pairs.select("node", "other").unionByName(_hub_links(crowded))
     return proposed.where(F.expr("bit_count(node ^ other)").between(1, max_distance)).distinct()
 
 
-def _hub_links(nodes: DataFrame, max_distance: int) -> DataFrame:
+def _hub_links(nodes: DataFrame) -> DataFrame:
     """Link fingerprints through the values within one bit of them.
 
     At most 65 fingerprints surround a value, all within two bits of each other, so linking them to
     one of their number connects as much as all their pairs would. The value itself is the
     preferred hub, which also covers the pairs that are one bit apart.
     """
-    flips = "transform(sequence(0, 63), place -> shiftleft(1L, place))" if max_distance else "array()"
+    flips = "transform(sequence(0, 63), place -> shiftleft(1L, place))"
     around = nodes.selectExpr("node", f"explode(concat(array(0L), {flips})) AS flip")
     hub = F.expr("min(struct(flip <> 0, node))").over(Window.partitionBy(F.expr("node ^ flip")))
     return around.select("node", hub["node"].alias("other"))

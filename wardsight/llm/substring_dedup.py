@@ -56,11 +56,12 @@ _CUT = """n_words bigint, n_removed bigint, removed array<struct<start: int, sto
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per row ``doc_id, n_words, n_removed``, the ``removed`` ranges of words and the ``text`` left.
+    """Per row ``doc_id, n_words, n_removed``, the ``removed`` word ranges and the ``text`` left.
 
     Windows are judged on the input, not on what is left of it. Null, empty and short texts have no
     window and stay as they are; long ones are covered whole. Repeats within a document, or between
     rows of equal id, stay. A row without an id neither loses words nor makes others lose them.
+    Repeated rows are all returned, no rows give no rows, and other columns are ignored.
     """
     cut = _cut_documents(docs.select("doc_id", "text"), window)
     return cut.select("doc_id", "n_words", "n_removed", "removed", "text")
@@ -69,7 +70,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents without their ``repeated_passages``. Those that lose every word go.
 
-    White space between the remaining words is preserved.
+    White space between the remaining words is preserved, and so are all other columns.
     """
     left = _cut_documents(docs, window).where("n_removed = 0 OR n_removed < n_words")
     return left.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
@@ -203,7 +204,8 @@ def _list_candidates(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         for rows in slices(batch["text"], _SETTLED_BYTES):
             docs = {(doc["doc_id"], doc["text_hash"]): doc for doc in batch[rows].to_pylist()}
             words = _Words(doc["text"] for doc in docs.values())
-            runs = [(n, *run.values()) for n, doc in enumerate(docs.values()) for run in doc["runs"]]
+            listed = enumerate(doc["runs"] for doc in docs.values())
+            runs = [(owner, run["start"], run["size"]) for owner, own in listed for run in own]
             owners, starts, sizes = np.array(runs).T
             run, within = spread(sizes)
             owners, starts = owners[run], starts[run] + within

@@ -28,6 +28,11 @@ def utf8(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """A text that Python can decode: empty for null, and with invalid UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold at most ``n_bytes`` besides their first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)

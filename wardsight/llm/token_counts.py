@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.llm.texts import per_text
+from wardsight.llm.texts import per_text, valid_text
 
 SPACE_MARK = "▁"
 
@@ -64,11 +64,14 @@ class UnigramVocabulary:
 
 def token_count(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
     """The number of tokens in a whole text of any length; 0 for a null or empty one."""
-    return per_text(_Counter(vocabulary).count_text, "bigint")(F.coalesce(text, F.lit("")))
+    return per_text(_Counter(vocabulary).count_text, "bigint")(valid_text(text))
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """``doc_id, n_bytes, n_tokens`` for every row, repeated ones and those without an id too."""
+    """``doc_id, n_bytes, n_tokens`` for every row, repeated ones and those without an id too.
+
+    Null and empty texts count 0, no rows give no rows, and other columns are ignored.
+    """
     n_bytes = F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes")
     return docs.select("doc_id", n_bytes, token_count("text", vocabulary).alias("n_tokens"))
 
@@ -76,7 +79,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 def token_totals(docs: DataFrame, vocabulary: UnigramVocabulary, by: Sequence[str]) -> DataFrame:
     """``n_docs`` and ``n_tokens`` per value of the columns ``by``, null included."""
     counted = docs.select(*by, token_count("text", vocabulary).alias("n_tokens"))
-    return counted.groupBy(*by).agg(F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS n_tokens"))
+    totals = F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS n_tokens")
+    return counted.groupBy(*by).agg(*totals)
 
 
 class _Counter(dict):

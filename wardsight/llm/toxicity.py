@@ -78,7 +78,8 @@ class WordNetwork:
     def score(self, text: Column | str = "text") -> Column:
         """The probability of the label 1, from every word of a text however long, in any case.
 
-        A null or empty text is scored as one window of padding. Equal texts score alike.
+        A null or empty text is scored as one window of padding. Equal texts score alike, and no
+        other column or row has any influence.
         """
         return per_slice(self.probabilities, "double")(utf8(F.lower(text)))
 
@@ -172,7 +173,8 @@ def _words_per_text(texts: pa.Array, labels: np.ndarray) -> pa.Table:
     """For each word, the number of texts that hold it, and of those with the label 1."""
     tokens, n_tokens = split_tokens(texts, with_marks=False)
     encoded = tokens.dictionary_encode()
-    pairs = pc.unique(encoded.indices.to_numpy().astype(np.int64) * len(texts) + spread(n_tokens)[0])
+    ids = encoded.indices.to_numpy().astype(np.int64)
+    pairs = pc.unique(ids * len(texts) + spread(n_tokens)[0])
     words, owners = np.divmod(pairs.to_numpy(), len(texts))
     ones = np.bincount(words[labels[owners] == 1], minlength=len(encoded.dictionary))
     return pa.table({"word": encoded.dictionary, "n": np.bincount(words), "ones": ones})

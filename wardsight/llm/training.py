@@ -133,7 +133,7 @@ def sum_rows(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 class Windows:
     """Overlapping windows of one size that cover consecutive sequences of the given lengths.
 
-    A sequence's last window ends where it ends. Only one shorter than a window, or empty, is padded.
+    A sequence's last window ends where it ends. Only one shorter than a window is padded.
     """
 
     def __init__(self, lengths: np.ndarray, size: int, overlap: int):

@@ -93,7 +93,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     the URL's path starts with its own, and the longest that fits decides; among equally long ones
     ``block`` wins. Where none fits, a page is blocked if it holds all tokens of a mined rule (the
     most confident is named) and allowed otherwise. A URL that is null or lacks ``://`` has an
-    empty host and path, and is allowed. Long URLs count whole, and repeated rows are all returned.
+    empty host and path, and is allowed. Long URLs count whole. Repeated rows are all returned, no
+    rows give no rows, and other columns are ignored.
     """
     pages = pages.select("page_id", "url")
     urls = pages.select("url").distinct()
@@ -134,7 +135,8 @@ def _frequent_itemsets(transactions: DataFrame, least: int, max_tokens: int) ->
     for to_choose in range(max_tokens, 0, -1):
         later = F.expr(f"explode(sequence(group + 1, {n_groups} - {to_choose}))")
         group = f"slice(tokens, group * {_GROUP_TOKENS} + 1, {_GROUP_TOKENS})"
-        baskets = baskets.withColumn("group", later).withColumn("items", F.expr(f"items || {group}"))
+        baskets = baskets.withColumn("group", later)
+        baskets = baskets.withColumn("items", F.expr(f"items || {group}"))
     baskets = snapshot(baskets.select("items"))
     if baskets.n_rows < least:
         return transactions.select("tokens").limit(0)
