@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import awkward
@@ -49,6 +52,29 @@ def either_limits(request):
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Drop all shuffle output and cached blocks again and again, as a dying executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    finished = threading.Event()
+
+    def keep_losing():
+        # The pauses grow, so that even a slow machine gets through its stages in the end.
+        pause = 0.2
+        while not finished.wait(pause := pause * 1.05):
+            executor = environment.executorId()
+            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+            for cached in context.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().removeRdd(cached)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        yield
+        finished.set()
+        losses.result()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_dir("sf0.01")

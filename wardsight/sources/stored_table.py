@@ -209,8 +209,8 @@ class KeyedTable(_Versioned):
         first, later = self._scan(layers[:1]), self._scan(layers[1:])
         if len(layers) < 2:
             return first
-        changed = snapshot(later.select(*self.keys))
-        if not changed.is_small:
+        mostly_unchanged = 2 * _rows_in(layers[1:]) < layers[0]["rows"]
+        if not (mostly_unchanged and (changed := snapshot(later.select(*self.keys))).is_small):
             return self.reduce(first.union(later)).to(first.schema)
         touched, untouched = (
             first.join(F.broadcast(changed.rows), list(self.keys), how) for how in ("semi", "anti")

@@ -118,8 +118,10 @@ def anomaly_bursts(
         labels = _with_counts(label(batch, figures, threshold=threshold))
         daily = labels.groupBy("region", F.window("received_at", "1 day")).agg(*_summed_counts())
         spans = daily.withColumn("span", F.window("window.start", f"{days} days", "1 day"))
-        windows.add(name, spans.withColumn("window_start", F.expr("date(span.start)")))
-        alerts.rewrite(name, lambda _: windows.read().where(alarming))
+        changed = checkpoint(spans.withColumn("window_start", F.expr("date(span.start)")))
+        windows.add(name, changed)
+        raised = windows.look_up(changed.select(keys)).where(alarming)
+        alerts.rewrite(name, lambda stored: stored.join(changed, keys, "anti").unionByName(raised))
 
     return StreamJob(parsing.parse_transactions(lines), folder, store, alerts.read)
 
