@@ -13,9 +13,11 @@ A text that fits in one chunk has no seam, and is encoded where it is read.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -30,9 +32,9 @@ from wardsight.llm.texts import (
     as_binary,
     as_lists,
     offsets_of,
-    per_slice,
     per_text,
     raw_bytes,
+    slice_by_slice,
     valid_text,
 )
 
@@ -87,46 +89,85 @@ def encode(
     Among pairs of equal rank the leftmost merges first. Invalid UTF-8 is replaced as in
     ``make_valid_utf8``. No rows give no rows, and other columns are ignored.
     """
+    return _encoded(docs, vocabulary, chunk_chars, overlap, {})
+
+
+def decode(token_ids: Column | str, vocabulary: ByteVocabulary) -> Column:
+    """The tokens' bytes in a row, which for a part of a text need not be valid UTF-8.
+
+    A null list gives no bytes. An id outside the vocabulary is an error.
+    """
+    tokens = pa.array(vocabulary.tokens, pa.binary())
+
+    def concatenate(ids: pa.Array) -> pa.Array:
+        return _concatenate(tokens, ids)
+
+    return F.arrow_udf(concatenate, "binary")(token_ids)
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: ByteVocabulary, chunk_chars: int = 2**15, overlap: int = 256
+) -> DataFrame:
+    """Like ``encode``, with the ids ``decoded`` again in the same Python worker.
+
+    ``ids_sha256`` is a checksum of the ids as little-endian 32-bit integers.
+    """
+    derived = {
+        "ids_sha256 string": _checksums,
+        "decoded binary": partial(_concatenate, pa.array(vocabulary.tokens, pa.binary())),
+    }
+    return _encoded(docs, vocabulary, chunk_chars, overlap, derived)
+
+
+def _concatenate(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    data, offsets = raw_bytes(tokens.take(ids.flatten()))
+    return as_binary(data, offsets[offsets_of(ids.value_lengths().fill_null(0))])
+
+
+def _checksums(ids: pa.ListArray) -> pa.Array:
+    packed = (own.values.to_numpy().astype("<u4") for own in ids)
+    return pa.array([hashlib.sha256(own).hexdigest() for own in packed], pa.string())
+
+
+def _encoded(
+    docs: DataFrame,
+    vocabulary: ByteVocabulary,
+    chunk_chars: int,
+    overlap: int,
+    derived: dict[str, Callable[[pa.ListArray], pa.Array]],
+) -> DataFrame:
+    """``doc_id, token_ids``, and a column made from the ids for each declaration in ``derived``."""
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunks need at least one character, and as many as their overlap")
-    encoder = _Encoder(vocabulary)
+    encoder, fields = _Encoder(vocabulary), ["token_ids array<int>", *derived]
+
+    def results(to_ids: Callable[..., pa.ListArray], *inputs: Column | str) -> Column:
+        def compute(*columns: pa.Array) -> pa.Array:
+            ids = to_ids(*columns)
+            values = [ids, *(derive(ids) for derive in derived.values())]
+            return pa.StructArray.from_arrays(values, [field.split()[0] for field in fields])
+
+        return fields_of(slice_by_slice(compute, ", ".join(fields))(*inputs))
+
     texts = docs.select("doc_id", valid_text().alias("text"))
     fits = F.octet_length("text") <= chunk_chars
-    encode_whole = per_slice(encoder.encode_texts, "array<int>")
-    short = texts.where(fits).select("doc_id", encode_whole("text").alias("token_ids"))
+    short = texts.where(fits).select("doc_id", results(encoder.encode_texts, "text"))
 
-    chunks = _overlapping_chunks(texts.where(~fits), chunk_chars, overlap)
     split = F.struct(
         "start",
         F.substring("chunk", 1, chunk_chars).alias("own"),
         per_text(encoder.piece_lengths, "array<int>")("chunk").alias("lengths"),
     )
-    gathered = (
-        chunks.withColumn("split", split)
+    whole = F.array_join("chunks.own", ""), "chunks.start", "chunks.lengths"
+    long = (
+        _overlapping_chunks(texts.where(~fits), chunk_chars, overlap)
+        .withColumn("split", split)
         .groupBy("doc_id", "digest", "copies")
         .agg(F.sort_array(F.collect_list("split")).alias("chunks"))
+        .select("doc_id", "copies", results(encoder.encode_chunked, *whole))
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    stitched = per_slice(encoder.encode_chunked, "array<int>")(
-        F.array_join("chunks.own", ""), "chunks.start", "chunks.lengths"
-    )
-    long = gathered.select("doc_id", stitched.alias("token_ids"), "copies")
-    repeated = long.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    encoded = short.unionByName(repeated.drop("copies"))
-    return encoded.select("doc_id", fields_of(F.struct("token_ids")))
-
-
-def decode(token_ids: Column | str, vocabulary: ByteVocabulary) -> Column:
-    """The tokens' bytes in a row, which for a part of a text need not be valid UTF-8.
-
-    A null list gives no bytes. An id outside the vocabulary is an error.
-    """
-    tokens = pa.array(vocabulary.tokens, pa.binary())
-
-    def concatenate(ids: pa.Array) -> pa.Array:
-        data, offsets = raw_bytes(tokens.take(ids.flatten()))
-        return as_binary(data, offsets[offsets_of(ids.value_lengths().fill_null(0))])
-
-    return F.arrow_udf(concatenate, "binary")(token_ids)
+    return short.unionByName(long.drop("copies"))
 
 
 def _overlapping_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:

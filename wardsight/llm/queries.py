@@ -6,7 +6,6 @@ The SQL constants state the same results for DuckDB, where SQL can.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -98,19 +97,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
-    vocabulary = byte_vocabulary(folder)
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return with_token_digests(encoded, vocabulary).drop("token_ids")
-
-
-def with_token_digests(encoded: DataFrame, vocabulary: byte_bpe.ByteVocabulary) -> DataFrame:
-    """Add ``n_tokens``, and the SHA-256 of the ids (32 bits, little-endian) and of their bytes."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": F.arrow_udf(_ids_digest, "string")("token_ids"),
-            "decoded_sha256": F.sha2(byte_bpe.decode("token_ids", vocabulary), 256),
-        }
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return checked_token_ids(docs, byte_vocabulary(folder)).drop("token_ids")
+
+
+def checked_token_ids(docs: DataFrame, vocabulary: byte_bpe.ByteVocabulary) -> DataFrame:
+    """Each row's ``token_ids``, their number, and digests of them and of their decoded bytes."""
+    return byte_bpe.round_trip(docs, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "token_ids",
     )
 
 
@@ -159,11 +157,6 @@ def _vocabulary_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _ids_digest(token_ids: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

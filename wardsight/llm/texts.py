@@ -57,6 +57,18 @@ def per_slice(compute: Callable[..., Any], result: str) -> Callable[..., Column]
     return F.arrow_udf(run, result)
 
 
+def slice_by_slice(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+    """Like ``per_slice``, for results as large as the texts: each slice is sent back at once."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch.flatten() for batch in batches):
+            for rows in slices(columns[0]):
+                yield compute(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
+
+    return lambda *columns: F.arrow_udf(run, result)(F.struct(*columns))
+
+
 def per_text(compute: Callable[..., Any], result: str) -> Callable[..., Column]:
     """Like ``per_slice``, for a routine that takes the Python values of one row."""
 
