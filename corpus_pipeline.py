@@ -13,8 +13,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.llm import byte_bpe, mixing, quality_rules, simhash, substring_dedup
-from wardsight.llm.queries import byte_vocabulary, read_corpus_table, with_token_digests
+from wardsight.llm import mixing, quality_rules, simhash, substring_dedup
+from wardsight.llm.queries import byte_vocabulary, checked_token_ids, read_corpus_table
 from wardsight.session import get_session
 from wardsight.workspace import write_aside
 
@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of every row, none for a null text, with digests by which to verify them."""
-    vocabulary = byte_vocabulary()
-    return with_token_digests(byte_bpe.encode(docs, vocabulary), vocabulary)
+    return checked_token_ids(docs, byte_vocabulary())
 
 
 STAGES = [
