@@ -71,7 +71,7 @@ def byte_vocabulary(folder: str | None = None) -> byte_bpe.ByteVocabulary:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     cut = repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
