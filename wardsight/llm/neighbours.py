@@ -11,9 +11,9 @@ Vectors are compared only with those of the same length.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,11 @@ from wardsight.llm.texts import as_lists
 from wardsight.operators.ranking import first_per_group
 from wardsight.workspace import Snapshot, snapshot, write_aside
 
-_NODES = """dimension int, shard int, node bigint, vec_ids array<bigint>, vector array<double>,
+_NODES = """dimension int, shard int, node bigint, vec_ids array<bigint>, vector {vector},
             edges array<int>, is_entry boolean"""
 _MATCHES = "query_id bigint, vec_id bigint, score double"
-_SCORED_QUERIES = 128
+_LEAST_SHARD_ROWS, _MOST_SHARD_ROWS = 2**13, 2**17
+_LEAST_BEAM = 200
 
 
 @dataclass(frozen=True)
@@ -42,45 +43,60 @@ class GraphIndex:
 
 def build_index(
     embeddings: DataFrame,
-    shard_rows: int = 2**14,
+    shard_rows: int | None = None,
     degree: int = 40,
     build_width: int = 64,
     alpha: float = 1.2,
 ) -> GraphIndex:
-    """Index all rows of ``vec_id, embedding``, in shards of about ``shard_rows`` at most."""
+    """Index all rows of ``vec_id, embedding``, in shards of about ``shard_rows`` at most.
+
+    Small shards are built in parallel, but every query visits every shard. By default they
+    therefore grow with the root of the rows, up to what one task builds in about a minute.
+    """
     vectors = _usable(embeddings)
+    balanced = max(64 * math.isqrt(vectors.n_rows), _LEAST_SHARD_ROWS)
+    shard_rows = shard_rows or min(balanced, _MOST_SHARD_ROWS)
     n_shards = vectors.n_rows // shard_rows + 1
     sharded = vectors.rows.withColumn("shard", _dealt(n_shards))
-    index_shard = partial(_index_shard, degree, build_width, alpha)
-    nodes = _groups(sharded, n_shards, "shard").applyInArrow(lambda rows: index_shard(rows), _NODES)
+    nodes = _groups(sharded, n_shards, "shard").applyInArrow(
+        lambda rows: _index_shard(rows, degree, build_width, alpha),
+        _NODES.format(**dict(sharded.dtypes)),
+    )
     return GraphIndex(write_aside(nodes), n_shards)
 
 
 def search(
-    index: GraphIndex, queries: DataFrame, k: int, beam_width: int = 200, block_rows: int = 2**12
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int,
+    beam_width: int | None = None,
+    block_rows: int = 2**15,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the ``k`` nearest found of each ``vec_id, embedding``.
 
     A query never finds the row with its own id. Ties go to the smaller id. If there are no more
-    than ``k`` candidates, all are returned; an empty index gives no rows.
+    than ``k`` candidates, all are returned; an empty index gives no rows. Other columns are
+    ignored. By default the beam grows with the cube root of a shard's size, which keeps recall
+    above 0.9 even for vectors without any structure.
     """
 
-    def beam_search(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    def beam_search(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> Iterator:
         entries = np.flatnonzero(nodes["is_entry"].to_numpy())
         graph = Graph(_matrix(nodes["edges"]), entries)
-        return graph.nearest(vectors, asked, max(beam_width, k + 1))
+        width = beam_width or max(round(8 * len(nodes) ** (1 / 3)), _LEAST_BEAM, 4 * k)
+        return graph.nearest(vectors, asked, max(width, k + 1))
 
     return _best_of_shards(index, queries, k, block_rows, beam_search)
 
 
 def search_exactly(
-    index: GraphIndex, queries: DataFrame, k: int, block_rows: int = 2**12
+    index: GraphIndex, queries: DataFrame, k: int, block_rows: int = 2**15
 ) -> DataFrame:
     """Like ``search``, by scoring every row for each block of queries."""
 
-    def scan(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    def scan(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> Iterator:
         first_ids = pc.list_element(nodes["vec_ids"], 0).to_numpy()
-        return np.array([np.lexsort((first_ids, -vectors @ query))[: k + 1] for query in asked])
+        return (np.lexsort((first_ids, -(vectors @ query)))[: k + 1] for query in asked)
 
     return _best_of_shards(index, queries, k, block_rows, scan)
 
@@ -93,7 +109,8 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(embeddings: DataFrame) -> Snapshot:
-    vectors = embeddings.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>) AS vector")
+    kind = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
+    vectors = embeddings.selectExpr("bigint(vec_id)", f"cast(embedding AS array<{kind}>) AS vector")
     usable = vectors.where(
         """vec_id IS NOT NULL AND exists(vector, x -> x <> 0)
            AND forall(vector, x -> abs(x) < double('inf'))"""
@@ -140,11 +157,11 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def _index_shard(degree: int, width: int, alpha: float, rows: pa.Table) -> pa.Table:
+def _index_shard(rows: pa.Table, degree: int, width: int, alpha: float) -> pa.Table:
     rows = rows.sort_by("vec_id")
     vectors, members = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
     nodes = np.arange(len(vectors))
-    graph = build_graph(vectors, degree, width, alpha)
+    graph = build_graph(vectors.astype(np.float64), degree, width, alpha)
     ids = rows["vec_id"].to_numpy()[np.argsort(members, kind="stable")]
     return pa.table(
         {
@@ -163,7 +180,7 @@ def _search_shard(block: pa.Table, nodes: pa.Table, k: int, propose: Callable) -
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(block) and len(nodes):
         block, nodes = block.sort_by("vec_id"), nodes.sort_by("node")
-        asked, vectors = _matrix(block["vector"]), _matrix(nodes["vector"])
+        asked, vectors = (_matrix(side["vector"]).astype(np.float64) for side in (block, nodes))
         # Ids are ascending, so only a node's first k, and one for the query's own, can place.
         members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
         proposals = propose(nodes, vectors, asked)

@@ -13,6 +13,7 @@ most paths lead through them. For vectors of equal length the mirror changes not
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,11 +38,12 @@ class Graph:
     edges: np.ndarray
     entries: np.ndarray
 
-    def nearest(self, vectors: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    def nearest(self, vectors: np.ndarray, queries: np.ndarray, width: int) -> Iterator[np.ndarray]:
         """For each query, the nodes in a beam of that width, padded with ``NO_EDGE``."""
         points = (vectors / np.abs(vectors).max()).astype(np.float32)
         scaled = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
-        return np.concatenate([self.search(points, part, width)[0] for part in _batches(scaled)])
+        for part in _batches(scaled):
+            yield from self.search(points, part, width)[0]
 
     def search(
         self, points: np.ndarray, queries: np.ndarray, width: int
