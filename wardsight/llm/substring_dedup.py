@@ -39,7 +39,7 @@ from wardsight.llm.texts import (
     spread,
     utf8,
 )
-from wardsight.operators.joins import attach
+from wardsight.operators.joins import attach, attach_by_shuffle
 from wardsight.workspace import snapshot, write_aside
 
 WINDOW_WORDS = 50
@@ -122,8 +122,7 @@ def _group_runs(suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     anchors = variants.groupBy("anchor").agg(F.expr("count(*) > 1 AS varies")).where("varies")
     marked = attach(variants, anchors, ["anchor"], "left").where("n_rows > 1 OR varies")
-    shared = snapshot(marked.drop("anchor"), write_aside)
-    found = attach(suspects, shared, ["digest"], key_sizes=shared.rows)
+    found = attach_by_shuffle(suspects, marked.drop("anchor"), ["digest"], key_sizes=variants)
     judged = write_aside(
         found.where("first_id < doc_id OR varies").select(
             *IDENTITY, "start", "size", F.expr("first_id < doc_id AS is_copy")
