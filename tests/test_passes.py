@@ -46,7 +46,7 @@ def test_the_second_pass_fetches_few_of_the_amounts(spark):
 def test_double_billing_orders_only_candidates(spark, sample_dir):
     plans = executed_plans(spark, detectors.double_billing_suspects, sample_dir)
     costly = [plan for plan in plans if re.search(r"rangepartitioning|partitioning\(bill_id", plan)]
-    assert len(costly) == 1 and "BroadcastHashJoin LeftSemi" in costly[0]
+    assert len(costly) == 2 and all("BroadcastHashJoin LeftSemi" in plan for plan in costly)
 
 
 def test_the_admissions_run_neither_rereads_its_csv_nor_formats_accepted_rows(spark, sample_dir):

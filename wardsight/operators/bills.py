@@ -101,7 +101,7 @@ def double_billings(billings: DataFrame, max_days_apart: int = 3) -> DataFrame:
     hashed = comparable(billings).select(F.xxhash64(*stay).alias("stay"), "bill_id")
     several = F.expr("min(bill_id) < max(bill_id) AS several")
     shared = broadcast_if_small(hashed.groupBy("stay").agg(several).where("several"))
-    involved = broadcast_if_small(hashed.join(shared, "stay", "semi").select("bill_id"))
+    involved = broadcast_if_small(hashed.join(shared, "stay", "semi").select("bill_id").distinct())
     bills = latest_deliveries(billings.join(involved, "bill_id", "semi"), *stay, "admission_date")
     pairs = with_previous(comparable(bills), stay, order).selectExpr(
         "bill_id",

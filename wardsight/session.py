@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.wardsight.maxBroadcastBytes"
@@ -34,7 +36,9 @@ def side_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     inherited = session.conf.getAll
     for name, value in {**spark.conf.getAll, **conf}.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Settings of the whole application cannot be set here, and hold anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session
 
 
