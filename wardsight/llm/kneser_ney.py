@@ -190,7 +190,7 @@ def with_entropy(texts: DataFrame, models: LanguageModels) -> DataFrame:
     spark, alphabet = texts.sparkSession, models.alphabet
     if models.entries.n_rows * _ENTRY_BYTES > max_broadcast_bytes(spark):
         return _with_entropy_by_block(texts, models)
-    arrays = spark.sparkContext.broadcast(_sorted_arrays(models.entries.rows.toArrow()))
+    arrays = spark.sparkContext.broadcast(_as_arrays(models.entries.rows.orderBy("hash").toArrow()))
 
     def entropy(text: pa.Array, model: pa.Array) -> np.ndarray:
         return _entropies(alphabet.spell(text), model, alphabet, *arrays.value)
@@ -215,7 +215,7 @@ def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFram
         return pa.table({"block": pa.repeat(rows["block"][0], len(wanted)), "hash": wanted})
 
     def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        arrays = _sorted_arrays(entries)
+        arrays = _as_arrays(entries.sort_by("hash"))
         found = [_entropies(*part, alphabet, *arrays) for part in _sliced(rows)]
         return rows.select(carried.names).append_column("entropy", pa.chunked_array(found))
 
@@ -296,11 +296,10 @@ def _count_ngrams(
         yield pa.record_batch({"model": models, "gram": keys & ~_HALF, "n": counts})
 
 
-def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes in ascending order with their logs, and a last entry at which every search ends."""
-    entries = entries.sort_by("hash")
-    hashes = np.append(entries["hash"].to_numpy(), np.iinfo(np.int64).max)
-    return hashes, np.append(entries["log"].to_numpy(), np.float32(0))
+def _as_arrays(entries: pa.Table) -> tuple[np.ndarray, ...]:
+    """The hashes and the logs of sorted entries, and a last entry at which every search ends."""
+    last = {"hash": np.iinfo(np.int64).max, "log": np.float32(0)}
+    return tuple(np.concatenate([*entries[name].chunks, [end]]) for name, end in last.items())
 
 
 def _hashes(
