@@ -2,8 +2,9 @@
 
 The estimate follows Chen and Goodman (1998). Many models are fitted at once: every text names the
 one that it belongs to by a 64-bit hash. The most frequent words and punctuation marks are symbols
-of their own, and every other word stands for its class: its kind of first byte, and its ending.
-That bounds all groups in the estimate by the size of the alphabet.
+of their own, and every other word stands for its class: its kind of first byte, with its length
+if it ends as many words do, and else with its ending. That bounds all groups in the estimate by the
+size of the alphabet.
 
 A model flatters the text that it was counted on, and all the more if that text has many copies. To
 judge a corpus by itself, its n-grams can be counted in two halves, and each half be scored by the
@@ -45,12 +46,13 @@ from wardsight.workspace import Snapshot, snapshot, write_aside
 
 # No symbol is 0, so that packed n-grams of different lengths differ.
 _BEGIN, _END, _FIRST_CLASS = 1, 2, 3
-_CLASS_ENDINGS = 509
+_CLASS_ENDINGS, _CLASS_LENGTHS = 509, 16
+_CLASS_FORMS = _CLASS_ENDINGS + _CLASS_LENGTHS
 _CLASS_KINDS = np.zeros(256, np.int64)
 _CLASS_KINDS[list(string.ascii_uppercase.encode())] = 1
 _CLASS_KINDS[list(string.digits.encode())] = 2
 _CLASS_KINDS[list(string.punctuation.encode())] = 3
-_FIRST_WORD = _FIRST_CLASS + 4 * _CLASS_ENDINGS
+_FIRST_WORD = _FIRST_CLASS + 4 * _CLASS_FORMS
 
 # The models of the two halves differ in this bit of their hashes, which no n-gram reaches.
 _HALF = np.iinfo(np.int64).min
@@ -70,6 +72,7 @@ class Alphabet:
     """Spells texts in symbols, and packs n-grams of these in integers, the last symbol lowest."""
 
     words: tuple[bytes, ...]
+    endings: tuple[bytes, ...]
     order: int
     in_halves: bool = False
 
@@ -97,12 +100,14 @@ class Alphabet:
         data, offsets = raw_bytes(tokens)
         lengths, ends = np.diff(offsets), np.cumsum(n_tokens)
         endings = data[offsets[1:] - 1] * np.int64(257) + data[offsets[1:] - np.minimum(lengths, 2)]
-        kinds = _CLASS_KINDS[data[offsets[:-1]]]
-        classes = _FIRST_CLASS + kinds * _CLASS_ENDINGS + endings % _CLASS_ENDINGS
+        usual = np.isin(endings, [257 * ending[-1] + ending[0] for ending in self.endings])
+        by_length = _CLASS_ENDINGS + np.minimum(lengths, _CLASS_LENGTHS) - 1
+        forms = np.where(usual, by_length, endings % _CLASS_ENDINGS)
+        classes = _FIRST_CLASS + _CLASS_KINDS[data[offsets[:-1]]] * _CLASS_FORMS + forms
         known = pc.index_in(tokens, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
         codes = 2 * np.insert(np.where(known < 0, classes, _FIRST_WORD + known), ends, _END)
         if self.in_halves:
-            codes |= _halves(data, offsets, n_tokens)
+            codes |= _halves(data, offsets, n_tokens, self.order)
         return as_binary(codes.astype(self._code), offsets_of(n_tokens + 1) * self._code.itemsize)
 
     def ngrams(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,14 +127,15 @@ class Alphabet:
         return grams, owners, model.to_numpy()[owners] ^ halves ^ (_HALF * self.in_halves)
 
 
-def _halves(data: np.ndarray, offsets: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    """For each token and end of text, a bit of the largest hash among the long words up to it."""
+def _halves(data: np.ndarray, offsets: np.ndarray, n_tokens: np.ndarray, order: int) -> np.ndarray:
+    """For each n-gram, a bit of the largest hash among the long words just before it."""
     sums = np.add.reduceat(_BYTE_HASHES[data], offsets[:-1], dtype=np.uint32)
     marks = np.minimum(np.diff(offsets), _LONG_WORD).astype(np.int64) << 24 | sums >> 8
+    owners, places = spread(n_tokens + 1)
     # Earlier texts rank lower, so they never decide.
-    owners = np.repeat(np.arange(len(n_tokens)), n_tokens + 1)
     ranks = owners << 32 | np.insert(marks, np.cumsum(n_tokens), 0)
-    return sliding(np.maximum, np.pad(ranks, (_HALF_REACH - 1, 0)), _HALF_REACH) & 1
+    so_far = sliding(np.maximum, np.pad(ranks, (_HALF_REACH - 1, 0)), _HALF_REACH)
+    return so_far[np.arange(len(places)) - np.minimum(places, order)] & 1
 
 
 @dataclass(frozen=True)
@@ -140,19 +146,26 @@ class LanguageModels:
     entries: Snapshot
 
 
-def frequent_words(texts: DataFrame, size: int) -> tuple[bytes, ...]:
-    """The ``size`` most frequent tokens in all rows of ``model, text``, ties in byte order.
+def choose_alphabet(texts: DataFrame, size: int, order: int, in_halves: bool = False) -> Alphabet:
+    """The ``size`` most frequent tokens, and as many endings, in all rows of ``model, text``.
 
-    Counts are divided by the root of their model's size, so that small models get words too.
+    Counts are divided by the root of their model's size, so that small models get words too. Ties
+    go by byte order.
     """
     partial_counts = texts.select("model", "text").mapInArrow(
         _count_tokens, "model bigint, token binary, n bigint"
     )
     counts = write_aside(partial_counts.groupBy("model", "token").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("model").agg(F.sum("n").alias("total"))
-    shares = attach(counts, totals, ["model"]).groupBy("token")
-    ranked = shares.agg(F.expr("max(n / sqrt(total)) AS weight")).orderBy(F.desc("weight"), "token")
-    return tuple(bytes(row.token) for row in ranked.take(size))
+    weighed = attach(counts, totals, ["model"])
+
+    def most_frequent(counted: DataFrame) -> tuple[bytes, ...]:
+        ranked = counted.groupBy("token").agg(F.expr("-max(n / sqrt(total)) AS rank"))
+        return tuple(bytes(row.token) for row in ranked.orderBy("rank", "token").take(size))
+
+    endings = weighed.groupBy("model", "total", F.expr("substring(token, -2) AS token"))
+    per_ending = endings.agg(F.sum("n").alias("n"))
+    return Alphabet(most_frequent(weighed), most_frequent(per_ending), order, in_halves)
 
 
 def fit_models(texts: DataFrame, alphabet: Alphabet) -> LanguageModels:
@@ -220,7 +233,7 @@ def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFram
         return rows.select(carried.names).append_column("entropy", pa.chunked_array(found))
 
     asked = blocks.applyInArrow(ask, "block bigint, hash bigint")
-    answers = asked.join(models.entries.rows.hint("shuffle_hash"), "hash").groupBy("block")
+    answers = asked.join(models.entries.rows.hint("merge"), "hash").groupBy("block")
     result = StructType([*carried, StructField("entropy", DoubleType())])
     return blocks.cogroup(answers).applyInArrow(score, result)
 

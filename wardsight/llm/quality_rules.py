@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.findings import IDENTITY, fields_of, identity, with_findings
-from wardsight.llm.kneser_ney import Alphabet, fit_models, frequent_words, with_entropy
+from wardsight.llm.kneser_ney import choose_alphabet, fit_models, with_entropy
 from wardsight.llm.texts import per_text, utf8
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import exact_quantiles
@@ -77,7 +77,7 @@ def filter_by_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     model = F.xxhash64("lang").alias("model")
     texts = docs.select(*identity(), "lang", model, utf8().alias("text"))
-    alphabet = Alphabet(frequent_words(texts, rules.vocabulary_size), rules.order, in_halves=True)
+    alphabet = choose_alphabet(texts, rules.vocabulary_size, rules.order, in_halves=True)
     models = fit_models(texts, alphabet)
 
     counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
