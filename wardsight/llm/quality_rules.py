@@ -24,7 +24,7 @@ from wardsight.workspace import write_aside
 SURFACE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Entropies lie close together, so their median is sought in fine cells.
-_CELL_RESOLUTION = 512
+_CELL_RESOLUTION = 1024
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a character in UTF-8.
 _NOT_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
