@@ -140,10 +140,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every document's unigram token count, by the pieces and scores of the 32,000-piece model."""
+    """Every document's token count under the 32,000-piece model: as a unigram model, and merged."""
     path = _vocabulary_file(folder, "piece_bpe_32k.model")
     vocabulary = UnigramVocabulary.from_sentencepiece(path)
-    return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return count_tokens(docs, vocabulary, also_merged=True)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ The rules are those of SentencePiece and of Hugging Face's ``Unigram``. A path i
 strictly better one, so on a tie the longer last piece wins. A character that is no piece itself
 scores ten below the worst piece. It counts as its UTF-8 bytes under byte fallback; otherwise a run
 of them is one token. Scores are summed in double precision, as in ``Unigram``.
+
+A model that was trained by merging pairs splits texts otherwise than its best-scoring path does.
+Its own count follows from the same matches: of those that end at a position, exactly one stays
+apart from the last piece before it when the two are merged on their own (van Antwerpen and
+Neubeck, "So many tokens, so little time", 2024).
 """
 
 from __future__ import annotations
@@ -15,9 +20,11 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Callable, Mapping, Sequence
+import string
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from operator import itemgetter
 
 import ahocorasick
@@ -25,14 +32,19 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.llm.findings import fields_of
 from wardsight.llm.texts import per_text, valid_text
 
 SPACE_MARK = "▁"
 
+# The index of a match's last character, with its piece, length and score.
+Match = tuple[int, tuple[str, int, float]]
+
 _UNKNOWN_PENALTY = 10.0
-_MARKED_WORDS = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 _WHOLE_TEXT = re.compile(".+", re.DOTALL)
 _CACHED_WORDS = 2**19
+# Two counts are packed in one integer, so that one sum adds up both.
+_SECOND_COUNT = 2**32
 
 
 def mark_spaces(text: str) -> str:
@@ -67,13 +79,23 @@ def token_count(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
     return per_text(_Counter(vocabulary).count_text, "bigint")(valid_text(text))
 
 
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: UnigramVocabulary, also_merged: bool = False
+) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row, repeated ones and those without an id too.
 
+    ``also_merged`` adds ``n_merged_tokens``: the count if the scores are the priorities of merges.
     Null and empty texts count 0, no rows give no rows, and other columns are ignored.
     """
+    counter = _Counter(vocabulary, also_merged)
+
+    def both_counts(text: str) -> tuple[int, int]:
+        return divmod(counter.count_text(text), _SECOND_COUNT)[::-1]
+
+    counts = per_text(both_counts, "n_tokens bigint, n_merged_tokens bigint")(valid_text())
     n_bytes = F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes")
-    return docs.select("doc_id", n_bytes, token_count("text", vocabulary).alias("n_tokens"))
+    counted = docs.select("doc_id", n_bytes, fields_of(counts))
+    return counted if also_merged else counted.drop("n_merged_tokens")
 
 
 def token_totals(docs: DataFrame, vocabulary: UnigramVocabulary, by: Sequence[str]) -> DataFrame:
@@ -83,55 +105,103 @@ def token_totals(docs: DataFrame, vocabulary: UnigramVocabulary, by: Sequence[st
     return counted.groupBy(*by).agg(*totals)
 
 
+def _units(vocabulary: UnigramVocabulary) -> re.Pattern:
+    """A pattern that cuts texts only where no piece reaches across, so all paths pass there."""
+    pieces = [piece for piece in vocabulary.scores if len(piece) > 1]
+    crosses = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
+    if crosses or SPACE_MARK not in vocabulary.scores:
+        return _WHOLE_TEXT
+    if not vocabulary.byte_fallback or any("\n" in piece for piece in pieces):
+        return re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
+    after_letters = re.findall("(?<=[A-Za-z]).", "\n".join(pieces))
+    closing = re.escape("".join(mark for mark in string.punctuation if mark not in after_letters))
+    word = rf"\w++(?<=[A-Za-z])(?=[{SPACE_MARK}{closing}])|[^{SPACE_MARK}\n]+"
+    return re.compile(f"{SPACE_MARK}*+(?:{word})|{SPACE_MARK}+|\n")
+
+
 class _Counter(dict):
     """Maps a word to its number of tokens, and remembers the words that its task has met."""
 
-    def __init__(self, vocabulary: UnigramVocabulary):
+    def __init__(self, vocabulary: UnigramVocabulary, also_merged: bool = False):
         self.vocabulary = vocabulary
+        self.stay_apart = _StablePairs(vocabulary.scores) if also_merged else None
         self.alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
         self.unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
-        # If no piece reaches across the start of a word, every path passes through it.
-        crosses = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
-        self.units = _WHOLE_TEXT if crosses or SPACE_MARK not in self.alphabet else _MARKED_WORDS
+        self.units = _units(vocabulary)
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece, score in self.vocabulary.scores.items():
-            automaton.add_word(piece, (len(piece), score, False))
+            automaton.add_word(piece, (piece, len(piece), score))
         automaton.make_automaton()
         return automaton
 
     def count_text(self, text: str) -> int:
-        count = self.__getitem__ if self.units == _MARKED_WORDS else self._viterbi
+        count = self._count if self.units == _WHOLE_TEXT else self.__getitem__
         return sum(map(count, self.units.findall(self.vocabulary.normalize(text))))
 
     def __missing__(self, word: str) -> int:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        count = self[word] = self._viterbi(word)
+        count = self[word] = self._count(word)
+        return count
+
+    def _count(self, text: str) -> int:
+        count = self._best_path(len(text), self._matches(text))
+        if self.stay_apart is not None:
+            count += _SECOND_COUNT * self._merged_path(len(text), self._matches(text))
         return count
 
-    def _viterbi(self, text: str) -> int:
-        # Matches with the same end come longest first, and an unknown character after them all.
+    def _matches(self, text: str) -> Iterator[Match]:
+        """Matches with the same end come longest first, and an unknown character after them all."""
         matches = self.automaton.iter(text)
-        if not self.alphabet.issuperset(text):
-            edge = (1, self.unknown_score, True)
-            gaps = ((place, edge) for place, char in enumerate(text) if char not in self.alphabet)
-            matches = heapq.merge(matches, gaps, key=itemgetter(0))
+        if self.alphabet.issuperset(text):
+            return matches
+        unknown = ((place, char) for place, char in enumerate(text) if char not in self.alphabet)
+        gaps = ((place, (char, 1, self.unknown_score)) for place, char in unknown)
+        return heapq.merge(matches, gaps, key=itemgetter(0))
+
+    def _best_path(self, size: int, matches: Iterable[Match]) -> int:
         # Each list is indexed by a path's last character; index -1 stands for the empty path.
-        scores = [-math.inf] * len(text) + [0.0]
-        counts = [0] * len(scores)
-        ends_unknown = [False] * len(scores)
-        for last, (length, score, unknown) in matches:
+        scores, counts, pieces = [-math.inf] * size + [0.0], [0] * (size + 1), [""] * (size + 1)
+        for last, (piece, length, score) in matches:
             before = last - length
             if (total := scores[before] + score) > scores[last]:
-                if not unknown:
-                    added = 1
-                elif self.vocabulary.byte_fallback:
-                    added = len(text[last].encode())
-                else:
-                    added = 0 if ends_unknown[before] else 1
-                scores[last], counts[last] = total, counts[before] + added
-                ends_unknown[last] = unknown
-        return counts[len(text) - 1]
+                added = 1 if score > self.unknown_score else self._unknown(pieces[before], piece)
+                scores[last], counts[last], pieces[last] = total, counts[before] + added, piece
+        return counts[size - 1]
+
+    def _merged_path(self, size: int, matches: Iterable[Match]) -> int:
+        counts, pieces, stay_apart = [0] * (size + 1), [""] * (size + 1), self.stay_apart
+        for last, (piece, length, score) in matches:
+            if not pieces[last] and stay_apart[pieces[before := last - length], piece]:
+                added = 1 if score > self.unknown_score else self._unknown(pieces[before], piece)
+                counts[last], pieces[last] = counts[before] + added, piece
+        return counts[size - 1]
+
+    def _unknown(self, previous: str, char: str) -> int:
+        """The number of tokens that an unknown character adds."""
+        if self.vocabulary.byte_fallback:
+            return len(char.encode())
+        return int(not previous or previous in self.vocabulary.scores)
+
+
+class _StablePairs(dict):
+    """Maps two pieces, the first perhaps empty, to whether merging their text gives them back."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        self.scores = scores
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        parts = list("".join(pair))
+        while True:
+            options = [self.scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+            if (best := max(options, default=-math.inf)) == -math.inf:
+                break
+            place = options.index(best)
+            parts[place] += parts.pop(place + 1)
+        stable = self[pair] = parts == [piece for piece in pair if piece]
+        return stable
