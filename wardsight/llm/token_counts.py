@@ -21,19 +21,21 @@ import heapq
 import math
 import re
 import string
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 from operator import itemgetter
+from os.path import commonprefix
 
 import ahocorasick
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.findings import fields_of
-from wardsight.llm.texts import per_text, valid_text
+from wardsight.llm.texts import per_slice, valid_text
 
 SPACE_MARK = "▁"
 
@@ -76,7 +78,7 @@ class UnigramVocabulary:
 
 def token_count(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
     """The number of tokens in a whole text of any length; 0 for a null or empty one."""
-    return per_text(_Counter(vocabulary).count_text, "bigint")(valid_text(text))
+    return per_slice(_Counter(vocabulary).count_texts, "bigint")(valid_text(text))
 
 
 def count_tokens(
@@ -89,10 +91,10 @@ def count_tokens(
     """
     counter = _Counter(vocabulary, also_merged)
 
-    def both_counts(text: str) -> tuple[int, int]:
-        return divmod(counter.count_text(text), _SECOND_COUNT)[::-1]
+    def both_counts(texts: pa.Array) -> list[tuple[int, int]]:
+        return [divmod(packed, _SECOND_COUNT)[::-1] for packed in counter.count_texts(texts)]
 
-    counts = per_text(both_counts, "n_tokens bigint, n_merged_tokens bigint")(valid_text())
+    counts = per_slice(both_counts, "n_tokens bigint, n_merged_tokens bigint")(valid_text())
     n_bytes = F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes")
     counted = docs.select("doc_id", n_bytes, fields_of(counts))
     return counted if also_merged else counted.drop("n_merged_tokens")
@@ -119,8 +121,8 @@ def _units(vocabulary: UnigramVocabulary) -> re.Pattern:
     return re.compile(f"{SPACE_MARK}*+(?:{word})|{SPACE_MARK}+|\n")
 
 
-class _Counter(dict):
-    """Maps a word to its number of tokens, and remembers the words that its task has met."""
+class _Counter:
+    """Counts the tokens of texts word by word, and remembers the words that its task has met."""
 
     def __init__(self, vocabulary: UnigramVocabulary, also_merged: bool = False):
         self.vocabulary = vocabulary
@@ -128,6 +130,7 @@ class _Counter(dict):
         self.alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
         self.unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self.units = _units(vocabulary)
+        self.known: dict[str, int] = {}
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -137,21 +140,38 @@ class _Counter(dict):
         automaton.make_automaton()
         return automaton
 
-    def count_text(self, text: str) -> int:
-        count = self._count if self.units == _WHOLE_TEXT else self.__getitem__
-        return sum(map(count, self.units.findall(self.vocabulary.normalize(text))))
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        count = self[word] = self._count(word)
-        return count
-
-    def _count(self, text: str) -> int:
-        count = self._best_path(len(text), self._matches(text))
-        if self.stay_apart is not None:
-            count += _SECOND_COUNT * self._merged_path(len(text), self._matches(text))
-        return count
+    def count_texts(self, texts: pa.Array) -> list[int]:
+        if len(self.known) > _CACHED_WORDS or self.units == _WHOLE_TEXT:
+            self.known.clear()
+        split = [self.units.findall(self.vocabulary.normalize(text)) for text in texts.to_pylist()]
+        new = sorted(set().union(*split).difference(self.known))
+        self.known.update(zip(new, self._count_sorted(new)))
+        return [sum(map(self.known.__getitem__, words)) for words in split]
+
+    def _count_sorted(self, words: Sequence[str]) -> Iterator[int]:
+        """A word takes over the paths of the start that it shares with the word before."""
+        # For each length of a prefix: the best score, and the count and last piece of its paths.
+        scores, best, merged = [0.0], [(0, "")], [(0, "")]
+        stay_apart, unknown_score, previous = self.stay_apart, self.unknown_score, ""
+        for word in words:
+            shared, previous = len(commonprefix((previous, word))), word
+            n_new = len(word) - shared
+            scores[shared + 1 :] = [-math.inf] * n_new
+            best[shared + 1 :] = merged[shared + 1 :] = [None] * n_new
+            for last, (piece, length, score) in self._matches(word):
+                if last < shared:
+                    continue
+                start, end = last + 1 - length, last + 1
+                if (total := scores[start] + score) > scores[end]:
+                    count, before = best[start]
+                    count += 1 if score > unknown_score else self._unknown(before, piece)
+                    scores[end], best[end] = total, (count, piece)
+                if merged[end] is None and stay_apart is not None:
+                    count, before = merged[start]
+                    if stay_apart[before, piece]:
+                        count += 1 if score > unknown_score else self._unknown(before, piece)
+                        merged[end] = count, piece
+            yield best[-1][0] + (merged[-1][0] * _SECOND_COUNT if merged[-1] else 0)
 
     def _matches(self, text: str) -> Iterator[Match]:
         """Matches with the same end come longest first, and an unknown character after them all."""
@@ -162,24 +182,6 @@ class _Counter(dict):
         gaps = ((place, (char, 1, self.unknown_score)) for place, char in unknown)
         return heapq.merge(matches, gaps, key=itemgetter(0))
 
-    def _best_path(self, size: int, matches: Iterable[Match]) -> int:
-        # Each list is indexed by a path's last character; index -1 stands for the empty path.
-        scores, counts, pieces = [-math.inf] * size + [0.0], [0] * (size + 1), [""] * (size + 1)
-        for last, (piece, length, score) in matches:
-            before = last - length
-            if (total := scores[before] + score) > scores[last]:
-                added = 1 if score > self.unknown_score else self._unknown(pieces[before], piece)
-                scores[last], counts[last], pieces[last] = total, counts[before] + added, piece
-        return counts[size - 1]
-
-    def _merged_path(self, size: int, matches: Iterable[Match]) -> int:
-        counts, pieces, stay_apart = [0] * (size + 1), [""] * (size + 1), self.stay_apart
-        for last, (piece, length, score) in matches:
-            if not pieces[last] and stay_apart[pieces[before := last - length], piece]:
-                added = 1 if score > self.unknown_score else self._unknown(pieces[before], piece)
-                counts[last], pieces[last] = counts[before] + added, piece
-        return counts[size - 1]
-
     def _unknown(self, previous: str, char: str) -> int:
         """The number of tokens that an unknown character adds."""
         if self.vocabulary.byte_fallback:
@@ -196,12 +198,15 @@ class _StablePairs(dict):
     def __missing__(self, pair: tuple[str, str]) -> bool:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        parts = list("".join(pair))
-        while True:
-            options = [self.scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            if (best := max(options, default=-math.inf)) == -math.inf:
-                break
+        parts, score_of, never = [*"".join(pair)], self.scores.get, -math.inf
+        options = [score_of(a + b, never) for a, b in pairwise(parts)]
+        while options and (best := max(options)) > never:
             place = options.index(best)
             parts[place] += parts.pop(place + 1)
+            del options[place]
+            if place:
+                options[place - 1] = score_of(parts[place - 1] + parts[place], never)
+            if place < len(options):
+                options[place] = score_of(parts[place] + parts[place + 1], never)
         stable = self[pair] = parts == [piece for piece in pair if piece]
         return stable
