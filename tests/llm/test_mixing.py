@@ -67,7 +67,7 @@ def test_the_mix_repeats_odd_rows_as_planned_under_any_partitioning(spark):
     recipe = mixing.Recipe(mixing.cyclic_weights(docs), quality=F.expr("try_divide(1, doc_id - 5)"))
     plan = mixing.plan_mix(docs.repartition(5), recipe).select("doc_id", "size", "copies").collect()
     empty = [(0, 0, 0), (1, 0, 0), (2, 0, 0), (12, 0, 0)]
-    capped = [(3, 1, 3), (4, 2, 3), (5, 3, 3), (None, 1, 3), (10, 1, 3), (10, 1, 3)]
+    capped = [(3, 1, 3), (4, 2, 3), (5, 3, 3), (None, 2, 3), (10, 1, 3), (10, 1, 3)]
     assert_rows(plan, [*empty, *capped, (11, 20_000, 1)])
     mixed = assert_columns_are_kept(mixing.mix_sources(docs, recipe), docs)
     assert_rows((row[:1] for row in mixed), [row[:1] for row in plan for _ in range(row.copies)])
