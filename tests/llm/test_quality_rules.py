@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, WORDS, assert_columns_are_kept, documents, prose, words
@@ -79,6 +80,22 @@ def test_entropies_equal_the_textbook_recursion(spark, either_limits):
     assert_rows(found.drop("model"), expected, tolerance=1e-5)
 
 
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    def vocabulary(n_texts):
+        text = F.lit(" ".join(WORDS[:1000])).cast("binary").alias("text")
+        texts = spark.range(n_texts).select(F.xxhash64(F.lit("any")).alias("model"), text)
+        return kneser_ney.choose_alphabet(texts, size=8, order=3).words
+
+    assert [len(vocabulary(n_texts)) for n_texts in (1, 16, 128)] == [8, 10, 20]
+
+
+@pytest.mark.parametrize("order", range(1, 6))
+def test_the_ngrams_of_a_huge_corpus_still_fit_their_keys(order):
+    n_words = kneser_ney.supported_vocabulary(10**15, order)
+    assert 500 < n_words < 40_000
+    assert order * kneser_ney.Alphabet((b"",) * n_words, (), order).bits <= 62
+
+
 def test_surface_counts_and_their_limits(spark):
     distinct = WORDS[:100]
     cases = [

@@ -3,8 +3,8 @@
 The estimate follows Chen and Goodman (1998). Many models are fitted at once: every text names the
 one that it belongs to by a 64-bit hash. The most frequent words and punctuation marks are symbols
 of their own, and every other word stands for its class: its kind of first byte, with its length
-if it ends as many words do, and else with its ending. That bounds all groups in the estimate by the
-size of the alphabet.
+if it ends as many words do, and else with its ending. The more text there is, the more words get a
+symbol. All groups in the estimate are bounded by the size of this alphabet.
 
 A model flatters the text that it was counted on, and all the more if that text has many copies. To
 judge a corpus by itself, its n-grams can be counted in two halves, and each half be scored by the
@@ -53,6 +53,7 @@ _CLASS_KINDS[list(string.ascii_uppercase.encode())] = 1
 _CLASS_KINDS[list(string.digits.encode())] = 2
 _CLASS_KINDS[list(string.punctuation.encode())] = 3
 _FIRST_WORD = _FIRST_CLASS + 4 * _CLASS_FORMS
+_TOKENS_PER_NGRAM = 16
 
 # The models of the two halves differ in this bit of their hashes, which no n-gram reaches.
 _HALF = np.iinfo(np.int64).min
@@ -146,26 +147,40 @@ class LanguageModels:
     entries: Snapshot
 
 
+def supported_vocabulary(n_tokens: int, order: int) -> int:
+    """How many words can have a symbol before the corpus is too thin to count their n-grams.
+
+    That is at most a cube root: some 400 words for 10**9 tokens, and 40,000 for 10**15.
+    """
+    return round((n_tokens / _TOKENS_PER_NGRAM) ** (1 / max(order, 3)))
+
+
 def choose_alphabet(texts: DataFrame, size: int, order: int, in_halves: bool = False) -> Alphabet:
-    """The ``size`` most frequent tokens, and as many endings, in all rows of ``model, text``.
+    """The most frequent tokens and endings in all rows of ``model, text``.
 
-    Counts are divided by the root of their model's size, so that small models get words too. Ties
-    go by byte order.
+    It takes ``size`` of each, and further tokens up to the ``supported_vocabulary``. Counts are
+    divided by the root of their model's size, so that small models get words too. Ties go by byte
+    order.
     """
     partial_counts = texts.select("model", "text").mapInArrow(
         _count_tokens, "model bigint, token binary, n bigint"
     )
     counts = write_aside(partial_counts.groupBy("model", "token").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("model").agg(F.sum("n").alias("total"))
+    totals = snapshot(
+        counts.groupBy("model").agg(F.sum("n").alias("total")),
+        n_tokens=F.expr("coalesce(sum(total), 0)"),
+    )
     weighed = attach(counts, totals, ["model"])
 
-    def most_frequent(counted: DataFrame) -> tuple[bytes, ...]:
+    def most_frequent(counted: DataFrame, n: int) -> tuple[bytes, ...]:
         ranked = counted.groupBy("token").agg(F.expr("-max(n / sqrt(total)) AS rank"))
-        return tuple(bytes(row.token) for row in ranked.orderBy("rank", "token").take(size))
+        return tuple(bytes(row.token) for row in ranked.orderBy("rank", "token").take(n))
 
     endings = weighed.groupBy("model", "total", F.expr("substring(token, -2) AS token"))
     per_ending = endings.agg(F.sum("n").alias("n"))
-    return Alphabet(most_frequent(weighed), most_frequent(per_ending), order, in_halves)
+    supported = supported_vocabulary(totals.measures["n_tokens"], order)
+    words = most_frequent(weighed, max(size, supported))
+    return Alphabet(words, most_frequent(per_ending, size), order, in_halves)
 
 
 def fit_models(texts: DataFrame, alphabet: Alphabet) -> LanguageModels:

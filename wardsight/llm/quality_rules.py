@@ -36,7 +36,8 @@ class Rules:
 
     A language's band runs from its median perplexity to the power ``lower_power``, to the same to
     the power ``upper_power``. A language with fewer than ``min_documents`` texts that have words
-    has no band, because a model of so little says nothing.
+    has no band, because a model of so little says nothing. The models' vocabulary starts at
+    ``min_vocabulary`` words and grows with the corpus.
     """
 
     min_words: int = 50
@@ -45,7 +46,7 @@ class Rules:
     upper_power: float = 2.0
     min_documents: int = 10
     order: int = 3
-    vocabulary_size: int = 128
+    min_vocabulary: int = 128
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -77,7 +78,7 @@ def filter_by_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     model = F.xxhash64("lang").alias("model")
     texts = docs.select(*identity(), "lang", model, utf8().alias("text"))
-    alphabet = choose_alphabet(texts, rules.vocabulary_size, rules.order, in_halves=True)
+    alphabet = choose_alphabet(texts, rules.min_vocabulary, rules.order, in_halves=True)
     models = fit_models(texts, alphabet)
 
     counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
