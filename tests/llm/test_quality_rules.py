@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, WORDS, assert_columns_are_kept, document
 from tests.support import assert_rows, fetch, frame
 from wardsight.llm import kneser_ney, queries
 from wardsight.llm.quality_rules import SURFACE_COUNTS, filter_by_quality, judge_quality
+from wardsight.llm.texts import utf8
 
 
 class TextbookModel:
@@ -80,6 +81,20 @@ def test_entropies_equal_the_textbook_recursion(spark, either_limits):
     assert_rows(found.drop("model"), expected, tolerance=1e-5)
 
 
+def test_scoring_in_many_blocks_equals_scoring_by_broadcast(spark, monkeypatch):
+    raw = [*(prose(seed) for seed in range(20)), *ODD_TEXTS, *["ka lo " * 150_000] * 4]
+    rows = frame(spark, [(i or None, text) for i, text in enumerate(raw)], "id int, text string")
+    texts = rows.repartition(3).select("id", F.lit(7 << 40).alias("model"), utf8().alias("text"))
+    alphabet = kneser_ney.Alphabet((b"ka", b"lo"), (b"ka",), order=3, in_halves=True)
+    models = kneser_ney.fit_models(texts, alphabet)
+    expected = kneser_ney.with_entropy(texts, models).collect()
+
+    monkeypatch.setattr(kneser_ney, "max_broadcast_bytes", lambda spark: 0)
+    monkeypatch.setattr(kneser_ney, "_BLOCK_SLICES", 1)
+    assert_rows(kneser_ney.with_entropy(texts, models), expected)
+    assert kneser_ney.with_entropy(texts.where("id < 0"), models).count() == 0
+
+
 def test_the_vocabulary_grows_with_the_corpus(spark):
     def vocabulary(n_texts):
         text = F.lit(" ".join(WORDS[:1000])).cast("binary").alias("text")

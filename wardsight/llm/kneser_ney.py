@@ -62,8 +62,8 @@ _LONG_WORD = 5
 _BYTE_HASHES = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
 
 _ENTRY_BYTES = 12
-_BLOCK_ROW_BITS = 16
 _SPELLED_SLICE_BYTES = 2**19
+_BLOCK_SLICES = 128
 # For counts of one, two and more, where too few n-grams give no valid estimate.
 _FALLBACK_DISCOUNTS = "array(0.5D, 1.0D, 1.5D)"
 
@@ -227,25 +227,34 @@ def with_entropy(texts: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    """A block is a stretch of one input partition, and is fixed by storing it."""
+    """Store the spelled rows in compressed slices, and deal these evenly into blocks.
+
+    A task unpacks one slice at a time, so a block can be large. Most of its n-grams then repeat,
+    and it asks for few entries per text.
+    """
     alphabet, carried = models.alphabet, texts.drop("text").schema
-    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_ROW_BITS)
     spelled = texts.withColumn("text", per_slice(alphabet.spell, "binary")("text"))
-    blocks = write_aside(spelled.withColumn("block", block)).groupBy("block")
+    packed = spelled.mapInArrow(_pack_slices, "slice binary")
+    stored = snapshot(packed.withColumn("slice_id", F.monotonically_increasing_id()), write_aside)
+    dealt = F.pmod(F.xxhash64("slice_id"), F.lit(stored.n_rows // _BLOCK_SLICES + 1))
+    blocks = stored.rows.select("slice", dealt.alias("block")).groupBy("block")
 
-    def ask(rows: pa.Table) -> pa.Table:
-        def keys_of(spelled: pa.Array, model: pa.Array) -> pa.Array:
-            grams, _, scorers = alphabet.questions(spelled, model)
-            lengths = range(1, alphabet.order + 1)
-            return pc.unique(np.ravel([_hashes(grams, scorers, n, alphabet) for n in lengths]))
+    def keys_of(rows: pa.RecordBatch) -> pa.Array:
+        grams, _, scorers = alphabet.questions(rows["text"], rows["model"])
+        lengths = range(1, alphabet.order + 1)
+        return pc.unique(np.ravel([_hashes(grams, scorers, n, alphabet) for n in lengths]))
 
-        wanted = pc.unique(pa.chunked_array([keys_of(*part) for part in _sliced(rows)]))
-        return pa.table({"block": pa.repeat(rows["block"][0], len(wanted)), "hash": wanted})
+    def ask(block: pa.Table) -> pa.Table:
+        wanted = pc.unique(pa.chunked_array([keys_of(rows) for rows in _unpacked(block)])).sort()
+        return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "hash": wanted})
 
-    def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
+    def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         arrays = _as_arrays(entries.sort_by("hash"))
-        found = [_entropies(*part, alphabet, *arrays) for part in _sliced(rows)]
-        return rows.select(carried.names).append_column("entropy", pa.chunked_array(found))
+        scored = []
+        for rows in _unpacked(block):
+            found = pa.array(_entropies(rows["text"], rows["model"], alphabet, *arrays))
+            scored.append(rows.select(carried.names).append_column("entropy", found))
+        return pa.Table.from_batches(scored)
 
     asked = blocks.applyInArrow(ask, "block bigint, hash bigint")
     answers = asked.join(models.entries.rows.hint("merge"), "hash").groupBy("block")
@@ -253,10 +262,20 @@ def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFram
     return blocks.cogroup(answers).applyInArrow(score, result)
 
 
-def _sliced(rows: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
-    for batch in rows.to_batches():
-        for part in slices(batch["text"], _SPELLED_SLICE_BYTES):
-            yield batch["text"][part], batch["model"][part]
+def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        for rows in slices(batch["text"], _SPELLED_SLICE_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write(batch[rows])
+            yield pa.record_batch({"slice": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for packed in block["slice"]:
+        yield from pa.ipc.open_stream(packed.as_buffer(), options=options)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
