@@ -239,13 +239,18 @@ def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFram
     dealt = F.pmod(F.xxhash64("slice_id"), F.lit(stored.n_rows // _BLOCK_SLICES + 1))
     blocks = stored.rows.select("slice", dealt.alias("block")).groupBy("block")
 
-    def keys_of(rows: pa.RecordBatch) -> pa.Array:
+    def keys_of(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         grams, _, scorers = alphabet.questions(rows["text"], rows["model"])
-        lengths = range(1, alphabet.order + 1)
-        return pc.unique(np.ravel([_hashes(grams, scorers, n, alphabet) for n in lengths]))
+        for length in range(1, alphabet.order + 1):
+            for keys in _hashes(grams, scorers, length, alphabet):
+                yield _without_repeats(np.sort(keys))
 
     def ask(block: pa.Table) -> pa.Table:
-        wanted = pc.unique(pa.chunked_array([keys_of(rows) for rows in _unpacked(block)])).sort()
+        wanted = np.empty(0, np.int64)
+        for rows in _unpacked(block):
+            # A stable sort only has to merge these sorted runs.
+            merged = np.sort(np.concatenate([wanted, *keys_of(rows)]), stable=True)
+            wanted = _without_repeats(merged)
         return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "hash": wanted})
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
@@ -270,6 +275,7 @@ def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
                 stream.write(batch[rows])
             yield pa.record_batch({"slice": [sink.getvalue().to_pybytes()]})
+    pa.default_memory_pool().release_unused()
 
 
 def _unpacked(block: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -278,6 +284,10 @@ def _unpacked(block: pa.Table) -> Iterator[pa.RecordBatch]:
         yield from pa.ipc.open_stream(packed.as_buffer(), options=options)
 
 
+def _without_repeats(ascending: np.ndarray) -> np.ndarray:
+    return ascending[np.append(True, ascending[1:] != ascending[:-1])]
+
+
 def _discounts(counts: DataFrame) -> DataFrame:
     """Per model and length, the ``discounts`` for counts of one, two, and three or more."""
     seen = counts.groupBy("model", "length").agg(
@@ -322,6 +332,7 @@ def _texts_by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scal
         for model in pc.unique(batch["model"]):
             texts = batch["text"].filter(pc.equal(batch["model"], model))
             yield model, [texts[rows] for rows in slices(texts)]
+    pa.default_memory_pool().release_unused()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
