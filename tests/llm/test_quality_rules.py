@@ -8,14 +8,15 @@ import re
 import string
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, WORDS, assert_columns_are_kept, documents, prose, words
 from tests.support import assert_rows, fetch, frame
-from wardsight.llm import kneser_ney, queries
+from wardsight.llm import kneser_ney, queries, word_model
 from wardsight.llm.quality_rules import SURFACE_COUNTS, filter_by_quality, judge_quality
-from wardsight.llm.texts import utf8
+from wardsight.llm.texts import raw_bytes, split_tokens, utf8
 
 
 class TextbookModel:
@@ -64,6 +65,50 @@ class TextbookModel:
         return -sum(math.log(self.probability(gram)) for gram in grams) / len(grams)
 
 
+class TextbookWordModel(TextbookModel):
+    """The same recursion over given n-grams of whole words, which ends in pooled word counts."""
+
+    def __init__(self, grams, order, pooled):
+        self.pooled = pooled
+        self.counts = {order: Counter(grams)}
+        for length in range(order - 1, 0, -1):
+            self.counts[length] = Counter(gram[1:] for gram in self.counts[length + 1])
+        self.discounts = {length: self.estimate(seen) for length, seen in self.counts.items()}
+
+    def probability(self, gram):
+        if not gram:
+            return self.share
+        unseen = 1 / word_model.POSSIBLE_WORDS
+        self.share = (self.pooled[gram[-1]] + unseen) / (self.pooled.total() + 1)
+        return super().probability(gram)
+
+
+@pytest.mark.parametrize("order", [1, 3])
+def test_word_entropies_equal_the_textbook_recursion(spark, monkeypatch, order):
+    def halved(text):
+        tokens, n_tokens = split_tokens(pa.array([text or ""]), with_marks=True)
+        symbols = [*["<s>"] * (order - 1), *tokens.to_pylist(), "</s>"]
+        halves = kneser_ney.choose_halves(*raw_bytes(tokens), n_tokens, order)
+        return list(zip(zip(*(symbols[start:] for start in range(order))), halves))
+
+    def outside(half, texts):
+        return [gram for text in texts for gram, own in halved(text) if own != half]
+
+    large = [*(prose(seed % 30, 60) for seed in range(36)), "ka " * 700, *ODD_TEXTS]
+    corpora, expected = {-7: large, 0: ["ka lo ka"], 1: [""]}, []
+    pooled = [Counter(g[-1] for g in outside(half, sum(corpora.values(), []))) for half in (0, 1)]
+    for model, texts in corpora.items():
+        others = [TextbookWordModel(outside(half, texts), order, pooled[half]) for half in (0, 1)]
+        for text in texts:
+            logs = [math.log(others[half].probability(gram)) for gram, half in halved(text)]
+            expected.append((model, text, -sum(logs) / len(logs)))
+
+    monkeypatch.setattr(word_model, "_SHARD_SYMBOLS", 500)
+    rows = frame(spark, [row[:2] for row in expected], "model bigint, raw string").repartition(3)
+    found = word_model.with_word_entropy(rows.withColumn("text", utf8("raw")), order)
+    assert_rows(found, expected, tolerance=1e-9)
+
+
 def test_entropies_equal_the_textbook_recursion(spark, either_limits):
     def texts_of(rows):
         table = frame(spark, rows, "name string, raw string").repartition(3)
@@ -153,6 +198,18 @@ def test_gibberish_lies_above_the_band(spark, sample_dir):
     assert row.perplexity > row.max_perplexity and not row.base_failed and not row.kept
 
 
+def test_words_that_are_scrambled_inside_are_noticed(spark):
+    # Made-up texts, one of them corrupted on purpose: its words keep their length and both ends.
+    draw = random.Random(0)
+    vocabulary = ["".join(draw.sample(string.ascii_lowercase, 9)) for _ in range(1000)]
+    texts = [draw.choices(vocabulary, k=120) for _ in range(100)]
+    texts.append([word[0] + word[-3:0:-1] + word[-2:] for word in texts[0]])
+    docs = documents(spark, [(i, " ".join(own), "xx") for i, own in enumerate(texts)], "lang string")
+    (row,) = judge_quality(docs).where("NOT kept").collect()
+    assert row.doc_id == 100 and row.min_perplexity < row.perplexity < row.max_perplexity
+    assert row.word_perplexity > row.max_word_perplexity
+
+
 def test_no_documents(spark):
     assert filter_by_quality(documents(spark, [], "lang string")).count() == 0
 

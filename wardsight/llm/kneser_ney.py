@@ -4,7 +4,8 @@ The estimate follows Chen and Goodman (1998). Many models are fitted at once: ev
 one that it belongs to by a 64-bit hash. The most frequent words and punctuation marks are symbols
 of their own, and every other word stands for its class: its kind of first byte, with its length
 if it ends as many words do, and else with its ending. The more text there is, the more words get a
-symbol. All groups in the estimate are bounded by the size of this alphabet.
+symbol. All groups in the estimate are bounded by the size of this alphabet. Such a model sees the
+form of a text; ``word_model`` sees its wording.
 
 A model flatters the text that it was counted on, and all the more if that text has many copies. To
 judge a corpus by itself, its n-grams can be counted in two halves, and each half be scored by the
@@ -65,7 +66,7 @@ _ENTRY_BYTES = 12
 _SPELLED_SLICE_BYTES = 2**19
 _BLOCK_SLICES = 128
 # For counts of one, two and more, where too few n-grams give no valid estimate.
-_FALLBACK_DISCOUNTS = "array(0.5D, 1.0D, 1.5D)"
+FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class Alphabet:
         known = pc.index_in(tokens, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
         codes = 2 * np.insert(np.where(known < 0, classes, _FIRST_WORD + known), ends, _END)
         if self.in_halves:
-            codes |= _halves(data, offsets, n_tokens, self.order)
+            codes |= choose_halves(data, offsets, n_tokens, self.order)
         return as_binary(codes.astype(self._code), offsets_of(n_tokens + 1) * self._code.itemsize)
 
     def ngrams(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +129,9 @@ class Alphabet:
         return grams, owners, model.to_numpy()[owners] ^ halves ^ (_HALF * self.in_halves)
 
 
-def _halves(data: np.ndarray, offsets: np.ndarray, n_tokens: np.ndarray, order: int) -> np.ndarray:
+def choose_halves(
+    data: np.ndarray, offsets: np.ndarray, n_tokens: np.ndarray, order: int
+) -> np.ndarray:
     """For each n-gram, a bit of the largest hash among the long words just before it."""
     sums = np.add.reduceat(_BYTE_HASHES[data], offsets[:-1], dtype=np.uint32)
     marks = np.minimum(np.diff(offsets), _LONG_WORD).astype(np.int64) << 24 | sums >> 8
@@ -295,7 +298,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     )
     terms = [f"{k} - {k + 1} * n1 / (n1 + 2 * n2) * n{k + 1} / n{k}" for k in range(1, 4)]
     estimates = f"if(least(n1, n2, n3) > 0, array({', '.join(terms)}), NULL)"
-    valid = f"if(array_min({estimates}) > 0, {estimates}, {_FALLBACK_DISCOUNTS})"
+    fallback = ", ".join(f"{discount}D" for discount in FALLBACK_DISCOUNTS)
+    valid = f"if(array_min({estimates}) > 0, {estimates}, array({fallback}))"
     return seen.selectExpr("model", "length", f"{valid} AS discounts")
 
 

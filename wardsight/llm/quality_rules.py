@@ -2,6 +2,11 @@
 
 Besides the surface rules, a document must have a perplexity inside its language's band. Below the
 band lie menus, lists and runs of symbols, which are all too predictable; above it lies gibberish.
+That perplexity is over frequent words and classes of words, and so judges a text's form. A second
+one, in which every word is itself, judges its wording, and is too high for scrambled, misspelt or
+foreign words. It has no lower limit: menus are as hard to predict word by word as prose is, and
+prose with many edited copies is as easy as junk.
+
 The models and the bands come from the whole corpus. No passage is scored by counts that it, or a
 copy of it, went into, so good text is not rejected for being copied often.
 """
@@ -17,9 +22,10 @@ from pyspark.sql import functions as F
 from wardsight.llm.findings import IDENTITY, fields_of, identity, with_findings
 from wardsight.llm.kneser_ney import choose_alphabet, fit_models, with_entropy
 from wardsight.llm.texts import per_text, utf8
+from wardsight.llm.word_model import with_word_entropy
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import exact_quantiles
-from wardsight.workspace import write_aside
+from wardsight.workspace import snapshot, write_aside
 
 SURFACE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -35,9 +41,12 @@ class Rules:
     """The limits for documents, and the shape of the language models.
 
     A language's band runs from its median perplexity to the power ``lower_power``, to the same to
-    the power ``upper_power``. A language with fewer than ``min_documents`` texts that have words
-    has no band, because a model of so little says nothing. The models' vocabulary starts at
-    ``min_vocabulary`` words and grows with the corpus.
+    the power ``upper_power``. The word perplexity may reach its own median to the power
+    ``word_power``. The model of form starts at ``min_vocabulary`` words and grows with the corpus;
+    the model of wording has them all.
+
+    A language with fewer than ``min_documents`` texts that have words has no band, because a model
+    of so little says nothing.
     """
 
     min_words: int = 50
@@ -47,10 +56,11 @@ class Rules:
     min_documents: int = 10
     order: int = 3
     min_vocabulary: int = 128
+    word_power: float = 1.7
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per row ``doc_id``, the ``SURFACE_COUNTS``, ``base_failed``, ``kept`` and its perplexity.
+    """Per row ``doc_id``, the ``SURFACE_COUNTS``, ``base_failed``, ``kept`` and perplexities.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words inside three-word windows that occur twice. Long texts are counted whole. Null and empty
@@ -66,6 +76,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         F.exp("entropy").alias("perplexity"),
         F.exp("low").alias("min_perplexity"),
         F.exp("high").alias("max_perplexity"),
+        F.exp("word_entropy").alias("word_perplexity"),
+        F.exp("word_high").alias("max_word_perplexity"),
     )
 
 
@@ -84,19 +96,28 @@ def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
     scored = with_entropy(texts.withColumn("counts", counts("text")), models)
     scored = write_aside(scored.select(*IDENTITY, "lang", "entropy", fields_of(F.col("counts"))))
-    worded = scored.where("n_words > 0")
-    medians = exact_quantiles(worded, ["lang"], "entropy", {"median": 0.5}, _CELL_RESOLUTION)
-    bands = medians.where(F.col("n_rows") >= rules.min_documents).select(
-        "lang",
-        (F.col("median") * rules.lower_power).alias("low"),
-        (F.col("median") * rules.upper_power).alias("high"),
-    )
+    copies = with_word_entropy(texts, rules.order).groupBy(*IDENTITY, "lang")
+    wording = snapshot(copies.agg(F.max("word_entropy").alias("word_entropy")), write_aside)
+    scored = write_aside(attach(scored, wording, [*IDENTITY, "lang"]))
+
+    bands = _limits(scored, "entropy", rules, low=rules.lower_power, high=rules.upper_power)
+    word_bands = _limits(scored, "word_entropy", rules, word_high=rules.word_power)
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    inside = "entropy BETWEEN low AND high AND word_entropy <= word_high"
     return (
-        attach(scored, bands, ["lang"], "left")
+        attach(attach(scored, bands, ["lang"], "left"), word_bands, ["lang"], "left")
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
-        .withColumn("kept", F.expr("NOT base_failed AND nvl(entropy BETWEEN low AND high, true)"))
+        .withColumn("kept", F.expr(f"NOT base_failed AND nvl({inside}, true)"))
+    )
+
+
+def _limits(scored: DataFrame, entropy: str, rules: Rules, **powers: float) -> DataFrame:
+    """The named multiples of the median entropy, for each ``lang`` with enough texts."""
+    worded = scored.where("n_words > 0")
+    medians = exact_quantiles(worded, ["lang"], entropy, {"median": 0.5}, _CELL_RESOLUTION)
+    return medians.where(F.col("n_rows") >= rules.min_documents).select(
+        "lang", *((F.col("median") * power).alias(name) for name, power in powers.items())
     )
 
 
