@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import fetch, frame
 from wardsight.llm import queries
 from wardsight.llm.quality_classifier import ByteNetwork, fit_quality_classifier
-from wardsight.llm.toxicity import WordNetwork, fit_toxicity_classifier
+from wardsight.llm.toxicity import WordNetwork, _Words, fit_toxicity_classifier
 from wardsight.llm.training import Training, Windows, draw_sample
 
 INSULTS = ("grobnak", "zwurf", "plonkhead")
@@ -99,6 +99,13 @@ def test_one_insult_is_found_anywhere_in_a_long_text(spark):
     assert found[4] == pytest.approx(found[5]) and found[6] == pytest.approx(found[7])
 
 
+def test_a_phrase_of_half_a_window_is_read_whole_wherever_it_starts():
+    windows = _Words(pa.array([" ".join(words(0, 150))]), WordNetwork.untrained((), 1)).windows
+    read = [set(window) for window in windows.places(slice(None)).T]
+    for start in range(150 - 16):
+        assert any(window.issuperset(range(start, start + 17)) for window in read)
+
+
 def test_quality_is_judged_from_the_whole_text(spark):
     def junk(seed, n_words):
         return "$$$ ".join(words(seed, n_words))

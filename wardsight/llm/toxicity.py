@@ -31,7 +31,8 @@ from wardsight.llm.training import (
     sum_rows,
 )
 
-_WINDOW_WORDS, _OVERLAP = 32, 4
+# Windows overlap by half, so every phrase of up to 17 words lies whole in one of them.
+_WINDOW_WORDS, _OVERLAP = 32, 16
 _WORD_FEATURES, _CHARACTER_FEATURES = 8, 4
 _COMMON_WORDS, _TELLING_WORDS = 512, 4096
 _TRIGRAM_BUCKETS = 8191
