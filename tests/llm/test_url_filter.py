@@ -70,12 +70,16 @@ def test_mined_rules_are_those_that_counting_finds(spark):
 
     held, bad = Counter(), Counter()
     for tokens, is_bad in labelled(spark, rows).select(url_filter.url_tokens(), "is_bad").collect():
-        subsets = [subset for n in (1, 2, 3) for subset in combinations(sorted(tokens), n)]
+        sizes = range(1, len(tokens) + 1)
+        subsets = [subset for n in sizes for subset in combinations(sorted(tokens), n)]
         held.update(subsets)
         bad.update(subsets * is_bad)
     good = [tokens for tokens, n in bad.items() if n >= 9 and n / held[tokens] >= 0.7]
-    minimal = [tokens for tokens in good if not any(set(other) < set(tokens) for other in good)]
-    assert {len(tokens) for tokens in minimal} == {1, 2, 3}
+    minimal = []
+    for tokens in sorted(good, key=len):
+        if not any(map(set(tokens).issuperset, minimal)):
+            minimal.append(tokens)
+    assert {len(tokens) for tokens in minimal} > {1, 2, 3}
     assert_rows(
         [(tuple(rule.tokens), rule.support, rule.confidence) for rule in rules],
         [(tokens, bad[tokens] / 300, bad[tokens] / held[tokens]) for tokens in minimal],
@@ -96,6 +100,16 @@ def test_urls_with_many_tokens_in_common_do_not_stall_the_mining(spark):
     assert rules.count() == 32
 
 
+def test_a_rule_may_need_many_tokens(spark):
+    shared = "/".join(f"part{number}" for number in range(16))
+    paths = [("abcde", True), *((fewer, False) for fewer in combinations("abcde", 4))]
+    rows = [(f"x://h{i}/{'/'.join(path)}/{shared}", bad) for path, bad in paths for i in range(8)]
+    mined = url_filter.mine_rules(labelled(spark, rows))
+    assert [rule.tokens for rule in mined.collect()] == [[f"path:{token}" for token in "abcde"]]
+    verdicts = judge(spark, [(0, "x://new/e/d/c/b/a"), (1, "x://new/a/b/c/d")], mined)
+    assert_rows(verdicts.select("page_id", "verdict"), [(0, "block"), (1, "allow")])
+
+
 def test_no_pages(spark, no_rules):
     assert judge(spark, [], no_rules).collect() == no_rules.collect() == []
 

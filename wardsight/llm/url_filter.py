@@ -5,23 +5,28 @@ mark bad pages: FP-growth finds the combinations that are frequent among labelle
 those with too little support or confidence among all labelled URLs are pruned. Both kinds of rule
 are tables of any size, and meet the distinct URLs by equality joins: on the host's suffixes, and
 through an inverted index that files each combination under its rarest token.
+
+FP-growth lists the short combinations. Those that are not yet confident are then extended by one
+token at a time, until none is frequent.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.operators.joins import attach
-from wardsight.workspace import Snapshot, checkpoint, snapshot
+from wardsight.workspace import Snapshot, checkpoint, snapshot, write_aside
 
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
 _GROUP_TOKENS = 3
+_SEED_TOKENS = 3
 
 
 def url_host(url: Column | str = "url") -> Column:
@@ -49,11 +54,10 @@ def mine_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.7,
     min_urls: int = 8,
-    max_tokens: int = 3,
 ) -> DataFrame:
     """Rules ``tokens, key, support, confidence`` for blocking, from all rows of ``url, is_bad``.
 
-    A rule has up to ``max_tokens`` tokens, of which ``key`` is the rarest. The bad URLs that hold
+    A rule has any number of tokens, of which ``key`` is the rarest. The bad URLs that hold
     them all are at least ``min_urls``, at least ``min_support`` of the labelled URLs, and at least
     ``min_confidence`` of those that hold them. A rule that extends another is left out. Rows with
     a null are ignored and repeated ones count once; no rows give no rules.
@@ -68,22 +72,29 @@ def mine_rules(
     frequent = snapshot(postings.groupBy("token").agg(*tallies).where(supported))
     bad_urls = attach(postings.where("is_bad"), frequent, ["token"], "semi").groupBy("url")
     transactions = bad_urls.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    itemsets = _frequent_itemsets(transactions, least_bad, max_tokens)
-
-    members = attach(itemsets.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    candidates = members.groupBy("tokens").agg(F.expr("min(struct(n_urls, token)).token AS key"))
-    counted = _matches(urls.rows, candidates).groupBy("tokens", "key").agg(*tallies)
-    rules = snapshot(
-        counted.where(supported & (F.expr("n_bad / n_urls") >= min_confidence)).select(
-            "tokens",
-            "key",
-            (F.col("n_bad") / max(urls.n_rows, 1)).alias("support"),
-            F.expr("n_bad / n_urls AS confidence"),
-        )
+    transactions = checkpoint(transactions)
+
+    def counted(itemsets: DataFrame) -> DataFrame:
+        members = attach(itemsets.withColumn("token", F.explode("tokens")), frequent, ["token"])
+        keyed = members.groupBy("tokens").agg(F.expr("min(struct(n_urls, token)).token AS key"))
+        return _matches(urls.rows, keyed).groupBy("tokens", "key").agg(*tallies).where(supported)
+
+    seeds = write_aside(counted(_frequent_itemsets(transactions, least_bad, _SEED_TOKENS)))
+    confident = F.expr("n_bad / n_urls") >= min_confidence
+    levels = [seeds.where(F.size("tokens") == 1)]
+    while (undecided := snapshot(levels[-1].where(~confident))).n_rows:
+        if len(levels) < _SEED_TOKENS:
+            longer = seeds.where(F.size("tokens") == len(levels) + 1)
+        else:
+            longer = write_aside(counted(_extended(transactions, undecided, least_bad)))
+        levels.append(write_aside(_needing_every_token(longer, undecided)))
+    rules = reduce(DataFrame.unionByName, levels).where(confident)
+    return rules.select(
+        "tokens",
+        "key",
+        (F.col("n_bad") / max(urls.n_rows, 1)).alias("support"),
+        F.expr("n_bad / n_urls AS confidence"),
     )
-    within = _matches(rules.rows.selectExpr("tokens AS url_tokens"), rules)
-    extensions = within.where("tokens <> url_tokens").selectExpr("url_tokens AS tokens")
-    return checkpoint(rules.rows.join(extensions, "tokens", "anti"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -146,6 +157,30 @@ def _frequent_itemsets(transactions: DataFrame, least: int, max_tokens: int) ->
     return itemsets.select(F.sort_array("items").alias("tokens"))
 
 
+def _extended(transactions: DataFrame, itemsets: Snapshot, least: int) -> DataFrame:
+    """The sets of ``tokens`` with one later token more that ``least`` transactions hold."""
+    held = _matches(transactions.selectExpr("tokens AS url_tokens"), itemsets)
+    later = held.selectExpr("tokens", "explode(url_tokens) AS token").where(
+        "token > element_at(tokens, -1)"
+    )
+    longer = later.groupBy(F.expr("array_append(tokens, token) AS tokens")).count()
+    return longer.where(F.col("count") >= least).select("tokens")
+
+
+def _needing_every_token(longer: DataFrame, undecided: Snapshot) -> DataFrame:
+    """The counted sets that, less any one token, are ``undecided`` and fit more good URLs.
+
+    A token that excludes no good URL raises the confidence neither of its set nor of any larger
+    one, so leaving such sets out loses no rule.
+    """
+    parts = longer.withColumn("part", F.expr("explode(tokens)")).withColumn(
+        "part", F.expr("array_remove(tokens, part)")
+    )
+    shorter = undecided.rows.selectExpr("tokens AS part", "n_urls - n_bad AS n_good")
+    needed = attach(parts, shorter, ["part"]).where("n_good > n_urls - n_bad")
+    return needed.groupBy(longer.columns).count().where("count = size(tokens)").drop("count")
+
+
 def _matches(urls: DataFrame, rules: DataFrame | Snapshot) -> DataFrame:
     """Each row with every rule whose ``tokens`` are all among its ``url_tokens``."""
     found = attach(urls.withColumn("key", F.explode("url_tokens")), rules, ["key"])
