@@ -204,12 +204,20 @@ def test_words_that_are_scrambled_inside_are_noticed(spark):
     vocabulary = ["".join(draw.sample(string.ascii_lowercase, 9)) for _ in range(1000)]
     texts = [draw.choices(vocabulary, k=120) for _ in range(100)]
     texts.append([word[0] + word[-3:0:-1] + word[-2:] for word in texts[0]])
-    docs = documents(spark, [(i, " ".join(own), "xx") for i, own in enumerate(texts)], "lang string")
-    (row,) = judge_quality(docs).where("NOT kept").collect()
+    rows = [(i, " ".join(own), "xx") for i, own in enumerate(texts)]
+    (row,) = judge_quality(documents(spark, rows, "lang string")).where("NOT kept").collect()
     assert row.doc_id == 100 and row.min_perplexity < row.perplexity < row.max_perplexity
     assert row.word_perplexity > row.max_word_perplexity
 
 
+def test_rare_languages_are_judged_by_all_languages_together(spark):
+    # Made-up junk and a misspelt language code.
+    menu = " | ".join(f"{word}###" for word in words(1, 60))
+    good = [(i, prose(i), "xx") for i in range(60)] + [(60, prose(60), "xz"), (61, prose(61), None)]
+    docs = documents(spark, [*good, (62, menu, "xz"), (None, menu, None)], "lang string")
+    assert_rows((row[:3] for row in assert_columns_are_kept(filter_by_quality(docs), docs)), good)
+
+
 def test_no_documents(spark):
     assert filter_by_quality(documents(spark, [], "lang string")).count() == 0
 

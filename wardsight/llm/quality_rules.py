@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.findings import IDENTITY, fields_of, identity, with_findings
-from wardsight.llm.kneser_ney import choose_alphabet, fit_models, with_entropy
+from wardsight.llm.kneser_ney import LanguageModels, choose_alphabet, fit_models, with_entropy
 from wardsight.llm.texts import per_text, utf8
 from wardsight.llm.word_model import with_word_entropy
 from wardsight.operators.joins import attach
@@ -45,8 +45,9 @@ class Rules:
     ``word_power``. The model of form starts at ``min_vocabulary`` words and grows with the corpus;
     the model of wording has them all.
 
-    A language with fewer than ``min_documents`` texts that have words has no band, because a model
-    of so little says nothing.
+    A language with fewer than ``min_documents`` texts that have words is too small for a model.
+    Its texts are held against the form of all languages together, but not against their wording,
+    to which its words may all be new. Only a whole corpus that small has no band.
     """
 
     min_words: int = 50
@@ -90,11 +91,8 @@ def filter_by_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     model = F.xxhash64("lang").alias("model")
     texts = docs.select(*identity(), "lang", model, utf8().alias("text"))
-    alphabet = choose_alphabet(texts, rules.min_vocabulary, rules.order, in_halves=True)
-    models = fit_models(texts, alphabet)
-
     counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
-    scored = with_entropy(texts.withColumn("counts", counts("text")), models)
+    scored = with_entropy(texts.withColumn("counts", counts("text")), _form_models(texts, rules))
     scored = write_aside(scored.select(*IDENTITY, "lang", "entropy", fields_of(F.col("counts"))))
     copies = with_word_entropy(texts, rules.order).groupBy(*IDENTITY, "lang")
     wording = snapshot(copies.agg(F.max("word_entropy").alias("word_entropy")), write_aside)
@@ -102,14 +100,32 @@ def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
 
     bands = _limits(scored, "entropy", rules, low=rules.lower_power, high=rules.upper_power)
     word_bands = _limits(scored, "word_entropy", rules, word_high=rules.word_power)
+    banded = attach(attach(scored, bands, ["lang"], "left"), word_bands, ["lang"], "left")
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    banded = banded.withColumn("base_failed", (n_words < rules.min_words) | repetitive)
+    if not banded.where("low IS NULL AND NOT base_failed").isEmpty():
+        banded = _with_pooled_band(banded, texts, rules)
     inside = "entropy BETWEEN low AND high AND word_entropy <= word_high"
-    return (
-        attach(attach(scored, bands, ["lang"], "left"), word_bands, ["lang"], "left")
-        .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
-        .withColumn("kept", F.expr(f"NOT base_failed AND nvl({inside}, true)"))
-    )
+    return banded.withColumn("kept", F.expr(f"NOT base_failed AND nvl({inside}, true)"))
+
+
+def _form_models(texts: DataFrame, rules: Rules) -> LanguageModels:
+    alphabet = choose_alphabet(texts, rules.min_vocabulary, rules.order, in_halves=True)
+    return fit_models(texts, alphabet)
+
+
+def _with_pooled_band(banded: DataFrame, texts: DataFrame, rules: Rules) -> DataFrame:
+    """Give rows without a band their entropy and band under one model of all texts."""
+    texts = texts.withColumns({"lang": F.lit("all"), "model": F.xxhash64(F.lit("all"))})
+    scored = write_aside(with_entropy(texts, _form_models(texts, rules)))
+    counted = attach(scored, banded.select(*IDENTITY, "n_words").distinct(), IDENTITY)
+    band = _limits(counted, "entropy", rules, low=rules.lower_power, high=rules.upper_power)
+    rare, replaced = banded.where("low IS NULL"), ("entropy", "low", "high")
+    copies = attach(scored, band, ["lang"], "left").groupBy(*IDENTITY)
+    pooled = copies.agg(*(F.max(name).alias(name) for name in replaced))
+    rare = attach(rare.drop(*replaced), pooled, IDENTITY)
+    return banded.where("low IS NOT NULL").unionByName(rare)
 
 
 def _limits(scored: DataFrame, entropy: str, rules: Rules, **powers: float) -> DataFrame:
