@@ -6,8 +6,9 @@ import re
 
 import pytest
 
+from tests.support import assert_matches_sql
 from wardsight.operators import robust
-from wardsight.queries import anomalies, detectors, enrichment
+from wardsight.queries import anomalies, detectors, enrichment, streams
 
 
 def executed_plans(spark, query, folder):
@@ -49,6 +50,16 @@ def test_double_billing_orders_only_candidates(spark, sample_dir):
     assert len(costly) == 2 and all("BroadcastHashJoin LeftSemi" in plan for plan in costly)
 
 
+def test_arriving_admissions_are_enriched_without_broadcasting_names(spark, tmp_path, awkward_dir):
+    def catch_up(spark, folder):
+        return streams.stream_enrich_admissions(spark, folder, str(tmp_path), batch_files=2)
+
+    plans = "".join(executed_plans(spark, catch_up, awkward_dir))
+    assert not re.search(r"BroadcastExchange\nInput .*region#", plans)
+    assert re.search(r"\) Exchange\nInput .*region#", plans)
+    assert_matches_sql(catch_up(spark, awkward_dir), streams.WAITING_HOSPITALS_SQL, awkward_dir)
+
+
 def test_the_admissions_run_neither_rereads_its_csv_nor_formats_accepted_rows(spark, sample_dir):
     plans = "".join(executed_plans(spark, enrichment.admissions_to_anomaly_counts, sample_dir))
     assert not re.search(r"Location:.*/enriched", plans)

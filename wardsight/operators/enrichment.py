@@ -11,7 +11,7 @@ from wardsight.functions.draws import DEFAULT_SEED, ticket
 from wardsight.functions.names import DEFAULT_RULES, NameRules, clean_name
 from wardsight.functions.text import quoted
 from wardsight.operators.evaluation import computed_once
-from wardsight.operators.joins import attach
+from wardsight.operators.joins import attach, attach_by_shuffle
 from wardsight.workspace import Snapshot, checkpoint, measured, snapshot
 
 UNKNOWN_REGION = "Unknown"
@@ -161,15 +161,21 @@ def attach_population(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return attach(rows, weights.select("region", "population"), ["region"], "left")
 
 
-def look_up_regions(rows: DataFrame, registry: DataFrame | Snapshot) -> DataFrame:
+def look_up_regions(
+    rows: DataFrame, registry: DataFrame | Snapshot, *, by_shuffle: bool = False
+) -> DataFrame:
     """Add the ``region`` that a registry of ``hospital, region`` gives to ``hospital_cleaned``.
 
     A name without an entry gets the region ``Unknown``, and ``is_unmapped`` is then true.
+    ``by_shuffle`` keeps even a small registry from being broadcast.
     """
     registry = measured(registry)
     entries = registry.rows.selectExpr("hospital AS hospital_cleaned", "region")
-    renamed = replace(registry, rows=entries)
-    found = attach(rows.drop("region"), renamed, ["hospital_cleaned"], "left")
+    rows, keys = rows.drop("region"), ["hospital_cleaned"]
+    if by_shuffle:
+        found = attach_by_shuffle(rows, entries, keys, "left")
+    else:
+        found = attach(rows, replace(registry, rows=entries), keys, "left")
     return found.withColumn("is_unmapped", F.isnull("region")).fillna({"region": UNKNOWN_REGION})
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.names import DEFAULT_RULES, NameRules
 from wardsight.operators.enrichment import count_spellings, look_up_regions
-from wardsight.operators.joins import attach
+from wardsight.operators.joins import attach_by_shuffle
 from wardsight.sources.stored_table import KeyedTable
 from wardsight.sources.writers import write_part
 from wardsight.streaming.job import StreamJob
-from wardsight.workspace import snapshot
+from wardsight.workspace import checkpoint, snapshot
 
 _WAITING = "hospital_cleaned string, n_rows bigint, example_spelling string"
 
@@ -22,16 +22,20 @@ def enrich_admissions(
     """Append every row, with cleaned name and registered region, to ``enriched``.
 
     The job's result is the waiting list: the names that the registry does not know yet.
+
+    Names are joined by shuffle. A broadcast would gather the whole registry in one place anew for
+    every batch, and both the registry and the number of batches grow with the feed.
     """
     spark = admissions.sparkSession
     waiting = KeyedTable(spark, f"{folder}/waiting", _WAITING, ["hospital_cleaned"], _per_name)
     entries = snapshot(registry.select("hospital", "region"))
 
     def store(batch: DataFrame, name: str) -> None:
-        spellings = snapshot(look_up_regions(count_spellings(batch, rules), entries))
-        enriched = attach(batch, spellings, ["hospital"], key_sizes=spellings.rows)
+        counted = checkpoint(count_spellings(batch, rules))
+        spellings = checkpoint(look_up_regions(counted, entries, by_shuffle=True))
+        enriched = attach_by_shuffle(batch, spellings, ["hospital"], key_sizes=spellings)
         write_part(enriched.drop("n_rows", "is_unmapped"), f"{folder}/enriched", name)
-        unknown = spellings.rows.where("is_unmapped AND hospital IS NOT NULL").selectExpr(
+        unknown = spellings.where("is_unmapped AND hospital IS NOT NULL").selectExpr(
             "hospital_cleaned", "n_rows", "hospital AS example_spelling"
         )
         waiting.add(name, unknown)
