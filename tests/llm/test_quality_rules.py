@@ -7,13 +7,15 @@ import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, WORDS, assert_columns_are_kept, documents, prose, words
-from tests.support import assert_rows, fetch, frame
+from tests.support import assert_rows, fetch, frame, rows_stored
 from wardsight.llm import kneser_ney, queries, word_model
 from wardsight.llm.quality_rules import SURFACE_COUNTS, filter_by_quality, judge_quality
 from wardsight.llm.texts import raw_bytes, split_tokens, utf8
@@ -109,6 +111,42 @@ def test_word_entropies_equal_the_textbook_recursion(spark, monkeypatch, order):
     assert_rows(found, expected, tolerance=1e-9)
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_word_entropies_do_not_depend_on_waves_and_shards(spark, monkeypatch, order):
+    raw = [*(prose(seed % 30, 60) for seed in range(40)), "ka lo " * 300, *ODD_TEXTS]
+    rows = frame(spark, enumerate(raw), "id int, text string").repartition(3)
+    texts = rows.select("id", F.expr("bigint(id % 4 DIV 3) AS model"), utf8().alias("text"))
+    expected = word_model.with_word_entropy(texts, order).collect()
+
+    common_words = word_model._common_words
+    monkeypatch.setattr(word_model, "_common_words", lambda blocks: common_words(blocks)[3:40])
+    monkeypatch.setattr(word_model, "_SHARD_SYMBOLS", 200)
+    monkeypatch.setattr(word_model, "_WAVE_SHARDS", 8)
+    assert_rows(word_model.with_word_entropy(texts, order), expected)
+
+
+def test_a_common_phrase_is_dealt_to_many_shards():
+    rows = pa.record_batch({"model": [7], "text": [b"ka " * 1000]})
+    (block,) = word_model._spell(rows, order=3, share=0.1).to_pylist()
+    crowded = np.unique(block["contexts"]).view(np.uint64)
+    layout, sizes = word_model._Layout(3, 1, np.empty(0, np.uint64), crowded), Counter()
+    for number in range(100):
+        (dealt,) = layout.deal(block | {"block": number, "wave_shards": 20}, wave=0)
+        for row in dealt.to_pylist():
+            sizes[row["shard"]] += word_model._unpack(row["marks"]).size
+    assert sizes.total() == 100 * 1001 and max(sizes.values()) < 0.15 * sizes.total()
+
+
+def test_the_word_model_leaves_only_its_result_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {path.parent for path in shared.rglob("*.parquet")}
+    rows = frame(spark, [(0, prose(seed)) for seed in range(20)], "model bigint, text string")
+    found = word_model.with_word_entropy(rows.withColumn("text", utf8()), order=3)
+    left = {path.parent for path in shared.rglob("*.parquet")} - before
+    assert [rows_stored(table) for table in left] == [20]
+    assert found.sparkSession is spark and found.count() == 20
+
+
 def test_entropies_equal_the_textbook_recursion(spark, either_limits):
     def texts_of(rows):
         table = frame(spark, rows, "name string, raw string").repartition(3)

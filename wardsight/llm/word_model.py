@@ -5,46 +5,65 @@ are no classes: words and n-grams are known by 64-bit hashes, and all of them ar
 model falls back on the word counts of all models together, so that a quotation in another language
 costs far less than words that occur nowhere else.
 
-Such a model is about as large as the corpus, so it is never gathered. The texts are stored in
-blocks. Each block sends its tallies of its distinct n-grams to shards, which add them up and answer
-with the totals. One block owns each n-gram, and enters it in the tallies of its suffix and of its
-context, which are exchanged next, down to the empty n-gram. The answers are then all that a block
-needs to score its texts. However common an n-gram is, a shard gets it only once from each block.
+Such a model is larger than the corpus, so most of it is never stored. The texts are stored in
+blocks, which deal their n-grams to shards by the word before the last. A shard then holds all
+followers of its contexts, and can count and score them alone. A crowded context is split by the
+word before it, and in the end by block, so shards stay small however common a phrase is. Only
+single words and the followers of crowded contexts are shared between shards. Their tallies are
+added up in bins, from the longest n-grams down, which answer with the totals.
+
+The n-grams are dealt twice, to count and to score, and each time in waves. A wave's shuffle files
+are removed when it ends, so the disk holds only a fraction of the n-grams at any time.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from wardsight.llm.kneser_ney import FALLBACK_DISCOUNTS, choose_halves
 from wardsight.llm.texts import offsets_of, raw_bytes, slices, split_tokens
-from wardsight.workspace import snapshot, write_aside
+from wardsight.operators.joins import attach
+from wardsight.workspace import Snapshot, scratch_tables, snapshot, write_aside
 
 # One further count is spread over so many words, which gives unseen ones a probability.
 POSSIBLE_WORDS = 2**32
 
 _BLOCK_BYTES = 2**22
-_SHARD_SYMBOLS = 2**20
-_TASK_SHARDS = 4
+_SHARD_SYMBOLS = 3 * 2**18
+_BIN_SHARDS = 6
+_WAVE_SHARDS = 24
+_MAX_WAVES = 8
+# A context is crowded from this share of a shard on. That only decides where n-grams are counted,
+# so it is judged by a sample, in which such a context turns up about ``_SIGHTINGS`` times.
+_CROWDED_SHARE = 1 / 4
+_SIGHTINGS = 32
 _BEGIN, _END, _FIRST_WORD = range(3)
-# In place of a length, this marks the word counts of all models together.
-_POOLED = -1
+# Common words travel as numbers below this one, which stands for a hash that is sent in full.
+_ESCAPE = 2**16 - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HEADER = "<BQQ"
 
-_BLOCKS = "model bigint, rows binary, words binary, codes binary, n_symbols bigint"
-_TALLIES = "block bigint, shard bigint, keys binary, tallies binary"
-_ANSWERS = "block bigint, shard bigint, length int, totals binary"
+_BLOCKS = """model bigint, rows binary, lengths binary, words binary, symbols binary, halves binary,
+             contexts array<bigint>, n_symbols bigint"""
+_NGRAMS = "model bigint, shard bigint, block bigint, grams binary, marks binary, texts binary"
+_TALLIES = "model bigint, shard bigint, length bigint, bin bigint, grams binary, tallies binary"
+_LOGS = "block bigint, shard bigint, texts binary, logs binary"
+_LOGS_NAMES = ["block", "shard", "texts", "logs"]
+# In place of a shard, this marks tallies that need no answer.
+_NOBODY = -1
 
 
 def with_word_entropy(texts: DataFrame, order: int) -> DataFrame:
@@ -53,143 +72,345 @@ def with_word_entropy(texts: DataFrame, order: int) -> DataFrame:
     Each half of the n-grams is scored by the counts of the other. The end of a text is predicted
     like a word, so an empty text has an entropy too. Repeated rows are all counted and returned.
     """
-    spelled = texts.mapInArrow(partial(_spell_blocks, order=order), _BLOCKS)
-    stored = snapshot(
-        spelled.withColumn("block", F.monotonically_increasing_id()),
-        write_aside,
-        n_symbols=F.expr("coalesce(sum(n_symbols), 0)"),
-    )
-    n_shards = stored.measures["n_symbols"] // _SHARD_SYMBOLS + 1
-    n_tasks = max(n_shards // _TASK_SHARDS, texts.sparkSession.sparkContext.defaultParallelism)
-    # Blocks and answers are dealt alike, so that each is shuffled once however often it is read.
-    blocks = stored.rows.repartition(n_tasks, "block").groupBy("block")
-
-    def exchange(tallies: DataFrame, length: int) -> DataFrame:
-        shards = tallies.withColumn("length", F.lit(length)).repartition(n_tasks, "shard")
-        return shards.groupBy("shard").applyInArrow(_add_up, _ANSWERS).repartition(n_tasks, "block")
-
-    def count(block: pa.Table) -> pa.Table:
-        return _to_shards(block, *_Block(block).count(order), n_shards)
-
-    def pool(block: pa.Table) -> pa.Table:
-        return _to_shards(block, *_Block(block).pool(), n_shards)
-
-    def shorten(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return _to_shards(block, *_Block(block).shorten(_totals(answered)), n_shards)
-
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        rows = pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
-        entropies = _Block(block).entropies(_totals(answered))
-        return rows.append_column("word_entropy", pa.array(entropies))
-
-    answers = exchange(blocks.applyInArrow(count, _TALLIES), order)
-    for length in reversed(range(order)):
-        tallies = blocks.cogroup(answers.groupBy("block")).applyInArrow(shorten, _TALLIES)
-        answers = answers.union(exchange(tallies, length))
-    answers = answers.union(exchange(blocks.applyInArrow(pool, _TALLIES), _POOLED))
+    spark = texts.sparkSession
+    share = min(_SIGHTINGS / (_CROWDED_SHARE * _SHARD_SYMBOLS), 1.0)
+    spelled = texts.mapInArrow(partial(_spell_blocks, order=order, share=share), _BLOCKS)
     result = StructType([*texts.drop("text").schema, StructField("word_entropy", DoubleType())])
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, result)
+    with scratch_tables(spark) as store:
+        stored = snapshot(
+            spelled.withColumn("block", F.monotonically_increasing_id()),
+            store,
+            n_symbols=F.expr("coalesce(sum(n_symbols), 0)"),
+        )
+        n_shards = stored.measures["n_symbols"] // _SHARD_SYMBOLS + 1
+        n_waves = min(n_shards // _WAVE_SHARDS + 1, _MAX_WAVES)
+        n_tasks = max(n_shards // n_waves // 2, spark.sparkContext.defaultParallelism)
+        n_bins = n_shards // _BIN_SHARDS + 1
+        layout = spark.sparkContext.broadcast(
+            _Layout(order, n_waves, _common_words(stored), _crowded_contexts(stored))
+        )
+        width = F.expr(f"sum(n_symbols) DIV {n_waves * _SHARD_SYMBOLS} + 1 AS wave_shards")
+        blocks = attach(stored.rows, stored.rows.groupBy("model").agg(width), ["model"])
+
+        def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+            return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+        def shards(wave: int) -> GroupedData:
+            def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for block in _each_row(batches):
+                    yield from layout.value.deal(block, wave)
+
+            dealt = blocks.drop("rows", "lengths", "contexts").mapInArrow(deal, _NGRAMS)
+            return grouped(dealt, "model", "shard")
+
+        def count(ngrams: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(list(_Shard(ngrams).tallies(n_bins)))
+
+        def add_up(tallies: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(list(_add_up(tallies, n_bins)))
+
+        def score(ngrams: pa.Table, answered: pa.Table) -> pa.Table:
+            return _logs_by_text(ngrams, _Shard(ngrams).logs(answered, n_bins))
+
+        with scratch_tables(spark) as store_briefly:
+            counted = (shards(wave).applyInArrow(count, _TALLIES) for wave in range(n_waves))
+            tallies, added = _union(map(store_briefly, counted)), []
+            for length in range(order, -1, -1):
+                # Most tallies are of single words, so these are added up in waves too.
+                n_parts = (n_waves + 1) // 2 if length == 1 else 1
+                due = tallies.where(f"length = {length}")
+                for part in range(n_parts):
+                    bins = grouped(due.where(f"bin % {n_parts} = {part}"), "bin")
+                    added.append(store(bins.applyInArrow(add_up, _TALLIES)))
+                    tallies = tallies.union(added[-1].where(f"shard = {_NOBODY}"))
+
+        logs = []
+        for wave in range(n_waves):
+            answers = _union(added).where(f"shard <> {_NOBODY} AND shard % {n_waves} = {wave}")
+            scored = shards(wave).cogroup(grouped(answers, "model", "shard"))
+            by_block = scored.applyInArrow(score, _LOGS).groupBy("block")
+            logs.append(store(by_block.applyInArrow(_add_logs, _LOGS)))
+        carried = stored.rows.select("block", "rows", "lengths").groupBy("block")
+        found = carried.cogroup(_union(logs).groupBy("block")).applyInArrow(_entropies, result)
+        return write_aside(found, spark)
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
+
+
+def _common_words(blocks: Snapshot) -> np.ndarray:
+    """The hashes of the words that get a short name. Names only save space, so a sample will do."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_row(batches):
+            words = np.frombuffer(block["words"], np.int64)[: _ESCAPE // 2]
+            weights = block["n_symbols"] // np.arange(1, len(words) + 1)
+            yield pa.record_batch({"word": words, "weight": weights})
+
+    share = min(512 * _ESCAPE / (blocks.measures["n_symbols"] + 1), 1.0)
+    some = blocks.rows.select("words", "n_symbols").sample(share, seed=0)
+    weighed = some.mapInArrow(weigh, "word bigint, weight bigint")
+    ranked = weighed.groupBy("word").agg(F.expr("-sum(weight) AS rank")).orderBy("rank", "word")
+    return ranked.limit(_ESCAPE).toArrow()["word"].to_numpy().view(np.uint64)
+
+
+def _crowded_contexts(blocks: Snapshot) -> np.ndarray:
+    """The keys of the contexts that are split. There can be only a few for each shard."""
+    seen = blocks.rows.select(F.explode("contexts").alias("key")).groupBy("key").count()
+    return seen.where(F.col("count") >= _SIGHTINGS).toArrow()["key"].to_numpy().view(np.uint64)
+
+
+class _Layout:
+    """Which wave and shard each n-gram goes to, and by which names its words go."""
+
+    def __init__(self, order: int, n_waves: int, common: np.ndarray, crowded: np.ndarray):
+        self.order, self.n_waves = order, n_waves
+        self.common, self.crowded = pd.Index(common), pd.Index(crowded)
+
+    def deal(self, block: dict, wave: int) -> Iterator[pa.RecordBatch]:
+        """A row for each shard: its n-grams, their texts, and marks of their depth and half.
+
+        The depth is the length up to which an n-gram's suffixes are shared with other shards.
+        """
+        words, symbols = np.frombuffer(block["words"], np.uint64), _unpack(block["symbols"])[0]
+        ranks = self.common.get_indexer(words)
+        names = np.where(ranks < 0, words, ranks.astype(np.uint64))
+        in_wave = names % self.n_waves == wave
+        in_wave[_END] = False
+        places = np.flatnonzero(in_wave.take(symbols)) + 1
+        if not len(places):
+            return
+        grams = _ngrams(symbols, places, self.order)
+
+        keys = _keys(block["model"], grams[:0])
+        depths, split = np.ones(len(places), np.uint16), np.arange(len(places))
+        for earlier in grams[1:]:
+            keys[split] = longer = _mix(keys[split] ^ words.take(earlier[split]))
+            split = split[self.crowded.get_indexer(longer) >= 0]
+            depths[split] += 1
+        keys[split] = _mix(keys[split] ^ np.uint64(block["block"]))
+        shards = _narrowed((keys >> 32) * block["wave_shards"] >> 32)
+
+        by_shard = np.argsort(shards, stable=True)
+        marks = 2 * depths + np.unpackbits(_unpack(block["halves"]))[places]
+        texts = np.cumsum(np.bincount(np.searchsorted(places, np.flatnonzero(symbols == _BEGIN))))
+        texts = texts.take(by_shard, mode="clip") - 1
+        grams, marks = names.take(grams.take(by_shard, axis=1)), marks[by_shard]
+        yield pa.RecordBatch.from_pylist(
+            [
+                {
+                    "model": block["model"],
+                    "shard": shard * self.n_waves + wave,
+                    "block": block["block"],
+                    "grams": _pack_names(grams[:, own]),
+                    "marks": _pack(marks[own]),
+                    "texts": _pack_ascending(texts[own]),
+                }
+                for shard, own in _runs(shards[by_shard])
+            ]
+        )
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Distinct n-grams of one model and length, with their ``counts`` in either half.
+
+    ``grams`` has a row for each word, from the last one back. ``numbers`` tells which of them each
+    counted item was, and ``places`` names one such item for each.
+    """
 
+    model: int
+    grams: np.ndarray
+    counts: np.ndarray
+    numbers: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, model: int, grams: np.ndarray, weights: Iterable[np.ndarray]) -> _Level:
+        numbers, places = _distinct(_keys(model, grams))
+        return cls(model, grams.take(places, axis=1), _sums(numbers, weights), numbers, places)
+
+    def spectrum(self, among: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """A key for this level, and how many n-grams have the counts one to four, in each half."""
+        found = [np.bincount(np.minimum(n[among], 5), minlength=6)[1:5] for n in self.counts]
+        key = _keys(self.model, np.array([[_ESCAPE], [len(self.grams)]], np.uint64))
+        return key, np.concatenate(found)[:, None]
+
+    def contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of the contexts, their tallies, and which of them each n-gram follows.
+
+        Each half has four tallies: the followers of count one, two and more, and the counts' sum.
+        """
+        numbers, keys = pd.factorize(_keys(self.model, self.grams[1:]))
+        tallies = np.empty((2, 4, len(keys)), np.int64)
+        for half, n in zip(tallies, self.counts):
+            cells = np.minimum(n, 3) * len(keys) + numbers
+            half[:3] = np.bincount(cells, minlength=4 * len(keys)).reshape(4, -1)[1:]
+            half[3] = np.bincount(numbers, n)
+        return keys, tallies.reshape(8, -1), numbers
+
+
+class _Shard:
+    """The n-grams that were dealt to one shard, counted for each length from one up."""
+
+    def __init__(self, ngrams: pa.Table):
+        self.model, self.shard = ngrams["model"][0].as_py(), ngrams["shard"][0].as_py()
+        grams = np.hstack([_unpack_names(part) for part in ngrams["grams"].to_pylist()])
+        marks = _unpack_all(ngrams["marks"])[0]
+        self.halves = marks & 1 > 0
+        depths, weights = marks >> 1, [~self.halves, self.halves]
+        self.levels: list[tuple[_Level, np.ndarray]] = []
+        for length in range(len(grams), 0, -1):
+            level = _Level.of(self.model, grams[:length], weights)
+            grams, depths = level.grams, depths[level.places]
+            shared = depths >= length
+            self.levels.insert(0, (level, shared))
+            # A shorter n-gram counts once for every symbol that it was seen to follow. For shared
+            # n-grams, their bin sees to that.
+            weights = (level.counts > 0) & ~shared
+
+    def tallies(self, n_bins: int) -> Iterator[dict]:
+        """This shard's part in all that is shared. Words also tell how often they occur."""
+        for level, shared in self.levels:
+            counts = level.counts[:, shared]
+            if len(level.grams) == 1:
+                counts = np.vstack([counts, self._occurrences()])
+            yield from _to_bins(self.model, self.shard, level.grams[:, shared], counts, n_bins)
+        yield from _to_bins(self.model, self.shard, *self._summaries(), n_bins, length=0)
+
+    def logs(self, answers: pa.Table, n_bins: int) -> np.ndarray:
+        """The log probability of each dealt n-gram, interpolated from the shortest suffix up."""
+
+        def totals(length: int, asked: np.ndarray) -> np.ndarray:
+            own = answers.filter(pc.equal(answers["length"], length)).sort_by("bin")
+            places = np.empty(asked.shape[1], np.int64)
+            places[_in_bins(asked, n_bins)[1]] = np.arange(len(places))
+            return _unpack_all(own["tallies"]).take(places, axis=1).astype(np.int64)
+
+        asked = self._summaries()[0]
+        summaries, known = totals(0, asked), pd.Index(asked[0])
+        for length, (level, shared) in enumerate(self.levels, 1):
+            if shared.any():
+                answered = totals(length, level.grams[:, shared])
+                level.counts[:, shared] = answered[:2]
+            if length == 1:
+                p = (answered[2:] + 1 / POSSIBLE_WORDS) / (summaries[:2, :1] + 1.0)
+            keys, tallies, contexts = level.contexts()
+            split = pd.unique(contexts[shared])
+            tallies[:, split] = summaries[:, known.get_indexer(keys[split])]
+            spectra = summaries[:, length].reshape(2, 4).tolist()
+            for half, (*followers, total) in enumerate(tallies.reshape(2, 4, -1)):
+                discounts, own = np.array(_discounts(*spectra[half])), level.counts[half]
+                freed = sum(n * discounts[k] for k, n in enumerate(followers, 1))
+                kept, total = own - discounts.take(own, mode="clip"), total[contexts]
+                np.divide(kept + freed[contexts] * p[half], total, out=p[half], where=total > 0)
+            p = p.take(level.numbers, axis=1)
+        return np.log(np.where(self.halves, p[0], p[1]))
+
+    def _occurrences(self) -> np.ndarray:
+        counts = self.levels[-1][0].counts
+        for level, _ in reversed(self.levels[:-1]):
+            counts = _sums(level.numbers, counts)
+        return counts
+
+    def _summaries(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and tallies: the size of the halves, each length's spectrum, the shared contexts."""
+        sizes = np.zeros((8, 1), np.int64)
+        sizes[:2, 0] = self.levels[-1][0].counts.sum(axis=1)
+        parts = [(np.zeros(1, np.uint64), sizes)]
+        parts += [level.spectrum(~shared) for level, shared in self.levels]
+        for level, shared in self.levels:
+            keys = pd.unique(_keys(self.model, level.grams[1:, shared]))
+            parts.append((keys, np.zeros((8, len(keys)), np.int64)))
+        return _side_by_side(parts)
+
+
+def _add_up(tallies: pa.Table, n_bins: int) -> Iterator[dict]:
+    """Answer each shard with the totals of its entries, and pass on what follows from these.
+
+    The counts of n-grams are added up by model, and all other tallies over all models.
+    """
+    tallies, length = tallies.sort_by("model"), tallies["length"][0].as_py()
+    parts = [_unpack_names(part) for part in tallies["grams"].to_pylist()]
+    grams, offsets = np.hstack(parts), offsets_of([part.shape[1] for part in parts])
+    totals = _unpack_all(tallies["tallies"]).astype(np.int64)
+    counts, others = np.split(totals, [2 if length else 0])
+    if len(others):
+        numbers = pd.factorize(grams[0])[0]
+        others[:] = _sums(numbers, others).take(numbers, axis=1)
+    for model, rows in _runs(tallies["model"].to_numpy()) if length else ():
+        own = slice(offsets[rows.start], offsets[rows.stop])
+        level = _Level.of(model, grams[:, own], counts[:, own])
+        counts[:, own] = level.counts.take(level.numbers, axis=1)
+        summaries = _side_by_side([level.spectrum(slice(None)), level.contexts()[:2]])
+        yield from _to_bins(model, _NOBODY, *summaries, n_bins, length=0)
+        if length > 1:
+            shorter = _Level.of(model, level.grams[:-1], level.counts > 0)
+            # The shards have told already how often words occur.
+            padded = np.pad(shorter.counts, [(0, 2 if length == 2 else 0), (0, 0)])
+            yield from _to_bins(model, _NOBODY, shorter.grams, padded, n_bins)
+    senders = tallies.drop_columns(["grams", "tallies"]).to_pylist()
+    for sender, (start, stop) in zip(senders, pairwise(offsets)):
+        if sender["shard"] != _NOBODY:
+            yield sender | {"grams": b"", "tallies": _pack(totals[:, start:stop])}
+
+
+def _to_bins(
+    model: int,
+    shard: int,
+    grams: np.ndarray,
+    tallies: np.ndarray,
+    n_bins: int,
+    length: int | None = None,
+) -> Iterator[dict]:
+    """A row for each bin. Summaries, which are known by one key, go with a ``length`` of 0."""
+    bins, order = _in_bins(grams, n_bins)
+    for number, own in _runs(bins[order]):
+        yield {
+            "model": model,
+            "shard": shard,
+            "length": len(grams) if length is None else length,
+            "bin": number,
+            "grams": _pack_names(grams.take(order[own], axis=1)),
+            "tallies": _pack(tallies.take(order[own], axis=1)),
+        }
 
-class _Totals:
-    """What the shards answered on a block's n-grams of one length, in the order of their keys.
 
-    ``tallies`` is indexed by kind, half and n-gram. The first kind is the n-gram's own count. The
-    next four describe it as a context: its followers of count one, two and more, and what their
-    counts have beyond three. The empty n-gram also has ``spectrum`` for each length, from one up.
-    """
+def _in_bins(grams: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin of each distinct n-gram, and the order in which they are sent and answered."""
+    bins = _narrowed((_keys(0, grams) >> 32) * n_bins >> 32)
+    return bins, np.lexsort([*grams, bins])
 
-    def __init__(self, answers: pa.Table):
-        parts = answers.sort_by("shard")["totals"].to_pylist()
-        rows = np.concatenate([_unpack(part) for part in parts], axis=1)
-        self.owned = np.flatnonzero(rows[0])
-        self.tallies = rows[1:].reshape(-1, 2, rows.shape[1])
 
-    def spectrum(self) -> np.ndarray:
-        """How many owned n-grams have the counts one to four, in each half."""
-        counts = self.tallies[0].take(self.owned, axis=1)
-        return np.array([(counts == k).sum(axis=1, keepdims=True) for k in range(1, 5)])
+def _logs_by_text(ngrams: pa.Table, logs: np.ndarray) -> pa.Table:
+    """A row for each block: its texts that have n-grams here, and the sums of their logs."""
+    texts, sums, start = [], [], 0
+    for owners in map(_unpack_ascending, ngrams["texts"].to_pylist()):
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        texts.append(_pack_ascending(owners[firsts]))
+        sums.append(np.add.reduceat(logs[start : start + len(owners)], firsts).tobytes())
+        start += len(owners)
+    return pa.table([ngrams["block"], ngrams["shard"], texts, sums], names=_LOGS_NAMES)
 
 
-class _Block:
-    """The symbols of some texts of one model in a row, each text from its beginning to its end."""
+def _add_logs(block: pa.Table) -> pa.Table:
+    sums = _log_sums(block)
+    texts = _pack_ascending(np.arange(len(sums)))
+    first = pc.min(block["shard"]).as_py()
+    return pa.table([block["block"][:1], [first], [texts], [sums.tobytes()]], names=_LOGS_NAMES)
 
-    def __init__(self, block: pa.Table):
-        self.model = block["model"].to_numpy().astype(np.uint64)
-        self.words = _unpack(block["words"][0].as_py())[0].astype(np.uint64)
-        codes = _unpack(block["codes"][0].as_py())[0].astype(np.int64)
-        self.symbols, self.halves = codes >> 1, codes & 1
-        self.predicted = self.symbols != _BEGIN
-        # A beginning precedes itself, so no n-gram reaches into the text before.
-        self.before = np.arange(len(codes)) - self.predicted
-
-    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys in ascending order, and which of them ends at each symbol."""
-        keys = self.model * _MIXER ^ self.words if length else self.model.repeat(len(self.words))
-        if length < 2:
-            keys, numbers = np.unique(keys, return_inverse=True)
-            return keys, numbers[self.symbols]
-        keys, words = keys[self.symbols], self.words[self.symbols]
-        for _ in range(1, length):
-            keys = keys[self.before] * _MIXER ^ words
-        return np.unique(keys, return_inverse=True)
-
-    def count(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the longest n-grams, and how often each occurs in either half."""
-        keys, numbers = self.ngrams(length)
-        cells = self.halves * len(keys) + numbers
-        return keys, np.bincount(cells[self.predicted], minlength=2 * len(keys))
-
-    def pool(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words and their counts in either half. The beginning stands for all of them."""
-        keys, numbers = np.unique(self.words, return_inverse=True)
-        cells = self.halves * len(keys) + numbers[self.symbols]
-        counts = np.bincount(cells[self.predicted], minlength=2 * len(keys)).reshape(2, -1)
-        counts[:, numbers[_BEGIN]] = counts.sum(axis=1)
-        return keys, counts
-
-    def shorten(self, totals: dict[int, _Totals]) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and tallies of the n-grams one symbol shorter than any answered so far."""
-        length = min(totals)
-        longer, (keys, numbers) = totals[length], self.ngrams(length - 1)
-        places = np.empty(longer.tallies.shape[2], np.int64)
-        places[self.ngrams(length)[1]] = np.arange(len(numbers))
-        places = places[longer.owned]
-        suffixes, contexts = numbers[places], numbers[self.before[places]]
-
-        tallies = np.empty((5, 2, len(keys)), np.int64)
-        for half, n in enumerate(longer.tallies[0].take(longer.owned, axis=1)):
-            # A shorter n-gram counts once for every symbol that it was seen to follow.
-            tallies[0, half] = np.bincount(suffixes, n > 0, len(keys))
-            for kind, weights in enumerate([n == 1, n == 2, n > 2, np.maximum(n, 3) - 3], 1):
-                tallies[kind, half] = np.bincount(contexts, weights, len(keys))
-        if length == 1:
-            tallies = np.concatenate([tallies, *(totals[k].spectrum() for k in sorted(totals))])
-        return keys, tallies
-
-    def entropies(self, totals: dict[int, _Totals]) -> np.ndarray:
-        """Interpolate each symbol's probability from the shortest n-gram up; average by text."""
-        scorers = 1 - self.halves
-        spectra = totals[0].tallies[5:].reshape(-1, 4, 2)
-        pooled = totals[_POOLED].tallies[0][:, np.unique(self.words, return_inverse=True)[1]]
-        shares = (pooled + 1 / POSSIBLE_WORDS) / (pooled[:, [_BEGIN]] + 1.0)
-        p, shorter = shares[scorers, self.symbols], self.ngrams(0)[1]
-
-        def look_up(length: int, kinds: slice, numbers: np.ndarray) -> np.ndarray:
-            tallies = totals[length].tallies[kinds]
-            return tallies.reshape(len(tallies), -1).take(scorers * tallies.shape[2] + numbers, 1)
-
-        for length, spectrum in enumerate(spectra, 1):
-            discounts = np.array([_discounts(*half) for half in spectrum.T.tolist()]).T
-            *followers, beyond = look_up(length - 1, slice(1, 5), shorter[self.before])
-            total = sum(n * float(k) for k, n in enumerate(followers, 1)) + beyond
-            freed = sum(n * discounts[k][scorers] for k, n in enumerate(followers, 1))
-            shorter = self.ngrams(length)[1]
-            (own,) = look_up(length, slice(1), shorter)
-            kept = own - discounts[np.minimum(own, 3), scorers]
-            np.divide(kept + freed * p, total, out=p, where=total > 0)
-        owners = np.cumsum(~self.predicted)[self.predicted] - 1
-        return -np.bincount(owners, np.log(p[self.predicted])) / np.bincount(owners)
+
+def _log_sums(block: pa.Table) -> np.ndarray:
+    block = block.sort_by("shard")
+    texts = np.concatenate([_unpack_ascending(part) for part in block["texts"].to_pylist()])
+    return np.bincount(texts, np.frombuffer(b"".join(block["logs"].to_pylist())))
+
+
+def _entropies(block: pa.Table, logs: pa.Table) -> pa.Table:
+    rows = pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
+    entropies = -_log_sums(logs) / _unpack_all(block["lengths"])[0]
+    return rows.append_column("word_entropy", pa.array(entropies))
 
 
 def _discounts(*n: int) -> list[float]:
@@ -201,26 +422,35 @@ def _discounts(*n: int) -> list[float]:
     return [0, *FALLBACK_DISCOUNTS]
 
 
-def _spell_blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _spell_blocks(
+    batches: Iterator[pa.RecordBatch], order: int, share: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for model in pc.unique(batch["model"]):
             own = batch.filter(pc.equal(batch["model"], model))
             for rows in slices(own["text"], _BLOCK_BYTES):
-                yield _spell(own[rows], order)
+                yield _spell(own[rows], order, share)
     pa.default_memory_pool().release_unused()
 
 
-def _spell(rows: pa.RecordBatch, order: int) -> pa.RecordBatch:
-    """One block: the hashes of its distinct words, and its symbols with their halves."""
+def _spell(rows: pa.RecordBatch, order: int, share: float) -> pa.RecordBatch:
+    """One block: its words' hashes by frequency, its symbols, and a ``share`` of its contexts."""
     tokens, n_tokens = split_tokens(rows["text"], with_marks=True)
-    encoded, offsets = tokens.dictionary_encode(), offsets_of(n_tokens)
-    symbols = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, offsets[1:], _END)
-    codes = 2 * symbols | choose_halves(*raw_bytes(tokens), n_tokens, order)
-    codes = np.insert(codes, offsets_of(n_tokens + 1)[:-1], 2 * _BEGIN)
+    encoded, beginnings = tokens.dictionary_encode(), offsets_of(n_tokens + 1)[:-1]
+    numbers = encoded.indices.to_numpy()
+    by_count = np.argsort(-np.bincount(numbers), stable=True)
+    symbols = _narrowed(np.argsort(by_count) + _FIRST_WORD)[numbers]
+    symbols = np.insert(np.insert(symbols, np.cumsum(n_tokens), _END), beginnings, _BEGIN)
+    halves = np.insert(choose_halves(*raw_bytes(tokens), n_tokens, order) > 0, beginnings, False)
     # No token holds a space, so the beginning and the end differ from all words.
-    spellings = [b" begin", b" end", *encoded.dictionary.to_numpy(zero_copy_only=False)]
+    spellings = [b" begin", b" end", *encoded.dictionary.to_numpy(zero_copy_only=False)[by_count]]
     words = np.array([xxh64_intdigest(word) for word in spellings], np.uint64)
 
+    draw = np.random.default_rng(xxh64_intdigest(words))
+    places = draw.integers(len(symbols), size=draw.binomial(len(symbols), share))
+    sample = words[_ngrams(symbols, places[symbols[places] != _BEGIN], order)]
+    contexts = [_keys(rows["model"][0].as_py(), sample[1 : n + 1]) for n in range(1, order)]
+
     carried, sink = rows.drop_columns("text"), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, carried.schema) as stream:
         stream.write(carried)
@@ -228,49 +458,73 @@ def _spell(rows: pa.RecordBatch, order: int) -> pa.RecordBatch:
         {
             "model": rows["model"][:1],
             "rows": [sink.getvalue().to_pybytes()],
-            "words": [_pack(words)],
-            "codes": [_pack(codes)],
-            "n_symbols": [len(codes)],
+            "lengths": [_pack(n_tokens + 1)],
+            "words": [words.tobytes()],
+            "symbols": [_pack(symbols)],
+            "halves": [_pack(np.packbits(halves))],
+            "contexts": [np.array(contexts, np.uint64).ravel().view(np.int64)],
+            "n_symbols": [len(symbols)],
         }
     )
 
 
-def _to_shards(block: pa.Table, keys: np.ndarray, tallies: np.ndarray, n_shards: int) -> pa.Table:
-    """A row for each shard. Shards are ranges of keys, so the keys go as small differences."""
-    shards = (keys >> 32) * n_shards >> 32
-    cuts = np.flatnonzero(np.diff(shards)) + 1
-    parts = np.split(tallies.reshape(-1, len(keys)), cuts, axis=1)
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(parts)),
-            "shard": shards[np.append(0, cuts)].astype(np.int64),
-            "keys": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, cuts)],
-            "tallies": [_pack(part) for part in parts],
-        }
-    )
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for place in range(len(batch)):
+            yield from batch.slice(place, 1).to_pylist()
+
+
+def _ngrams(symbols: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
+    """The symbols at these places, and in further rows those before them."""
+    rows = [symbols[places]]
+    for _ in range(1, order):
+        # A beginning precedes itself, so no n-gram reaches into the text before.
+        places = places - (rows[-1] != _BEGIN)
+        rows.append(symbols[places])
+    return np.array(rows)
+
 
+def _keys(model: int, grams: np.ndarray) -> np.ndarray:
+    """A hash of the model and of each column of words."""
+    keys = _mix(np.array([model]).astype(np.uint64) + _MIXER).repeat(grams.shape[1])
+    for words in grams:
+        keys = _mix(keys ^ words)
+    return keys
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Tell each block which of its keys it owns, as the first to hold them, and their totals."""
-    shard = shard.sort_by("block")
-    keys = [np.cumsum(_unpack(part), dtype=np.uint64) for part in shard["keys"].to_pylist()]
-    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    tallies = np.concatenate([_unpack(part) for part in shard["tallies"].to_pylist()], axis=1)
-    sums = [_narrowed(np.bincount(numbers, row).astype(np.int64)) for row in tallies]
-    totals, answers = np.array([np.ones(len(distinct), np.uint8), *sums]), []
-    for own in np.split(numbers, offsets_of([len(part) for part in keys])[1:-1]):
-        answers.append(_pack(totals.take(own, axis=1)))
-        totals[0, own] = 0
-    return shard.select(["block", "shard", "length"]).append_column("totals", pa.array(answers))
 
+def _mix(keys: np.ndarray) -> np.ndarray:
+    keys = keys * _MIXER
+    keys ^= keys >> 32
+    keys *= _MIXER
+    return keys
 
-def _totals(answers: pa.Table) -> dict[int, _Totals]:
-    lengths = answers["length"]
-    return {n.as_py(): _Totals(answers.filter(pc.equal(lengths, n))) for n in pc.unique(lengths)}
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key among the distinct ones, and a place at which each of those stands."""
+    numbers, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int64)
+    places[numbers] = np.arange(len(keys))
+    return numbers, places
+
+
+def _sums(numbers: np.ndarray, rows: Iterable[np.ndarray]) -> np.ndarray:
+    return np.array([np.bincount(numbers, row) for row in rows], np.int64)
+
+
+def _side_by_side(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, tallies = map(np.hstack, zip(*parts))
+    return keys[None], tallies
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal values, and where it stands."""
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    bounds = pairwise([0, *cuts.tolist(), len(values)])
+    return ((int(values[start]), slice(start, stop)) for start, stop in bounds if start < stop)
 
 
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(numbers, np.min_scalar_type(numbers.max()))
+    return np.ascontiguousarray(numbers, np.min_scalar_type(numbers.max(initial=0)))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -286,3 +540,29 @@ def _unpack(packed: bytes) -> np.ndarray:
     planes = pa.decompress(packed[struct.calcsize(_HEADER) :], width * n_rows * n_columns, "zstd")
     numbers = np.stack(np.frombuffer(planes, np.uint8).reshape(width, -1), axis=1)
     return numbers.view(f"u{width}").reshape(n_rows, n_columns)
+
+
+def _unpack_all(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.hstack([_unpack(part) for part in parts.to_pylist()])
+
+
+def _pack_ascending(numbers: np.ndarray) -> bytes:
+    return _pack(np.diff(numbers, prepend=0))
+
+
+def _unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.int64)
+
+
+def _pack_names(names: np.ndarray) -> bytes:
+    """Compress the short names. Hashes do not compress, and follow as they are."""
+    short = _pack(np.minimum(names, _ESCAPE))
+    return struct.pack("<Q", len(short)) + short + names[names >= _ESCAPE].tobytes()
+
+
+def _unpack_names(packed: bytes) -> np.ndarray:
+    end = 8 + struct.unpack_from("<Q", packed)[0]
+    short = _unpack(packed[8:end])
+    names = short.astype(np.uint64)
+    names[short == _ESCAPE] = np.frombuffer(packed[end:], np.uint64)
+    return names

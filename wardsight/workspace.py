@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
 
 from wardsight.functions.text import quoted
-from wardsight.session import max_broadcast_bytes
+from wardsight.session import max_broadcast_bytes, side_session
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _OBSERVATION_SECONDS = 30
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,15 +57,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_aside(rows: DataFrame) -> DataFrame:
+def write_aside(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but through a Parquet table, for loops that join a result to itself.
 
     A checkpoint inherits its plan's estimated size. Joins multiply these estimates, until after a
-    dozen steps the numbers have millions of digits and planning stalls.
+    dozen steps the numbers have millions of digits and planning stalls. The result belongs to the
+    session ``reader``, or else to that of the rows.
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``write_aside``, whose tables go to a new folder that is removed on leaving.
+
+    The tables belong to a side session, in which each action removes its own shuffle files.
+    """
+    session = side_session(spark, {_SHUFFLE_CLEANUP: "true"})
+    folder = new_folder(spark, "scratch")
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(table)
+        return session.read.schema(rows.schema).parquet(table)
+
+    try:
+        yield store
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
 @contextmanager
