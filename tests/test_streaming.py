@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_rows,
     fetch,
@@ -171,6 +172,45 @@ def test_online_labels_of_earlier_days_are_left_alone(spark, tmp_path):
     assert rows_stored(tmp_path / "job" / "labels") == 2 + 2
 
 
+def add_days(folder, *days):
+    """One file of six bills for each of these days of June."""
+    for day in days:
+        received = datetime(2023, 6, day)
+        rows = [awkward.bill(10 * day + i, float(day * i), received_at=received) for i in range(6)]
+        awkward.add_file(folder, "billings", rows)
+
+
+def test_a_backlog_in_reverse_order_is_labelled_again_only_once(spark, tmp_path):
+    add_days(tmp_path / "data", 4, 3, 2, 1)
+    labels = streams.stream_online_labels(spark, f"{tmp_path}/data", f"{tmp_path}/job", 1)
+    assert_matches_sql(labels, streams.ONLINE_LABELS_SQL, f"{tmp_path}/data")
+    assert rows_stored(tmp_path / "job" / "labels") == 2 * 24
+
+
+@pytest.mark.parametrize("note", ["labels/versions/3.json", "unsettled/versions/3.json"])
+def test_a_stop_while_labelling_again_loses_no_revision(spark, tmp_path, note):
+    data = tmp_path / "data"
+    catch_up = partial(streams.stream_online_labels, spark, str(data), f"{tmp_path}/job", 1)
+    add_days(data, 3, 1)
+    with stopping_at_note(note), pytest.raises(Stopped):
+        catch_up()
+    add_days(data, 4 if note.startswith("labels") else 2)
+    assert_matches_sql(catch_up(), streams.ONLINE_LABELS_SQL, str(data))
+
+
+def test_a_running_job_revises_labels_after_every_batch(spark, tmp_path):
+    add_days(tmp_path / "data", 2, 1)
+    arriving = stream_table(spark, f"{tmp_path}/data", "billings", batch_files=1)
+    job = bills.label_online(arriving, f"{tmp_path}/job")
+    running = job.start()
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    labels = job.result().select("row_id", "n_earlier", "z_score", "is_anomaly")
+    assert_matches_sql(labels, streams.ONLINE_LABELS_SQL, f"{tmp_path}/data")
+
+
 @pytest.mark.parametrize("query", [streams.stream_online_labels, streams.stream_drop_resends])
 def test_one_more_bill_writes_one_more_row_to_each_table(spark, tmp_path, query):
     data = awkward.write_tables(tmp_path / "data", {"billings": awkward.tables()["billings"]})

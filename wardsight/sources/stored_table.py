@@ -49,6 +49,10 @@ class _Versioned:
         """Whether the change is still to be made."""
         return self._version_of(change) is None
 
+    def last_change(self) -> str | None:
+        """The name of the change that made this version. A new table has none."""
+        return self._manifest()["change"]
+
     def after(self: Table, change: str) -> Table:
         """The table as a finished change left it."""
         return replace(self, version=self._version_of(change))
@@ -185,14 +189,18 @@ class KeyedTable(_Versioned):
     keys: Sequence[str]
     reduce: Callable[[DataFrame], DataFrame]
 
-    def add(self, change: str, updates: DataFrame) -> None:
-        """Take in rows of the table's schema, unless a change of that name was made before."""
+    def add(self, change: str, updates: DataFrame, *, compact: bool = True) -> None:
+        """Take in rows of the table's schema, unless a change of that name was made before.
+
+        Without ``compact``, merging the layers is left to a later change.
+        """
         if not self.needs(change):
             return
         base = self._manifest(self._latest_version())
         layers, merged = list(base["folders"]), []
-        while len(layers) > 1 and layers[-2]["rows"] < 2 * _rows_in([layers[-1], *merged]):
-            merged.append(layers.pop())
+        if compact:
+            while len(layers) > 1 and layers[-2]["rows"] < 2 * _rows_in([layers[-1], *merged]):
+                merged.append(layers.pop())
         if merged:
             merged.append(layers.pop())
         older = self._scan(merged)

@@ -33,6 +33,7 @@ _CLOSED_MONTHS = f"""region string, year_month string, n_on_time bigint, n_late
 _DAILY_MOMENTS = f"region string, month date, received_on date, moments {MOMENTS_TYPE}"
 _ONLINE_LABELS = """row_id bigint, region string, month date, received_on date, amount double,
                     n_earlier bigint, z_score double, is_anomaly boolean"""
+_UNSETTLED = "region string, month date, outdated_from date"
 _LEDGER_SUMS = f"region string, year_month string, {SUMS_SCHEMA}"
 _LEDGER_BASELINE = "region string, year_month string, n_bills bigint, mean double, stddev double"
 
@@ -102,7 +103,8 @@ def label_online(
 
     Moments are kept per month, region and day of receipt. A feed that is read in order only
     appends. A row that is read after rows of later days changes their baseline, so the labels of
-    those days, in its own region and month, are made and appended again.
+    those days, in its own region and month, are made and appended again. A batch only notes the
+    first such day in ``unsettled``, so a backlog of many batches has its labels made again once.
     """
     spark = billings.sparkSession
     day_keys = ["month", "region", "received_on"]
@@ -111,6 +113,12 @@ def label_online(
     labels = KeyedTable(
         spark, f"{folder}/labels", _ONLINE_LABELS, ["received_on", "row_id"], _latest_labels
     )
+    unsettled = StoredTable(spark, f"{folder}/unsettled", _UNSETTLED)
+
+    def labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
+        baseline = as_baseline(pool_earlier(known, REGION_MONTH, "received_on"), min_earlier)
+        scored = label(rows, baseline, day_keys, threshold=threshold)
+        return scored.withColumnRenamed("n_baseline", "n_earlier")
 
     def store(batch: DataFrame, name: str) -> None:
         dated = usable_bills(batch).withColumn("received_on", F.expr("date(received_at)"))
@@ -122,16 +130,32 @@ def label_online(
         first_days = arrived.groupBy(*REGION_MONTH).agg(F.expr("min(received_on) AS first_day"))
         fresh = arrived.select(*day_keys, F.expr("moments.n AS n_fresh"))
         compared = attach(attach(known, first_days, REGION_MONTH), fresh, day_keys, "left")
-        outdated = snapshot(
-            compared.where("received_on > first_day AND moments.n > coalesce(n_fresh, 0)")
-        )
-        if outdated.n_rows:
-            rows = rows.union(labels.look_up(outdated.rows.select(day_keys)).select(rows.columns))
-        baseline = as_baseline(pool_earlier(known, REGION_MONTH, "received_on"), min_earlier)
-        scored = label(rows, baseline, day_keys, threshold=threshold)
-        labels.add(name, scored.withColumnRenamed("n_baseline", "n_earlier"))
-
-    return StreamJob(billings, folder, store, labels.read)
+        outdated = "received_on > first_day AND moments.n > coalesce(n_fresh, 0)"
+        noted = F.expr(f"if({outdated}, received_on, NULL) AS outdated_from")
+        unsettled.fold(name, compared.select(*REGION_MONTH, noted), _first_outdated)
+        labels.add(name, labelled(rows, known), compact=False)
+
+    def settle() -> None:
+        months = unsettled.read()
+        if months.isEmpty():
+            return
+        name = f"settled-{unsettled.last_change()}"
+        due = snapshot(months.where("outdated_from IS NOT NULL"))
+        revised = spark.createDataFrame([], _ONLINE_LABELS).limit(0)
+        if due.n_rows:
+            known = checkpoint(days.look_up(due.rows.select(*REGION_MONTH)))
+            outdated = attach(known, due, REGION_MONTH).where("received_on >= outdated_from")
+            stored = labels.look_up(outdated.select(day_keys))
+            rows = stored.selectExpr("row_id", *day_keys, "amount", "n_earlier AS n_stored")
+            revised = labelled(rows, known).where("n_earlier > n_stored")
+        labels.add(name, revised)
+        unsettled.rewrite(name, lambda months: months.limit(0))
+
+    return StreamJob(billings, folder, store, labels.read, settle)
+
+
+def _first_outdated(months: DataFrame) -> DataFrame:
+    return months.groupBy(*REGION_MONTH).agg(F.expr("min(outdated_from) AS outdated_from"))
 
 
 def _latest_labels(labels: DataFrame) -> DataFrame:

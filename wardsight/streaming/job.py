@@ -8,31 +8,40 @@ Lookups are joined inside each batch, where a large one can be met with salted k
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _nothing() -> None:
+    """For jobs that put nothing off."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what is done with each of its batches, and how to read what it has stored.
 
     After a stop, Spark hands the unfinished batch to ``store`` again under the same name. The
     outputs remember names, so they belong with the checkpoint in ``folder`` and move only with it.
+
+    ``settle`` does the work that ``store`` put off because the next batch might undo it. It runs
+    after every batch of a started job, and only once at the end of catching up.
     """
 
     rows: DataFrame
     folder: str
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
+    settle: Callable[[], None] = _nothing
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="10 minutes"``."""
 
         def store_batch(batch: DataFrame, number: int) -> None:
             self.store(batch, f"batch-{number}")
+            self.settle()
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store_batch)
         writer = writer.trigger(**trigger) if trigger else writer
@@ -40,5 +49,6 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        replace(self, settle=_nothing).start(availableNow=True).awaitTermination()
+        self.settle()
         return self.result()
