@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, WORDS, assert_columns_are_kept, documents, prose, words
-from tests.support import assert_rows, fetch, frame, rows_stored
-from wardsight.llm import kneser_ney, queries, word_model
+from tests.support import Stopped, assert_rows, fetch, frame, rows_stored
+from wardsight.llm import kneser_ney, quality_rules, queries, word_model
 from wardsight.llm.quality_rules import SURFACE_COUNTS, filter_by_quality, judge_quality
 from wardsight.llm.texts import raw_bytes, split_tokens, utf8
 
@@ -256,6 +257,16 @@ def test_rare_languages_are_judged_by_all_languages_together(spark):
     assert_rows((row[:3] for row in assert_columns_are_kept(filter_by_quality(docs), docs)), good)
 
 
+def test_the_wording_is_done_with_before_the_model_of_form_is_stored(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {path.parent for path in shared.rglob("*.parquet")}
+    docs = documents(spark, [(seed, prose(seed), "xx") for seed in range(12)], "lang string")
+    with patch.object(quality_rules, "_form_models", side_effect=Stopped), pytest.raises(Stopped):
+        judge_quality(docs)
+    left = {path.parent for path in shared.rglob("*.parquet")} - before
+    assert {rows_stored(table) for table in left} == {12}
+
+
 def test_no_documents(spark):
     assert filter_by_quality(documents(spark, [], "lang string")).count() == 0
 

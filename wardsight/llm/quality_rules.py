@@ -91,11 +91,12 @@ def filter_by_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     model = F.xxhash64("lang").alias("model")
     texts = docs.select(*identity(), "lang", model, utf8().alias("text"))
+    # The wording needs the most disk and gives it back, so it is judged before anything is kept.
+    copies = with_word_entropy(texts, rules.order).groupBy(*IDENTITY, "lang")
+    wording = snapshot(copies.agg(F.max("word_entropy").alias("word_entropy")), write_aside)
     counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
     scored = with_entropy(texts.withColumn("counts", counts("text")), _form_models(texts, rules))
     scored = write_aside(scored.select(*IDENTITY, "lang", "entropy", fields_of(F.col("counts"))))
-    copies = with_word_entropy(texts, rules.order).groupBy(*IDENTITY, "lang")
-    wording = snapshot(copies.agg(F.max("word_entropy").alias("word_entropy")), write_aside)
     scored = write_aside(attach(scored, wording, [*IDENTITY, "lang"]))
 
     bands = _limits(scored, "entropy", rules, low=rules.lower_power, high=rules.upper_power)
