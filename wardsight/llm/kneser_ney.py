@@ -36,6 +36,7 @@ from wardsight.llm.texts import (
     offsets_of,
     per_slice,
     raw_bytes,
+    release_memory,
     slices,
     sliding,
     split_tokens,
@@ -278,7 +279,7 @@ def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
                 stream.write(batch[rows])
             yield pa.record_batch({"slice": [sink.getvalue().to_pybytes()]})
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _unpacked(block: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -336,7 +337,7 @@ def _texts_by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scal
         for model in pc.unique(batch["model"]):
             texts = batch["text"].filter(pc.equal(batch["model"], model))
             yield model, [texts[rows] for rows in slices(texts)]
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -41,6 +43,18 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in bounds if start < stop)
 
 
+def release_memory() -> None:
+    """Return to the system what Arrow and numpy have freed.
+
+    Spark keeps Python workers for later tasks, often more of them than there are cores. Each would
+    otherwise hold on to as much memory as its largest task took.
+    """
+    pa.default_memory_pool().release_unused()
+    # The arrays of numpy live in the heap of the C library, whose gaps glibc keeps until asked.
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(ctypes.c_size_t(0))
+
+
 def per_slice(compute: Callable[..., Any], result: str) -> Callable[..., Column]:
     """A column function that runs ``compute`` on Arrow arrays, a slice of rows at a time.
 
@@ -64,7 +78,7 @@ def slice_by_slice(compute: Callable[..., pa.Array], result: str) -> Callable[..
         for columns in (batch.flatten() for batch in batches):
             for rows in slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return lambda *columns: F.arrow_udf(run, result)(F.struct(*columns))
 

@@ -34,7 +34,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from wardsight.llm.kneser_ney import FALLBACK_DISCOUNTS, choose_halves
-from wardsight.llm.texts import offsets_of, raw_bytes, slices, split_tokens
+from wardsight.llm.texts import offsets_of, raw_bytes, release_memory, slices, split_tokens
 from wardsight.operators.joins import attach
 from wardsight.workspace import Snapshot, scratch_tables, snapshot, write_aside
 
@@ -104,13 +104,13 @@ def with_word_entropy(texts: DataFrame, order: int) -> DataFrame:
             return grouped(dealt, "model", "shard")
 
         def count(ngrams: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(list(_Shard(ngrams).tallies(n_bins)))
+            return _finished(pa.Table.from_pylist(list(_Shard(ngrams).tallies(n_bins))))
 
         def add_up(tallies: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(list(_add_up(tallies, n_bins)))
+            return _finished(pa.Table.from_pylist(list(_add_up(tallies, n_bins))))
 
         def score(ngrams: pa.Table, answered: pa.Table) -> pa.Table:
-            return _logs_by_text(ngrams, _Shard(ngrams).logs(answered, n_bins))
+            return _finished(_logs_by_text(ngrams, _Shard(ngrams).logs(answered, n_bins)))
 
         with scratch_tables(spark) as store_briefly:
             counted = (shards(wave).applyInArrow(count, _TALLIES) for wave in range(n_waves))
@@ -135,6 +135,12 @@ def with_word_entropy(texts: DataFrame, order: int) -> DataFrame:
         return write_aside(found, spark)
 
 
+def _finished(result: pa.Table) -> pa.Table:
+    """Pass on a group's result, and give back what Arrow took for the groups before."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
@@ -430,7 +436,7 @@ def _spell_blocks(
             own = batch.filter(pc.equal(batch["model"], model))
             for rows in slices(own["text"], _BLOCK_BYTES):
                 yield _spell(own[rows], order, share)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _spell(rows: pa.RecordBatch, order: int, share: float) -> pa.RecordBatch:
@@ -472,6 +478,7 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for place in range(len(batch)):
             yield from batch.slice(place, 1).to_pylist()
+    release_memory()
 
 
 def _ngrams(symbols: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
