@@ -66,3 +66,10 @@ def test_values_that_never_arrive_are_computed_again(spark, monkeypatch):
     rows, total, observation = spark.range(5), F.sum("id").alias("total"), Observation()
     rows.observe(observation, total)
     assert workspace.observed_values(observation, rows, [total]) == {"total": 10}
+
+
+def test_storing_a_scratch_table_leaves_the_settings_as_they_were(spark):
+    before = spark.conf.get(workspace._SHUFFLE_CLEANUP)
+    with workspace.scratch_tables(spark) as store:
+        assert store(spark.range(5).repartition(2)).count() == 5
+    assert spark.conf.get(workspace._SHUFFLE_CLEANUP) == before

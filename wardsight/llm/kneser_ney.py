@@ -12,15 +12,16 @@ judge a corpus by itself, its n-grams can be counted in two halves, and each hal
 model of the other. An n-gram's half follows from the hash of one word shortly before it, so all
 copies of a passage fall alike, whichever documents hold them, and few edits change that.
 
-A fitted model is a table of hashes and logarithms, which tasks search as two sorted arrays. If it
-is too large to broadcast, the texts' symbols are stored in blocks, and each block is sent just the
-entries that it asks for.
+Texts are spelled once, and their stored symbols serve both to count and to score. A fitted model is
+a table of hashes and logarithms, which tasks search as two sorted arrays. If it is too large to
+broadcast, the symbols are dealt into blocks, and each is sent just the entries that it asks for.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -33,18 +34,17 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardsight.llm.texts import (
     as_binary,
+    distinct,
     offsets_of,
-    per_slice,
     raw_bytes,
     release_memory,
     slices,
     sliding,
     split_tokens,
-    spread,
 )
 from wardsight.operators.joins import attach
 from wardsight.session import max_broadcast_bytes
-from wardsight.workspace import Snapshot, snapshot, write_aside
+from wardsight.workspace import Snapshot, Store, snapshot, write_aside
 
 # No symbol is 0, so that packed n-grams of different lengths differ.
 _BEGIN, _END, _FIRST_CLASS = 1, 2, 3
@@ -66,6 +66,8 @@ _BYTE_HASHES = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint3
 _ENTRY_BYTES = 12
 _SPELLED_SLICE_BYTES = 2**19
 _BLOCK_SLICES = 128
+# A task hands on its counts when it holds this many, whatever the size of its input.
+_HELD_COUNTS = 2**20
 # For counts of one, two and more, where too few n-grams give no valid estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -100,29 +102,44 @@ class Alphabet:
     def spell(self, texts: pa.Array) -> pa.BinaryArray:
         """For each text the symbols of its tokens and of its end, with their halves."""
         tokens, n_tokens = split_tokens(texts, with_marks=True)
-        data, offsets = raw_bytes(tokens)
-        lengths, ends = np.diff(offsets), np.cumsum(n_tokens)
+        encoded = tokens.dictionary_encode()
+        words, numbers = encoded.dictionary, encoded.indices.to_numpy()
+        halves = self.in_halves and choose_halves(*raw_bytes(words), n_tokens, self.order, numbers)
+        return self.join(self.symbols(words).take(numbers), n_tokens, halves)
+
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        """The symbol of each word: its own, or that of its class."""
+        data, offsets = raw_bytes(words)
+        lengths = np.diff(offsets)
         endings = data[offsets[1:] - 1] * np.int64(257) + data[offsets[1:] - np.minimum(lengths, 2)]
         usual = np.isin(endings, [257 * ending[-1] + ending[0] for ending in self.endings])
         by_length = _CLASS_ENDINGS + np.minimum(lengths, _CLASS_LENGTHS) - 1
         forms = np.where(usual, by_length, endings % _CLASS_ENDINGS)
         classes = _FIRST_CLASS + _CLASS_KINDS[data[offsets[:-1]]] * _CLASS_FORMS + forms
-        known = pc.index_in(tokens, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
-        codes = 2 * np.insert(np.where(known < 0, classes, _FIRST_WORD + known), ends, _END)
+        known = pc.index_in(words, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
+        return np.where(known < 0, classes, _FIRST_WORD + known).astype(self._code)
+
+    def join(
+        self, symbols: np.ndarray, n_tokens: np.ndarray, halves: np.ndarray | bool
+    ) -> pa.BinaryArray:
+        """Spelled texts, from the symbols of all their tokens and the halves of their n-grams."""
+        codes = 2 * np.insert(symbols.astype(self._code, copy=False), np.cumsum(n_tokens), _END)
         if self.in_halves:
-            codes |= choose_halves(data, offsets, n_tokens, self.order)
-        return as_binary(codes.astype(self._code), offsets_of(n_tokens + 1) * self._code.itemsize)
+            codes |= halves
+        return as_binary(codes, offsets_of(n_tokens + 1) * self._code.itemsize)
 
     def ngrams(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-gram that ends at each symbol, the number of its text, and its half."""
         data, offsets = raw_bytes(spelled)
-        codes = data.view(self._code).astype(np.int64)
-        owners, places = spread(np.diff(offsets) // self._code.itemsize)
-        grams = symbols = codes >> 1
+        codes, offsets = data.view(self._code), offsets // self._code.itemsize
+        earlier = codes >> 1
+        grams = earlier.astype(np.int64)
         for back in range(1, self.order):
-            earlier = np.where(places < back, _BEGIN, np.roll(symbols, back))
-            grams = grams | earlier << back * self.bits
-        return grams, owners, (codes & 1) * _HALF
+            earlier = np.roll(earlier, 1)
+            earlier[offsets[:-1]] = _BEGIN
+            grams |= earlier.astype(np.int64) << back * self.bits
+        owners = np.repeat(np.arange(len(spelled)), np.diff(offsets))
+        return grams, owners, (codes & 1).astype(np.int64) * _HALF
 
     def questions(self, spelled: pa.Array, model: pa.Array) -> tuple[np.ndarray, ...]:
         """Like ``ngrams``, with the hash of the model that scores each in place of its half."""
@@ -131,16 +148,24 @@ class Alphabet:
 
 
 def choose_halves(
-    data: np.ndarray, offsets: np.ndarray, n_tokens: np.ndarray, order: int
+    data: np.ndarray,
+    offsets: np.ndarray,
+    n_tokens: np.ndarray,
+    order: int,
+    numbers: np.ndarray | slice = slice(None),
 ) -> np.ndarray:
-    """For each n-gram, a bit of the largest hash among the long words just before it."""
-    sums = np.add.reduceat(_BYTE_HASHES[data], offsets[:-1], dtype=np.uint32)
-    marks = np.minimum(np.diff(offsets), _LONG_WORD).astype(np.int64) << 24 | sums >> 8
-    owners, places = spread(n_tokens + 1)
-    # Earlier texts rank lower, so they never decide.
-    ranks = owners << 32 | np.insert(marks, np.cumsum(n_tokens), 0)
-    so_far = sliding(np.maximum, np.pad(ranks, (_HALF_REACH - 1, 0)), _HALF_REACH)
-    return so_far[np.arange(len(places)) - np.minimum(places, order)] & 1
+    """For each n-gram, a bit of the largest hash among the long words just before it.
+
+    ``data`` holds all tokens, or else distinct words, with the ``numbers`` that the tokens have.
+    """
+    sums = np.diff(np.insert(_BYTE_HASHES.take(data), 0, 0).cumsum(dtype=np.uint32).take(offsets))
+    marks = np.minimum(np.diff(offsets), _LONG_WORD).astype(np.uint32) << 24 | sums >> 8
+    # Zeros stand between the texts, so that earlier ones never decide.
+    padded = np.insert(marks[numbers], offsets_of(n_tokens).repeat(_HALF_REACH), 0)
+    so_far = sliding(np.maximum, padded[1:], _HALF_REACH).astype(np.uint8) & 1
+    firsts, lengths = offsets_of(n_tokens + _HALF_REACH)[:-1], n_tokens + 1
+    places = np.arange(lengths.sum()) + (firsts - offsets_of(lengths)[:-1] - order).repeat(lengths)
+    return so_far.take(np.maximum(places, firsts.repeat(lengths)))
 
 
 @dataclass(frozen=True)
@@ -151,6 +176,15 @@ class LanguageModels:
     entries: Snapshot
 
 
+@dataclass(frozen=True)
+class SpelledTexts:
+    """Compressed ``slices`` of rows: the ``carried`` columns, and symbols in place of ``text``."""
+
+    alphabet: Alphabet
+    slices: Snapshot
+    carried: StructType
+
+
 def supported_vocabulary(n_tokens: int, order: int) -> int:
     """How many words can have a symbol before the corpus is too thin to count their n-grams.
 
@@ -159,17 +193,26 @@ def supported_vocabulary(n_tokens: int, order: int) -> int:
     return round((n_tokens / _TOKENS_PER_NGRAM) ** (1 / max(order, 3)))
 
 
+def count_tokens(texts: DataFrame, store: Store = write_aside) -> DataFrame:
+    """Stored rows of ``model, token, n``, over all rows of ``model, text`` (bytes)."""
+    partial_counts = texts.select("model", "text").mapInArrow(
+        _count_tokens, "model bigint, token binary, n bigint"
+    )
+    return store(_added_up(partial_counts, "model", "token"))
+
+
 def choose_alphabet(texts: DataFrame, size: int, order: int, in_halves: bool = False) -> Alphabet:
-    """The most frequent tokens and endings in all rows of ``model, text``.
+    """The ``alphabet_of`` the tokens in all rows of ``model, text``."""
+    return alphabet_of(count_tokens(texts), size, order, in_halves)
+
+
+def alphabet_of(counts: DataFrame, size: int, order: int, in_halves: bool = False) -> Alphabet:
+    """The most frequent tokens and endings in the result of ``count_tokens``.
 
     It takes ``size`` of each, and further tokens up to the ``supported_vocabulary``. Counts are
     divided by the root of their model's size, so that small models get words too. Ties go by byte
     order.
     """
-    partial_counts = texts.select("model", "text").mapInArrow(
-        _count_tokens, "model bigint, token binary, n bigint"
-    )
-    counts = write_aside(partial_counts.groupBy("model", "token").agg(F.sum("n").alias("n")))
     totals = snapshot(
         counts.groupBy("model").agg(F.sum("n").alias("total")),
         n_tokens=F.expr("coalesce(sum(total), 0)"),
@@ -187,12 +230,33 @@ def choose_alphabet(texts: DataFrame, size: int, order: int, in_halves: bool = F
     return Alphabet(words, most_frequent(per_ending, size), order, in_halves)
 
 
-def fit_models(texts: DataFrame, alphabet: Alphabet) -> LanguageModels:
+def spell_texts(texts: DataFrame, alphabet: Alphabet, store: Store = write_aside) -> SpelledTexts:
+    """Spell all rows of ``model, text`` (bytes), and store them with their other columns."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = [alphabet.spell(batch["text"][rows]) for rows in slices(batch["text"])]
+            spelled = batch.drop_columns("text").append_column("text", pa.concat_arrays(parts))
+            # Texts of one model share more of their n-grams.
+            yield spelled.sort_by("model")
+
+    return SpelledTexts(alphabet, store_slices(texts, spell, store), texts.drop("text").schema)
+
+
+def store_slices(source: DataFrame, spell: Callable[..., Iterator], store: Store) -> Snapshot:
+    """Compress and store the batches of spelled rows that ``spell`` makes of the source's."""
+    packed = source.mapInArrow(lambda batches: _pack_slices(spell(batches)), "slice binary")
+    return snapshot(packed.withColumn("slice_id", F.monotonically_increasing_id()), store)
+
+
+def fit_models(texts: DataFrame | SpelledTexts, alphabet: Alphabet) -> LanguageModels:
     """Count every n-gram in all rows of ``model, text`` (bytes), and estimate each model."""
-    partial_counts = texts.select("model", "text").mapInArrow(
+    if not isinstance(texts, SpelledTexts):
+        texts = spell_texts(texts.select("model", "text"), alphabet)
+    partial_counts = texts.slices.rows.select("slice").mapInArrow(
         partial(_count_ngrams, alphabet=alphabet), "model bigint, gram bigint, n bigint"
     )
-    highest = write_aside(partial_counts.groupBy("model", "gram").agg(F.sum("n").alias("n")))
+    highest = write_aside(_added_up(partial_counts, "model", "gram"))
     levels = [highest.withColumn("length", F.lit(alphabet.order))]
     for length in range(alphabet.order - 1, 0, -1):
         # A shorter n-gram counts once for every symbol that it was seen to follow.
@@ -213,33 +277,37 @@ def fit_models(texts: DataFrame, alphabet: Alphabet) -> LanguageModels:
     return LanguageModels(alphabet, snapshot(reduce(DataFrame.unionByName, entries), write_aside))
 
 
-def with_entropy(texts: DataFrame, models: LanguageModels) -> DataFrame:
+def with_entropy(texts: DataFrame | SpelledTexts, models: LanguageModels) -> DataFrame:
     """Replace ``text`` (bytes) by its ``entropy`` under ``model``: the log of its perplexity.
 
     The end of a text is predicted like a token, so an empty text has an entropy too. A model that
     was fitted on nothing finds all symbols equally likely.
     """
-    spark, alphabet = texts.sparkSession, models.alphabet
+    if not isinstance(texts, SpelledTexts):
+        texts = spell_texts(texts, models.alphabet)
+    spark, alphabet = texts.slices.rows.sparkSession, models.alphabet
+    result = StructType([*texts.carried, StructField("entropy", DoubleType())])
     if models.entries.n_rows * _ENTRY_BYTES > max_broadcast_bytes(spark):
-        return _with_entropy_by_block(texts, models)
+        return _with_entropy_by_block(texts.slices, models, result)
     arrays = spark.sparkContext.broadcast(_as_arrays(models.entries.rows.orderBy("hash").toArrow()))
 
-    def entropy(text: pa.Array, model: pa.Array) -> np.ndarray:
-        return _entropies(alphabet.spell(text), model, alphabet, *arrays.value)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _scored(batch, alphabet, arrays.value)
+        release_memory()
 
-    return texts.withColumn("entropy", per_slice(entropy, "double")("text", "model")).drop("text")
+    return texts.slices.rows.select("slice").mapInArrow(score, result)
 
 
-def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    """Store the spelled rows in compressed slices, and deal these evenly into blocks.
+def _with_entropy_by_block(
+    stored: Snapshot, models: LanguageModels, result: StructType
+) -> DataFrame:
+    """Deal the stored slices evenly into blocks, and send each the entries that it needs.
 
     A task unpacks one slice at a time, so a block can be large. Most of its n-grams then repeat,
     and it asks for few entries per text.
     """
-    alphabet, carried = models.alphabet, texts.drop("text").schema
-    spelled = texts.withColumn("text", per_slice(alphabet.spell, "binary")("text"))
-    packed = spelled.mapInArrow(_pack_slices, "slice binary")
-    stored = snapshot(packed.withColumn("slice_id", F.monotonically_increasing_id()), write_aside)
+    alphabet = models.alphabet
     dealt = F.pmod(F.xxhash64("slice_id"), F.lit(stored.n_rows // _BLOCK_SLICES + 1))
     blocks = stored.rows.select("slice", dealt.alias("block")).groupBy("block")
 
@@ -259,18 +327,21 @@ def _with_entropy_by_block(texts: DataFrame, models: LanguageModels) -> DataFram
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         arrays = _as_arrays(entries.sort_by("hash"))
-        scored = []
-        for rows in _unpacked(block):
-            found = pa.array(_entropies(rows["text"], rows["model"], alphabet, *arrays))
-            scored.append(rows.select(carried.names).append_column("entropy", found))
-        return pa.Table.from_batches(scored)
+        return pa.Table.from_batches(_scored(block, alphabet, arrays))
 
     asked = blocks.applyInArrow(ask, "block bigint, hash bigint")
     answers = asked.join(models.entries.rows.hint("merge"), "hash").groupBy("block")
-    result = StructType([*carried, StructField("entropy", DoubleType())])
     return blocks.cogroup(answers).applyInArrow(score, result)
 
 
+def _scored(
+    block: pa.Table | pa.RecordBatch, alphabet: Alphabet, arrays: tuple[np.ndarray, ...]
+) -> Iterator[pa.RecordBatch]:
+    for rows in _unpacked(block):
+        found = pa.array(_entropies(rows["text"], rows["model"], alphabet, *arrays))
+        yield rows.drop_columns("text").append_column("entropy", found)
+
+
 def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
@@ -282,7 +353,7 @@ def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_memory()
 
 
-def _unpacked(block: pa.Table) -> Iterator[pa.RecordBatch]:
+def _unpacked(block: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     for packed in block["slice"]:
         yield from pa.ipc.open_stream(packed.as_buffer(), options=options)
@@ -292,6 +363,11 @@ def _without_repeats(ascending: np.ndarray) -> np.ndarray:
     return ascending[np.append(True, ascending[1:] != ascending[:-1])]
 
 
+def _added_up(partial_counts: DataFrame, *keys: str) -> DataFrame:
+    # Tasks have combined their counts already, so Spark need not try that before the shuffle.
+    return partial_counts.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def _discounts(counts: DataFrame) -> DataFrame:
     """Per model and length, the ``discounts`` for counts of one, two, and three or more."""
     seen = counts.groupBy("model", "length").agg(
@@ -351,12 +427,39 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], alphabet: Alphabet
 ) -> Iterator[pa.RecordBatch]:
-    for model, parts in _texts_by_model(batches):
-        found = (alphabet.ngrams(alphabet.spell(part)) for part in parts)
-        marked = [grams | halves for grams, _, halves in found]
-        keys, counts = np.unique(np.concatenate(marked), return_counts=True)
-        models = model.as_py() ^ (keys & _HALF)
-        yield pa.record_batch({"model": models, "gram": keys & ~_HALF, "n": counts})
+    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while held:
+            model, parts = held.popitem()
+            keys, counts = _merged(parts)
+            models = model ^ (keys & _HALF)
+            yield pa.record_batch({"model": models, "gram": keys & ~_HALF, "n": counts})
+
+    n_new = 0
+    for rows in (rows for batch in batches for rows in _unpacked(batch)):
+        for model in pc.unique(rows["model"]):
+            grams, _, halves = alphabet.ngrams(rows["text"].filter(pc.equal(rows["model"], model)))
+            keys, counts = np.unique(grams | halves, return_counts=True)
+            held[model.as_py()].append((keys, counts))
+            n_new += len(keys)
+        if n_new >= _HELD_COUNTS // 2:
+            n_new = 0
+            for parts in held.values():
+                parts[:] = [_merged(parts)]
+            if sum(len(parts[0][0]) for parts in held.values()) >= _HELD_COUNTS:
+                yield from hand_on()
+    yield from hand_on()
+    release_memory()
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up several lists of ascending keys and their counts."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, stable=True)
+    keys = keys.take(order)
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys.take(firsts), np.add.reduceat(counts.take(order), firsts)
 
 
 def _as_arrays(entries: pa.Table) -> tuple[np.ndarray, ...]:
@@ -376,7 +479,7 @@ def _hashes(
 def _entropies(
     spelled: pa.Array, model: pa.Array, alphabet: Alphabet, hashes: np.ndarray, logs: np.ndarray
 ) -> np.ndarray:
-    """Look up each n-gram, and back off to ever shorter ones for those that are missing."""
+    """Look up each distinct n-gram, and back off to ever shorter ones where it is missing."""
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Searching in ascending order keeps the arrays in the processor's cache.
@@ -386,12 +489,15 @@ def _entropies(
         return found, np.where(found, logs[places], 0)
 
     grams, owners, scorers = alphabet.questions(spelled, model)
-    add_up = partial(np.bincount, minlength=len(spelled))
-    n_predicted, totals = add_up(owners), np.zeros(len(spelled))
+    numbers, places = distinct(_hashes(grams, scorers, alphabet.order, alphabet)[0])
+    grams, scorers = grams[places], scorers[places]
+    missing, totals = np.arange(len(places)), np.zeros(len(places))
     for length in range(alphabet.order, 0, -1):
-        own, context = _hashes(grams, scorers, length, alphabet)
+        own, context = _hashes(grams[missing], scorers[missing], length, alphabet)
         found, log_p = look_up(own)
-        totals += add_up(owners, log_p)
-        grams, owners, scorers = grams[~found], owners[~found], scorers[~found]
-        totals += add_up(owners, look_up(context[~found])[1])
-    return (add_up(owners) * np.log(alphabet.n_outcomes) - totals) / n_predicted
+        totals[missing] += log_p
+        missing = missing[~found]
+        totals[missing] += look_up(context[~found])[1]
+    totals[missing] -= np.log(alphabet.n_outcomes)
+    bounds = np.searchsorted(owners, np.arange(len(spelled) + 1))
+    return -np.add.reduceat(totals.take(numbers), bounds[:-1]) / np.diff(bounds)

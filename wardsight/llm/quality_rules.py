@@ -13,27 +13,38 @@ copy of it, went into, so good text is not rejected for being copied often.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.llm.findings import IDENTITY, fields_of, identity, with_findings
-from wardsight.llm.kneser_ney import LanguageModels, choose_alphabet, fit_models, with_entropy
-from wardsight.llm.texts import per_text, utf8
-from wardsight.llm.word_model import with_word_entropy
+from wardsight.llm.findings import IDENTITY, identity, with_findings
+from wardsight.llm.kneser_ney import (
+    LanguageModels,
+    SpelledTexts,
+    alphabet_of,
+    choose_alphabet,
+    count_tokens,
+    fit_models,
+    spell_texts,
+    with_entropy,
+)
+from wardsight.llm.texts import distinct, offsets_of, raw_bytes, split_words, translated, utf8
+from wardsight.llm.word_model import choose_names, respelled, store_blocks, word_entropies
 from wardsight.operators.joins import attach
 from wardsight.operators.ranking import exact_quantiles
-from wardsight.workspace import snapshot, write_aside
+from wardsight.workspace import scratch_tables, snapshot, write_aside
 
 SURFACE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Entropies lie close together, so their median is sought in fine cells.
 _CELL_RESOLUTION = 1024
-_SYMBOLS = b"#*$%&|<>"
-# White space, and the bytes that continue a character in UTF-8.
-_NOT_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_OUTLINE_BASE = 2**21 + 17
+_SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+# The bytes that continue a character in UTF-8.
+_CONTINUATIONS = np.arange(256) >> 6 == 2
 
 
 @dataclass(frozen=True)
@@ -91,13 +102,7 @@ def filter_by_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     model = F.xxhash64("lang").alias("model")
     texts = docs.select(*identity(), "lang", model, utf8().alias("text"))
-    # The wording needs the most disk and gives it back, so it is judged before anything is kept.
-    copies = with_word_entropy(texts, rules.order).groupBy(*IDENTITY, "lang")
-    wording = snapshot(copies.agg(F.max("word_entropy").alias("word_entropy")), write_aside)
-    counts = per_text(_surface_counts, ", ".join(f"{name} bigint" for name in SURFACE_COUNTS))
-    scored = with_entropy(texts.withColumn("counts", counts("text")), _form_models(texts, rules))
-    scored = write_aside(scored.select(*IDENTITY, "lang", "entropy", fields_of(F.col("counts"))))
-    scored = write_aside(attach(scored, wording, [*IDENTITY, "lang"]))
+    scored = _measured(texts, rules)
 
     bands = _limits(scored, "entropy", rules, low=rules.lower_power, high=rules.upper_power)
     word_bands = _limits(scored, "word_entropy", rules, word_high=rules.word_power)
@@ -111,15 +116,38 @@ def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     return banded.withColumn("kept", F.expr(f"NOT base_failed AND nvl({inside}, true)"))
 
 
-def _form_models(texts: DataFrame, rules: Rules) -> LanguageModels:
-    alphabet = choose_alphabet(texts, rules.min_vocabulary, rules.order, in_halves=True)
-    return fit_models(texts, alphabet)
+def _measured(texts: DataFrame, rules: Rules) -> DataFrame:
+    """Replace ``model, text`` by the ``SURFACE_COUNTS``, ``entropy`` and ``word_entropy``.
+
+    Both models read the same stored words. Each scratch table goes as soon as it has served.
+    """
+    spark, keys = texts.sparkSession, [*IDENTITY, "lang"]
+    with scratch_tables(spark) as store:
+        counts = count_tokens(texts, store)
+        alphabet = alphabet_of(counts, rules.min_vocabulary, rules.order, in_halves=True)
+        names = choose_names(counts)
+    with scratch_tables(spark) as store:
+        # The wording needs the most disk and gives it back, so it is judged before more is kept.
+        with scratch_tables(spark) as store_words:
+            blocks = store_blocks(texts, rules.order, names, store_words, alphabet, _surface_counts)
+            copies = word_entropies(blocks, spark).groupBy(*keys)
+            spelled = respelled(blocks, alphabet, store)
+        scored = write_aside(with_entropy(spelled, _form_models(spelled)).drop("model"), spark)
+    wording = snapshot(copies.agg(F.max("word_entropy").alias("word_entropy")), write_aside)
+    return write_aside(attach(scored, wording, keys))
+
+
+def _form_models(spelled: SpelledTexts) -> LanguageModels:
+    return fit_models(spelled, spelled.alphabet)
 
 
 def _with_pooled_band(banded: DataFrame, texts: DataFrame, rules: Rules) -> DataFrame:
     """Give rows without a band their entropy and band under one model of all texts."""
     texts = texts.withColumns({"lang": F.lit("all"), "model": F.xxhash64(F.lit("all"))})
-    scored = write_aside(with_entropy(texts, _form_models(texts, rules)))
+    alphabet = choose_alphabet(texts, rules.min_vocabulary, rules.order, in_halves=True)
+    with scratch_tables(texts.sparkSession) as store:
+        spelled = spell_texts(texts, alphabet, store)
+        scored = write_aside(with_entropy(spelled, _form_models(spelled)), texts.sparkSession)
     counted = attach(scored, banded.select(*IDENTITY, "n_words").distinct(), IDENTITY)
     band = _limits(counted, "entropy", rules, low=rules.lower_power, high=rules.upper_power)
     rare, replaced = banded.where("low IS NULL"), ("entropy", "low", "high")
@@ -138,19 +166,54 @@ def _limits(scored: DataFrame, entropy: str, rules: Rules, **powers: float) -> D
     )
 
 
-def _surface_counts(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(words, words[1:], words[2:]))
-    times = Counter(windows)
-    repeated = set()
-    if len(times) < len(windows):
-        starts = [start for start, window in enumerate(windows) if times[window] > 1]
-        repeated = {start + place for start in starts for place in range(3)}
-    return (
-        len(words),
-        len(text.translate(None, _NOT_CHARACTERS)),
-        len(text) - len(text.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        len(repeated),
-    )
+def _surface_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    data, offsets = raw_bytes(texts)
+    words, n_words = split_words(texts)
+
+    def n_bytes(among: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(translated(data, among)), offsets))
+
+    word_bytes = np.diff(raw_bytes(words)[1][offsets_of(n_words)])
+    counts = [
+        n_words,
+        word_bytes - n_bytes(_CONTINUATIONS),
+        n_bytes(_SYMBOLS),
+        np.fromiter(map(_n_dup_lines, texts.to_pylist()), np.int64),
+        _n_repeat_words(words, n_words),
+    ]
+    return dict(zip(SURFACE_COUNTS, counts))
+
+
+def _n_dup_lines(text: bytes) -> int:
+    lines = list(filter(bytes.strip, text.split(b"\n")))
+    return len(lines) - len(set(lines))
+
+
+def _n_repeat_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
+    """For each text, how many words lie in three-word windows that it holds more than once."""
+    data, offsets = raw_bytes(words)
+    owners = np.repeat(np.arange(len(n_words)), n_words)
+    # The lengths and outer bytes of their words show that most windows stand alone.
+    outlines = np.diff(offsets).astype(np.int64) << 8 | data.take(offsets[:-1])
+    outlines = outlines << 8 | data.take(offsets[1:] - 1)
+    keys = owners[:-2]
+    for part in (outlines[:-2], outlines[1:-1], outlines[2:]):
+        keys = keys * _OUTLINE_BASE + part
+    starts = _repeated(keys)[0]
+    starts = starts[owners[starts] == owners[starts + 2]]
+
+    groups = owners[starts]
+    for place in range(3):
+        encoded = words.take(starts + place).dictionary_encode()
+        alike, groups = _repeated(groups * len(encoded.dictionary) + encoded.indices.to_numpy())
+        starts = starts[alike]
+    covered = np.zeros(len(owners), bool)
+    covered[starts[:, None] + np.arange(3)] = True
+    return np.bincount(owners[covered], minlength=len(n_words))
+
+
+def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that occur more than once, and a number that equal ones share."""
+    numbers = distinct(keys)[0]
+    places = np.flatnonzero((np.bincount(numbers) > 1).take(numbers))
+    return places, numbers[places]

@@ -19,6 +19,8 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2**21
 
+# Multiplying by an odd number maps no two 64-bit keys to the same hash.
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPACE, _LETTER, _MARK = range(3)
 _BYTE_KINDS = np.full(256, _LETTER, np.uint8)
 _BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
@@ -103,6 +105,32 @@ def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - offsets_of(lengths)[owners]
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each 64-bit key among the distinct ones, and a place where each of those is.
+
+    Sorting is several times as fast as a hash table that outgrows the processor's cache, and as
+    ``argsort``. So each key is hashed, and carries its place through the sort in its lowest bits.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    hashes = keys.view(np.uint64) * _ODD_FACTOR
+    order = hashes & ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        # Some differ only in the bits that were given up.
+        exactly = np.argsort(hashes, stable=True)
+        order, hashes = order.take(exactly), hashes.take(exactly)
+    opens = np.ones(len(keys), bool)
+    opens[1:] = hashes[1:] != hashes[:-1]
+    ranks = np.cumsum(opens, dtype=np.min_scalar_type(len(keys)))
+    numbers = np.empty_like(ranks)
+    numbers[order] = ranks
+    return np.subtract(numbers, 1, dtype=np.int64), order.compress(opens)
+
+
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The ``np.minimum`` or ``np.maximum`` of every ``width`` consecutive values."""
     covered = 1
@@ -139,12 +167,31 @@ def split_tokens(texts: pa.Array, with_marks: bool) -> tuple[pa.BinaryArray, np.
     punctuation mark a token too.
     """
     data, offsets = raw_bytes(texts)
-    kinds = _BYTE_KINDS[data]
+    kinds = translated(data, _BYTE_KINDS)
     letters = kinds == _LETTER
-    used = kinds != _SPACE if with_marks else letters
+    return _pieces(data, offsets, kinds != _SPACE if with_marks else letters, letters)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Like ``split_tokens``, but only white space separates."""
+    data, offsets = raw_bytes(texts)
+    used = translated(data, _BYTE_KINDS) != _SPACE
+    return _pieces(data, offsets, used, used)
+
+
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 bytes, without widening every byte to an index."""
+    return np.frombuffer(bytearray(data.data).translate(table.tobytes()), table.dtype)
+
+
+def _pieces(
+    data: np.ndarray, offsets: np.ndarray, used: np.ndarray, joining: np.ndarray
+) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The ``used`` bytes, cut everywhere but between two ``joining`` bytes of one text."""
     continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = letters[1:] & letters[:-1]
+    continues[1:-1] = joining[1:] & joining[:-1]
     continues[offsets] = False
-    starts = np.flatnonzero(used & ~continues[:-1])
-    lengths = np.flatnonzero(used & ~continues[1:]) + 1 - starts
-    return as_binary(data[used], offsets_of(lengths)), np.diff(np.searchsorted(starts, offsets))
+    places = np.flatnonzero(used)
+    cuts = np.flatnonzero(np.append(~continues.take(places), True))
+    firsts = np.searchsorted(cuts, np.searchsorted(places, offsets))
+    return as_binary(data.take(places), cuts), np.diff(firsts)

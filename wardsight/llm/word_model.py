@@ -19,7 +19,7 @@ are removed when it ends, so the disk holds only a fraction of the n-grams at an
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -28,15 +28,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from wardsight.llm.kneser_ney import FALLBACK_DISCOUNTS, choose_halves
-from wardsight.llm.texts import offsets_of, raw_bytes, release_memory, slices, split_tokens
+from wardsight.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    Alphabet,
+    SpelledTexts,
+    choose_halves,
+    count_tokens,
+    store_slices,
+)
+from wardsight.llm.texts import (
+    distinct,
+    offsets_of,
+    raw_bytes,
+    release_memory,
+    slices,
+    split_tokens,
+)
 from wardsight.operators.joins import attach
-from wardsight.workspace import Snapshot, scratch_tables, snapshot, write_aside
+from wardsight.workspace import Snapshot, Store, scratch_tables, snapshot, write_aside
 
 # One further count is spread over so many words, which gives unseen ones a probability.
 POSSIBLE_WORDS = 2**32
@@ -53,10 +67,12 @@ _SIGHTINGS = 32
 _BEGIN, _END, _FIRST_WORD = range(3)
 # Common words travel as numbers below this one, which stands for a hash that is sent in full.
 _ESCAPE = 2**16 - 1
+_LONGEST_COMMON_WORD = 64
+_NO_WORDS = pd.Index([], np.uint64)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HEADER = "<BQQ"
 
-_BLOCKS = """model bigint, rows binary, lengths binary, words binary, symbols binary, halves binary,
+_BLOCKS = """model bigint, rows binary, lengths binary, names binary, halves binary, forms binary,
              contexts array<bigint>, n_symbols bigint"""
 _NGRAMS = "model bigint, shard bigint, block bigint, grams binary, marks binary, texts binary"
 _TALLIES = "model bigint, shard bigint, length bigint, bin bigint, grams binary, tallies binary"
@@ -66,28 +82,94 @@ _LOGS_NAMES = ["block", "shard", "texts", "logs"]
 _NOBODY = -1
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Texts as the names of their words, ``stored`` with the ``carried`` columns of their rows."""
+
+    order: int
+    common: pd.Index
+    stored: Snapshot
+    carried: StructType
+
+
 def with_word_entropy(texts: DataFrame, order: int) -> DataFrame:
     """Replace ``text`` (bytes) by its ``word_entropy`` among all rows with the same ``model``.
 
     Each half of the n-grams is scored by the counts of the other. The end of a text is predicted
     like a word, so an empty text has an entropy too. Repeated rows are all counted and returned.
     """
-    spark = texts.sparkSession
+    with scratch_tables(texts.sparkSession) as store:
+        common = choose_names(count_tokens(texts, store))
+    with scratch_tables(texts.sparkSession) as store:
+        return word_entropies(store_blocks(texts, order, common, store), texts.sparkSession)
+
+
+def choose_names(counts: DataFrame) -> pd.Index:
+    """The hashes of the words that get a short name, from the result of ``count_tokens``."""
+    return pd.Index(_common_words(counts))
+
+
+def store_blocks(
+    texts: DataFrame,
+    order: int,
+    common: pd.Index,
+    store: Store,
+    alphabet: Alphabet | None = None,
+    count: Callable[[pa.Array], dict[str, np.ndarray]] = lambda texts: {},
+) -> Blocks:
+    """Cut all rows of ``model, text`` (bytes) into words, and store them with their other columns.
+
+    The same pass can serve further ends. With an ``alphabet``, the blocks can be ``respelled`` in
+    it. ``count`` gets a slice of the texts at a time, and returns columns of integers to carry.
+    """
     share = min(_SIGHTINGS / (_CROWDED_SHARE * _SHARD_SYMBOLS), 1.0)
-    spelled = texts.mapInArrow(partial(_spell_blocks, order=order, share=share), _BLOCKS)
-    result = StructType([*texts.drop("text").schema, StructField("word_entropy", DoubleType())])
+    added = [StructField(name, LongType()) for name in count(pa.array([], pa.binary()))]
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_blocks(batches):
+            for name, column in count(rows["text"]).items():
+                rows = rows.append_column(name, pa.array(column))
+            yield _spell(rows, order, share, common, alphabet)
+
+    stored = snapshot(
+        texts.mapInArrow(spell, _BLOCKS).withColumn("block", F.monotonically_increasing_id()),
+        store,
+        n_symbols=F.expr("coalesce(sum(n_symbols), 0)"),
+    )
+    return Blocks(order, common, stored, StructType([*texts.drop("text").schema, *added]))
+
+
+def respelled(blocks: Blocks, alphabet: Alphabet, store: Store) -> SpelledTexts:
+    """What ``spell_texts`` makes of the texts, for the alphabet that they were stored with."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_row(batches):
+            names, forms = _unpack_names(block["names"])[0], _unpack(block["forms"])[0]
+            names = np.minimum(names, _ESCAPE).astype(np.uint16)
+            names = names[names >= _FIRST_WORD]
+            symbols, rare = forms.take(names, mode="clip"), np.flatnonzero(names == _ESCAPE)
+            symbols[rare] = forms[len(forms) - len(rare) :]
+            lengths = _unpack(block["lengths"])[0].astype(np.int64)
+            bounds = offsets_of(lengths + 1)
+            halves = np.unpackbits(_unpack(block["halves"]), count=bounds[-1])
+            spelled = alphabet.join(symbols, lengths - 1, np.delete(halves, bounds[:-1]))
+            yield pa.ipc.open_stream(block["rows"]).read_next_batch().append_column("text", spelled)
+
+    source = blocks.stored.rows.drop("contexts")
+    return SpelledTexts(alphabet, store_slices(source, spell, store), blocks.carried)
+
+
+def word_entropies(texts: Blocks, spark: SparkSession) -> DataFrame:
+    """The carried columns and the ``word_entropy`` of each text, as a table of this session."""
+    order, stored = texts.order, texts.stored
+    result = StructType([*texts.carried, StructField("word_entropy", DoubleType())])
     with scratch_tables(spark) as store:
-        stored = snapshot(
-            spelled.withColumn("block", F.monotonically_increasing_id()),
-            store,
-            n_symbols=F.expr("coalesce(sum(n_symbols), 0)"),
-        )
         n_shards = stored.measures["n_symbols"] // _SHARD_SYMBOLS + 1
         n_waves = min(n_shards // _WAVE_SHARDS + 1, _MAX_WAVES)
         n_tasks = max(n_shards // n_waves // 2, spark.sparkContext.defaultParallelism)
         n_bins = n_shards // _BIN_SHARDS + 1
         layout = spark.sparkContext.broadcast(
-            _Layout(order, n_waves, _common_words(stored), _crowded_contexts(stored))
+            _Layout(order, n_waves, texts.common, _crowded_contexts(stored))
         )
         width = F.expr(f"sum(n_symbols) DIV {n_waves * _SHARD_SYMBOLS} + 1 AS wave_shards")
         blocks = attach(stored.rows, stored.rows.groupBy("model").agg(width), ["model"])
@@ -100,8 +182,8 @@ def with_word_entropy(texts: DataFrame, order: int) -> DataFrame:
                 for block in _each_row(batches):
                     yield from layout.value.deal(block, wave)
 
-            dealt = blocks.drop("rows", "lengths", "contexts").mapInArrow(deal, _NGRAMS)
-            return grouped(dealt, "model", "shard")
+            symbols = blocks.drop("rows", "forms", "contexts").coalesce(n_tasks)
+            return grouped(symbols.mapInArrow(deal, _NGRAMS), "model", "shard")
 
         def count(ngrams: pa.Table) -> pa.Table:
             return _finished(pa.Table.from_pylist(list(_Shard(ngrams).tallies(n_bins))))
@@ -145,20 +227,15 @@ def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def _common_words(blocks: Snapshot) -> np.ndarray:
-    """The hashes of the words that get a short name. Names only save space, so a sample will do."""
+def _common_words(counts: DataFrame) -> np.ndarray:
+    """The hashes of the most frequent words. Names only save space, and change no result."""
+    repeated = counts.where(f"n > 1 AND length(token) <= {_LONGEST_COMMON_WORD}")
+    ranked = repeated.groupBy("token").agg(F.expr("-sum(n) AS rank")).orderBy("rank", "token")
+    return _hashed(ranked.limit(_ESCAPE - _FIRST_WORD).toArrow()["token"])
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_row(batches):
-            words = np.frombuffer(block["words"], np.int64)[: _ESCAPE // 2]
-            weights = block["n_symbols"] // np.arange(1, len(words) + 1)
-            yield pa.record_batch({"word": words, "weight": weights})
 
-    share = min(512 * _ESCAPE / (blocks.measures["n_symbols"] + 1), 1.0)
-    some = blocks.rows.select("words", "n_symbols").sample(share, seed=0)
-    weighed = some.mapInArrow(weigh, "word bigint, weight bigint")
-    ranked = weighed.groupBy("word").agg(F.expr("-sum(weight) AS rank")).orderBy("rank", "word")
-    return ranked.limit(_ESCAPE).toArrow()["word"].to_numpy().view(np.uint64)
+def _hashed(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
 
 
 def _crowded_contexts(blocks: Snapshot) -> np.ndarray:
@@ -168,48 +245,67 @@ def _crowded_contexts(blocks: Snapshot) -> np.ndarray:
 
 
 class _Layout:
-    """Which wave and shard each n-gram goes to, and by which names its words go."""
+    """Which wave and shard each n-gram goes to."""
 
-    def __init__(self, order: int, n_waves: int, common: np.ndarray, crowded: np.ndarray):
+    def __init__(self, order: int, n_waves: int, common: pd.Index, crowded: np.ndarray):
         self.order, self.n_waves = order, n_waves
-        self.common, self.crowded = pd.Index(common), pd.Index(crowded)
+        self.n_names, self.crowded = _FIRST_WORD + len(common), pd.Index(crowded)
+        self.crowded_names: dict[int, np.ndarray] = {}
+
+    def _is_crowded(self, model: int, names: np.ndarray) -> np.ndarray:
+        """Whether each word is a crowded context. For large blocks, short names are tabulated."""
+
+        def search(names: np.ndarray) -> np.ndarray:
+            return self.crowded.get_indexer(_keys(model, names[None])) >= 0
+
+        if model not in self.crowded_names:
+            if len(names) < self.n_names:
+                return search(names)
+            self.crowded_names[model] = search(np.arange(self.n_names, dtype=np.uint64))
+        found = self.crowded_names[model].take(names.view(np.int64), mode="clip")
+        rare = np.flatnonzero(names >= self.n_names)
+        found[rare] = search(names.take(rare))
+        return found
 
     def deal(self, block: dict, wave: int) -> Iterator[pa.RecordBatch]:
         """A row for each shard: its n-grams, their texts, and marks of their depth and half.
 
         The depth is the length up to which an n-gram's suffixes are shared with other shards.
         """
-        words, symbols = np.frombuffer(block["words"], np.uint64), _unpack(block["symbols"])[0]
-        ranks = self.common.get_indexer(words)
-        names = np.where(ranks < 0, words, ranks.astype(np.uint64))
-        in_wave = names % self.n_waves == wave
-        in_wave[_END] = False
-        places = np.flatnonzero(in_wave.take(symbols)) + 1
+        names = _unpack_names(block["names"])[0]
+        bounds = offsets_of(_unpack(block["lengths"])[0].astype(np.int64) + 1)
+        lowest = names.astype(np.uint8)
+        # The remainder, since numpy divides many times as fast as it takes one.
+        in_wave = lowest - lowest // self.n_waves * self.n_waves == wave
+        in_wave[bounds[1:] - 1] = False
+        places = np.flatnonzero(in_wave) + 1
         if not len(places):
             return
-        grams = _ngrams(symbols, places, self.order)
+        grams = _ngrams(names, places, self.order)
 
-        keys = _keys(block["model"], grams[:0])
+        keys = _keys(block["model"], grams[1:2])
         depths, split = np.ones(len(places), np.uint16), np.arange(len(places))
-        for earlier in grams[1:]:
-            keys[split] = longer = _mix(keys[split] ^ words.take(earlier[split]))
-            split = split[self.crowded.get_indexer(longer) >= 0]
-            depths[split] += 1
+        if self.order > 1:
+            split = np.flatnonzero(self._is_crowded(block["model"], grams[1]))
+            depths[split] = 2
+        for depth, earlier in enumerate(grams[2:], 3):
+            keys[split] = longer = _mix(keys.take(split) ^ earlier.take(split))
+            split = split.compress(self.crowded.get_indexer(longer) >= 0)
+            depths[split] = depth
         keys[split] = _mix(keys[split] ^ np.uint64(block["block"]))
         shards = _narrowed((keys >> 32) * block["wave_shards"] >> 32)
 
         by_shard = np.argsort(shards, stable=True)
-        marks = 2 * depths + np.unpackbits(_unpack(block["halves"]))[places]
-        texts = np.cumsum(np.bincount(np.searchsorted(places, np.flatnonzero(symbols == _BEGIN))))
-        texts = texts.take(by_shard, mode="clip") - 1
-        grams, marks = names.take(grams.take(by_shard, axis=1)), marks[by_shard]
+        marks = 2 * depths + np.unpackbits(_unpack(block["halves"])).take(places)
+        texts = np.arange(len(bounds) - 1).repeat(np.diff(np.searchsorted(places, bounds)))
+        marks, texts = marks.take(by_shard), texts.take(by_shard)
         yield pa.RecordBatch.from_pylist(
             [
                 {
                     "model": block["model"],
                     "shard": shard * self.n_waves + wave,
                     "block": block["block"],
-                    "grams": _pack_names(grams[:, own]),
+                    "grams": _pack_names(grams.take(by_shard[own], axis=1)),
                     "marks": _pack(marks[own]),
                     "texts": _pack_ascending(texts[own]),
                 }
@@ -234,27 +330,33 @@ class _Level:
 
     @classmethod
     def of(cls, model: int, grams: np.ndarray, weights: Iterable[np.ndarray]) -> _Level:
-        numbers, places = _distinct(_keys(model, grams))
+        numbers, places = distinct(_keys(model, grams))
         return cls(model, grams.take(places, axis=1), _sums(numbers, weights), numbers, places)
 
-    def spectrum(self, among: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    def spectrum(self, among: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
         """A key for this level, and how many n-grams have the counts one to four, in each half."""
-        found = [np.bincount(np.minimum(n[among], 5), minlength=6)[1:5] for n in self.counts]
+        found = [np.bincount(np.minimum(n, 5) * among, minlength=6)[1:5] for n in self.counts]
         key = _keys(self.model, np.array([[_ESCAPE], [len(self.grams)]], np.uint64))
         return key, np.concatenate(found)[:, None]
 
-    def contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys of the contexts, their tallies, and which of them each n-gram follows.
+    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the contexts, and which of them each n-gram follows."""
+        keys = _keys(self.model, self.grams[1:])
+        numbers, places = distinct(keys)
+        return keys.take(places), numbers
+
+    def followers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the contexts, and their tallies.
 
         Each half has four tallies: the followers of count one, two and more, and the counts' sum.
         """
-        numbers, keys = pd.factorize(_keys(self.model, self.grams[1:]))
+        keys, numbers = self.contexts()
         tallies = np.empty((2, 4, len(keys)), np.int64)
         for half, n in zip(tallies, self.counts):
             cells = np.minimum(n, 3) * len(keys) + numbers
             half[:3] = np.bincount(cells, minlength=4 * len(keys)).reshape(4, -1)[1:]
             half[3] = np.bincount(numbers, n)
-        return keys, tallies.reshape(8, -1), numbers
+        return keys, tallies.reshape(8, -1)
 
 
 class _Shard:
@@ -279,10 +381,10 @@ class _Shard:
     def tallies(self, n_bins: int) -> Iterator[dict]:
         """This shard's part in all that is shared. Words also tell how often they occur."""
         for level, shared in self.levels:
-            counts = level.counts[:, shared]
+            grams, counts = (rows.compress(shared, axis=1) for rows in (level.grams, level.counts))
             if len(level.grams) == 1:
                 counts = np.vstack([counts, self._occurrences()])
-            yield from _to_bins(self.model, self.shard, level.grams[:, shared], counts, n_bins)
+            yield from _to_bins(self.model, self.shard, grams, counts, n_bins)
         yield from _to_bins(self.model, self.shard, *self._summaries(), n_bins, length=0)
 
     def logs(self, answers: pa.Table, n_bins: int) -> np.ndarray:
@@ -298,21 +400,29 @@ class _Shard:
         summaries, known = totals(0, asked), pd.Index(asked[0])
         for length, (level, shared) in enumerate(self.levels, 1):
             if shared.any():
-                answered = totals(length, level.grams[:, shared])
-                level.counts[:, shared] = answered[:2]
+                answered = totals(length, level.grams.compress(shared, axis=1))
+                for counts, added in zip(level.counts, answered):
+                    counts.put(np.flatnonzero(shared), added)
             if length == 1:
                 p = (answered[2:] + 1 / POSSIBLE_WORDS) / (summaries[:2, :1] + 1.0)
-            keys, tallies, contexts = level.contexts()
-            split = pd.unique(contexts[shared])
-            tallies[:, split] = summaries[:, known.get_indexer(keys[split])]
+            keys, contexts = level.contexts()
+            split = pd.unique(contexts.compress(shared))
+            tallies = summaries[:, known.get_indexer(keys[split])].reshape(2, 4, len(split))
             spectra = summaries[:, length].reshape(2, 4).tolist()
-            for half, (*followers, total) in enumerate(tallies.reshape(2, 4, -1)):
+            for half, (*followers, split_total) in enumerate(tallies):
                 discounts, own = np.array(_discounts(*spectra[half])), level.counts[half]
-                freed = sum(n * discounts[k] for k, n in enumerate(followers, 1))
-                kept, total = own - discounts.take(own, mode="clip"), total[contexts]
-                np.divide(kept + freed[contexts] * p[half], total, out=p[half], where=total > 0)
-            p = p.take(level.numbers, axis=1)
-        return np.log(np.where(self.halves, p[0], p[1]))
+                taken = discounts.take(own, mode="clip")
+                freed, total = np.bincount(contexts, taken), np.bincount(contexts, own)
+                freed[split] = sum(n * discounts[k] for k, n in enumerate(followers, 1))
+                total[split] = split_total
+                unseen = total == 0
+                # A context that this half never saw passes on all its probability.
+                p[half] *= (freed + unseen).take(contexts)
+                p[half] += own - taken
+                p[half] /= (total + unseen).take(contexts)
+            if length < len(self.levels):
+                p = p.take(level.numbers, axis=1)
+        return np.log(p.take(level.numbers + ~self.halves * p.shape[1]))
 
     def _occurrences(self) -> np.ndarray:
         counts = self.levels[-1][0].counts
@@ -327,7 +437,7 @@ class _Shard:
         parts = [(np.zeros(1, np.uint64), sizes)]
         parts += [level.spectrum(~shared) for level, shared in self.levels]
         for level, shared in self.levels:
-            keys = pd.unique(_keys(self.model, level.grams[1:, shared]))
+            keys = pd.unique(_keys(self.model, level.grams[1:].compress(shared, axis=1)))
             parts.append((keys, np.zeros((8, len(keys)), np.int64)))
         return _side_by_side(parts)
 
@@ -343,13 +453,13 @@ def _add_up(tallies: pa.Table, n_bins: int) -> Iterator[dict]:
     totals = _unpack_all(tallies["tallies"]).astype(np.int64)
     counts, others = np.split(totals, [2 if length else 0])
     if len(others):
-        numbers = pd.factorize(grams[0])[0]
+        numbers = distinct(grams[0])[0]
         others[:] = _sums(numbers, others).take(numbers, axis=1)
     for model, rows in _runs(tallies["model"].to_numpy()) if length else ():
         own = slice(offsets[rows.start], offsets[rows.stop])
         level = _Level.of(model, grams[:, own], counts[:, own])
         counts[:, own] = level.counts.take(level.numbers, axis=1)
-        summaries = _side_by_side([level.spectrum(slice(None)), level.contexts()[:2]])
+        summaries = _side_by_side([level.spectrum(True), level.followers()])
         yield from _to_bins(model, _NOBODY, *summaries, n_bins, length=0)
         if length > 1:
             shorter = _Level.of(model, level.grams[:-1], level.counts > 0)
@@ -428,33 +538,44 @@ def _discounts(*n: int) -> list[float]:
     return [0, *FALLBACK_DISCOUNTS]
 
 
-def _spell_blocks(
-    batches: Iterator[pa.RecordBatch], order: int, share: float
-) -> Iterator[pa.RecordBatch]:
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for model in pc.unique(batch["model"]):
             own = batch.filter(pc.equal(batch["model"], model))
             for rows in slices(own["text"], _BLOCK_BYTES):
-                yield _spell(own[rows], order, share)
+                yield own[rows]
     release_memory()
 
 
-def _spell(rows: pa.RecordBatch, order: int, share: float) -> pa.RecordBatch:
-    """One block: its words' hashes by frequency, its symbols, and a ``share`` of its contexts."""
+def _spell(
+    rows: pa.RecordBatch,
+    order: int,
+    share: float,
+    common: pd.Index = _NO_WORDS,
+    alphabet: Alphabet | None = None,
+) -> pa.RecordBatch:
+    """One block: the names of its words, their halves, and a ``share`` of its contexts.
+
+    Its ``forms`` are the alphabet's symbols: one for each short name, then one for each full hash.
+    """
     tokens, n_tokens = split_tokens(rows["text"], with_marks=True)
     encoded, beginnings = tokens.dictionary_encode(), offsets_of(n_tokens + 1)[:-1]
-    numbers = encoded.indices.to_numpy()
-    by_count = np.argsort(-np.bincount(numbers), stable=True)
-    symbols = _narrowed(np.argsort(by_count) + _FIRST_WORD)[numbers]
-    symbols = np.insert(np.insert(symbols, np.cumsum(n_tokens), _END), beginnings, _BEGIN)
-    halves = np.insert(choose_halves(*raw_bytes(tokens), n_tokens, order) > 0, beginnings, False)
-    # No token holds a space, so the beginning and the end differ from all words.
-    spellings = [b" begin", b" end", *encoded.dictionary.to_numpy(zero_copy_only=False)[by_count]]
-    words = np.array([xxh64_intdigest(word) for word in spellings], np.uint64)
+    words, numbers = _hashed(encoded.dictionary), encoded.indices.to_numpy().astype(np.int64)
+    ranks = common.get_indexer(words)
+    names = np.where(ranks < 0, words, (ranks + _FIRST_WORD).astype(np.uint64))
+    edges = offsets_of(n_tokens).repeat(2)[1:-1]
+    names = np.insert(names.take(numbers), edges, np.tile([_BEGIN, _END], len(n_tokens)))
+    halves = choose_halves(*raw_bytes(encoded.dictionary), n_tokens, order, numbers)
+    halves = np.insert(halves, beginnings, 0)
+    forms = np.zeros(_FIRST_WORD + ranks.max(initial=0) + 1, np.uint32)
+    if alphabet:
+        symbols, rare = alphabet.symbols(encoded.dictionary), ranks < 0
+        forms[ranks[~rare] + _FIRST_WORD] = symbols[~rare]
+        forms = np.append(forms, symbols.take(numbers.compress(rare.take(numbers))))
 
     draw = np.random.default_rng(xxh64_intdigest(words))
-    places = draw.integers(len(symbols), size=draw.binomial(len(symbols), share))
-    sample = words[_ngrams(symbols, places[symbols[places] != _BEGIN], order)]
+    places = draw.integers(len(names), size=draw.binomial(len(names), share))
+    sample = _ngrams(names, places[names[places] != _BEGIN], order)
     contexts = [_keys(rows["model"][0].as_py(), sample[1 : n + 1]) for n in range(1, order)]
 
     carried, sink = rows.drop_columns("text"), pa.BufferOutputStream()
@@ -465,11 +586,11 @@ def _spell(rows: pa.RecordBatch, order: int, share: float) -> pa.RecordBatch:
             "model": rows["model"][:1],
             "rows": [sink.getvalue().to_pybytes()],
             "lengths": [_pack(n_tokens + 1)],
-            "words": [words.tobytes()],
-            "symbols": [_pack(symbols)],
+            "names": [_pack_names(names)],
             "halves": [_pack(np.packbits(halves))],
+            "forms": [_pack(forms)],
             "contexts": [np.array(contexts, np.uint64).ravel().view(np.int64)],
-            "n_symbols": [len(symbols)],
+            "n_symbols": [len(names)],
         }
     )
 
@@ -483,11 +604,11 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _ngrams(symbols: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
     """The symbols at these places, and in further rows those before them."""
-    rows = [symbols[places]]
+    rows = [symbols.take(places)]
     for _ in range(1, order):
         # A beginning precedes itself, so no n-gram reaches into the text before.
         places = places - (rows[-1] != _BEGIN)
-        rows.append(symbols[places])
+        rows.append(symbols.take(places))
     return np.array(rows)
 
 
@@ -495,7 +616,8 @@ def _keys(model: int, grams: np.ndarray) -> np.ndarray:
     """A hash of the model and of each column of words."""
     keys = _mix(np.array([model]).astype(np.uint64) + _MIXER).repeat(grams.shape[1])
     for words in grams:
-        keys = _mix(keys ^ words)
+        keys ^= words
+        keys = _mix(keys)
     return keys
 
 
@@ -506,14 +628,6 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each key among the distinct ones, and a place at which each of those stands."""
-    numbers, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int64)
-    places[numbers] = np.arange(len(keys))
-    return numbers, places
-
-
 def _sums(numbers: np.ndarray, rows: Iterable[np.ndarray]) -> np.ndarray:
     return np.array([np.bincount(numbers, row) for row in rows], np.int64)
 
@@ -536,17 +650,24 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress rows of natural numbers: all their lowest bytes first, then the next, and so on."""
-    rows = _narrowed(np.atleast_2d(numbers))
-    planes = rows.reshape(-1, 1).view(np.uint8).T.copy()
-    header = struct.pack(_HEADER, rows.itemsize, *rows.shape)
-    return header + pa.compress(planes, "zstd", asbytes=True)
+    rows = np.atleast_2d(numbers)
+    width = max((int(rows.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = np.empty((width, *rows.shape), np.uint8)
+    planes[0] = rows
+    for place in range(1, width):
+        planes[place] = rows >> 8 * place
+    return struct.pack(_HEADER, *planes.shape) + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     width, n_rows, n_columns = struct.unpack_from(_HEADER, packed)
     planes = pa.decompress(packed[struct.calcsize(_HEADER) :], width * n_rows * n_columns, "zstd")
-    numbers = np.stack(np.frombuffer(planes, np.uint8).reshape(width, -1), axis=1)
-    return numbers.view(f"u{width}").reshape(n_rows, n_columns)
+    *lower, highest = np.frombuffer(planes, np.uint8).reshape(width, n_rows, n_columns)
+    numbers = highest.astype(np.min_scalar_type(256**width - 1))
+    for plane in reversed(lower):
+        numbers *= 256
+        numbers |= plane
+    return numbers
 
 
 def _unpack_all(parts: pa.ChunkedArray) -> np.ndarray:
@@ -563,13 +684,14 @@ def _unpack_ascending(packed: bytes) -> np.ndarray:
 
 def _pack_names(names: np.ndarray) -> bytes:
     """Compress the short names. Hashes do not compress, and follow as they are."""
-    short = _pack(np.minimum(names, _ESCAPE))
-    return struct.pack("<Q", len(short)) + short + names[names >= _ESCAPE].tobytes()
+    short = np.minimum(names, _ESCAPE).astype(np.uint16)
+    packed, hashes = _pack(short), np.extract(short == _ESCAPE, names)
+    return struct.pack("<Q", len(packed)) + packed + hashes.tobytes()
 
 
 def _unpack_names(packed: bytes) -> np.ndarray:
     end = 8 + struct.unpack_from("<Q", packed)[0]
     short = _unpack(packed[8:end])
     names = short.astype(np.uint64)
-    names[short == _ESCAPE] = np.frombuffer(packed[end:], np.uint64)
+    names.put(np.flatnonzero(short == _ESCAPE), np.frombuffer(packed[end:], np.uint64))
     return names

@@ -25,6 +25,8 @@ _FIELD_BYTES = 8
 _OBSERVATION_SECONDS = 30
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -73,14 +75,21 @@ def write_aside(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``write_aside``, whose tables go to a new folder that is removed on leaving.
 
-    The tables belong to a side session, in which each action removes its own shuffle files.
+    Each write removes its own shuffle files. The tables belong to a side session, in which all
+    other actions do so too.
     """
     session = side_session(spark, {_SHUFFLE_CLEANUP: "true"})
     folder = new_folder(spark, "scratch")
 
     def store(rows: DataFrame) -> DataFrame:
         table = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(table)
+        settings = rows.sparkSession.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(table)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
         return session.read.schema(rows.schema).parquet(table)
 
     try:
