@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_columns_are_kept, documents, words
 from tests.support import arrow_table, assert_matches_sql, assert_rows, data_dir, fetch
-from wardsight.llm import queries
+from wardsight.llm import queries, substring_dedup
 from wardsight.llm.count_min import build_sketch
 from wardsight.llm.substring_dedup import remove_repeated_passages, repeated_passages
 
@@ -64,6 +64,15 @@ def test_dense_repeats_of_other_lengths(spark, window):
     assert_equals_brute_force(spark, rows, window)
 
 
+@pytest.mark.parametrize("n_windows", [1, 300])
+def test_results_do_not_depend_on_how_windows_are_sliced(spark, monkeypatch, n_windows):
+    monkeypatch.setattr(substring_dedup, "_SPLIT_BYTES", 64)
+    monkeypatch.setattr(substring_dedup, "_SETTLED_WINDOWS", n_windows)
+    draw = random.Random(n_windows)
+    rows = [(draw.randrange(30), " ".join(draw.choices("ab", k=n))) for n in range(0, 150, 4)]
+    assert_equals_brute_force(spark, [row for row in rows for _ in range(2)], window=12)
+
+
 def test_rewritten_documents_keep_their_columns_and_white_space(spark):
     rows = [(1, "a b c"), (2, " x\ty\na  b c\nz\n\nw"), (3, "a b\nc "), (4, None), (5, " a b ")]
     docs = documents(spark, rows)

@@ -1,4 +1,4 @@
-"""What a Python worker still holds when its task has ended."""
+"""What a Python worker takes for a task, and still holds when the task has ended."""
 
 from __future__ import annotations
 
@@ -23,6 +23,45 @@ list({task}(iter([])))
 print(resident() - before)
 """
 
+# The same arrays, freed by a column function. Outside Spark, it is called as a plain function.
+COLUMN_FUNCTION = """
+import mmap, pathlib, numpy, pyarrow
+from pyspark.sql.types import LongType
+from wardsight.llm import texts
+
+def resident():
+    return int(pathlib.Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+def compute(column):
+    kept.extend([numpy.ones(2**13) for _ in range(int(column[0].as_py()))][::64])
+    return [0]
+
+texts.F.arrow_udf, texts.DataType.fromDDL = (lambda run, _: run), (lambda _: LongType())
+kept, run = [], texts.per_slice(compute, "bigint")
+run(pyarrow.array(["0"]))
+before = resident()
+run(pyarrow.array(["2048"]))
+print(resident() - before)
+"""
+
+# Every window is listed in 4 MB of made-up texts, whose words are all different.
+ALL_WINDOWS = """
+import tracemalloc, pyarrow
+from wardsight.llm import substring_dedup
+
+texts = [b" ".join(b"%07d" % (1000 * doc + word) for word in range(1000)) for doc in range(500)]
+runs, ids = [[{"start": 0, "size": 951}]] * 500, list(range(500))
+batch = pyarrow.record_batch({"doc_id": ids, "text_hash": ids, "text": texts, "runs": runs})
+tracemalloc.start()
+assert sum(map(len, substring_dedup._list_candidates(iter([batch]), 50))) == 500 * 951
+print(tracemalloc.get_traced_memory()[1] + pyarrow.default_memory_pool().max_memory())
+"""
+
+
+def printed_megabytes(script: str) -> float:
+    command = [sys.executable, "-c", script]
+    return int(subprocess.check_output(command, cwd=Path(__file__).parents[2])) / 2**20
+
 
 @pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other heaps cannot be trimmed")
 @pytest.mark.parametrize(
@@ -31,3 +70,12 @@ print(resident() - before)
 def test_freed_arrays_go_back_to_the_system(task):
     command = [sys.executable, "-c", TASK.format(task=task)]
     assert int(subprocess.check_output(command, cwd=Path(__file__).parents[2])) < 32 * 2**20
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other heaps cannot be trimmed")
+def test_column_functions_give_freed_arrays_back():
+    assert printed_megabytes(COLUMN_FUNCTION) < 32
+
+
+def test_listing_every_window_takes_little_memory():
+    assert printed_megabytes(ALL_WINDOWS) < 64

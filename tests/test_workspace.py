@@ -73,3 +73,15 @@ def test_storing_a_scratch_table_leaves_the_settings_as_they_were(spark):
     with workspace.scratch_tables(spark) as store:
         assert store(spark.range(5).repartition(2)).count() == 5
     assert spark.conf.get(workspace._SHUFFLE_CLEANUP) == before
+
+
+def test_reading_a_stored_table_leaves_no_large_buffer_outside_the_heap(spark):
+    pool = getattr(getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$"), "MODULE$")
+    # One file with 48 MB of hashes, which do not compress.
+    rows = spark.range(0, 6 * 2**20, 1, 1).selectExpr("xxhash64(id) AS hash")
+    checksum = rows.selectExpr("bit_xor(hash)").first()
+    with workspace.scratch_tables(spark) as store:
+        for stored in (store(rows), workspace.write_aside(rows)):
+            before = pool.getMetricValue(None)
+            assert stored.selectExpr("bit_xor(hash)").first() == checksum
+            assert pool.getMetricValue(None) - before < 24 * 2**20

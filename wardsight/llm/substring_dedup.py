@@ -34,6 +34,7 @@ from wardsight.llm.texts import (
     offsets_of,
     per_slice,
     per_text,
+    release_memory,
     slices,
     sliding,
     spread,
@@ -46,7 +47,9 @@ WINDOW_WORDS = 50
 
 # The odd number nearest to 2**64 over the golden ratio, the usual multiplier for mixing hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_SETTLED_BYTES = 2**22
+# As Python objects, words and their digests take up to a hundred times the bytes of their text.
+_SPLIT_BYTES = 2**17
+_SETTLED_WINDOWS = 2**17
 # Windows are listed in pages: bit b of page p stands for the one that starts at word 64 p + b.
 _PAGE = 64
 _RUNS = "array<struct<anchor: bigint, start: int, size: int, digest: binary>>"
@@ -99,7 +102,7 @@ def _cut_documents(docs: DataFrame, window: int) -> DataFrame:
 
 def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
     """The runs of windows that the sketch estimates to be repeated."""
-    find_runs = per_slice(partial(_anchor_runs, window=window), _RUNS)
+    find_runs = per_slice(partial(_anchor_runs, window=window), _RUNS, _SPLIT_BYTES)
     stored = snapshot(
         texts.select(*IDENTITY, find_runs("text").alias("runs")),
         write_aside,
@@ -200,23 +203,43 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
 
 def _list_candidates(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch["text"], _SETTLED_BYTES):
-            docs = {(doc["doc_id"], doc["text_hash"]): doc for doc in batch[rows].to_pylist()}
-            words = _Words(doc["text"] for doc in docs.values())
-            listed = enumerate(doc["runs"] for doc in docs.values())
-            runs = [(owner, run["start"], run["size"]) for owner, own in listed for run in own]
-            owners, starts, sizes = np.array(runs).T
-            run, within = spread(sizes)
-            owners, starts = owners[run], starts[run] + within
-            places = words.firsts[owners] + starts
-            digests = np.frombuffer(b"".join(words.digests(places, places + window)), np.int64)
-            settled = _settle(np.array(list(docs))[owners], starts, digests.reshape(-1, 2))
-            yield from settled.to_batches()
-
-
-def _settle(owners: np.ndarray, starts: np.ndarray, digests: np.ndarray) -> pa.Table:
+        held = []
+        for windows in _digested_windows(batch, window):
+            held.append(windows)
+            if sum(map(len, held)) >= _SETTLED_WINDOWS:
+                yield from _settle(np.concatenate(held)).to_batches()
+                held.clear()
+        if held:
+            yield from _settle(np.concatenate(held)).to_batches()
+    release_memory()
+
+
+def _digested_windows(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
+    """Per slice, a row for each window of the runs: its ``IDENTITY``, start and digest's halves.
+
+    The windows of a repeated document are listed only once in the batch.
+    """
+    seen = set()
+    for rows in slices(batch["text"], _SPLIT_BYTES):
+        keyed = (((doc["doc_id"], doc["text_hash"]), doc) for doc in batch[rows].to_pylist())
+        docs = {key: doc for key, doc in keyed if key not in seen}
+        if not docs:
+            continue
+        seen.update(docs)
+        words = _Words(doc["text"] for doc in docs.values())
+        listed = enumerate(doc["runs"] for doc in docs.values())
+        runs = [(owner, run["start"], run["size"]) for owner, own in listed for run in own]
+        owners, starts, sizes = np.array(runs).T
+        run, within = spread(sizes)
+        owners, starts = owners[run], starts[run] + within
+        places = words.firsts[owners] + starts
+        digests = np.frombuffer(b"".join(words.digests(places, places + window)), np.int64)
+        yield np.column_stack([np.array(list(docs))[owners], starts, digests.reshape(-1, 2)])
+
+
+def _settle(listed: np.ndarray) -> pa.Table:
     """Windows as candidate rows. Those that a smaller id holds right here lose their digest."""
-    (ids, text_hashes), (high, low) = owners.T, digests.T
+    (ids, text_hashes, starts, high, low), digests = listed.T, listed[:, -2:]
     order = np.lexsort((ids, low, high))
     opens = np.concatenate([[True], np.diff(digests[order], axis=0).any(axis=1)])
     settled = np.empty(len(order), bool)

@@ -57,7 +57,9 @@ def release_memory() -> None:
         library.malloc_trim(ctypes.c_size_t(0))
 
 
-def per_slice(compute: Callable[..., Any], result: str) -> Callable[..., Column]:
+def per_slice(
+    compute: Callable[..., Any], result: str, n_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that runs ``compute`` on Arrow arrays, a slice of rows at a time.
 
     The first argument must be texts without nulls. ``compute`` returns one value of the SQL type
@@ -66,8 +68,10 @@ def per_slice(compute: Callable[..., Any], result: str) -> Callable[..., Column]
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def run(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in slices(columns[0]))
+        ranges = slices(columns[0], n_bytes)
+        parts = (compute(*(column[rows] for column in columns)) for rows in ranges)
         arrays = [pa.array(part, arrow_type) for part in parts]
+        release_memory()
         return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result)

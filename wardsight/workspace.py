@@ -24,6 +24,7 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _OBSERVATION_SECONDS = 30
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -68,7 +69,13 @@ def write_aside(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return _read_back(reader or rows.sparkSession, folder, rows.schema)
+
+
+def _read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    # Vectored reads run on a pool of threads, and each of those keeps a buffer outside the heap
+    # that is as large as the longest range it has read.
+    return spark.read.option(_VECTORED_READS, False).schema(schema).parquet(folder)
 
 
 @contextmanager
@@ -90,7 +97,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
             rows.write.parquet(table)
         finally:
             settings.set(_SHUFFLE_CLEANUP, before)
-        return session.read.schema(rows.schema).parquet(table)
+        return _read_back(session, table, rows.schema)
 
     try:
         yield store
