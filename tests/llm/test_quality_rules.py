@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,45 @@ def test_a_common_phrase_is_dealt_to_many_shards():
     assert sizes.total() == 100 * 1001 and max(sizes.values()) < 0.15 * sizes.total()
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_ngrams_are_counted_alike_from_fewer_bytes_than_they_are_scored_from(order):
+    raw = [*(prose(seed % 90) for seed in range(100)), "ka lo " * 300, *ODD_TEXTS]
+    rows = pa.record_batch({"model": [7] * len(raw), "text": [(t or "").encode() for t in raw]})
+    tokens = split_tokens(rows["text"], with_marks=True)[0]
+    common = pd.Index(word_model._hashed(tokens.unique())[:-20])
+    (block,) = word_model._spell(rows, order, 0.1, common).to_pylist()
+    contexts, sightings = np.unique(np.array(block["contexts"], np.int64), return_counts=True)
+    layout = word_model._Layout(order, 1, common, contexts[sightings > 9].view(np.uint64))
+    block |= {"block": 0, "wave_shards": 3}
+    (scored,), (counted,) = (layout.deal(block, 0, by_text) for by_text in (True, False))
+
+    def tallies(dealt):
+        shards = (word_model._Shard(pa.table(dealt.slice(row, 1))) for row in range(len(dealt)))
+        return [list(shard.tallies(n_bins=2)) for shard in shards]
+
+    assert tallies(counted) == tallies(scored)
+    assert not any(counted["texts"].to_pylist())
+    assert counted["grams"].nbytes < scored["grams"].nbytes
+
+
+def test_the_texts_of_ngrams_are_shuffled_only_once(spark, monkeypatch):
+    def noting(table, deal, schema):
+        def noted(batches):
+            for batch in deal(batches):
+                dealt.add(len(batch))
+                with_texts.add(sum(map(bool, batch["texts"].to_pylist())))
+                yield batch
+
+        return map_in_arrow(table, noted if schema == word_model._NGRAMS else deal, schema)
+
+    rows = frame(spark, [(0, prose(0)), (0, prose(0)), (1, None)], "model bigint, text string")
+    dealt, with_texts = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", noting)
+    assert word_model.with_word_entropy(rows.withColumn("text", utf8()), order=3).count() == 3
+    assert dealt.value == 2 * with_texts.value > 0
+
+
 def test_the_word_model_leaves_only_its_result_on_disk(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = {path.parent for path in shared.rglob("*.parquet")}

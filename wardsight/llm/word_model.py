@@ -13,7 +13,8 @@ single words and the followers of crowded contexts are shared between shards. Th
 added up in bins, from the longest n-grams down, which answer with the totals.
 
 The n-grams are dealt twice, to count and to score, and each time in waves. A wave's shuffle files
-are removed when it ends, so the disk holds only a fraction of the n-grams at any time.
+are removed when it ends, so the disk holds only a fraction of the n-grams at any time. Only for
+scoring do they travel with the texts that they came from.
 """
 
 from __future__ import annotations
@@ -145,7 +146,7 @@ def respelled(blocks: Blocks, alphabet: Alphabet, store: Store) -> SpelledTexts:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_row(batches):
             names, forms = _unpack_names(block["names"])[0], _unpack(block["forms"])[0]
-            names = np.minimum(names, _ESCAPE).astype(np.uint16)
+            names = _short_names(names)
             names = names[names >= _FIRST_WORD]
             symbols, rare = forms.take(names, mode="clip"), np.flatnonzero(names == _ESCAPE)
             symbols[rare] = forms[len(forms) - len(rare) :]
@@ -177,10 +178,10 @@ def word_entropies(texts: Blocks, spark: SparkSession) -> DataFrame:
         def grouped(rows: DataFrame, *keys: str) -> GroupedData:
             return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
-        def shards(wave: int) -> GroupedData:
+        def shards(wave: int, by_text: bool) -> GroupedData:
             def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for block in _each_row(batches):
-                    yield from layout.value.deal(block, wave)
+                    yield from layout.value.deal(block, wave, by_text)
 
             symbols = blocks.drop("rows", "forms", "contexts").coalesce(n_tasks)
             return grouped(symbols.mapInArrow(deal, _NGRAMS), "model", "shard")
@@ -195,7 +196,8 @@ def word_entropies(texts: Blocks, spark: SparkSession) -> DataFrame:
             return _finished(_logs_by_text(ngrams, _Shard(ngrams).logs(answered, n_bins)))
 
         with scratch_tables(spark) as store_briefly:
-            counted = (shards(wave).applyInArrow(count, _TALLIES) for wave in range(n_waves))
+            waves = (shards(wave, by_text=False) for wave in range(n_waves))
+            counted = (dealt.applyInArrow(count, _TALLIES) for dealt in waves)
             tallies, added = _union(map(store_briefly, counted)), []
             for length in range(order, -1, -1):
                 # Most tallies are of single words, so these are added up in waves too.
@@ -209,7 +211,7 @@ def word_entropies(texts: Blocks, spark: SparkSession) -> DataFrame:
         logs = []
         for wave in range(n_waves):
             answers = _union(added).where(f"shard <> {_NOBODY} AND shard % {n_waves} = {wave}")
-            scored = shards(wave).cogroup(grouped(answers, "model", "shard"))
+            scored = shards(wave, by_text=True).cogroup(grouped(answers, "model", "shard"))
             by_block = scored.applyInArrow(score, _LOGS).groupBy("block")
             logs.append(store(by_block.applyInArrow(_add_logs, _LOGS)))
         carried = stored.rows.select("block", "rows", "lengths").groupBy("block")
@@ -267,10 +269,12 @@ class _Layout:
         found[rare] = search(names.take(rare))
         return found
 
-    def deal(self, block: dict, wave: int) -> Iterator[pa.RecordBatch]:
+    def deal(self, block: dict, wave: int, by_text: bool = True) -> Iterator[pa.RecordBatch]:
         """A row for each shard: its n-grams, their texts, and marks of their depth and half.
 
         The depth is the length up to which an n-gram's suffixes are shared with other shards.
+        Unless they are needed ``by_text``, the n-grams go without their texts and in the order of
+        their contexts, in which they compress far better.
         """
         names = _unpack_names(block["names"])[0]
         bounds = offsets_of(_unpack(block["lengths"])[0].astype(np.int64) + 1)
@@ -295,10 +299,14 @@ class _Layout:
         keys[split] = _mix(keys[split] ^ np.uint64(block["block"]))
         shards = _narrowed((keys >> 32) * block["wave_shards"] >> 32)
 
-        by_shard = np.argsort(shards, stable=True)
+        if by_text:
+            by_shard = np.argsort(shards, stable=True)
+            texts = np.arange(len(bounds) - 1).repeat(np.diff(np.searchsorted(places, bounds)))
+            texts = texts.take(by_shard)
+        else:
+            by_shard = _by_context(shards, grams)
         marks = 2 * depths + np.unpackbits(_unpack(block["halves"])).take(places)
-        texts = np.arange(len(bounds) - 1).repeat(np.diff(np.searchsorted(places, bounds)))
-        marks, texts = marks.take(by_shard), texts.take(by_shard)
+        marks = marks.take(by_shard)
         yield pa.RecordBatch.from_pylist(
             [
                 {
@@ -307,7 +315,7 @@ class _Layout:
                     "block": block["block"],
                     "grams": _pack_names(grams.take(by_shard[own], axis=1)),
                     "marks": _pack(marks[own]),
-                    "texts": _pack_ascending(texts[own]),
+                    "texts": _pack_ascending(texts[own]) if by_text else b"",
                 }
                 for shard, own in _runs(shards[by_shard])
             ]
@@ -612,6 +620,12 @@ def _ngrams(symbols: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
     return np.array(rows)
 
 
+def _by_context(shards: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The order of n-grams by shard, context and last word. Short names are quick to sort."""
+    last, *context = map(_short_names, grams)
+    return np.lexsort([last, *reversed(context), shards])
+
+
 def _keys(model: int, grams: np.ndarray) -> np.ndarray:
     """A hash of the model and of each column of words."""
     keys = _mix(np.array([model]).astype(np.uint64) + _MIXER).repeat(grams.shape[1])
@@ -682,9 +696,13 @@ def _unpack_ascending(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed), dtype=np.int64)
 
 
+def _short_names(names: np.ndarray) -> np.ndarray:
+    return np.minimum(names, _ESCAPE).astype(np.uint16)
+
+
 def _pack_names(names: np.ndarray) -> bytes:
     """Compress the short names. Hashes do not compress, and follow as they are."""
-    short = np.minimum(names, _ESCAPE).astype(np.uint16)
+    short = _short_names(names)
     packed, hashes = _pack(short), np.extract(short == _ESCAPE, names)
     return struct.pack("<Q", len(packed)) + packed + hashes.tobytes()
 
