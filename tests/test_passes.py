@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from tests.support import assert_matches_sql
+from tests.test_streaming import add_days
 from wardsight.operators import robust
 from wardsight.queries import anomalies, detectors, enrichment, streams
 
@@ -60,6 +62,13 @@ def test_arriving_admissions_are_enriched_without_broadcasting_names(spark, tmp_
     assert_matches_sql(catch_up(spark, awkward_dir), streams.WAITING_HOSPITALS_SQL, awkward_dir)
 
 
+def test_a_backlog_shuffles_labels_only_in_its_first_batch_and_at_its_end(spark, tmp_path):
+    add_days(tmp_path / "data", 3, 2, 1)
+    catch_up = partial(streams.stream_online_labels, folder=f"{tmp_path}/job", batch_files=1)
+    plans = executed_plans(spark, catch_up, f"{tmp_path}/data")
+    assert sum(bool(re.search(r"\) Exchange\nInput .*row_id#", plan)) for plan in plans) == 2
+
+
 def test_the_admissions_run_neither_rereads_its_csv_nor_formats_accepted_rows(spark, sample_dir):
     plans = "".join(executed_plans(spark, enrichment.admissions_to_anomaly_counts, sample_dir))
     assert not re.search(r"Location:.*/enriched", plans)

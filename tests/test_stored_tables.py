@@ -95,6 +95,24 @@ def test_many_changes_leave_few_layers_and_are_rewritten_rarely(spark, tmp_path,
     assert rows_stored(tmp_path) <= 3 * 12 * 10
 
 
+def test_a_revision_reduces_each_row_once_and_leaves_one_layer(spark, tmp_path, either_limits):
+    reduced = []
+
+    def greatest(parts):
+        reduced.append(parts.count())
+        return parts.groupBy("key", "part").agg(F.max("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), TALLIES, ["key", "part"], greatest)
+    for key, size in {"a": 2, "b": 4, "c": 1}.items():
+        rows = frame(spark, [(key, 1, part) for part in range(size)], TALLIES)
+        table.add(key, rows, compact=False)
+    sought = frame(spark, [("b",)], "key string")
+    for _ in range(2):
+        table.revise("raise", sought, 4, lambda rows: rows.withColumn("n", F.col("n") + 1))
+    assert_rows(table.read().groupBy("key").sum("n"), [("a", 2), ("b", 8), ("c", 1)])
+    assert reduced == [2, 7]
+
+
 def test_scattered_corrections_write_only_themselves(spark, tmp_path):
     ledger = BillLedger(spark, str(tmp_path))
     one = frame(spark, [bill(0, 1.0)], SCHEMAS["billings"])

@@ -187,6 +187,19 @@ def test_a_backlog_in_reverse_order_is_labelled_again_only_once(spark, tmp_path)
     assert rows_stored(tmp_path / "job" / "labels") == 2 * 24
 
 
+@pytest.mark.parametrize("days", [(1, 2), (2, 1)])
+def test_repeated_and_missing_ids_get_one_label_a_day(spark, tmp_path, days):
+    amounts = {1: [(1, 10.0), (1, 10.0), (2, 30.0), (None, 30.0)], 2: [(3, 40.0), (3, 40.0)]}
+    for day in days:
+        received = datetime(2023, 6, day)
+        rows = [(i, *awkward.bill(0, x, received_at=received)[1:]) for i, x in amounts[day]]
+        awkward.add_file(tmp_path, "billings", rows)
+    arriving = stream_table(spark, str(tmp_path), "billings", batch_files=1)
+    labels = bills.label_online(arriving, f"{tmp_path}/job", min_earlier=2).catch_up()
+    expected = [(1, 0, None), (2, 0, None), (None, 0, None), (3, 4, 2.0)]
+    assert_rows(labels.select("row_id", "n_earlier", "z_score"), expected)
+
+
 @pytest.mark.parametrize("note", ["labels/versions/3.json", "unsettled/versions/3.json"])
 def test_a_stop_while_labelling_again_loses_no_revision(spark, tmp_path, note):
     data = tmp_path / "data"

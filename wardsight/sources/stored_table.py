stream_online_labels: shuffle a backlog's labels once

Symptom: Once a backlog takes several batches and arrives out of order, cost outgrows the data: four times the bills shuffled 11.6 times as much.
Evidence: On 5.6M bills, 641 of 692 MB were labels being reduced to one per row again and again: in each batch, when looked up for revision, and as old and new copies when layers were merged.
Fix: Reduce them once. Batches after the first only append, and the revision relabels outdated rows on their way into the merge, without their old copies and without a sort before the shuffle.
Effect: at 1 GB of input CPU 689 -> 628 s, shuffle 2.10 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.56 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 344 -> 168 MB; at 6 GB of input CPU 2069 -> 1712 s, shuffle 13.28 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 9.51 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 579 -> 235 MB; with hot keys, at 1 GB of input CPU 635 -> 686 s, shuffle 2.12 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.56 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 344 -> 168 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardsight.operators.joins import broadcast_if_small
 from wardsight.sources import files
-from wardsight.workspace import snapshot
+from wardsight.workspace import Snapshot, snapshot
 
 Partitions = Sequence[str | int] | None
 Manifest = dict[str, Any]
@@ -192,24 +192,35 @@ class KeyedTable(_Versioned):
     def add(self, change: str, updates: DataFrame, *, compact: bool = True) -> None:
         """Take in rows of the table's schema, unless a change of that name was made before.
 
-        Without ``compact``, merging the layers is left to a later change.
+        Without ``compact``, reducing the rows and merging the layers are left to a later change.
+        The first layer is always reduced, since readers take it as it is.
         """
         if not self.needs(change):
             return
         base = self._manifest(self._latest_version())
-        layers, merged = list(base["folders"]), []
-        if compact:
-            while len(layers) > 1 and layers[-2]["rows"] < 2 * _rows_in([layers[-1], *merged]):
-                merged.append(layers.pop())
-        if merged:
-            merged.append(layers.pop())
+        merged = _due_for_merging(base["folders"]) if compact else []
         older = self._scan(merged)
-        rows = self.reduce(older.union(updates.to(older.schema))).to(older.schema)
-        layer = {"version": base["version"] + 1}
-        ordered = rows.sortWithinPartitions(*self.keys)
-        ordered.write.parquet(f"{self.path}/data/{layer['version']}", mode="overwrite")
-        layer["rows"] = self._scan([layer]).count()
-        self._commit(base, change, [*layers, layer] if layer["rows"] else layers)
+        rows = older.union(updates.to(older.schema))
+        if compact or not base["folders"]:
+            rows = self.reduce(rows).to(older.schema)
+        self._add_layer(base, change, rows, merged)
+
+    def revise(
+        self, change: str, sought: DataFrame, n_rows: int, renew: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the about ``n_rows`` rows that ``look_up`` would reduce by ``renew`` of them.
+
+        For each row, ``renew`` must give an equal one or one that ``reduce`` keeps in its place.
+        Layers that are merged on the way can then leave out the old rows before the shuffle.
+        """
+        if not self.needs(change):
+            return
+        base, wanted = self._manifest(self._latest_version()), self._wanted(sought)
+        merged = _due_for_merging(base["folders"], n_rows)
+        older = self._scan(merged)
+        unchanged = older.join(broadcast_if_small(wanted), sought.columns, "anti")
+        rows = renew(self._matching(wanted)).to(older.schema).unionByName(unchanged)
+        self._add_layer(base, change, self.reduce(rows).to(older.schema), merged)
 
     def read(self) -> DataFrame:
         """One current row per key. Rows of the first layer that never changed are not shuffled."""
@@ -230,15 +241,36 @@ class KeyedTable(_Versioned):
 
         Files are sorted by the first key, so the reader skips the pages that cannot match.
         """
+        return self.reduce(self._matching(self._wanted(sought))).to(self._scan([]).schema)
+
+    def _wanted(self, sought: DataFrame) -> Snapshot:
+        return snapshot(sought.distinct(), low=F.min(self.keys[0]), high=F.max(self.keys[0]))
+
+    def _matching(self, wanted: Snapshot) -> DataFrame:
         first = self.keys[0]
-        wanted = snapshot(sought.distinct(), low=F.min(first), high=F.max(first))
         if wanted.n_rows <= _LISTED_VALUES:
             near = F.col(first).isin([row[first] for row in wanted.rows.collect()])
         else:
             near = F.col(first).between(wanted.measures["low"], wanted.measures["high"])
         stored = self._scan(self._manifest()["folders"])
-        found = stored.where(near).join(broadcast_if_small(wanted), sought.columns, "semi")
-        return self.reduce(found).to(stored.schema)
+        return stored.where(near).join(broadcast_if_small(wanted), wanted.rows.columns, "semi")
+
+    def _add_layer(self, base: Manifest, change: str, rows: DataFrame, merged: list[dict]) -> None:
+        """Write the rows as the newest layer, which takes the place of the ``merged`` ones."""
+        layer = {"version": base["version"] + 1}
+        ordered = rows.sortWithinPartitions(*self.keys)
+        ordered.write.parquet(f"{self.path}/data/{layer['version']}", mode="overwrite")
+        layer["rows"] = self._scan([layer]).count()
+        kept = [folder for folder in base["folders"] if folder not in merged]
+        self._commit(base, change, [*kept, layer] if layer["rows"] else kept)
+
+
+def _due_for_merging(layers: list[dict], n_replaced: int = 0) -> list[dict]:
+    """The newest layers above one that is twice as large as they are, and as what is replaced."""
+    start = len(layers) - 1
+    while start > 0 and layers[start - 1]["rows"] < 2 * max(_rows_in(layers[start:]), n_replaced):
+        start -= 1
+    return layers[start:] if start < len(layers) - 1 else []
 
 
 def _rows_in(layers: Sequence[dict]) -> int:

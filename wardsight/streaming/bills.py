@@ -117,7 +117,8 @@ def label_online(
 
     def labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
         baseline = as_baseline(pool_earlier(known, REGION_MONTH, "received_on"), min_earlier)
-        scored = label(rows, baseline, day_keys, threshold=threshold)
+        amounts = rows.select("row_id", *day_keys, "amount")
+        scored = label(amounts, baseline, day_keys, threshold=threshold)
         return scored.withColumnRenamed("n_baseline", "n_earlier")
 
     def store(batch: DataFrame, name: str) -> None:
@@ -141,14 +142,14 @@ def label_online(
             return
         name = f"settled-{unsettled.last_change()}"
         due = snapshot(months.where("outdated_from IS NOT NULL"))
-        revised = spark.createDataFrame([], _ONLINE_LABELS).limit(0)
         if due.n_rows:
             known = checkpoint(days.look_up(due.rows.select(*REGION_MONTH)))
             outdated = attach(known, due, REGION_MONTH).where("received_on >= outdated_from")
-            stored = labels.look_up(outdated.select(day_keys))
-            rows = stored.selectExpr("row_id", *day_keys, "amount", "n_earlier AS n_stored")
-            revised = labelled(rows, known).where("n_earlier > n_stored")
-        labels.add(name, revised)
+            n_outdated = outdated.agg(F.sum("moments.n")).first()[0]
+            relabelled = partial(labelled, known=known)
+            labels.revise(name, outdated.select(day_keys), n_outdated, relabelled)
+        else:
+            labels.add(name, spark.createDataFrame([], _ONLINE_LABELS).limit(0))
         unsettled.rewrite(name, lambda months: months.limit(0))
 
     return StreamJob(billings, folder, store, labels.read, settle)
@@ -161,8 +162,10 @@ def _first_outdated(months: DataFrame) -> DataFrame:
 def _latest_labels(labels: DataFrame) -> DataFrame:
     """A baseline only grows, so a row's latest label is the one with the most rows behind it."""
     details = F.struct("n_earlier", *REGION_MONTH, "amount", "z_score", "is_anomaly")
-    latest = labels.groupBy("received_on", "row_id").agg(F.max(details).alias("latest"))
-    return latest.select("received_on", "row_id", "latest.*")
+    keys = "received_on", "row_id"
+    # A task rarely holds two labels of one row, so sorting them before the shuffle saves nothing.
+    latest = labels.repartition(*keys).groupBy(*keys).agg(F.max(details).alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def merge_corrections(corrections: DataFrame, billings: DataFrame, folder: str) -> StreamJob:
