@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 
 from tests import awkward
-from tests.support import assert_rows, connect, fetch, frame, stored_lines, write_lines
+from tests.support import assert_rows, configured, connect, fetch, frame, stored_lines, write_lines
 from wardsight.operators import enrichment
 from wardsight.plans.admissions import detect_in_admissions, enrich_file
 from wardsight.plans.detect import PhaseFailed
 from wardsight.plans.registry import HospitalRegistry
 from wardsight.queries import enrichment as queries
 from wardsight.queries import sql
+from wardsight.session import MAX_BROADCAST_BYTES
 from wardsight.sources import readers, writers
 from wardsight.sources.tables import SCHEMAS, read_table, table_path
 from wardsight.sources.weights import default_weights
@@ -82,6 +83,22 @@ def test_enrichment_keeps_every_row_and_fills_every_quota(spark, folder):
     assert_rows(queries.enrich_admissions(spark, folder), expected)
 
 
+@pytest.mark.parametrize(("n_names", "limit"), [(0, -1), (2, 0), (20_000, 2**20)])
+def test_too_many_names_for_a_broadcast_get_the_same_regions(spark, n_names, limit):
+    # Made-up names. Of the regions, one is listed twice, one has no name and one no inhabitants.
+    names = [f"oak {i}" for i in range(n_names)]
+    odd = ["", " ", *["oak 0"] * 50, "\tOAK 1\xa0"] if names else []
+    records = frame(spark, enumerate([*names, *odd, None, None]), "id int, hospital string")
+    regions = [("A", 0, 5), ("B", 1, 0), (None, 2, 3), ("A", 3, 4)]
+    regions += [(f"R{i}", i, 1) for i in range(4, 20)]
+    weights = frame(spark, regions, "region string, ord bigint, population bigint")
+    expected = enrichment.enrich(records, weights, seed=7).records
+    with configured(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        found = enrichment.enrich(records, weights, seed=7).records
+    assert found.dtypes == expected.dtypes
+    assert_rows(found, expected.collect())
+
+
 def test_the_name_may_stand_in_any_column(spark, tight_limits):
     records = frame(spark, [("oak",)] * 12, "name string").toDF("Site no.")
     enriched = enrichment.enrich(records, weights_of(spark, 1), name_column="Site no.")

@@ -7,10 +7,12 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests import awkward
+from tests.support import assert_matches_sql, configured
 from tests.test_streaming import add_days
 from wardsight.operators import robust
 from wardsight.queries import anomalies, detectors, enrichment, streams
+from wardsight.session import MAX_BROADCAST_BYTES
 
 
 def executed_plans(spark, query, folder):
@@ -69,6 +71,18 @@ def test_a_backlog_shuffles_labels_only_in_its_first_batch_and_at_its_end(spark,
     assert sum(bool(re.search(r"\) Exchange\nInput .*row_id#", plan)) for plan in plans) == 2
 
 
+def test_admissions_are_not_shuffled_to_meet_their_regions(spark, tmp_path):
+    # Made-up names, so many that they outgrow the limit set for a broadcast.
+    record = awkward.tables()["admissions"][0]
+    records = [(*record[:7], f"oak {i}", *record[8:]) for i in range(20_000)]
+    tables = {"admissions": records, "region_weights": awkward.WEIGHTS}
+    data = awkward.write_tables(tmp_path, tables)
+    with configured(spark, {MAX_BROADCAST_BYTES: str(2**20)}):
+        plans = "".join(executed_plans(spark, enrichment.admissions_to_anomaly_counts, data))
+    shuffled = "".join(re.findall(r"\) Exchange\nInput .*", plans))
+    assert "hospital#" in shuffled and "billing_amount#" not in shuffled
+
+
 def test_the_admissions_run_neither_rereads_its_csv_nor_formats_accepted_rows(spark, sample_dir):
     plans = "".join(executed_plans(spark, enrichment.admissions_to_anomaly_counts, sample_dir))
     assert not re.search(r"Location:.*/enriched", plans)

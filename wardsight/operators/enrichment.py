@@ -12,12 +12,15 @@ from wardsight.functions.names import DEFAULT_RULES, NameRules, clean_name
 from wardsight.functions.text import quoted
 from wardsight.operators.evaluation import computed_once
 from wardsight.operators.joins import attach, attach_by_shuffle
+from wardsight.session import max_broadcast_bytes
 from wardsight.workspace import Snapshot, checkpoint, measured, snapshot
 
 UNKNOWN_REGION = "Unknown"
 
 _TICKET_BUCKET_BITS = 12
 _DRAW_BLOCKS = 1024
+# A generous size for a row of two names.
+_SPELLING_BYTES = 256
 _BAD_WEIGHTS = "populations must not be negative, and at least one must be positive"
 
 
@@ -95,9 +98,7 @@ def shuffle_rank(rows: DataFrame, identity: str, seed: int = DEFAULT_SEED) -> tu
     The leading bits of a row's ticket give evenly filled buckets. Rows are numbered within their
     bucket, and only the buckets' sizes are added up in one place.
     """
-    drawn = rows.withColumn("_ticket", ticket(seed, identity)).withColumn(
-        "_bucket", F.shiftright("_ticket", 64 - _TICKET_BUCKET_BITS)
-    )
+    drawn = _with_tickets(rows, identity, seed)
     sizes = drawn.groupBy("_bucket").agg(F.count_distinct(identity).alias("_size"))
     buckets = snapshot(
         sizes.withColumn("_before", F.expr("sum(_size) OVER (ORDER BY _bucket) - _size")),
@@ -109,6 +110,11 @@ def shuffle_rank(rows: DataFrame, identity: str, seed: int = DEFAULT_SEED) -> tu
     return numbered.select(*rows.columns, draw_no), buckets.measures["total"]
 
 
+def _with_tickets(rows: DataFrame, identity: str, seed: int) -> DataFrame:
+    drawn = rows.withColumn("_ticket", ticket(seed, identity))
+    return drawn.withColumn("_bucket", F.shiftright("_ticket", 64 - _TICKET_BUCKET_BITS))
+
+
 def assign_regions(names: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED) -> Assignment:
     """Shuffle the ``hospital_cleaned`` names and deal them to the regions in exact quotas.
 
@@ -137,25 +143,71 @@ def enrich(
 
     All records of one cleaned name share a region. Records without a name take no quota and get
     the region ``Unknown``. Earlier columns of the two names are replaced.
+
+    If there are too many spellings to broadcast, the records still stay where they are: they look
+    up common spellings, clean rare ones, and find their region by the name's place in the draw.
     """
     spellings = snapshot(
         count_spellings(records, rules, name_column),
+        n_records=F.expr("coalesce(sum(n_rows), 0)"),
         unnamed=F.expr("coalesce(sum(if(hospital IS NULL, n_rows, 0)), 0)"),
     )
     assignment = assign_regions(spellings.rows.where("hospital IS NOT NULL"), weights, seed)
-    regions = assignment.hospitals
-    as_in_records = {"hospital": name_column}
-    enriched = attach(
-        records.drop("hospital_cleaned", "region"),
-        regions.select("hospital", "hospital_cleaned", "region").withColumnsRenamed(as_in_records),
-        [name_column],
-        "left",
-        key_sizes=spellings.rows.withColumnsRenamed(as_in_records),
-    )
+    drawn, records = snapshot(assignment.hospitals), records.drop("hospital_cleaned", "region")
+
+    def looked_up(table: Snapshot) -> DataFrame:
+        entries = replace(table, rows=table.rows.withColumnRenamed("hospital", name_column))
+        sizes = spellings.rows.withColumnRenamed("hospital", name_column)
+        return attach(records, entries, [name_column], "left", key_sizes=sizes)
+
+    if drawn.is_small:
+        regions = drawn.rows.select("hospital", "hospital_cleaned", "region")
+        enriched = looked_up(replace(drawn, rows=regions))
+    else:
+        cleaned = F.coalesce("_cleaned", clean_name(F.col(quoted(name_column)), rules))
+        named = computed_once(looked_up(_common_spellings(spellings)), hospital_cleaned=cleaned)
+        enriched = _with_drawn_region(named.drop("_cleaned"), drawn.rows, assignment.quotas, seed)
     filled = enriched.fillna({"region": UNKNOWN_REGION})
     return Enrichment(filled, assignment, spellings.measures["unnamed"])
 
 
+def _common_spellings(spellings: Snapshot) -> Snapshot:
+    """``hospital, _cleaned`` for spellings so frequent that a broadcast has room for all such."""
+    room = max_broadcast_bytes(spellings.rows.sparkSession) / _SPELLING_BYTES
+    common = spellings.rows.where(F.col("n_rows") * room >= spellings.measures["n_records"])
+    return snapshot(common.selectExpr("hospital", "hospital_cleaned AS _cleaned"))
+
+
+def _with_drawn_region(
+    rows: DataFrame, hospitals: DataFrame, quotas: DataFrame, seed: int
+) -> DataFrame:
+    """Add the ``region`` of each ``hospital_cleaned``, which is null or one of the ``hospitals``.
+
+    A region has one stretch of the draw, so the tickets at its two ends are enough. They are listed
+    for each bucket between them, in a table that does not grow with the number of hospitals.
+    """
+    ends = quotas.where("quota > 0").selectExpr(
+        "range_start", "explode(array_distinct(array(range_start, range_end - 1))) AS draw_no"
+    )
+    place = F.struct("_ticket", "hospital_cleaned")
+    stretches = (
+        _with_tickets(attach(hospitals, ends, ["draw_no"]), "hospital_cleaned", seed)
+        .groupBy("range_start", "region")
+        .agg(
+            F.min(place).alias("_first"),
+            F.max(place).alias("_last"),
+            F.expr("sequence(min(_bucket), max(_bucket)) AS buckets"),
+        )
+        .selectExpr("explode(buckets) AS _bucket", "_first", "_last", "region")
+    )
+    named = F.isnotnull("hospital_cleaned")
+    ticketed = _with_tickets(rows, "hospital_cleaned", seed)
+    sought = ticketed.withColumn("_bucket", F.when(named, F.col("_bucket")))
+    candidates = attach(sought, stretches, ["_bucket"], "left")
+    found = candidates.where(~named | place.between(F.col("_first"), F.col("_last")))
+    return found.drop("_ticket", "_bucket", "_first", "_last")
+
+
 def attach_population(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Add the ``population`` of each row's region, null if the weights do not list it."""
     return attach(rows, weights.select("region", "population"), ["region"], "left")
